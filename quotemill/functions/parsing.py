@@ -35,6 +35,14 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The same value, for a column of its own that is filtered on later.
+
+    Spark copies a column's expression into every filter on it, but not if a generator made it.
+    """
+    return F.explode(F.array(costly))
+
+
 def has_text(text: Column) -> Column:
     """Neither null nor empty. The answer itself is never null."""
     return text.isNotNull() & (text != "")

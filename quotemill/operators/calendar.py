@@ -117,11 +117,15 @@ def date_coverage(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
             F.count("is_open").alias("covered"),
         )
     )
-    days_by_year = calendar.groupBy(year).agg(F.collect_list("date").alias("days"))
-    in_span = F.filter("days", lambda day: day.between(F.col("first_date"), F.col("last_date")))
+    # Entry n counts the trading days among the first n days of the year.
+    tally = F.transform(
+        F.sequence(F.lit(0), F.lit(366)), lambda n: F.size(F.filter("days", lambda day: day <= n))
+    )
+    years = calendar.groupBy(year).agg(F.collect_list(F.dayofyear("date")).alias("days"))
+    in_span = F.get("tally", F.dayofyear("last_date")) - F.get("tally", F.dayofyear("first_date") - 1)
     return (
-        spans.join(F.broadcast(days_by_year), "year", "left")
-        .withColumn("expected_days", F.coalesce(F.array_size(in_span), F.lit(0)).cast("bigint"))
+        spans.join(F.broadcast(years.select("year", tally.alias("tally"))), "year", "left")
+        .withColumn("expected_days", F.coalesce(in_span, F.lit(0)).cast("bigint"))
         .select(
             "code",
             year_label(F.col("year")).alias("year"),

@@ -1,26 +1,21 @@
 """One row per key, chosen by an explicit input order.
 
-These are aggregates, not ranking windows: every task reduces its own copies of a key first, so a
-key with a third of all rows sends one row per task through the shuffle.
+Spark applies a limit on ``row_number`` within every task before it shuffles (``WindowGroupLimit``
+in the plan), so a key with a third of all rows sends just one row per task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The whole row with the greatest ``order``, which must not be null. It may be a struct."""
-    return _keep(F.max_by, rows, keys, order)
+def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The whole row that sorts first. Later rows do not fill its nulls."""
+    copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("copy_no", copy_no).where(F.col("copy_no") == 1).drop("copy_no")
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The whole row with the least ``order``. Later rows do not fill its nulls."""
-    return _keep(F.min_by, rows, keys, order)
-
-
-def _keep(pick: Callable, rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    # Column by column, numbers stay in a hash aggregate; one struct of them would force a sort.
-    picked = (pick(name, order).alias(name) for name in rows.columns if name not in keys)
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+def keep_last(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """The whole row that sorts last. A null sorts before any value."""
+    return keep_first(rows, keys, *map(F.desc, order))

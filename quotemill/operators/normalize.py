@@ -3,36 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.parsing import has_text, parse_date, parse_number
+from quotemill.functions.parsing import evaluated_once, has_text, parse_date, parse_number
 from quotemill.operators.dedupe import keep_first, keep_last
 from quotemill.schemas import BAR_KEY, QUOTES
 
 
-def typed_bars(raw: DataFrame) -> DataFrame:
-    """Type the date and the quotes, and drop records without a code or a sound date.
+def keyed_records(raw: DataFrame) -> DataFrame:
+    """The bar records that have a code and a sound date, with the date typed.
 
-    Codes stay exact text. A bad number becomes null and its record stays.
+    Codes stay exact text: no trimming and no folding of case.
     """
-    typed = raw.withColumns(
-        {"date": parse_date(F.col("date"))} | {name: parse_number(F.col(name)) for name in QUOTES}
-    )
-    return typed.where(has_text(F.col("code")) & F.col("date").isNotNull())
+    dated = raw.withColumn("date", evaluated_once(parse_date(F.col("date"))))
+    return dated.where(has_text(F.col("code")) & F.col("date").isNotNull())
+
+
+def typed_quotes(records: DataFrame) -> DataFrame:
+    """Type the prices and the volume. A bad number becomes null and its record stays."""
+    return records.withColumns({name: parse_number(F.col(name)) for name in QUOTES})
 
 
-def latest_bars(typed: DataFrame) -> DataFrame:
-    """Per code and date, the record with the greatest ``seq``, which is kept as ``source_seq``.
+def as_bars(records: DataFrame, *extra: str) -> DataFrame:
+    """Keyed records as rows of ``stock_price``, followed by the ``extra`` columns.
 
-    Prices arrive unadjusted, so ``adj_close`` only copies ``close``.
+    Numbers are the costly part of cleaning, so this comes after repeats have been dropped. Prices
+    arrive unadjusted, and ``adj_close`` only copies ``close``.
     """
-    winners = keep_last(typed.select(*BAR_KEY, *QUOTES, "seq"), BAR_KEY, "seq")
-    return winners.select(
-        *BAR_KEY, *QUOTES, F.col("close").alias("adj_close"), F.col("seq").alias("source_seq")
-    )
+    return typed_quotes(records).select(*BAR_KEY, *QUOTES, F.col("close").alias("adj_close"), *extra)
+
+
+def latest_records(raw: DataFrame) -> DataFrame:
+    """Per code and date, the record with the greatest ``seq``, whole."""
+    return keep_last(keyed_records(raw), BAR_KEY, "seq")
 
 
 def normalize_bars(raw: DataFrame) -> DataFrame:
     """Raw index and stock records as rows of ``stock_price``; the last in input order wins."""
-    return latest_bars(typed_bars(raw)).drop("source_seq")
+    return as_bars(latest_records(raw))
 
 
 def typed_profiles(raw: DataFrame) -> DataFrame:

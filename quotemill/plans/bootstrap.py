@@ -1,6 +1,7 @@
 """Full loads. They upsert, so they build a new warehouse or bring an old one in line."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from quotemill.defaults import BENCHMARK
 from quotemill.operators.monthly import macro_panel
 from quotemill.operators.normalize import normalize_bars, normalize_instruments
-from quotemill.plans.loads import clean_market_cache, load_macro
+from quotemill.plans.loads import clean_market_cache, load_macro, screened_payloads
 from quotemill.plans.maintenance import refresh_quality
 from quotemill.runtime import cached, run_together
 from quotemill.sources.cache_bundles import decode_once, read_macro_caches, read_market_records
 from quotemill.sources.inputs import Inputs
-from quotemill.sources.payloads import PAYLOAD_QUARANTINE, required_observations, screen_payloads
+from quotemill.sources.payloads import required_observations
 from quotemill.storage.csv_folder import CsvFolder
 from quotemill.storage.warehouse import LogEntry, Warehouse
 
@@ -40,17 +41,12 @@ def bootstrap(
     configured, they come from that cache, and if there is none either, they are left out. Every
     input is opened and checked before anything is written.
     """
-    spark, cache = warehouse.spark, macro_cache(warehouse)
-    bars, profiles = clean_market_cache(spark, inputs)
+    bars, profiles = clean_market_cache(warehouse.spark, inputs)
     if inputs.macro_payloads is None:
-        macro = cache.read(MACRO_CACHE_FILE) if cache.exists() else None
-        return full_load(warehouse, macro, bars, profiles, check_quality, benchmark)
-
-    payloads = inputs.read(spark, "macro_payloads")
-    parsed = screen_payloads(payloads, warehouse.table(PAYLOAD_QUARANTINE))
-    with cached(macro_panel(required_observations(parsed)).drop("filled")) as macro:
-        cache.publish({MACRO_CACHE_FILE: macro})
-        return full_load(warehouse, macro, bars, profiles, check_quality, benchmark)
+        macro_step = _macro_from_cache(warehouse)
+    else:
+        macro_step = _macro_from_payloads(screened_payloads(inputs, warehouse), warehouse)
+    return _full_load(warehouse, macro_step, bars, profiles, check_quality, benchmark)
 
 
 def bootstrap_from_files(
@@ -62,12 +58,14 @@ def bootstrap_from_files(
 ) -> dict[str, int]:
     """Like ``bootstrap``, but offline: everything comes from bundles of CSV cache files."""
     pieces = decode_once(files)
-    records, macro = run_together(
-        warehouse.spark, lambda: read_market_records(pieces), lambda: read_macro_caches(pieces)
-    )
+    records = read_market_records(pieces)
     bars = normalize_bars(records.raw_bars())
     profiles = normalize_instruments(records.raw_profiles(), watchlist)
-    return full_load(warehouse, macro, bars, profiles, check_quality, benchmark)
+
+    def macro_step() -> int:
+        return warehouse.macro_data.upsert(read_macro_caches(pieces))
+
+    return _full_load(warehouse, macro_step, bars, profiles, check_quality, benchmark)
 
 
 def reload(inputs: Inputs, warehouse: Warehouse, benchmark: str = BENCHMARK) -> DataFrame:
@@ -76,28 +74,50 @@ def reload(inputs: Inputs, warehouse: Warehouse, benchmark: str = BENCHMARK) ->
     If the refresh fails, that is logged and the load stands.
     """
     before = warehouse.sizes().select("table_name", F.col("n_rows").alias("rows_before"))
-    bootstrap(inputs, warehouse, benchmark=benchmark)
+    bars, profiles = clean_market_cache(warehouse.spark, inputs)
+    parsed = screened_payloads(inputs, warehouse)
+    _full_load(warehouse, _macro_from_payloads(parsed, warehouse), bars, profiles, True, benchmark)
     try:
-        load_macro(inputs.read(warehouse.spark, "macro_payloads"), warehouse)
+        load_macro(parsed, warehouse)
     except Exception:
         logger.exception("The macro refresh failed; the full load stands.")
     after = warehouse.sizes().select("table_name", F.col("n_rows").alias("rows_after"))
     return before.join(after, "table_name")
 
 
-def full_load(
+def _macro_from_payloads(parsed: DataFrame, warehouse: Warehouse) -> Callable[[], int]:
+    panel = macro_panel(required_observations(parsed)).drop("filled")
+
+    def step() -> int:
+        with cached(panel):
+            macro_cache(warehouse).publish({MACRO_CACHE_FILE: panel})
+            return warehouse.macro_data.upsert(panel)
+
+    return step
+
+
+def _macro_from_cache(warehouse: Warehouse) -> Callable[[], int]:
+    cache = macro_cache(warehouse)
+
+    def step() -> int:
+        return warehouse.macro_data.upsert(cache.read(MACRO_CACHE_FILE)) if cache.exists() else 0
+
+    return step
+
+
+def _full_load(
     warehouse: Warehouse,
-    macro: DataFrame | None,
+    macro_step: Callable[[], int],
     bars: DataFrame,
     profiles: DataFrame,
-    check_quality: bool = True,
-    benchmark: str = BENCHMARK,
+    check_quality: bool,
+    benchmark: str,
 ) -> dict[str, int]:
-    """Upsert clean rows into the three data tables, log the loads and check the bars."""
+    """Fill the three data tables side by side, log the loads and check the bars."""
     warehouse.create_tables()
     macro_rows, bar_rows, profile_rows = run_together(
         warehouse.spark,
-        lambda: 0 if macro is None else warehouse.macro_data.upsert(macro),
+        macro_step,
         lambda: warehouse.stock_price.upsert(bars),
         lambda: warehouse.stock_info.upsert(profiles),
     )

@@ -23,13 +23,18 @@ PROVIDER_BARS_NOTE = "incremental load via provider API"
 PROVIDER_PROFILES_NOTE = "refresh stock_info via provider API"
 
 
-def load_macro(payloads: DataFrame, warehouse: Warehouse, lookback_months: int = 0) -> int:
+def screened_payloads(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """The macro payloads, parsed. The rejected ones are put in the warehouse's quarantine."""
+    payloads = inputs.read(warehouse.spark, "macro_payloads")
+    return screen_payloads(payloads, warehouse.table(PAYLOAD_QUARANTINE))
+
+
+def load_macro(parsed: DataFrame, warehouse: Warehouse, lookback_months: int = 0) -> int:
     """Add each series' new months, log the load even if it is empty, and return its row count.
 
     A lookback reopens that many stored months, so that unfinished and carried values get corrected.
     """
     table = warehouse.macro_data
-    parsed = screen_payloads(payloads, warehouse.table(PAYLOAD_QUARANTINE))
     months = new_months(observations(parsed, start=None), table.read(), lookback_months)
     submitted = table.upsert(months) if lookback_months else table.append(months)
     warehouse.log([LogEntry("macro_data", submitted, MACRO_NOTE)])
@@ -40,9 +45,7 @@ def load_from_provider(
     inputs: Inputs, warehouse: Warehouse, today: date, benchmark: str = BENCHMARK
 ) -> int:
     """Add the provider's new bars, refresh all profiles, and return the number of bars added."""
-    spark = warehouse.spark
-    responses, watchlist = inputs.read(spark, "provider_responses"), inputs.read(spark, "watchlist")
-    feed = ProviderFeed(responses, watchlist, benchmark)
+    feed = ProviderFeed.from_inputs(warehouse.spark, inputs, benchmark)
     feed.require_usable_run()
     bars, profiles = feed.bars(end=today), typed_profiles(feed.profiles())
     return _load_market(warehouse, bars, profiles, PROVIDER_BARS_NOTE, PROVIDER_PROFILES_NOTE)

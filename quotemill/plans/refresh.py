@@ -4,9 +4,12 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from quotemill.defaults import BENCHMARK
 from quotemill.operators.audits import FALLBACK_PREFIX, SKIP_PREFIX
-from quotemill.plans.loads import load_from_cache, load_from_provider, load_macro
+from quotemill.plans.loads import load_from_cache, load_from_provider, load_macro, screened_payloads
 from quotemill.sources.inputs import Inputs
 from quotemill.storage.warehouse import LogEntry, Warehouse
 
@@ -41,8 +44,7 @@ def daily_refresh(
         note = f"{SKIP_PREFIX} macro update: no source configured"
         warehouse.log([LogEntry("macro_data", macro_rows, note)])
     else:
-        payloads = inputs.read(warehouse.spark, "macro_payloads")
-        macro_rows = load_macro(payloads, warehouse, lookback_months)
+        macro_rows = load_macro(screened_payloads(inputs, warehouse), warehouse, lookback_months)
 
     try:
         bar_rows, used_cache = load_from_provider(inputs, warehouse, today, benchmark), False
@@ -54,3 +56,17 @@ def daily_refresh(
 
     logger.info("Update complete: %d macro rows and %d bars.", macro_rows, bar_rows)
     return RefreshResult(macro_rows, bar_rows, used_cache)
+
+
+def logged_refresh(inputs: Inputs, warehouse: Warehouse, today: date) -> DataFrame:
+    """Run the daily update; return the log rows that it appended, numbered by ``step``."""
+    last_id = warehouse.update_log.read().agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    daily_refresh(inputs, warehouse, today)
+    sizes = warehouse.sizes().select("table_name", F.col("n_rows").alias("table_rows"))
+    return (
+        warehouse.update_log.read()
+        .where(F.col("id") > last_id)
+        .withColumn("step", (F.col("id") - last_id).cast("int"))
+        .join(sizes, "table_name")
+        .select("step", "table_name", "inserted_rows", "table_rows", "note")
+    )

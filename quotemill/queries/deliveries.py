@@ -13,9 +13,9 @@ from quotemill.queries.workspace import (
     empty_csv_folder,
     figures_frame,
     provider_feed,
+    read_table,
     read_tables,
 )
-from quotemill.sources.inputs import read_table
 
 
 def macro_cache_build(

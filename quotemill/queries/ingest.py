@@ -11,11 +11,11 @@ from quotemill.queries.workspace import (
     empty_warehouse,
     parsed_payloads,
     provider_feed,
+    read_table,
     read_tables,
 )
 from quotemill.sources import cache_bundles, payloads
 from quotemill.sources.csv_files import csv_pieces, csv_records
-from quotemill.sources.inputs import read_table
 
 
 def csv_multi_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,22 +4,21 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.operators import increments
 from quotemill.plans import bootstrap, refresh
-from quotemill.plans.loads import load_from_cache, load_macro
+from quotemill.plans.loads import load_from_cache, load_macro, screened_payloads
 from quotemill.queries import ingest
 from quotemill.queries.workspace import (
     SNAPSHOT_DAY,
     empty_warehouse,
     figures_frame,
+    read_table,
     read_tables,
     warehouse_copy,
 )
-from quotemill.sources.inputs import Inputs, read_table
+from quotemill.sources.inputs import Inputs
 from quotemill.storage.table import Table
-from quotemill.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -64,7 +63,7 @@ def rows_after_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_macro(spark: SparkSession, data_dir: str, lookback_months: int = 0) -> DataFrame:
     """``macro_data`` after adding each series' new months."""
     warehouse = warehouse_copy(spark, data_dir)
-    load_macro(read_table(spark, data_dir, "macro_payloads"), warehouse, lookback_months)
+    load_macro(screened_payloads(Inputs.in_folder(data_dir), warehouse), warehouse, lookback_months)
     return warehouse.macro_data.read()
 
 
@@ -82,21 +81,8 @@ def incremental_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """The log rows of one daily update, each with the size of its table afterwards."""
-    return logged_refresh(Inputs.in_folder(data_dir), warehouse_copy(spark, data_dir), today)
-
-
-def logged_refresh(inputs: Inputs, warehouse: Warehouse, today: date) -> DataFrame:
-    """Run the daily update; return the log rows that it appended, numbered by ``step``."""
-    last_id = warehouse.update_log.read().agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    refresh.daily_refresh(inputs, warehouse, today)
-    sizes = warehouse.sizes().select("table_name", F.col("n_rows").alias("table_rows"))
-    return (
-        warehouse.update_log.read()
-        .where(F.col("id") > last_id)
-        .withColumn("step", (F.col("id") - last_id).cast("int"))
-        .join(sizes, "table_name")
-        .select("step", "table_name", "inserted_rows", "table_rows", "note")
-    )
+    inputs = Inputs.in_folder(data_dir)
+    return refresh.logged_refresh(inputs, warehouse_copy(spark, data_dir), today)
 
 
 def upsert_macro(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.analytics import macro, rate_cycles
 from quotemill.operators.pairs import CYCLE, SPREAD, align_pairs, pairs_of_kind
-from quotemill.queries.workspace import read_tables
-from quotemill.sources.inputs import read_table
-
-
-def aligned_pairs(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    series, pairs = read_tables(spark, data_dir, "macro_data", "series_pairs")
-    return align_pairs(series, pairs_of_kind(pairs, kind))
+from quotemill.queries.workspace import aligned_pairs, read_table, read_tables
 
 
 def pair_series(spark: SparkSession, data_dir: str) -> DataFrame:

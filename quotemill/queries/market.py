@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.analytics import industries, performance, prices, risk, sketches, splits
 from quotemill.operators import calendar, returns
-from quotemill.queries.workspace import SNAPSHOT_DAY, read_tables
-from quotemill.sources.inputs import read_table
+from quotemill.queries.workspace import SNAPSHOT_DAY, read_table, read_tables
 
 
 def annual_price_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.models import clusters, correlation, factors, forecasts, outliers, regimes, trend
 from quotemill.operators.pairs import SPREAD
 from quotemill.queries.macro import aligned_pairs
-from quotemill.queries.workspace import read_tables
-from quotemill.sources.inputs import read_table
+from quotemill.queries.workspace import read_table, read_tables
 
 
 def return_correlation_peers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from quotemill.queries.ingest import normalize_bars
 from quotemill.queries.workspace import (
     empty_warehouse,
     parsed_payloads,
+    read_table,
     read_tables,
     warehouse_copy,
 )
-from quotemill.sources.inputs import read_table
 from quotemill.sources.payloads import observations
 
 

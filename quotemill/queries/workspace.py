@@ -6,17 +6,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators.pairs import align_pairs, pairs_of_kind
 from quotemill.runtime import scratch_folder
-from quotemill.sources.inputs import read_table
+from quotemill.schemas import BY_NAME
 from quotemill.sources.payloads import screen_payloads
 from quotemill.sources.provider import ProviderFeed
 from quotemill.storage.csv_folder import CsvFolder
-from quotemill.storage.warehouse import Warehouse
+from quotemill.storage.table import Table
+from quotemill.storage.warehouse import SPECS, Warehouse
 
 # The day that the queries take for today unless they are given another, so that results repeat.
 SNAPSHOT_DAY = date(2025, 1, 10)
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the warehouse in ``data_dir`` if there is one, else ``<name>.parquet``."""
+    if name in SPECS and (table := Table(spark, f"{data_dir}/{name}", SPECS[name])).exists():
+        return table.read()
+    return spark.read.schema(BY_NAME[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
@@ -29,6 +38,11 @@ def provider_feed(spark: SparkSession, data_dir: str) -> ProviderFeed:
     return ProviderFeed(*read_tables(spark, data_dir, "provider_responses", "watchlist"))
 
 
+def aligned_pairs(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    series, pairs = read_tables(spark, data_dir, "macro_data", "series_pairs")
+    return align_pairs(series, pairs_of_kind(pairs, kind))
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 

@@ -58,6 +58,15 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal costly rows out to all cores if their scan is small. A large scan is left as it is.
+
+    Bodies and files compress so well that minutes of parsing can sit in one Parquet row group.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() <= 2 * cores else scanned
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotemill.runtime import ship_with_tasks
+from quotemill.runtime import ship_with_tasks, spread
 from quotemill.schemas import LONG, STRING, schema_of
 
 ship_with_tasks(__name__)
@@ -69,7 +69,7 @@ def csv_pieces(files: DataFrame) -> DataFrame:
     header's length. Every file gives at least one piece; that of an empty file has no header.
     """
     schema = T.StructType(files.drop("content").schema.fields + _PIECE.fields)
-    return files.mapInArrow(_piece_batches, schema)
+    return spread(files).mapInArrow(_piece_batches, schema)
 
 
 def csv_records(pieces: DataFrame) -> DataFrame:

@@ -45,11 +45,6 @@ class Inputs:
         return rows.select(*BY_NAME[name].names)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``<folder>/<name>.parquet`` with its declared schema, which saves a job to infer it."""
-    return spark.read.schema(BY_NAME[name]).parquet(f"{folder}/{name}.parquet")
-
-
 def landed_files(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import MACRO_START
 from quotemill.errors import InputError
-from quotemill.functions.parsing import parse_iso_date, parse_number
-from quotemill.runtime import staged
+from quotemill.functions.parsing import evaluated_once, parse_iso_date, parse_number
+from quotemill.runtime import spread, staged
 from quotemill.schemas import LONG, STRING, TIMESTAMP, schema_of
 from quotemill.storage.table import Table, TableSpec
 
@@ -46,8 +46,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
             parse_iso_date(entry["date"]).alias("date"), parse_number(entry["value"]).alias("value")
         ),
     )
-    # Exploding a one-element array keeps later filters from each getting a copy of the parse.
-    parsed = payloads.withColumn("observations", F.explode(F.array(typed)))
+    parsed = payloads.withColumn("observations", evaluated_once(typed))
 
     any_array = _json_value(body, "struct<observations: array<string>>")["observations"]
     fault = (
@@ -77,7 +76,7 @@ def screen_payloads(payloads: DataFrame, quarantine: Table | None = None) -> Dat
     seen = Observation()
     tallies = (F.count_if(F.col("status") == status).alias(status) for status in REJECTED)
     newest = F.max(F.when(_is_rejected(), F.col("payload_id"))).alias("newest")
-    parsed = staged(parse_payloads(payloads).observe(seen, *tallies, newest))
+    parsed = staged(parse_payloads(spread(payloads)).observe(seen, *tallies, newest))
     found = seen.get
     if found["newest"] is not None:
         by_status = {status: found[status] for status in REJECTED if found[status]}

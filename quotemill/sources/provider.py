@@ -2,15 +2,17 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.defaults import BARS_START, BENCHMARK, MAX_ATTEMPTS
 from quotemill.errors import InputError
-from quotemill.operators.dedupe import keep_first
-from quotemill.operators.normalize import latest_bars, typed_bars
-from quotemill.schemas import BAR_FIELDS
+from quotemill.operators.dedupe import keep_first, keep_last
+from quotemill.operators.normalize import as_bars, keyed_records, typed_quotes
+from quotemill.schemas import BAR_FIELDS, BAR_KEY
+from quotemill.sources.inputs import Inputs
 from quotemill.sources.records import bind_records, cell
 
 SUCCESS_CODE = "0"
@@ -39,25 +41,23 @@ class ProviderFeed:
     benchmark: str = BENCHMARK
     max_attempts: int = MAX_ATTEMPTS
 
+    @classmethod
+    def from_inputs(cls, spark: SparkSession, inputs: Inputs, benchmark: str = BENCHMARK) -> Self:
+        responses = inputs.read(spark, "provider_responses")
+        return cls(responses, inputs.read(spark, "watchlist"), benchmark)
+
     def require_usable_run(self) -> None:
         if self._benchmark_answers().isEmpty():
             raise InputError(f"No download run has bars of the benchmark {self.benchmark}.")
 
     def bar_records(self, end: date, start: date = BARS_START) -> DataFrame:
         """Every typed record dated ``start`` through ``end``, repeats included, and its origin."""
-        benchmark = self.responses.sparkSession.range(1).select(F.lit(self.benchmark).alias("code"))
-        codes = self.watchlist.select("code").union(benchmark)
-        successes = self._attempts(["bars"], codes).where(succeeded())
-        answers = keep_first(successes, ["run_id", "code"], "attempt").select(
-            "run_id", F.col("code").alias("request_code"), "field_names", "records"
-        )
-        records = typed_bars(bind_records(answers, BAR_FIELDS))
-        return records.where(F.col("date").between(start, end))
+        return typed_quotes(self._keyed_records(start, end))
 
     def bars(self, end: date, start: date = BARS_START) -> DataFrame:
         """One bar per code and date, from the latest run that delivered it."""
-        order = F.struct("run_id", "request_code", "record_no")
-        return latest_bars(self.bar_records(end, start).withColumn("seq", order)).drop("source_seq")
+        records = self._keyed_records(start, end)
+        return as_bars(keep_last(records, BAR_KEY, "run_id", "request_code", "record_no"))
 
     def download_log(self) -> DataFrame:
         """Outcome, attempts used and record count of each stock's bar request."""
@@ -101,6 +101,16 @@ class ProviderFeed:
         # The provider has no dependable market value.
         return profiles.withColumn("latest_total_market_value", F.lit(None).cast("string"))
 
+    def _keyed_records(self, start: date, end: date) -> DataFrame:
+        benchmark = self.responses.sparkSession.range(1).select(F.lit(self.benchmark).alias("code"))
+        codes = self.watchlist.select("code").union(benchmark)
+        successes = self._attempts(["bars"], codes).where(succeeded())
+        answers = keep_first(successes, ["run_id", "code"], "attempt").select(
+            "run_id", F.col("code").alias("request_code"), "field_names", "records"
+        )
+        records = keyed_records(bind_records(answers, BAR_FIELDS))
+        return records.where(F.col("date").between(start, end))
+
     def _benchmark_answers(self) -> DataFrame:
         asked = (F.col("kind") == "bars") & (F.col("code") == self.benchmark)
         return self.responses.where(asked & succeeded() & (F.col("attempt") <= self.max_attempts))

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,21 +70,24 @@ class Table:
         return self._versions.latest() > 0
 
     def create(self, start_from: str | None = None) -> None:
-        """Create the table unless it exists: empty, or as a copy of the Parquet at ``start_from``.
+        """Create the table unless it exists: empty, or as a copy of a table or of plain Parquet.
 
-        The copy costs nothing, as it shares the files. They are only ever read.
+        A copy costs nothing, as it shares the files at ``start_from``. They are only ever read.
         """
-        if not self.exists():
-            shared = {_ANY: [self._versions.files.absolute(start_from)]} if start_from else {}
-            self._publish(_State(), shared)
+        if self.exists():
+            return
+        shared: Folders = {}
+        if start_from:
+            source = Table(self.spark, start_from, self.spec)
+            shared = source._state().folders if source.exists() else {_ANY: [source._versions.root]}
+        self._publish(_State(), shared)
 
     def read(self, *, provenance: bool = False, before: BatchId | None = None) -> DataFrame:
         """The current rows. With ``before``, a replayed batch sees what its first attempt saw."""
         state = self._state()
         if state.has(before):
             state = self._state(state.streams[before.stream]["version"] - 1)
-        rows = self._scan(state.folders)
-        return rows if provenance else rows.select(*self.spec.schema.names)
+        return self._scan(state.folders, provenance)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> int:
         """Add rows whose keys the caller knows to be new, and return how many were added."""
@@ -116,8 +119,7 @@ class Table:
             *((F.max_by(c, order) if order else F.first(c)).alias(c) for c in values),
         )
         state = self._state()
-        repeated = F.lit(False) if order else F.col("copies") > 1
-        incoming, submitted = self._write(unique, weight=F.col("copies"), repeated=repeated)
+        incoming, submitted = self._write(unique, copies="copies", may_repeat=order is not None)
         touched, untouched = _split(state.folders, incoming)
         survivors: Folders = {}
         if touched:
@@ -136,9 +138,7 @@ class Table:
         incoming, _ = self._write(rows)
         touched, untouched = _split(state.folders, incoming)
         rivals = self._scan(_combine([touched, incoming]))
-        winners, _ = self._write(
-            keep_last(rivals, self.spec.key, F.struct(*self.spec.provenance.names))
-        )
+        winners, _ = self._write(keep_last(rivals, self.spec.key, *self.spec.provenance.names))
         self._publish(state, _combine([untouched, winners]))
 
     def compact(self) -> None:
@@ -166,26 +166,31 @@ class Table:
         columns = self.spec.schema.simpleString()
         self._versions.publish(state.version, {**asdict(state), "schema": columns})
 
-    def _scan(self, folders: Folders) -> DataFrame:
+    def _scan(self, folders: Folders, provenance: bool = True) -> DataFrame:
+        schema = self._stored_schema if provenance else self.spec.schema
         paths = [path for paths in folders.values() for path in paths]
         if paths:
-            return self.spark.read.schema(self._stored_schema).parquet(*paths)
-        nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in self._stored_schema)
-        return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.read.schema(schema).parquet(*paths)
+        # The limit lets Spark see that there are no rows and drop them from the plan.
+        return self.spark.createDataFrame([], schema).limit(0)
 
     def _write(
-        self, rows: DataFrame, weight: Column | None = None, repeated: Column | None = None
+        self, rows: DataFrame, copies: str = "1", may_repeat: bool = True
     ) -> tuple[Folders, int]:
-        """Write rows to a fresh folder, sorted by key. Count and check them in the same pass."""
+        """Write rows to a fresh folder, sorted by key. Count and check them in the same pass.
+
+        ``copies`` is the number of submitted rows that each of these stands for.
+        """
         spec, seen = self.spec, Observation()
-        bad_key = F.lit(False) if repeated is None else repeated
-        for name in spec.key:
-            bad_key |= F.col(name).isNull()
-        total = F.count("*") if weight is None else F.sum(weight)
-        fields = spec.schema.fields + [f for f in spec.provenance if f.name in rows.columns]
-        typed = rows.observe(seen, total.alias("rows"), F.count_if(bad_key).alias("bad")).select(
-            *(F.col(f.name).cast(f.dataType) for f in fields)
+        missing = [name for name in spec.schema.names if name not in rows.columns]
+        if missing:
+            raise ValueError(f"The batch for {spec.name} lacks the columns {missing}.")
+        faults = [f"{name} IS NULL" for name in spec.key] + ([] if may_repeat else [f"{copies} > 1"])
+        observed = rows.observe(
+            seen, F.expr(f"sum({copies}) AS rows"), F.expr(f"count_if({' OR '.join(faults)}) AS bad")
         )
+        given = [column for column in spec.provenance if column.name in rows.columns]
+        typed = observed.to(StructType(spec.schema.fields + given))
         folder = self._versions.fresh_folder()
         if spec.partition:
             parted = typed.withColumn("part", F.expr(spec.partition))

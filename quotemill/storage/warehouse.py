@@ -31,6 +31,8 @@ STOCK_INFO = TableSpec("stock_info", schemas.STOCK_INFO, key=("code",))
 UPDATE_LOG = TableSpec("update_log", schemas.UPDATE_LOG, key=("id",))
 DATA_QUALITY = TableSpec("data_quality", schemas.DATA_QUALITY, key=("id",))
 
+SPECS = {s.name: s for s in (MACRO_DATA, STOCK_PRICE, STOCK_INFO, UPDATE_LOG, DATA_QUALITY)}
+
 
 class LogEntry(NamedTuple):
     """One load of one table. ``inserted_rows`` counts rows submitted, updates included."""
@@ -70,12 +72,15 @@ class Warehouse:
         return self
 
     def adopt(self, folder: str) -> Self:
-        """Start each absent table as a copy of ``<folder>/<name>.parquet``, if there is one."""
+        """Start the absent tables as copies of those in ``folder``, where it has them.
+
+        That is another warehouse, or a folder with each table as ``<name>.parquet``.
+        """
         files = Files(self.spark, folder)
         for table in self.tables:
-            path = f"{folder}/{table.spec.name}.parquet"
-            if files.exists(path):
-                table.create(start_from=path)
+            for path in (f"{folder}/{table.spec.name}", f"{folder}/{table.spec.name}.parquet"):
+                if files.exists(path):
+                    table.create(start_from=path)
         return self
 
     def log(self, entries: Sequence[LogEntry], batch: BatchId | None = None) -> None:
