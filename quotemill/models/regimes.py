@@ -22,6 +22,7 @@ REGIMES = ("easing", "holding", "tightening")
 # Rows are regimes; columns are the next regime, and the move seen: down, none, up.
 _TRANSITION_PRIOR = np.array([[18.0, 1.5, 0.5], [1.0, 18.0, 1.0], [0.5, 1.5, 18.0]])
 _MOVE_PRIOR = np.array([[12.0, 7.8, 0.2], [0.5, 39.0, 0.5], [0.2, 7.8, 12.0]])
+_FIRST_REGIME = np.array([0.25, 0.5, 0.25])
 
 # A change below this share of a rate's typical step is no move.
 _DEAD_BAND = 0.25
@@ -84,7 +85,7 @@ def _forward_backward(
     transition: np.ndarray, likelihood: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per month and regime, the support of the moves up to it and of the moves after it."""
-    past, future = _shares(likelihood), np.ones_like(likelihood)
+    past, future = _shares(likelihood * _FIRST_REGIME), np.ones_like(likelihood)
     for t in range(1, len(likelihood)):
         past[t] = _shares(np.einsum("sr,srq->sq", past[t - 1], transition) * likelihood[t])
     for t in range(len(likelihood) - 1, 0, -1):

@@ -1,9 +1,13 @@
 """Building small frames and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from itertools import accumulate
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemill.schemas import BY_NAME
+from quotemill.storage.versions import Versions
+from quotemill.storage.warehouse import Warehouse
 
 day = date.fromisoformat
 
@@ -32,6 +38,71 @@ def bar(code: str, on: str | date, close: float | None, volume: float | None = 1
     return (code, day(on) if isinstance(on, str) else on, close, high, low, close, volume, close)
 
 
+def price_path(code: str, returns: Iterable[float], start: date = date(2024, 1, 1)) -> list[tuple]:
+    """Daily bars from a price of 100 that have the given returns."""
+    closes = accumulate(returns, lambda close, ret: close * (1 + ret), initial=100.0)
+    return [bar(code, start + timedelta(days=n), float(close)) for n, close in enumerate(closes)]
+
+
+def raw_bar(seq: int, code: str | None, on: str, close: str | None, landed="2025-01-06") -> tuple:
+    return (seq, 1, moment(landed), "stock", on, code, "1", "2", "1", close, "100")
+
+
+def profile(code: str, industry: str | None = None) -> tuple:
+    return (code, f"{code} Ltd", industry, None, None)
+
+
+def payload(payload_id: int, series: str, values: dict[str, str], landed="2025-01-06") -> tuple:
+    entries = [{"date": on, "value": value} for on, value in values.items()]
+    return (payload_id, series, moment(landed), json.dumps({"observations": entries}))
+
+
+def response(code: str, records: list | None, run=1, attempt=1, error="0", kind="bars") -> tuple:
+    """An attempt whose bar records are ``[date, code, close]``, or one lookup's ``[value]``."""
+    fields = {"bars": ["date", "code", "close"], "basic": ["code_name"], "industry": ["industry"]}
+    return (run, code, kind, attempt, moment("2025-01-06"), error, "busy", fields[kind], records)
+
+
+def monthly(series: str, values: Iterable[float | None], year: int = 2024) -> list[tuple]:
+    """Rows of ``macro_data`` for consecutive months from January."""
+    return [(month_end(year, n), series, value) for n, value in enumerate(values, start=1)]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stopped(BaseException):
+    """Stands for the process being ended, so it is not an error that a job can catch."""
+
+
+@contextmanager
+def stop_before_writing(table: str, error: type[BaseException] = Stopped) -> Iterator[None]:
+    """Stop a job when the table's files are written but not yet published."""
+    publish = Versions.publish
+
+    def stop_or_publish(versions: Versions, *args) -> None:
+        if versions.root.endswith(f"/{table}"):
+            raise error
+        publish(versions, *args)
+
+    with patch.object(Versions, "publish", stop_or_publish):
+        yield
+
+
+def log_of(warehouse: Warehouse) -> list[tuple]:
+    """Table, row count and note of each log row, in the order of their ids."""
+    return [row[2:] for row in rows_of(warehouse.update_log.read())]
+
+
 def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
