@@ -45,8 +45,8 @@ def annual_performance(
         F.avg(excess).alias("avg_excess"),
         F.count_if(excess > 0).alias("n_beating"),
     )
-    medians = exact_median(stocks, keys, "excess_return", "median_excess")
-    columns = ("n_stocks", "avg_excess", "median_excess", "n_beating")
+    medians = exact_median(stocks, keys, "excess_return", spread_by="code")
+    columns = ("n_stocks", "avg_excess", F.col("median").alias("median_excess"), "n_beating")
     return totals.join(medians, keys).select(*keys, *columns)
 
 

@@ -9,7 +9,7 @@ from quotemill.defaults import BENCHMARK
 from quotemill.functions.changes import pct_change
 from quotemill.functions.dates import month_label
 from quotemill.operators.returns import stock_returns, with_daily_return
-from quotemill.operators.windows import by_date, so_far
+from quotemill.operators.windows import by_date, so_far, strictly_before
 
 
 def monthly_return_volatility(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
@@ -27,7 +27,7 @@ def monthly_return_volatility(bars: DataFrame, benchmark: str = BENCHMARK) -> Da
 
 
 def rolling_return_stats(bars: DataFrame, length: int = 20) -> DataFrame:
-    """For each bar: mean price, volume and return, and volatility, over the last ``length`` bars."""
+    """Per bar: mean price, volume and return, and volatility, over the last ``length`` bars."""
     trailing = by_date("code").rowsBetween(1 - length, 0)
     return with_daily_return(bars).select(
         "code",
@@ -54,7 +54,7 @@ def ewma_volatility(bars: DataFrame, benchmark: str = BENCHMARK, decay: float =
     shock = F.when(index == 0, 1.0).otherwise(1 - decay) * F.col("ret") * F.col("ret")
     own = F.pow(decay, step) * F.sum(shock * F.pow(decay, -step)).over(so_far("code", "block"))
 
-    earlier = Window.partitionBy("code").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = strictly_before(F.col("block"), "code")
     block_ends = F.collect_list(F.when(step == block_length - 1, F.col("own"))).over(earlier)
     carried = F.aggregate("block_ends", F.lit(0.0), lambda v, end: v * decay**block_length + end)
     variance = F.col("own") + carried * F.pow(decay, step + 1)

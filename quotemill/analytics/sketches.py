@@ -1,4 +1,4 @@
-"""Approximate quantiles and distinct counts, from sketches whose size does not grow with the data."""
+"""Approximate quantiles and distinct counts, from small sketches that merge across tasks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -56,7 +56,8 @@ def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> dict:
     inputs, warehouse = _inputs(args), Warehouse(spark, args.warehouse)
     options = {"check_quality": not args.no_checks, "benchmark": args.benchmark}
     if inputs.cache_folder and args.no_macro_source:
-        files, watchlist = read_csv_folder(spark, inputs.cache_folder), inputs.read(spark, "watchlist")
+        files = read_csv_folder(spark, inputs.cache_folder)
+        watchlist = inputs.read(spark, "watchlist")
         return bootstrap.bootstrap_from_files(files, watchlist, warehouse, **options)
     return bootstrap.bootstrap(inputs, warehouse, **options)
 
@@ -99,7 +100,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _report(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Write the standard analyses and the rate-cycle study as CSV."""
     warehouse, folder = _existing_warehouse(spark, args), CsvFolder(spark, args.out)
-    tables = (warehouse.stock_price.read(), warehouse.stock_info.read(), warehouse.macro_data.read())
+    tables = (t.read() for t in (warehouse.stock_price, warehouse.stock_info, warehouse.macro_data))
     figures = report.analysis_report(*tables, folder, args.today, args.benchmark)
     return {"folder": folder.location(), **figures}
 

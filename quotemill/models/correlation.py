@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quotemill.defaults import BENCHMARK
 from quotemill.models.vectors import return_vectors, to_matrix, with_blocks
 from quotemill.operators.components import connected_components
+from quotemill.operators.joins import salted_join
 from quotemill.operators.returns import known_industries, stocks_only
 from quotemill.runtime import ship_with_tasks
 
@@ -87,11 +88,12 @@ def comovement_groups(
     members = connected_components(links).toDF("code", "group_code")
     sizes = members.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
     stocks = stocks_only(bars, benchmark).select("code").distinct()
-    return (
-        stocks.join(members, "code", "left")
-        .withColumn("group_code", F.coalesce("group_code", "code"))
-        .join(sizes, "group_code", "left")
-        .select("code", "group_code", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    founders = sizes.withColumn("code", F.col("group_code"))
+    grouped = salted_join(members, sizes, ["group_code"], spread_by="code").unionByName(founders)
+    return stocks.join(grouped, "code", "left").select(
+        "code",
+        F.coalesce("group_code", "code").alias("group_code"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
@@ -99,13 +101,11 @@ def _tiles(
     bars: DataFrame, profiles: DataFrame, benchmark: str, min_days: int, block_size: int
 ) -> DataFrame:
     """A copy of each stock's vector for every tile ``(low, high)`` that its block is part of."""
-    industries = known_industries(profiles)
-    can_compare = (F.array_size("days") >= min_days) & (
-        F.array_min("returns") < F.array_max("returns")
-    )
-    vectors = return_vectors(bars, benchmark).where(can_compare).join(industries, "code")
+    moves = F.array_min("returns") < F.array_max("returns")
     return (
-        with_blocks(vectors, industries, block_size)
+        return_vectors(bars, benchmark)
+        .where(moves & (F.array_size("days") >= min_days))
+        .join(with_blocks(known_industries(profiles), block_size), "code")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("n_blocks", "other")
@@ -144,7 +144,8 @@ def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.n
         strip = by_first_day[start : start + _STRIP_ROWS]
         days = np.flatnonzero(traded[strip].any(axis=0))
         period = slice(days[0], days[-1] + 1)
-        correlation[strip], n_days[strip] = _pearson(left[strip, period], right[:, period], min_days)
+        measured = _pearson(left[strip, period], right[:, period], min_days)
+        correlation[strip], n_days[strip] = measured
     return correlation, n_days
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import BENCHMARK
 from quotemill.models.vectors import return_vectors, to_matrix, with_blocks
+from quotemill.operators.joins import salted_join
 from quotemill.operators.returns import with_industry
 from quotemill.runtime import ship_with_tasks, staged
 
@@ -46,7 +47,7 @@ def principal_factor(
     exposure = F.col("exposure")
     sign = F.when(F.sum(exposure) < 0, -1).otherwise(1)
     scales = exposures.groupBy("industry").agg((sign * F.sqrt(F.sum(exposure**2))).alias("scale"))
-    return exposures.join(scales, "industry").select(
+    return salted_join(exposures, scales, ["industry"], spread_by="code").select(
         "code", "industry", (exposure / F.col("scale")).alias("loading"), "explained_share"
     )
 
@@ -60,7 +61,7 @@ def _fold_to_fit(vectors: DataFrame, block_size: int) -> DataFrame:
         # A block shrinks only if it has more rows than there are days.
         block_size = max(block_size, 4 * vectors.select(F.explode("days")).distinct().count())
     while largest > block_size:
-        blocks = with_blocks(vectors, vectors, block_size).groupBy("industry", "block")
+        blocks = with_blocks(vectors, block_size).groupBy("industry", "block")
         vectors = staged(blocks.applyInPandas(_triangle, vectors.schema))
         largest = largest_industry(vectors)
     return vectors

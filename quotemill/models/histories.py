@@ -16,7 +16,9 @@ _SERIES_PER_MATRIX = 1_000
 Kernel = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
 
-def map_histories(rows: DataFrame, column: str, outputs: Sequence[str], kernel: Kernel) -> DataFrame:
+def map_histories(
+    rows: DataFrame, column: str, outputs: Sequence[str], kernel: Kernel
+) -> DataFrame:
     """Add the double columns ``outputs``, computed from each series' whole history of ``column``.
 
     ``rows`` are unique on ``series_id`` and ``date``. The kernel gets a matrix with a column per

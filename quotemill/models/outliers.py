@@ -31,7 +31,7 @@ _VOLUME_MEMORY = 20
 def clipped_return_bands(
     bars: DataFrame, benchmark: str = BENCHMARK, deviations: float = 3.5
 ) -> DataFrame:
-    """Per stock, the mean and spread of its returns once outliers are removed until none is left."""
+    """Per stock, the mean and spread of its returns after removing outliers again and again."""
 
     @F.pandas_udf("n_outliers bigint, n_rounds int, center double, spread double")
     def clip(histories: pd.Series) -> pd.DataFrame:

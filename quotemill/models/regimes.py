@@ -36,7 +36,7 @@ def policy_rates(macro: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def hidden_regimes(rates: DataFrame) -> DataFrame:
-    """Per rate and month with a value: the likeliest ``regime``, its ``probability``, its ``spell``.
+    """Per rate and month with a value: the likeliest ``regime``, its probability and its spell.
 
     Spells are numbered from 1. The whole history informs every month, so this describes the past
     and is no forecast.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.defaults import BENCHMARK
+from quotemill.operators.joins import salted_join
 from quotemill.operators.returns import is_ordinary_return, stock_returns
 from quotemill.runtime import ship_with_tasks
 
@@ -16,16 +17,15 @@ def return_vectors(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Per stock, its ordinary ``returns`` and, in the same order, their ``days`` since 1970."""
     returns = stock_returns(bars, benchmark).where(is_ordinary_return())
     history = F.collect_list(F.struct(F.unix_date("date").alias("day"), "ret"))
-    return returns.groupBy("code").agg(history["day"].alias("days"), history["ret"].alias("returns"))
+    stocks = returns.groupBy("code")
+    return stocks.agg(history["day"].alias("days"), history["ret"].alias("returns"))
 
 
-def with_blocks(vectors: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
-    """Deal each industry's vectors into ``n_blocks`` blocks of about ``block_size`` at most.
-
-    ``members`` is counted to size the industries; it needs a row for every vector and may have more.
-    """
-    sizes = members.groupBy("industry").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    return vectors.join(sizes, "industry").withColumn("block", F.pmod(F.xxhash64("code"), "n_blocks"))
+def with_blocks(stocks: DataFrame, block_size: int) -> DataFrame:
+    """Deal each industry's stocks into ``n_blocks`` blocks of about ``block_size`` at most."""
+    sizes = stocks.groupBy("industry").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    sized = salted_join(stocks, sizes, ["industry"], spread_by="code")
+    return sized.withColumn("block", F.pmod(F.xxhash64("code"), "n_blocks"))
 
 
 def to_matrix(vectors: pd.DataFrame, absent: float) -> tuple[np.ndarray, np.ndarray]:

@@ -9,8 +9,8 @@ from quotemill.defaults import BENCHMARK
 from quotemill.functions.dates import utc_day
 from quotemill.functions.parsing import has_text, parse_date, parse_number
 from quotemill.operators.calendar import trading_calendar, with_days_behind
+from quotemill.operators.dedupe import with_last_order
 from quotemill.operators.increments import high_water_marks
-from quotemill.operators.joins import salted_join
 from quotemill.operators.monthly import month_values
 from quotemill.operators.returns import stocks_only
 from quotemill.schemas import BAR_KEY, QUOTES
@@ -26,7 +26,6 @@ def rejected_bar_records(raw: DataFrame) -> DataFrame:
     A superseded record also names ``winner_seq``, the record that took its place.
     """
     keyed = raw.withColumn("day", parse_date(F.col("date")))
-    winners = keyed.groupBy("code", "day").agg(F.max("seq").alias("last_seq"))
     garbled = (has_text(F.trim(name)) & parse_number(F.col(name)).isNull() for name in QUOTES)
     reason = (
         F.when(~has_text(F.col("code")), "no_code")
@@ -34,9 +33,13 @@ def rejected_bar_records(raw: DataFrame) -> DataFrame:
         .when(F.col("seq") < F.col("last_seq"), "superseded")
         .when(F.greatest(*garbled), "bad_number")
     )
-    judged = salted_join(keyed, winners, ["code", "day"], "seq", "left").withColumn("reason", reason)
     winner = F.when(F.col("reason") == "superseded", F.col("last_seq"))
-    return judged.dropna(subset=["reason"]).select(*raw.columns, "reason", winner.alias("winner_seq"))
+    return (
+        with_last_order(keyed, ["code", "day"], "seq", "last_seq")
+        .withColumn("reason", reason)
+        .dropna(subset=["reason"])
+        .select(*raw.columns, "reason", winner.alias("winner_seq"))
+    )
 
 
 def bar_corrections(incoming: DataFrame, stored: DataFrame) -> DataFrame:

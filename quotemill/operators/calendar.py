@@ -35,7 +35,8 @@ def with_missing_days(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     probes = bars.withColumn("gap_start", gap_start).withColumn("gap_week", F.explode(weeks))
 
     days = calendar.select(F.col("date").alias("day"), week_number("date").alias("week"))
-    in_gap = (F.col("week") == F.col("gap_week")) & F.col("day").between(F.col("gap_start"), gap_end)
+    in_week = F.col("week") == F.col("gap_week")
+    in_gap = in_week & F.col("day").between(F.col("gap_start"), gap_end)
     has_bar = F.col("gap_week").isNull()
     return (
         probes.join(F.broadcast(days), in_gap, "left")
@@ -56,17 +57,18 @@ def missing_days(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     return days.where(~F.col("has_bar")).drop("has_bar")
 
 
-def on_calendar(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per code and trading day from its first bar through its last, with ``has_bar``."""
-    return with_missing_days(bars, calendar).join(F.broadcast(calendar), "date", "left_semi")
+def on_calendar(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+    """One row per stock and trading day from its first bar through its last, with ``has_bar``."""
+    calendar = trading_calendar(bars, benchmark)
+    days = with_missing_days(stocks_only(bars, benchmark), calendar)
+    return days.join(F.broadcast(calendar), "date", "left_semi").select(days.columns)
 
 
 def calendar_aligned_prices(
     bars: DataFrame, benchmark: str = BENCHMARK, limit: int = FILL_LIMIT
 ) -> DataFrame:
     """Each stock's price on every trading day, carried over gaps of up to ``limit`` days."""
-    prices = stocks_only(bars, benchmark).select("code", "date", "adj_close")
-    days = on_calendar(prices, trading_calendar(bars, benchmark))
+    days = on_calendar(bars.select("code", "date", "adj_close"), benchmark)
     status = (
         F.when(F.col("adj_close").isNotNull(), "observed")
         .when(F.col("carried").isNotNull(), "filled")
@@ -122,7 +124,8 @@ def date_coverage(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
         F.sequence(F.lit(0), F.lit(366)), lambda n: F.size(F.filter("days", lambda day: day <= n))
     )
     years = calendar.groupBy(year).agg(F.collect_list(F.dayofyear("date")).alias("days"))
-    in_span = F.get("tally", F.dayofyear("last_date")) - F.get("tally", F.dayofyear("first_date") - 1)
+    first, last = F.dayofyear("first_date"), F.dayofyear("last_date")
+    in_span = F.get("tally", last) - F.get("tally", first - 1)
     return (
         spans.join(F.broadcast(years.select("year", tally.alias("tally"))), "year", "left")
         .withColumn("expected_days", F.coalesce(in_span, F.lit(0)).cast("bigint"))

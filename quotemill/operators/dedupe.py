@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_HOT_COPIES = 1_000
+_HOT_KEYS = 100_000
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The whole row that sorts first. Later rows do not fill its nulls."""
@@ -19,3 +22,24 @@ def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> Da
 def keep_last(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """The whole row that sorts last. A null sorts before any value."""
     return keep_first(rows, keys, *map(F.desc, order))
+
+
+def with_last_order(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
+    """Keep all rows, and add the greatest value that the unique ``order`` has for their key.
+
+    A window does this, but would send all copies of a key to one task. So the most frequent keys
+    get their answer from a broadcast aggregate instead, and their rows are scattered, as are rows
+    with a null key. No key left to the window has more than a 100,000th of a large table's rows.
+    """
+    keys = list(keys)
+    frequent = (
+        rows.groupBy(keys)
+        .agg(F.count("*").alias("copies"), F.max(order).alias(name))
+        .where(F.col("copies") > _HOT_COPIES)
+        .orderBy(F.desc("copies"))
+        .limit(_HOT_KEYS)
+    )
+    is_scattered = F.greatest(F.col(name).isNotNull(), *(F.col(key).isNull() for key in keys))
+    in_group = F.max(order).over(Window.partitionBy(*keys, F.when(is_scattered, F.col(order))))
+    marked = rows.join(F.broadcast(frequent.drop("copies")), keys, "left")
+    return marked.withColumn(name, F.coalesce(name, in_group))

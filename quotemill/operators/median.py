@@ -5,19 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import salted_join
+
 
 def exact_median(
-    rows: DataFrame, keys: Sequence[str], column: str, name: str, accuracy: int = 10_000
+    rows: DataFrame, keys: Sequence[str], column: str, spread_by: str, accuracy: int = 10_000
 ) -> DataFrame:
-    """Per group, the median of a non-null ``column``: the mean of the middle two if they are even.
+    """Per group, the ``median`` of a non-null column; for an even count, the middle two's mean.
 
     Spark's own ``median`` holds all of a group's values in one task. Here a sketch first brackets
     the middle. The values on either side of the bracket are only counted, and just the distinct
-    values inside, a few in every ``accuracy``, are ranked. The rows are read twice.
+    values inside, a few in every ``accuracy``, are ranked. ``spread_by`` is any column that
+    differs within a group.
     """
     keys, value = list(keys), F.col(column)
     slack = 3 / accuracy
-    # The sketch picks the lower of two middle values, so the upper bound comes from the mirror image.
+    # The sketch picks the lower of two middle values, so the upper bound is taken in the mirror.
     brackets = rows.groupBy(keys).agg(
         F.percentile_approx(value, 0.5 - slack, accuracy).alias("low"),
         (-F.percentile_approx(-value, 0.5 - slack, accuracy)).alias("high"),
@@ -27,7 +30,8 @@ def exact_median(
         .when(value > F.col("high"), float("inf"))
         .otherwise(value)
     )
-    counts = rows.join(brackets, keys).groupBy(*keys, lumped.alias("level")).count()
+    bracketed = salted_join(rows, brackets, keys, spread_by)
+    counts = bracketed.groupBy(*keys, lumped.alias("level")).count()
     group = Window.partitionBy(keys)
     ranked = counts.withColumns(
         {"rank": F.sum("count").over(group.orderBy("level")), "total": F.sum("count").over(group)}
@@ -38,4 +42,4 @@ def exact_median(
 
     lower = first_level(2 * F.col("rank") >= F.col("total"))
     upper = first_level(2 * F.col("rank") > F.col("total"))
-    return ranked.groupBy(keys).agg(((lower + upper) / 2).alias(name))
+    return ranked.groupBy(keys).agg(((lower + upper) / 2).alias("median"))

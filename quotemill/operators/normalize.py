@@ -28,7 +28,8 @@ def as_bars(records: DataFrame, *extra: str) -> DataFrame:
     Numbers are the costly part of cleaning, so this comes after repeats have been dropped. Prices
     arrive unadjusted, and ``adj_close`` only copies ``close``.
     """
-    return typed_quotes(records).select(*BAR_KEY, *QUOTES, F.col("close").alias("adj_close"), *extra)
+    adj_close = F.col("close").alias("adj_close")
+    return typed_quotes(records).select(*BAR_KEY, *QUOTES, adj_close, *extra)
 
 
 def latest_records(raw: DataFrame) -> DataFrame:

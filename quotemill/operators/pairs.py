@@ -27,8 +27,8 @@ def align_pairs(macro: DataFrame, pairs: DataFrame) -> DataFrame:
     histories = macro.groupBy("series_id").agg(
         F.collect_list(F.struct("date", "value")).alias("history")
     )
-    packed = salted_join(legs, histories, ["series_id"], spread_by="pair_id")
-    return _side_by_side(packed.repartition("pair_id").select("pair_id", "leg", F.inline("history")))
+    packed = salted_join(legs, histories, ["series_id"], spread_by="pair_id").repartition("pair_id")
+    return _side_by_side(packed.select("pair_id", "leg", F.inline("history")))
 
 
 def align_two(macro: DataFrame, series_a: str, series_b: str) -> DataFrame:

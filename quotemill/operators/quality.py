@@ -38,6 +38,19 @@ def checked_columns(bars: DataFrame) -> DataFrame:
     return bars.select("code", "date", "adj_close", "volume", is_one_price_bar().alias("one_price"))
 
 
+def price_anomalies(
+    bars: DataFrame, benchmark: str = BENCHMARK, threshold: float = JUMP_THRESHOLD
+) -> DataFrame:
+    """``code, date, ret`` of the jumps alone, which need no calendar."""
+    stocks = with_daily_return(checked_columns(stocks_only(bars, benchmark)))
+    return stocks.where(is_price_anomaly(threshold)).select("code", "date", "ret")
+
+
+def zero_volume_days(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+    """``code, date, volume`` of the idle bars alone, which need no shuffle."""
+    return stocks_only(bars, benchmark).where(is_zero_volume()).select("code", "date", "volume")
+
+
 def findings_of(days: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
     """One row per failed check, from ``checked_columns`` together with ``ret`` and ``has_bar``."""
     has_bar = F.col("has_bar")

@@ -18,6 +18,11 @@ def so_far(*keys: str) -> WindowSpec:
     return by_date(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def strictly_before(number: Column, *keys: str) -> WindowSpec:
+    """The rows of a key whose ``number`` is less than the current row's."""
+    return Window.partitionBy(*keys).orderBy(number).rangeBetween(Window.unboundedPreceding, -1)
+
+
 def by_month(*keys: str) -> WindowSpec:
     """Like ``by_date``, for frames from ``with_month``. Its ranges count calendar months."""
     return Window.partitionBy(*keys).orderBy("month")

@@ -11,7 +11,7 @@ from quotemill.operators.monthly import macro_panel
 from quotemill.operators.normalize import normalize_bars, normalize_instruments
 from quotemill.plans.loads import clean_market_cache, load_macro, screened_payloads
 from quotemill.plans.maintenance import refresh_quality
-from quotemill.runtime import cached, run_together
+from quotemill.runtime import run_together, staged
 from quotemill.sources.cache_bundles import decode_once, read_macro_caches, read_market_records
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.payloads import required_observations
@@ -89,9 +89,9 @@ def _macro_from_payloads(parsed: DataFrame, warehouse: Warehouse) -> Callable[[]
     panel = macro_panel(required_observations(parsed)).drop("filled")
 
     def step() -> int:
-        with cached(panel):
-            macro_cache(warehouse).publish({MACRO_CACHE_FILE: panel})
-            return warehouse.macro_data.upsert(panel)
+        values = staged(panel)
+        macro_cache(warehouse).publish({MACRO_CACHE_FILE: values})
+        return warehouse.macro_data.upsert(values)
 
     return step
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.defaults import HOME_SERIES, MACRO_START
 from quotemill.errors import InputError
 from quotemill.operators.monthly import fill_wide, resample_month_end, to_wide
-from quotemill.runtime import cached
+from quotemill.runtime import staged
 from quotemill.schemas import BAR_FIELDS
 from quotemill.sources import cache_bundles as bundles
 from quotemill.sources.payloads import required_observations, screen_payloads
@@ -39,15 +39,15 @@ def build_macro_caches(
     """Replace the raw and the filled monthly panel, which have one column per listed series."""
     parsed = screen_payloads(payloads.where(F.col("series_id").isin(*series_ids)))
     months = resample_month_end(required_observations(parsed, start, end))
-    with cached(to_wide(months, series_ids)) as raw:
-        panels = {"raw": raw, "clean": fill_wide(raw)}
-        folder.publish({MACRO_CACHES[name]: rows.orderBy("date") for name, rows in panels.items()})
+    raw = staged(to_wide(months, series_ids))
+    panels = {"raw": raw, "clean": fill_wide(raw)}
+    folder.publish({MACRO_CACHES[name]: rows.orderBy("date") for name, rows in panels.items()})
 
 
 def build_market_caches(feed: ProviderFeed, folder: CsvFolder, today: date) -> bool:
     """Replace the four market caches and return true.
 
-    A download without the benchmark is useless; the earlier caches then stay, and false is returned.
+    If no run has the benchmark, the earlier caches stay, and false is returned.
     """
     try:
         feed.require_usable_run()

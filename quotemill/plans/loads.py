@@ -75,7 +75,6 @@ def _load_market(
         lambda: warehouse.stock_price.append(new_bars(bars, warehouse.stock_price.read())),
         lambda: warehouse.stock_info.upsert(profiles),
     )
-    warehouse.log(
-        [LogEntry("stock_price", added, bars_note), LogEntry("stock_info", refreshed, profiles_note)]
-    )
+    bars_entry = LogEntry("stock_price", added, bars_note)
+    warehouse.log([bars_entry, LogEntry("stock_info", refreshed, profiles_note)])
     return added

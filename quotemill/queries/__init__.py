@@ -1,8 +1,8 @@
 """Every job and analysis as a function ``(spark, data_dir) -> DataFrame``.
 
-``data_dir`` holds the landed inputs and the stored tables, each as ``<name>.parquet``; for the stored
-tables it may also be the folder of a warehouse. It is only read. A query that writes does so in a
-fresh folder of shared scratch space, which makes it a dry run: it shows what the job would do.
+``data_dir`` holds the landed inputs and the stored tables, each as ``<name>.parquet``; for the
+stored tables it may also be a warehouse. It is only read. A query that writes does so in a fresh
+folder of shared scratch space, which makes it a dry run: it shows what the job would do.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL. The tests compare
 the two.

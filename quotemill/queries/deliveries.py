@@ -16,6 +16,7 @@ from quotemill.queries.workspace import (
     read_table,
     read_tables,
 )
+from quotemill.schemas import BAR_KEY
 
 
 def macro_cache_build(
@@ -50,3 +51,8 @@ def sorted_bars_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = empty_csv_folder(spark)
     export.export_bars(read_table(spark, data_dir, "stock_price"), folder)
     return export.numbered_export(folder)
+
+
+def head_tail_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five bars with which that export begins and the five with which it ends."""
+    return export.preview(read_table(spark, data_dir, "stock_price"), BAR_KEY)

@@ -28,7 +28,8 @@ UNION ALL SELECT 'clean', date, {_CARRIED} FROM wide WINDOW w AS (ORDER BY date)
 
 MARKET_CACHE_BUILD = f"""
 WITH bar_records AS ({BARS_FROM_RESULTSETS})
-SELECT 'index_bars' AS cache_name, count(*) AS n_rows, 7 AS n_columns, count(DISTINCT code) AS n_codes
+SELECT 'index_bars' AS cache_name, count(*) AS n_rows, 7 AS n_columns,
+       count(DISTINCT code) AS n_codes
 FROM bar_records WHERE request_code = 'sh.000300'
 UNION ALL SELECT 'stock_bars', count(*), 7, count(DISTINCT code)
           FROM bar_records WHERE request_code <> 'sh.000300'
@@ -37,7 +38,8 @@ UNION ALL SELECT 'download_log', count(*), 5, count(DISTINCT code) FROM ({INGEST
 """
 
 ANALYSIS_REPORT = f"""
-WITH series_pairs(pair_id, kind, series_a, series_b) AS (VALUES (1, 'cycle', 'FEDFUNDS', 'DEXCHUS')),
+WITH series_pairs(pair_id, kind, series_a, series_b) AS (
+    VALUES (1, 'cycle', 'FEDFUNDS', 'DEXCHUS')),
 summary AS ({RATE_CYCLE_SUMMARY})
 SELECT 'query1_rows' AS metric, CAST(count(*) AS DOUBLE) AS value FROM ({YIELD_SPREAD})
 UNION ALL SELECT 'query2_rows', count(*) FROM ({ANNUAL_PRICE_VOLUME})
@@ -50,3 +52,9 @@ UNION ALL SELECT 'cut_avg_fx_change', max(avg_fx_change) FROM summary WHERE cycl
 """
 
 SORTED_BARS_EXPORT = "SELECT row_number() OVER (ORDER BY code, date) AS row_no, * FROM stock_price"
+
+HEAD_TAIL_PREVIEW = f"""
+WITH numbered AS ({SORTED_BARS_EXPORT})
+SELECT 'head' AS part, * EXCLUDE (row_no) FROM numbered WHERE row_no <= 5
+UNION ALL SELECT 'tail', * EXCLUDE (row_no) FROM numbered QUALIFY row_no > count(*) OVER () - 5
+"""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.defaults import HOME_SERIES, MACRO_START
+from quotemill.defaults import MACRO_START
 from quotemill.operators import monthly, normalize
 from quotemill.queries.workspace import (
     SNAPSHOT_DAY,
@@ -24,7 +24,10 @@ def csv_multi_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cache_bundle_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which cache bundles are fit to load, and the sizes of their four market files."""
+    """Which cache bundles are fit to load, and the sizes of their four market files.
+
+    Given this result, ``cache_bundles.market_records`` yields the accepted bundles' record sets.
+    """
     return cache_bundles.bundle_summary(csv_pieces(read_table(spark, data_dir, "cache_files")))
 
 
@@ -60,14 +63,9 @@ def macro_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.macro_panel(payloads.required_observations(parsed_payloads(spark, data_dir)))
 
 
-def align_series_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored series of the home economy side by side, one row per month that any has."""
-    macro = read_table(spark, data_dir, "macro_data")
-    wide = monthly.to_wide(macro.where(macro.series_id.isin(*HOME_SERIES)), HOME_SERIES)
-    return wide.toDF(*map(str.lower, wide.columns))
-
-
-def bars_from_resultsets(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
+def bars_from_resultsets(
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
+) -> DataFrame:
     """The typed bar records in the provider's answers for the benchmark and the watchlist."""
     feed = provider_feed(spark, data_dir)
     feed.require_usable_run()

@@ -5,7 +5,8 @@ from quotemill.schemas import BAR_FIELDS, QUOTES
 
 def number(text: str) -> str:
     return f"""
-        CASE WHEN regexp_full_match({text}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+        CASE WHEN regexp_full_match(
+                      {text}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
               AND isfinite(TRY_CAST({text} AS DOUBLE))
              THEN TRY_CAST({text} AS DOUBLE) END"""
 
@@ -111,23 +112,13 @@ WITH months AS ({RESAMPLE_MONTH_END}),
 panel AS (
     SELECT date, series_id, m.value IS NULL AS filled,
            coalesce(m.value, lag(m.value) OVER w, lag(m.value, 2) OVER w) AS value
-    FROM (SELECT DISTINCT series_id, unnest((SELECT list(DISTINCT date) FROM months)) AS date
+    FROM (SELECT series_id, unnest((SELECT list(DISTINCT date) FROM months)) AS date
           FROM (SELECT DISTINCT series_id FROM months))
     LEFT JOIN months m USING (series_id, date)
     WINDOW w AS (PARTITION BY series_id ORDER BY date))
 SELECT date, series_id, value, filled FROM panel WHERE value IS NOT NULL
 """
 
-ALIGN_SERIES_WIDE = """
-SELECT *
-FROM (SELECT date, value AS dgs10 FROM macro_data WHERE series_id = 'DGS10')
-FULL JOIN (SELECT date, value AS dgs2 FROM macro_data WHERE series_id = 'DGS2') USING (date)
-FULL JOIN (SELECT date, value AS fedfunds FROM macro_data WHERE series_id = 'FEDFUNDS') USING (date)
-FULL JOIN (SELECT date, value AS cpiaucsl FROM macro_data WHERE series_id = 'CPIAUCSL') USING (date)
-FULL JOIN (SELECT date, value AS unrate FROM macro_data WHERE series_id = 'UNRATE') USING (date)
-FULL JOIN (SELECT date, value AS dexchus FROM macro_data WHERE series_id = 'DEXCHUS') USING (date)
-"""
-
 _ANSWERS = """
 WITH attempts AS (
     SELECT DISTINCT * FROM provider_responses

@@ -25,7 +25,8 @@ def later_bars(batch: str) -> str:
     """The bars of the query ``batch`` that are later than all stored bars of their code."""
     return f"""
         SELECT * FROM ({batch}) b
-        WHERE coalesce(b.date > (SELECT max(date) FROM stock_price s WHERE s.code = b.code), true)"""
+        WHERE NOT EXISTS (FROM (SELECT code, max(date) AS mark FROM stock_price GROUP BY code) s
+                          WHERE s.code = b.code AND mark >= b.date)"""
 
 
 def filled_months(kept: str) -> str:
@@ -42,7 +43,8 @@ def _observations_since(first_day: str) -> str:
     return f"""
         SELECT * FROM ({USABLE_OBSERVATIONS}) o
         WHERE o.date >= coalesce(
-            (SELECT {first_day} FROM macro_data m WHERE m.series_id = o.series_id), DATE '2000-01-01')"""
+            (SELECT {first_day} FROM macro_data m WHERE m.series_id = o.series_id),
+            DATE '2000-01-01')"""
 
 
 NEW_MACRO_MONTHS = filled_months(_observations_since("max(m.date) + 1"))
@@ -91,7 +93,8 @@ SELECT 'macro_data' AS table_name, count(*) AS rows_before,
        + (SELECT count(*) FROM ({filled_months(_PAST_RELOADED_MACRO)})) AS rows_after
 FROM macro_data
 UNION ALL SELECT 'stock_price', count(*), (SELECT count(*) FROM reloaded_bars) FROM stock_price
-UNION ALL SELECT 'stock_info', count(*), (SELECT count(*) FROM ({UPSERT_INSTRUMENTS})) FROM stock_info
+UNION ALL SELECT 'stock_info', count(*), (SELECT count(*) FROM ({UPSERT_INSTRUMENTS}))
+          FROM stock_info
 UNION ALL SELECT 'update_log', count(*), count(*) + 4 FROM update_log
 UNION ALL SELECT 'data_quality', 0, count(*) FROM ({findings("reloaded_bars")})
 """

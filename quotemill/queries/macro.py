@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.analytics import macro, rate_cycles
+from quotemill.operators.monthly import fill_within_span
 from quotemill.operators.pairs import CYCLE, SPREAD, align_pairs, pairs_of_kind
 from quotemill.queries.workspace import aligned_pairs, read_table, read_tables
 
@@ -13,6 +14,11 @@ def pair_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned.where("both").drop("both").toDF("pair_id", "date", "value_a", "value_b")
 
 
+def forward_fill_limited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored series with the first two months of every gap filled from the month before."""
+    return fill_within_span(read_table(spark, data_dir, "macro_data"))
+
+
 def yield_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-year minus the two-year yield, month by month."""
     return macro.yield_spread(read_table(spark, data_dir, "macro_data"))

@@ -9,6 +9,17 @@ JOIN macro_data b ON b.series_id = series_b AND b.date = a.date
 
 PAIR_SERIES = f"SELECT * EXCLUDE (kind) FROM ({PAIRED_VALUES})"
 
+FORWARD_FILL_LIMITED = """
+SELECT months.series_id, months.date, value
+FROM (SELECT series_id,
+             last_day(unnest(generate_series(
+                 date_trunc('month', min(date)), max(date), INTERVAL 1 MONTH))) AS date
+      FROM macro_data GROUP BY series_id) months
+ASOF JOIN (FROM macro_data WHERE value IS NOT NULL) known
+       ON months.series_id = known.series_id AND months.date >= known.date
+WHERE date_diff('month', known.date, months.date) <= 2
+"""
+
 YIELD_SPREAD = """
 SELECT date, long.value - short.value AS spread_10_2
 FROM (SELECT DISTINCT date FROM macro_data)
@@ -38,7 +49,8 @@ inverted AS (
 episodes AS (
     SELECT pair_id, start_date, max(date) AS end_date, count(*) AS n_months,
            min(spread) AS min_spread, first(date ORDER BY spread, date) AS deepest_date
-    FROM (SELECT *, max(date) FILTER (starts) OVER (PARTITION BY pair_id ORDER BY date) AS start_date
+    FROM (SELECT *,
+                 max(date) FILTER (starts) OVER (PARTITION BY pair_id ORDER BY date) AS start_date
           FROM inverted)
     GROUP BY ALL)
 SELECT *, NOT EXISTS (FROM spreads s WHERE s.pair_id = e.pair_id AND s.date > e.end_date) AS ongoing

@@ -82,7 +82,9 @@ def market_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.market_model(read_table(spark, data_dir, "stock_price"))
 
 
-def seasoned_in_industry(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def seasoned_in_industry(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
     """Banking stocks that have been listed for ten years."""
     return industries.seasoned_in_industry(read_table(spark, data_dir, "stock_info"), as_of)
 

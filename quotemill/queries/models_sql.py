@@ -16,7 +16,7 @@ HAVING count(*) >= 60 AND min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret)
 
 RETURN_CORRELATION_PEERS = f"""
 SELECT code,
-       CAST(row_number() OVER (PARTITION BY code ORDER BY correlation DESC, peer) AS INTEGER) AS place,
+       row_number() OVER (PARTITION BY code ORDER BY correlation DESC, peer)::INTEGER AS place,
        peer, correlation, n_days
 FROM ({PAIR_CORRELATIONS}) QUALIFY place <= 5
 """

@@ -33,6 +33,21 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.scorecard(*read_tables(spark, data_dir, "stock_price", "stock_info"))
 
 
+def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock returns beyond 20% either way, except on days with a single price."""
+    return quality.price_anomalies(read_table(spark, data_dir, "stock_price"))
+
+
+def zero_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock bars whose volume is zero or unknown."""
+    return quality.zero_volume_days(read_table(spark, data_dir, "stock_price"))
+
+
+def expected_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trading day between a stock's first and last bar, and whether it has a bar on it."""
+    return calendar.on_calendar(read_table(spark, data_dir, "stock_price").select("code", "date"))
+
+
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading days that each stock lacks, as a list of bars to download again."""
     return calendar.missing_days(read_table(spark, data_dir, "stock_price"))

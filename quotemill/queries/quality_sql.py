@@ -9,7 +9,8 @@ def findings(bars: str) -> str:
     """The findings of the three checks on the relation ``bars``."""
     return f"""
         SELECT 'price_anomaly' AS check_name, code, date,
-               (adj_close - lag(adj_close) OVER w) / nullif(lag(adj_close) OVER w, 0) AS issue_value,
+               (adj_close - lag(adj_close) OVER w)
+                   / nullif(lag(adj_close) OVER w, 0) AS issue_value,
                'Absolute daily return > 20% (excluding one-price bars)' AS detail
         FROM {bars} WHERE code <> 'sh.000300'
         WINDOW w AS (PARTITION BY code ORDER BY date)
@@ -29,6 +30,21 @@ FINDINGS_PER_CHECK = f"""
 SELECT check_name, count(*) AS cnt FROM ({QUALITY_TABLE_REFRESH}) GROUP BY check_name
 """
 
+PRICE_ANOMALIES = f"""
+SELECT code, date, issue_value AS ret FROM ({QUALITY_TABLE_REFRESH})
+WHERE check_name = 'price_anomaly'
+"""
+
+ZERO_VOLUME_DAYS = f"""
+SELECT code, date, issue_value AS volume FROM ({QUALITY_TABLE_REFRESH})
+WHERE check_name = 'zero_volume'
+"""
+
+EXPECTED_TRADING_DAYS = f"""
+SELECT *, EXISTS (FROM stock_price p WHERE p.code = e.code AND p.date = e.date) AS has_bar
+FROM ({expected_days("stock_price")}) e
+"""
+
 MISSING_TRADING_DAYS = f"{expected_days('stock_price')} EXCEPT SELECT code, date FROM stock_price"
 
 QUALITY_SCORECARD = f"""
@@ -70,8 +86,8 @@ spells AS (
     FROM (SELECT *, day_no - row_number() OVER (PARTITION BY code ORDER BY date) AS spell
           FROM days WHERE is_idle)
     GROUP BY code, spell)
-SELECT *,
-       EXISTS (FROM stock_price p WHERE p.code = s.code AND date > end_date AND volume <> 0) AS resumed
+SELECT *, EXISTS (FROM stock_price p
+                  WHERE p.code = s.code AND date > end_date AND volume <> 0) AS resumed
 FROM spells s
 """
 

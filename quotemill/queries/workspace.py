@@ -58,7 +58,7 @@ def empty_csv_folder(spark: SparkSession) -> CsvFolder:
 def figures_frame(
     spark: SparkSession, figures: Mapping[str, float | None], column: str, kind: str
 ) -> DataFrame:
-    """A job's few headline figures as rows of ``metric`` and a value ``column`` of type ``kind``."""
+    """A job's few headline figures as rows of ``metric`` and a ``column`` of type ``kind``."""
     rows = (
         F.struct(F.lit(metric).alias("metric"), F.lit(value).cast(kind).alias(column))
         for metric, value in figures.items()

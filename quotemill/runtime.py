@@ -4,7 +4,8 @@ import sys
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -24,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("staging scope", default=None)
+
 
 def session_builder(app_name: str = "quotemill") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and sizing are left to the caller."""
@@ -49,15 +52,28 @@ def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
     They are computed once however often they are used, their lineage is cut, and they outlive
-    any executor. The folder made here is removed when the application ends.
+    any executor. The folder made here is removed when the enclosing ``staging_scope`` ends, or
+    else when the application does.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "staged")
     rows.write.parquet(folder)
-    Files(spark, folder).delete_on_exit(folder)
+    files, scope = Files(spark, folder), _scope.get()
+    if scope:
+        scope.callback(files.delete, folder)
+    else:
+        files.delete_on_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Release what this thread stages within the block, so that a long run leaves no pile."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Deal costly rows out to all cores if their scan is small. A large scan is left as it is.
 
@@ -67,16 +83,6 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() <= 2 * cores else scanned
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

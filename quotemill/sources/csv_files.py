@@ -47,8 +47,8 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files below a folder as ``bundle_id, file_name, path, content``.
 
     ``bundle_id`` is the number in the name of the folder that holds the file, so that
-    ``2025-01-10`` is newer than ``2025-01-09``, or 0. A folder named ``<name>.csv``, as Spark writes
-    them, counts as one file in several parts. One task reads one part, of up to 2 GB.
+    ``2025-01-10`` is newer than ``2025-01-09``, or 0. A folder named ``<name>.csv``, as Spark
+    writes them, counts as one file in several parts. One task reads one part, of up to 2 GB.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.option("pathGlobFilter", "*.csv").load(folder)

@@ -61,7 +61,7 @@ class ProviderFeed:
 
     def download_log(self) -> DataFrame:
         """Outcome, attempts used and record count of each stock's bar request."""
-        attempts = self._attempts(["bars"], self.watchlist).where(F.col("code") != self.benchmark)
+        attempts = self._attempts("bars").where(F.col("code") != self.benchmark)
         success_no = F.when(succeeded(), F.col("attempt"))
         error = F.concat_ws(": ", "error_code", F.coalesce("error_msg", F.lit("")))
         requests = attempts.groupBy("run_id", "code").agg(
@@ -71,7 +71,8 @@ class ProviderFeed:
             F.max_by(error, "attempt").alias("last_error"),
         )
         success = F.when(F.col("answered_at").isNotNull(), "success")
-        return requests.select(
+        logged = self._in_usable_runs(requests).join(self._watched_codes(), "code", "left_semi")
+        return logged.select(
             "run_id",
             "code",
             success.otherwise("failed").alias("status"),
@@ -82,43 +83,49 @@ class ProviderFeed:
 
     def profiles(self) -> DataFrame:
         """A raw profile per watchlist code, from the first record of its latest two lookups."""
-        first = F.get("records", 0)
+        fields = ("code_name", "ipoDate", "industry")
         lookups = (
-            self._attempts(["basic", "industry"])
+            self._attempts("basic", "industry")
             .where(succeeded())
-            .withColumn("recency", F.struct("run_id", -F.col("attempt")))
+            .withColumns({field: cell(F.get("records", 0), field) for field in fields})
         )
 
         def latest(kind: str, field: str) -> Column:
-            return F.max_by(cell(first, field), F.when(F.col("kind") == kind, F.col("recency")))
+            recency = F.struct("run_id", -F.col("attempt"))
+            return F.max_by(field, F.when(F.col("kind") == kind, recency))
 
-        found = lookups.groupBy("code").agg(
+        by_code = self._in_usable_runs(lookups).groupBy("code")
+        found = by_code.agg(
             latest("basic", "code_name").alias("code_name"),
             latest("basic", "ipoDate").alias("ipo_date"),
             latest("industry", "industry").alias("industry"),
         )
-        profiles = self.watchlist.select("code").distinct().join(found, "code", "left")
+        profiles = self._watched_codes().join(found, "code", "left")
         # The provider has no dependable market value.
         return profiles.withColumn("latest_total_market_value", F.lit(None).cast("string"))
 
     def _keyed_records(self, start: date, end: date) -> DataFrame:
         benchmark = self.responses.sparkSession.range(1).select(F.lit(self.benchmark).alias("code"))
-        codes = self.watchlist.select("code").union(benchmark)
-        successes = self._attempts(["bars"], codes).where(succeeded())
-        answers = keep_first(successes, ["run_id", "code"], "attempt").select(
-            "run_id", F.col("code").alias("request_code"), "field_names", "records"
+        wanted = self.watchlist.select("code").union(benchmark).distinct()
+        successes = self._attempts("bars").where(succeeded())
+        answers = (
+            self._in_usable_runs(keep_first(successes, ["run_id", "code"], "attempt"))
+            .join(wanted, "code", "left_semi")
+            .select("run_id", F.col("code").alias("request_code"), "field_names", "records")
         )
         records = keyed_records(bind_records(answers, BAR_FIELDS))
         return records.where(F.col("date").between(start, end))
 
+    def _attempts(self, *kinds: str) -> DataFrame:
+        counted = F.col("attempt") <= self.max_attempts
+        return self.responses.where(counted & F.col("kind").isin(*kinds))
+
+    def _watched_codes(self) -> DataFrame:
+        return self.watchlist.select("code").distinct()
+
     def _benchmark_answers(self) -> DataFrame:
-        asked = (F.col("kind") == "bars") & (F.col("code") == self.benchmark)
-        return self.responses.where(asked & succeeded() & (F.col("attempt") <= self.max_attempts))
+        return self._attempts("bars").where(succeeded() & (F.col("code") == self.benchmark))
 
-    def _attempts(self, kinds: list[str], codes: DataFrame | None = None) -> DataFrame:
-        counted = F.col("kind").isin(kinds) & (F.col("attempt") <= self.max_attempts)
+    def _in_usable_runs(self, rows: DataFrame) -> DataFrame:
         usable_runs = self._benchmark_answers().select("run_id").distinct()
-        attempts = self.responses.where(counted).join(usable_runs, "run_id", "left_semi")
-        if codes is None:
-            return attempts
-        return attempts.join(codes.select("code").distinct(), "code", "left_semi")
+        return rows.join(usable_runs, "run_id", "left_semi")

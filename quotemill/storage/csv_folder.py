@@ -45,7 +45,8 @@ class CsvFolder:
         The part files of a sorted DataFrame, taken in name order, keep its order.
         """
         version, folder = self._versions.latest() + 1, self._versions.fresh_folder()
-        writes = (partial(_write, rows, f"{folder}/{name}") for name, rows in datasets.items())
+        target = self._versions.resolve(folder)
+        writes = (partial(_write, rows, f"{target}/{name}") for name, rows in datasets.items())
         counts = run_together(self.spark, *writes)
         columns = {name: rows.schema.jsonValue() for name, rows in datasets.items()}
         self._versions.publish(version, {"folder": folder, "schemas": columns})
@@ -53,13 +54,14 @@ class CsvFolder:
 
     def location(self) -> str:
         """The folder that holds the current datasets, each under its name."""
-        return self._current()["folder"]
+        return self._versions.resolve(self._current()["folder"])
 
     def read(self, name: str) -> DataFrame:
         """A current dataset, with the types it was written with."""
         current = self._current()
         reader = self.spark.read.schema(StructType.fromJson(current["schemas"][name]))
-        return reader.options(**_DIALECT, **_READ_BACK).csv(f"{current['folder']}/{name}")
+        folder = self._versions.resolve(current["folder"])
+        return reader.options(**_DIALECT, **_READ_BACK).csv(f"{folder}/{name}")
 
     def _current(self) -> dict:
         version = self._versions.latest()

@@ -33,7 +33,7 @@ class Files:
 
     def create_text(self, folder: str, name: str, text: str) -> bool:
         """Make a file appear whole or not at all. Return false if the name is taken."""
-        draft, target = self._path(folder, f"_draft-{uuid4().hex}"), self._path(folder, name)
+        draft, target = self._path(folder, f".draft-{uuid4().hex}"), self._path(folder, name)
         stream = self._system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -41,5 +41,8 @@ class Files:
             stream.close()
         return not self._system.exists(target) and self._system.rename(draft, target)
 
+    def delete(self, path: str) -> None:
+        self._system.delete(self._path(path), True)
+
     def delete_on_exit(self, path: str) -> None:
         self._system.deleteOnExit(self._path(path))

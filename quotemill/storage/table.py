@@ -74,13 +74,9 @@ class Table:
 
         A copy costs nothing, as it shares the files at ``start_from``. They are only ever read.
         """
-        if self.exists():
-            return
-        shared: Folders = {}
-        if start_from:
-            source = Table(self.spark, start_from, self.spec)
-            shared = source._state().folders if source.exists() else {_ANY: [source._versions.root]}
-        self._publish(_State(), shared)
+        if not self.exists():
+            shared = Table(self.spark, start_from, self.spec)._share() if start_from else {}
+            self._publish(_State(), shared)
 
     def read(self, *, provenance: bool = False, before: BatchId | None = None) -> DataFrame:
         """The current rows. With ``before``, a replayed batch sees what its first attempt saw."""
@@ -147,10 +143,16 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for a retention job to remove."""
-        data = f"{self._versions.root}/data"
-        live = [f"{folder}/" for folders in self._state().folders.values() for folder in folders]
-        written = (f"{data}/{name}" for name in self._versions.files.names_in(data))
-        return [path for path in written if not any(f.startswith(f"{path}/") for f in live)]
+        folders = (folder for paths in self._state().folders.values() for folder in paths)
+        live = {folder.partition("/part=")[0] for folder in folders}
+        return [self._versions.resolve(f) for f in self._versions.folders() if f not in live]
+
+    def _share(self) -> Folders:
+        """Where the rows at this location lie, be it a table or plain Parquet."""
+        if not self.exists():
+            return {_ANY: [self._versions.root]}
+        folders = self._state().folders
+        return {part: [*map(self._versions.resolve, paths)] for part, paths in folders.items()}
 
     def _state(self, version: int | None = None) -> _State:
         version = self._versions.latest() if version is None else version
@@ -168,7 +170,7 @@ class Table:
 
     def _scan(self, folders: Folders, provenance: bool = True) -> DataFrame:
         schema = self._stored_schema if provenance else self.spec.schema
-        paths = [path for paths in folders.values() for path in paths]
+        paths = [self._versions.resolve(path) for paths in folders.values() for path in paths]
         if paths:
             return self.spark.read.schema(schema).parquet(*paths)
         # The limit lets Spark see that there are no rows and drop them from the plan.
@@ -177,7 +179,7 @@ class Table:
     def _write(
         self, rows: DataFrame, copies: str = "1", may_repeat: bool = True
     ) -> tuple[Folders, int]:
-        """Write rows to a fresh folder, sorted by key. Count and check them in the same pass.
+        """Write rows without publishing them. Count them and check their keys in the same pass.
 
         ``copies`` is the number of submitted rows that each of these stands for.
         """
@@ -185,27 +187,27 @@ class Table:
         missing = [name for name in spec.schema.names if name not in rows.columns]
         if missing:
             raise ValueError(f"The batch for {spec.name} lacks the columns {missing}.")
-        faults = [f"{name} IS NULL" for name in spec.key] + ([] if may_repeat else [f"{copies} > 1"])
-        observed = rows.observe(
-            seen, F.expr(f"sum({copies}) AS rows"), F.expr(f"count_if({' OR '.join(faults)}) AS bad")
-        )
+        fault = " OR ".join(f"{name} IS NULL" for name in spec.key)
+        if not may_repeat:
+            fault += f" OR {copies} > 1"
+        rows = rows.observe(seen, F.sum(F.expr(copies)), F.count_if(F.expr(fault)))
         given = [column for column in spec.provenance if column.name in rows.columns]
-        typed = observed.to(StructType(spec.schema.fields + given))
+        written = self._write_sorted(rows.to(StructType(spec.schema.fields + given)))
+        count, bad = seen.get.values()
+        if bad:
+            raise KeyViolationError(f"The batch for {spec.name} has {bad} null or repeated keys.")
+        return (written, count) if count else ({}, 0)
+
+    def _write_sorted(self, rows: DataFrame) -> Folders:
         folder = self._versions.fresh_folder()
-        if spec.partition:
-            parted = typed.withColumn("part", F.expr(spec.partition))
-            parted.sortWithinPartitions("part", *spec.key).write.partitionBy("part").parquet(folder)
-            names = [n for n in self._versions.files.names_in(folder) if n.startswith("part=")]
-            written = {name.removeprefix("part="): [f"{folder}/{name}"] for name in names}
-        else:
-            typed.sortWithinPartitions(*spec.key).write.parquet(folder)
-            written = {_ANY: [folder]}
-        counts = seen.get
-        if counts["bad"]:
-            raise KeyViolationError(
-                f"{counts['bad']} keys {spec.key} in the batch for {spec.name} are null or repeated."
-            )
-        return (written, counts["rows"]) if counts["rows"] else ({}, 0)
+        path = self._versions.resolve(folder)
+        if not self.spec.partition:
+            rows.sortWithinPartitions(*self.spec.key).write.parquet(path)
+            return {_ANY: [folder]}
+        parted = rows.withColumn("part", F.expr(self.spec.partition))
+        parted.sortWithinPartitions("part", *self.spec.key).write.partitionBy("part").parquet(path)
+        names = [name for name in self._versions.files.names_in(path) if name.startswith("part=")]
+        return {name.removeprefix("part="): [f"{folder}/{name}"] for name in names}
 
 
 def _split(stored: Folders, incoming: Folders) -> tuple[Folders, Folders]:

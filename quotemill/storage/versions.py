@@ -6,6 +6,7 @@ count. A job that dies before that file exists has changed nothing, and nothing
 """
 
 import json
+from bisect import bisect_left
 from typing import Any
 from uuid import uuid4
 
@@ -24,17 +25,35 @@ class Versions:
         self._folder = f"{self.root}/versions"
 
     def fresh_folder(self) -> str:
-        return f"{self.root}/data/{uuid4().hex}"
+        """An unused folder, named relative to the root so that the dataset can be moved."""
+        return f"data/{uuid4().hex}"
+
+    def folders(self) -> list[str]:
+        """All folders ever written, whether published or not."""
+        return [f"data/{name}" for name in self.files.names_in(f"{self.root}/data")]
+
+    def resolve(self, folder: str) -> str:
+        return f"{self.root}/{folder}" if folder.startswith("data/") else folder
 
     def latest(self) -> int:
-        """The newest number, or 0 before anything is published."""
-        names = self.files.names_in(self._folder)
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        """The newest number, or 0. Numbers have no gaps, so bisection finds it with no listing."""
+
+        def is_free(number: int) -> bool:
+            return not self.files.exists(f"{self._folder}/{_file_name(number)}")
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_free)
 
     def load(self, number: int) -> dict[str, Any]:
-        return json.loads(self.files.read_text(f"{self._folder}/{number:08d}.json"))
+        return json.loads(self.files.read_text(f"{self._folder}/{_file_name(number)}"))
 
     def publish(self, number: int, state: dict[str, Any]) -> None:
         text = json.dumps(state, indent=1, sort_keys=True)
-        if not self.files.create_text(self._folder, f"{number:08d}.json", text):
+        if not self.files.create_text(self._folder, _file_name(number), text):
             raise ConcurrentWriteError(f"Version {number} of {self.root} already exists.")
+
+
+def _file_name(number: int) -> str:
+    return f"{number:08d}.json"

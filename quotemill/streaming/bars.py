@@ -1,6 +1,6 @@
 """Raw bar records streamed into ``stock_price``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,6 +8,7 @@ from quotemill.functions.dates import utc_day
 from quotemill.operators.dedupe import keep_last
 from quotemill.operators.increments import new_bars
 from quotemill.operators.normalize import as_bars, keyed_records, latest_records
+from quotemill.operators.windows import strictly_before
 from quotemill.plans.loads import CACHED_BARS_NOTE
 from quotemill.schemas import BAR_KEY
 from quotemill.storage.table import BatchId
@@ -50,11 +51,7 @@ def daily_bar_loads(landed: DataFrame, stored: DataFrame) -> DataFrame:
     added if it is later than the stored mark and than every bar that landed on an earlier day.
     """
     candidates = new_bars(keep_last(keyed_records(landed), [*BAR_KEY, "landed_on"], "seq"), stored)
-    earlier_days = (
-        Window.partitionBy("code")
-        .orderBy(F.unix_date("landed_on"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_days = strictly_before(F.unix_date("landed_on"), "code")
     marked = candidates.withColumn("mark", F.max("date").over(earlier_days))
     added = marked.where(F.col("mark").isNull() | (F.col("date") > F.col("mark")))
     return as_bars(added, "landed_on")

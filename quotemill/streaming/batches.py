@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.runtime import cached
+from quotemill.runtime import run_together, staged, staging_scope
 from quotemill.storage.table import BatchId, Table
 from quotemill.storage.warehouse import LogEntry, Warehouse
 
@@ -23,7 +23,9 @@ def for_each_batch(
 
     def identify_and_apply(rows: DataFrame, number: int) -> None:
         # Batch numbers restart with a new checkpoint, and so does the query's id.
-        apply(rows, BatchId(context.getLocalProperty("sql.streaming.queryId"), number))
+        batch = BatchId(context.getLocalProperty("sql.streaming.queryId"), number)
+        with staging_scope():
+            apply(rows, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -36,16 +38,17 @@ def for_each_batch(
 
 
 def append_daily_loads(
-    warehouse: Warehouse, table: Table, rows: DataFrame, landed: DataFrame, note: str, batch: BatchId
+    warehouse: Warehouse, table: Table, rows: DataFrame, days: DataFrame, note: str, batch: BatchId
 ) -> None:
-    """Append ``rows`` and log one load for each day in ``landed``, even a day that added nothing.
+    """Append ``rows``, and log one load for each of the ``days``, even one that added nothing.
 
     Both frames have the column ``landed_on``.
     """
-    with cached(rows):
-        table.append(rows, batch)
-        added = rows.select("landed_on", F.lit(1).alias("added"))
-        days = added.unionByName(landed.select("landed_on"), allowMissingColumns=True)
-        counts = sorted(days.groupBy("landed_on").agg(F.count("added")).collect())
-    entries = [LogEntry(table.spec.name, count, f"{note} (landed {day})") for day, count in counts]
-    warehouse.log(entries, batch)
+    rows = staged(rows)
+    added = rows.select("landed_on", F.lit(1).alias("added"))
+    tally = added.unionByName(days, allowMissingColumns=True).groupBy("landed_on")
+    _, counts = run_together(
+        warehouse.spark, lambda: table.append(rows, batch), tally.agg(F.count("added")).collect
+    )
+    name = table.spec.name
+    warehouse.log([LogEntry(name, n, f"{note} (landed {day})") for day, n in sorted(counts)], batch)

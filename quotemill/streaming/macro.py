@@ -8,6 +8,7 @@ from quotemill.defaults import FILL_LIMIT
 from quotemill.functions.dates import shift_month_end, utc_day
 from quotemill.operators.increments import open_months
 from quotemill.operators.monthly import fill_within_span, month_values
+from quotemill.operators.windows import strictly_before
 from quotemill.plans.loads import MACRO_NOTE
 from quotemill.sources.payloads import PAYLOAD_QUARANTINE, observations, screen_payloads
 from quotemill.storage.table import BatchId
@@ -55,11 +56,7 @@ def daily_macro_loads(entries: DataFrame, stored: DataFrame, limit: int = FILL_L
     """
     load_key = ["series_id", "landed_on"]
     load = Window.partitionBy(load_key)
-    earlier_days = (
-        Window.partitionBy("series_id")
-        .orderBy(F.unix_date("landed_on"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_days = strictly_before(F.unix_date("landed_on"), "series_id")
     last_value = F.max(F.when(F.col("value").isNotNull(), F.col("date"))).over(load)
     last_filled = F.least(shift_month_end("date", limit), F.max("date").over(load))
     reach = F.when(F.col("date") == last_value, F.struct("date", last_filled.alias("last_filled")))

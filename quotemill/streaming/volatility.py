@@ -50,7 +50,7 @@ MONTHLY_RETURNS = TableSpec(
 def track_monthly_volatility(
     bars: DataFrame, warehouse: Warehouse, every: str | None = None, benchmark: str = BENCHMARK
 ) -> StreamingQuery:
-    """Keep ``current_monthly_volatility`` up to date. Each bar must arrive once; none is too late."""
+    """Keep ``current_monthly_volatility`` up to date. Each bar arrives once; none is too late."""
     closes, months = warehouse.table(SEEN_CLOSES), warehouse.table(MONTHLY_RETURNS)
 
     def apply(arrived: DataFrame, batch: BatchId) -> None:

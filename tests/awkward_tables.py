@@ -24,10 +24,12 @@ INDUSTRIES = ["K货币金融服务"] * 5 + ["Steel"] * 4 + ["steel", " ", "", No
 JUNK_NUMBERS = [None, "", " ", "--", "NaN", "Infinity", "12.5d", "3f", "1,204.5", "0x1p3", "1e999"]
 JUNK_NUMBERS += ["\t7", "7\n", "1_000", ".", "e5", "1e", "+-1", "１２", "停牌"]
 JUNK_DATES = [None, "", "date", "2024-02-30", "2023-02-29", "2024-13-01", "2024-01", "2024", "待定"]
-JUNK_DATES += ["2024-01-02 09:30", "2024-01/02", "24-01-02", "2024012", "0000-01-01", "2024-01-02\n"]
-BAD_BODIES = [None, "", "null", "[]", "{}", "<html>", '{"observations":null}', '{"observations":[]}']
+JUNK_DATES += ["2024-01-02 09:30", "2024-01/02", "24-01-02", "2024012", "0000-01-01"]
+JUNK_DATES += ["2024-01-02\n", "2024-01-02T", "+2024-01-02"]
+BAD_BODIES = [None, "", "null", "[]", "{}", "<html>", '{"observations":null}']
 BAD_BODIES += ['{"observations":{}}', '{"observations":"[]"}', '{"observations":[1]}']
-BAD_BODIES += ['{"observations":[null]}', '{"observations":[]} x', "{'observations':[]}"]
+BAD_BODIES += ['{"observations":[]}', '{"observations":[null]}']
+BAD_BODIES += ['{"observations":[]} x', "{'observations':[]}"]
 BAD_BODIES += ['[{"observations":[]}]', '{"observations":[{"date":"2024-1-2","value":"1"}]}']
 
 FIRST_DAY = date(2023, 10, 1)
@@ -175,7 +177,8 @@ class _Maker(random.Random):
                 )
                 records = self.sometimes([self.sometimes(r, [None]) for r in records], [None])
                 message, header = self.choice(["忙", "", None]), self.sometimes(header, [None])
-                row = (run, code, kind, attempt, self.landing_time(), error, message, header, records)
+                outcome = (self.landing_time(), error, message, header, records)
+                row = (run, code, kind, attempt, *outcome)
                 yield from [row] * self.randint(1, 2)
 
     def cache_files(self) -> Iterator[tuple]:

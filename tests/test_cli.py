@@ -37,7 +37,8 @@ def test_build_update_check_and_deliver(run, inputs, tmp_path):
 
     bars = built["stock_price_rows"] + refreshed["bar_rows"] + repairs["repaired"] + 1
     sizes = {table["table_name"]: table["n_rows"] for table in run("status", *warehouse)}
-    assert sizes["stock_price"] == run("export", *warehouse, "--out", tmp_path / "e")["rows"] == bars
+    exported = run("export", *warehouse, "--out", tmp_path / "export")
+    assert sizes["stock_price"] == exported["rows"] == bars
 
     figures = run("report", *warehouse, "--out", tmp_path / "report")
     run("query", "annual_price_volume", "--data", warehouse[1], "--out", tmp_path / "result")

@@ -30,7 +30,8 @@ def chained_dir(tmp_path_factory) -> str:
     for number in rng.permutation(40):
         returns = 0.82 * returns + 0.57 * rng.normal(0, 0.02, 150)
         paths[f"S{number}"] = returns
-    rows = [row for code, path in paths.items() for row in price_path(code, path) if rng.random() > 0.02]
+    rows = [row for code, path in paths.items() for row in price_path(code, path)]
+    rows = [row for row in rows if rng.random() > 0.02]
     # An eighth up and a jump back: the same return, exactly, on every day that counts.
     constant = [0.125, -1 + 100 / 112.5 * 0.5, 1.0] * 70
     odd = {"constant": constant, "constant at first": [*constant, 0.1, -0.1], "flat": [0.0] * 150}
@@ -60,14 +61,16 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 
 
 def assert_factors_are_optimal(result, data_dir: str) -> None:
-    returns = run_sql(data_dir, f"FROM ({STOCK_RETURNS}) WHERE abs(ret) <= 0.2 AND ret <> 0").to_pandas()
+    sql = f"FROM ({STOCK_RETURNS}) WHERE abs(ret) <= 0.2 AND ret <> 0"
+    returns = run_sql(data_dir, sql).to_pandas()
     found = result.toArrow().to_pandas().set_index("code")
     assert sorted(found.index) == sorted(set(returns["code"]))
     for industry, rows in returns.groupby("industry"):
         matrix = rows.pivot(index="date", columns="code", values="ret").fillna(0)
         stocks, strengths = found.loc[matrix.columns], np.linalg.svd(matrix, compute_uv=False) ** 2
         assert set(stocks["industry"]) == {industry}
-        assert np.linalg.norm(stocks["loading"]) == pytest.approx(1) and stocks["loading"].sum() >= 0
+        assert np.linalg.norm(stocks["loading"]) == pytest.approx(1)
+        assert stocks["loading"].sum() >= 0
         assert ((matrix @ stocks["loading"]) ** 2).sum() == pytest.approx(strengths[0], rel=1e-9)
         assert np.allclose(stocks["explained_share"], strengths[0] / strengths.sum(), rtol=1e-9)
 

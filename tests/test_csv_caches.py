@@ -37,7 +37,8 @@ def read_plainly(content: bytes) -> tuple[str, list[list]]:
 
 def files_in(data_dir: str) -> dict[tuple, tuple]:
     rows = pq.read_table(f"{data_dir}/cache_files.parquet").to_pylist()
-    return dict(sorted(((r["bundle_id"], r["file_name"]), read_plainly(r["content"])) for r in rows))
+    files = {(row["bundle_id"], row["file_name"]): read_plainly(row["content"]) for row in rows}
+    return dict(sorted(files.items()))
 
 
 def named_records(files: dict, bundle: int, name: str) -> list[dict] | None:

@@ -169,8 +169,8 @@ def test_a_warehouse_can_be_rebuilt_from_the_caches_written(spark, inputs, wareh
     assert not caches.build_market_caches(replace(feed, benchmark="absent"), market, TODAY)
     caches.build_macro_caches(inputs.read(spark, "macro_payloads"), macro)
 
-    files = read_csv_folder(spark, market.location()).union(read_csv_folder(spark, macro.location()))
-    bootstrap.bootstrap_from_files(files, feed.watchlist, warehouse)
+    market_files, macro_files = (read_csv_folder(spark, f.location()) for f in (market, macro))
+    bootstrap.bootstrap_from_files(market_files.union(macro_files), feed.watchlist, warehouse)
     assert_refreshed_from_provider(warehouse)
 
 

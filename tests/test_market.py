@@ -51,7 +51,8 @@ def test_monthly_volatility_is_the_population_form_in_order(bars):
 
 
 def test_excess_returns_keep_rows_with_nulls_in_order(spark, bars):
-    result = performance.annual_excess_return(bars, frame(spark, "stock_info", [profile("A")]), "IDX")
+    profiles = frame(spark, "stock_info", [profile("A")])
+    result = performance.annual_excess_return(bars, profiles, "IDX")
     expected = [
         ("A", "A Ltd", "2024", 0.25, 0.1, 0.15),
         ("B", None, "2024", 1.0, 0.1, 0.9),
@@ -88,7 +89,8 @@ def test_a_jump_needs_to_exceed_the_threshold_and_show_two_prices(spark):
 def gappy(spark):
     """The calendar is the even days. A trades on two odd days, and for a long time not at all."""
     rows = [bar("IDX", january(n), 1.0) for n in range(2, 17, 2)]
-    own = [(1, 9.0, 5.0), (4, 1.0, 5.0), (7, 9.0, 5.0), (10, None, 0.0), (12, 2.0, 5.0), (14, 0.0, None)]
+    own = [(1, 9.0, 5.0), (4, 1.0, 5.0), (7, 9.0, 5.0), (10, None, 0.0)]
+    own += [(12, 2.0, 5.0), (14, 0.0, None)]
     return frame(spark, "stock_price", rows + [bar("A", january(n), *rest) for n, *rest in own])
 
 
@@ -132,8 +134,9 @@ def test_a_bar_sees_the_latest_known_rates_however_old(spark):
 
 
 def test_drawdown_takes_the_latest_peak_and_the_earliest_trough(spark):
-    closes = {"A": [10.0, 9.0, 10.0, 0.0, 5.0, 5.0, 10.0, 5.0], "B": [1.0, 1.0, 2.0], "C": [2.0, 1.5]}
-    rows = [bar(c, january(n), x) for c, path in closes.items() for n, x in enumerate(path, start=1)]
+    closes = {"A": [10.0, 9.0, 10.0, 0.0, 5.0, 5.0, 10.0, 5.0]}
+    closes |= {"B": [1.0, 1.0, 2.0], "C": [2.0, 1.5]}
+    rows = [bar(c, january(n), x) for c, path in closes.items() for n, x in enumerate(path, 1)]
     expected = [
         ("A", -0.5, january(3), january(5), january(7)),
         ("B", 0.0, None, None, None),
@@ -154,7 +157,7 @@ def test_ewma_follows_its_recursion_over_a_history_that_would_overflow(spark, de
 def test_the_screen_counts_days_and_folds_only_ascii_case(spark):
     today = day("2025-01-10")
     cases = [("x BANKé", 3650), ("banké", 3649), ("bankÉ", 9999), (None, 9999)]
-    rows = [(str(n), None, i, today - timedelta(days=age), None) for n, (i, age) in enumerate(cases)]
+    rows = [(str(n), None, i, today - timedelta(age), None) for n, (i, age) in enumerate(cases)]
     profiles = frame(spark, "stock_info", [*rows, profile("undated", "banké")])
     assert_rows(industries.seasoned_in_industry(profiles, today, "Banké").select("code"), [("0",)])
 
@@ -167,7 +170,7 @@ def test_splits_are_undone_but_bad_ticks_crashes_and_limit_days_are_not(spark):
         "crash": [10.0, 10.0, 4.5, 4.5],
         "locked": [13.0, 13.0],
     }
-    rows = [bar(c, january(n), x) for c, path in closes.items() for n, x in enumerate(path, start=1)]
+    rows = [bar(c, january(n), x) for c, path in closes.items() for n, x in enumerate(path, 1)]
     rows.append(("locked", january(3), *[10.0] * 6))
     adjusted = closes | {
         "twice": [20.0, 20.0, 20.0, None, 20.0, 20.1, 20.0],

@@ -77,10 +77,11 @@ def test_the_volatility_forecast_beats_repeating_the_last_month(spark, large_sam
                   SELECT code, date_trunc('month', date) AS month, stddev_pop(ret) AS volatility
                   FROM ({STOCK_RETURNS}) WHERE abs(ret) <= 0.2 GROUP BY ALL HAVING count(*) >= 10)
               SELECT a.code, strftime(a.month, '%Y-%m'), a.volatility, b.volatility AS previous
-              FROM months a JOIN months b ON a.code = b.code AND a.month = b.month + INTERVAL 1 MONTH
+              FROM months a JOIN months b
+                ON a.code = b.code AND a.month = b.month + INTERVAL 1 MONTH
               WHERE a.month >= DATE '2024-07-01'"""
     assert_rows(result.drop_columns("predicted"), rows_of(run_sql(large_sample_dir, sql)))
-    actual, previous, predicted = (result[c].to_numpy() for c in ("actual", "previous", "predicted"))
+    actual, previous, predicted = (column.to_numpy() for column in result.columns[2:])
     assert (predicted >= 0).all()
     assert np.mean((predicted - actual) ** 2) < 0.9 * np.mean((previous - actual) ** 2)
     assert "Mean squared error" in caplog.text
@@ -90,10 +91,10 @@ def test_a_volatility_forecast_knows_nothing_of_its_own_month(spark, sample_dir)
     bars = read_table(spark, sample_dir, "stock_price")
     shaken = F.when(F.col("date") >= date(2024, 9, 1), F.dayofmonth("date") / 300).otherwise(0)
     plain, altered = (
-        forecasts.volatility_forecast(rows, date(2024, 7, 1)).where("ym <= '2024-09'").drop("actual")
+        forecasts.volatility_forecast(rows, date(2024, 7, 1)).where("ym <= '2024-09'")
         for rows in (bars, bars.withColumn("adj_close", F.col("adj_close") * (1 + shaken)))
     )
-    assert_rows(altered, rows_of(plain))
+    assert_rows(altered.drop("actual"), rows_of(plain.drop("actual")))
 
 
 INVERSION_CASES = f"""
@@ -146,9 +147,9 @@ def test_regimes_are_recovered_better_than_by_the_sign_of_each_change(spark):
     truth = np.repeat(rng.choice([-1, 0, 1], size=(20, 15)), 14, axis=1)
     wobble = rng.choice([-0.01, 0, 0, 0, 0.01], truth.shape)
     steps = truth * rng.choice([0, 0.25, 0.25, 0.5], truth.shape) + wobble
-    rows = [row for n, s in enumerate(steps) for row in monthly(f"{n:02d}", s.cumsum().tolist(), 2000)]
-    result = regimes.hidden_regimes(frame(spark, "macro_data", rows))
-    found = [regimes.REGIMES.index(r.regime) - 1 for r in result.orderBy("series_id", "date").collect()]
+    rows = [row for n, s in enumerate(steps) for row in monthly(f"{n:02d}", s.cumsum().tolist())]
+    result = regimes.hidden_regimes(frame(spark, "macro_data", rows)).orderBy("series_id", "date")
+    found = [regimes.REGIMES.index(row.regime) - 1 for row in result.collect()]
     assert np.mean(found == truth.ravel()) > 0.93 > 0.8 > np.mean(np.sign(steps) == truth)
 
 

@@ -44,7 +44,8 @@ def test_the_panel_fills_two_months_even_past_a_series_end(spark):
 
 def test_the_panel_counts_grid_dates_not_calendar_months(spark):
     entries = [("A", "2024-01-05", 1.0), ("B", "2024-08-05", None), ("B", "2024-10-05", 2.0)]
-    expected = [(1, "A", 1.0, False), (8, "A", 1.0, True), (9, "A", 1.0, True), (10, "B", 2.0, False)]
+    expected = [(1, "A", 1.0, False), (8, "A", 1.0, True), (9, "A", 1.0, True)]
+    expected += [(10, "B", 2.0, False)]
     panel = months.macro_panel(observed(spark, entries))
     assert_rows(panel, [(month_end(2024, month), *rest) for month, *rest in expected])
 

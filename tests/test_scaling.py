@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from quotemill.cli import QUERIES
 from quotemill.operators.joins import salted_join
-from quotemill.queries import ingest, macro, market, quality
-from quotemill.runtime import scratch_folder, staged
+from quotemill.queries import ingest, macro, market, models, quality
+from quotemill.runtime import scratch_folder, staged, staging_scope
+from quotemill.storage.files import Files
 from tests.helpers import session_settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -77,10 +78,18 @@ def test_a_hot_key_is_joined_in_all_partitions(spark):
     assert sum(sizes) == 8_000 and max(sizes) < 1_500
 
 
-def test_staged_rows_lie_in_the_shared_folder(spark):
+def test_the_tiles_of_one_industry_do_not_share_a_partition(plan_of):
+    plan = plan_of(models.return_correlation_peers)
+    assert re.search(r"hashpartitioning\(([^)]*)", plan)[1].count("#") == 3
+
+
+def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     shared = scratch_folder(spark, "any").rpartition("/")[0].removeprefix("file:")
-    files = staged(spark.range(3)).inputFiles()
-    assert files and all(shared in file for file in files)
+    with staging_scope():
+        scoped = staged(spark.range(3)).inputFiles()[0]
+    lasting = staged(spark.range(3)).inputFiles()[0]
+    assert shared in scoped and shared in lasting
+    assert [Files(spark, file).exists(file) for file in (scoped, lasting)] == [False, True]
 
 
 def test_a_cluster_never_gets_a_local_scratch_folder():

@@ -69,7 +69,7 @@ def test_the_median_is_exact_however_coarse_the_sketch(spark, accuracy):
     random = np.random.default_rng(0)
     groups = [random.normal(size=size).tolist() for size in (1, 2, 3, 4, 31, 20_000, 20_001)]
     groups += [[1.0] * 500 + [3.0] * 500, [0.0] * 900 + [5.0] * 100, [-0.0, 0.0]]
-    rows = [(key, value) for key, values in enumerate(groups) for value in values]
-    scattered = frame(spark, "key int, value double", rows).repartition(13)
-    medians = exact_median(scattered, ["key"], "value", "median", accuracy)
+    rows = [(key, *item) for key, values in enumerate(groups) for item in enumerate(values)]
+    scattered = frame(spark, "key int, id int, value double", rows).repartition(13)
+    medians = exact_median(scattered, ["key"], "value", "id", accuracy)
     assert rows_of(medians) == list(enumerate(map(statistics.median, groups)))

@@ -95,9 +95,9 @@ def test_older_lookups_do_not_fill_a_profile(spark):
 
 
 def test_a_download_without_the_benchmark_is_an_error(spark):
-    responses = [response("IDX", None, error="9"), response("IDX", [], attempt=4), response("A", [])]
+    responses = [response("IDX", None, error="9"), response("IDX", [], attempt=4)]
     with pytest.raises(InputError):
-        feed_of(spark, responses).require_usable_run()
+        feed_of(spark, [*responses, response("A", [])]).require_usable_run()
 
 
 DIRTY_BARS = [
@@ -121,6 +121,13 @@ def test_every_dropped_or_damaged_record_has_a_reason(spark):
     assert_rows(rejects, [(*row, *reason) for row, reason in zip(DIRTY_BARS[1:], reasons)])
 
 
+def test_thousands_of_copies_of_one_bar_all_name_the_same_winner(spark):
+    copies = [raw_bar(seq, "HOT", "2024-01-02", "1") for seq in range(10, 3_000)]
+    rejects = rejected_bar_records(frame(spark, "raw_bars", copies + DIRTY_BARS[:2]))
+    expected = [(1, 2), *((seq, 2_999) for seq in range(10, 2_999))]
+    assert_rows(rejects.select("seq", "winner_seq"), expected)
+
+
 def test_the_first_profile_wins_whole_and_the_watchlist_decides(spark):
     raw = [
         (2, "A", "second", "2001-01-01", "Steel", "5"),

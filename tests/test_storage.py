@@ -1,5 +1,6 @@
 """Keyed tables, the log and CSV folders."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -46,7 +47,7 @@ def test_an_upsert_rewrites_only_the_years_it_touches(spark, table):
 
 
 def test_repeated_keys_need_an_order_and_all_count_as_submitted(spark, table):
-    batch = frame(spark, "stock_price", [bar("A", "2023-05-02", close) for close in (7.0, 9.0, 8.0)])
+    batch = frame(spark, "stock_price", [bar("A", "2023-05-02", x) for x in (7.0, 9.0, 8.0)])
     with pytest.raises(KeyViolationError):
         table.upsert(batch)
     assert table.upsert(batch, order="close") == 3
@@ -106,9 +107,11 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, table):
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
-    versions.publish(1, {"writer": "first"})
+    for number in range(1, 20):
+        assert versions.latest() == number - 1
+        versions.publish(number, {"writer": "first"})
     with pytest.raises(ConcurrentWriteError):
-        versions.publish(1, {"writer": "second"})
+        versions.publish(19, {"writer": "second"})
     assert versions.load(versions.latest()) == {"writer": "first"}
 
 
@@ -124,6 +127,13 @@ def test_changing_a_copy_leaves_its_source_alone(spark, warehouse, tmp_path):
     assert source.read_bytes() == content and list(source.parent.iterdir()) == [source]
 
 
+def test_a_warehouse_can_be_copied_to_another_place(spark, table, warehouse, tmp_path):
+    elsewhere = Warehouse(spark, str(shutil.copytree(warehouse.root, tmp_path / "elsewhere")))
+    rows = elsewhere.stock_price.read()
+    assert_rows(rows, OLD)
+    assert all("elsewhere" in file for file in rows.inputFiles())
+
+
 def test_log_ids_rise_in_the_order_of_the_entries(warehouse):
     entries = [LogEntry("t", 2**40, "first"), LogEntry("t", 0, "it's second"), LogEntry("u", 1, "")]
     warehouse.log(entries[:2])

@@ -55,7 +55,9 @@ def by_landing_day(data_dir: str, table: str) -> list[list[tuple]]:
     return [list(load) for _, load in groupby(rows, key=lambda row: row[2].date())]
 
 
-def test_bar_days_that_arrive_together_equal_one_load_per_day(spark, deliver, warehouse, awkward_dir):
+def test_bar_days_that_arrive_together_equal_one_load_per_day(
+    spark, deliver, warehouse, awkward_dir
+):
     days = by_landing_day(awkward_dir, "raw_bars")
     stored = rows_of(warehouse.adopt(awkward_dir).stock_price.read())
     counts = logged_counts(warehouse)
@@ -145,7 +147,7 @@ def test_a_late_bar_mends_or_removes_the_month_after_it(deliver, warehouse):
     assert_rows(current, [("A", "2023-12", 1, 0.6, 0.0), ("A", "2024-03", 1, 0.25, 0.0)])
 
 
-def test_volatility_of_bars_in_scattered_stretches_equals_the_batch(deliver, warehouse, awkward_dir):
+def test_volatility_of_scattered_stretches_equals_the_batch(deliver, warehouse, awkward_dir):
     rows = rows_of(run_sql(awkward_dir, "FROM stock_price"))
     for wave in (2, 0, 1):
         stretch = [row for row in rows if row[1].toordinal() // 45 % 3 == wave]
