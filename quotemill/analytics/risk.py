@@ -15,10 +15,11 @@ from quotemill.operators.windows import by_date, so_far, strictly_before
 def monthly_return_volatility(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Mean and population standard deviation of daily returns per stock and month, in that order.
 
-    A month's first return is measured against the last bar of an earlier month.
+    A month's first return is measured against the last bar of an earlier month. One shuffle into
+    ranges of codes serves the returns, the aggregate and the final order.
     """
     return (
-        stock_returns(bars, benchmark)
+        stock_returns(bars.repartitionByRange("code"), benchmark)
         .groupBy("code", F.last_day("date").alias("ym"))
         .agg(F.avg("ret").alias("avg_daily_return"), F.stddev_pop("ret").alias("volatility"))
         .withColumn("ym", month_label(F.col("ym")))

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.defaults import BENCHMARK, HOME_SERIES
 from quotemill.plans import bootstrap, caches, export, loads, maintenance, refresh, report
@@ -16,6 +16,7 @@ from quotemill.queries import loads as dry_runs
 from quotemill.runtime import session_builder
 from quotemill.sources.csv_files import read_csv_folder
 from quotemill.sources.inputs import Inputs, landed_files
+from quotemill.sources.payloads import PAYLOAD_QUARANTINE
 from quotemill.sources.provider import ProviderFeed
 from quotemill.storage.csv_folder import CsvFolder
 from quotemill.storage.warehouse import Warehouse
@@ -33,6 +34,17 @@ STREAMS = {
     "provider-health": ("provider_responses", monitors.watch_provider_health),
 }
 
+# Tables that a warehouse has only once a job or a stream has needed them.
+SIDE_TABLES = (
+    PAYLOAD_QUARANTINE,
+    maintenance.BAR_QUARANTINE,
+    monitors.LIVE_FINDINGS,
+    monitors.LAST_CLOSES,
+    monitors.PROVIDER_HEALTH,
+    volatility.SEEN_CLOSES,
+    volatility.MONTHLY_RETURNS,
+)
+
 QUERIES = {
     name: function
     for module in (ingest, dry_runs, deliveries, quality, market, macro, models)
@@ -78,9 +90,9 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Fill missing trading days from the cached bars."""
-    cached_bars, _ = loads.clean_market_cache(spark, _inputs(args))
+    records, _ = loads.read_market_cache(spark, _inputs(args))
     warehouse = _existing_warehouse(spark, args)
-    stocks = maintenance.backfill_missing_days(cached_bars, warehouse, args.benchmark)
+    stocks = maintenance.backfill_missing_days(records, warehouse, args.benchmark)
     return dict(zip(stocks.columns[1:], stocks.groupBy().sum().fillna(0).first()))
 
 
@@ -91,7 +103,9 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> list:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Merge the tables' small files, and list the folders that are no longer in use."""
-    tables = _existing_warehouse(spark, args).tables
+    warehouse = _existing_warehouse(spark, args)
+    known = (*warehouse.tables, *map(warehouse.table, SIDE_TABLES))
+    tables = [table for table in known if table.exists()]
     for table in tables:
         table.compact()
     return {table.spec.name: table.superseded_folders() for table in tables}
@@ -137,9 +151,20 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run an analysis, or the dry run of a job, on a folder of tables or on a warehouse."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
+    query = QUERIES[args.name]
+    options = {"today": args.today} if "today" in inspect.signature(query).parameters else {}
+    _deliver(query(spark, args.data, **options), args.out)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the tables of a warehouse."""
+    _existing_warehouse(spark, args).create_views()
+    _deliver(spark.sql(args.text), args.out)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=False)
 
@@ -198,7 +223,10 @@ def _parser() -> argparse.ArgumentParser:
     command("cache-market", _cache_market, "--inputs", "--out", "--today", "--benchmark")
     stream = command("stream", _stream, "--landing", "--warehouse", "--every")
     stream.add_argument("name", choices=STREAMS)
-    query = command("query", _query, "--data")
+    query = command("query", _query, "--data", "--today")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
-    query.add_argument("--out", help="new folder for the result as Parquet; else it is shown")
+    sql = command("sql", _sql, "--warehouse")
+    sql.add_argument("text", help="a query such as 'SELECT count(*) FROM stock_price'")
+    for reader in (query, sql):
+        reader.add_argument("--out", help="new folder for the result as Parquet; else it is shown")
     return parser

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotemill.defaults import BENCHMARK
 from quotemill.models.vectors import return_vectors, to_matrix, with_blocks
 from quotemill.operators.components import connected_components
-from quotemill.operators.joins import salted_join
+from quotemill.operators.joins import lookup_join
 from quotemill.operators.returns import known_industries, stocks_only
 from quotemill.runtime import ship_with_tasks
 
@@ -89,7 +89,7 @@ def comovement_groups(
     sizes = members.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
     stocks = stocks_only(bars, benchmark).select("code").distinct()
     founders = sizes.withColumn("code", F.col("group_code"))
-    grouped = salted_join(members, sizes, ["group_code"], spread_by="code").unionByName(founders)
+    grouped = lookup_join(members, sizes, ["group_code"], spread_by="code").unionByName(founders)
     return stocks.join(grouped, "code", "left").select(
         "code",
         F.coalesce("group_code", "code").alias("group_code"),

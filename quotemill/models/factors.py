@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import BENCHMARK
 from quotemill.models.vectors import return_vectors, to_matrix, with_blocks
-from quotemill.operators.joins import salted_join
+from quotemill.operators.joins import lookup_join
 from quotemill.operators.returns import with_industry
 from quotemill.runtime import ship_with_tasks, staged
 
@@ -30,7 +30,7 @@ def principal_factor(
     """
     moves = F.exists("returns", lambda ret: ret != 0)
     vectors = staged(with_industry(return_vectors(bars, benchmark).where(moves), profiles))
-    factors = (
+    factors = staged(
         _fold_to_fit(vectors, block_size)
         .groupBy("industry")
         .applyInPandas(_leading_direction, "industry string, days int, weight double, share double")
@@ -47,7 +47,7 @@ def principal_factor(
     exposure = F.col("exposure")
     sign = F.when(F.sum(exposure) < 0, -1).otherwise(1)
     scales = exposures.groupBy("industry").agg((sign * F.sqrt(F.sum(exposure**2))).alias("scale"))
-    return salted_join(exposures, scales, ["industry"], spread_by="code").select(
+    return lookup_join(exposures, scales, ["industry"], spread_by="code").select(
         "code", "industry", (exposure / F.col("scale")).alias("loading"), "explained_share"
     )
 

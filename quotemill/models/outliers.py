@@ -4,7 +4,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.defaults import BENCHMARK
@@ -18,6 +18,7 @@ ship_with_tasks(__name__)
 TRAITS = ("price_move", "opening_gap", "day_range", "volume_surge")
 UNSOUND_PRICES = "unsound_prices"
 
+_QUARTILES = [0.25, 0.5, 0.75]
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 # A stock's own habits weigh as much as the market's once it has this many bars.
@@ -60,8 +61,7 @@ def bar_anomalies(bars: DataFrame, benchmark: str = BENCHMARK, threshold: float
     a day of wide range than on a narrow one. ``reason`` names the trait furthest out. Null, zero
     or inconsistent prices are an anomaly whatever the score.
     """
-    traits = staged(_traits(bars, benchmark))
-    scores = _standard_scores(traits)
+    scores = _standard_scores(staged(_with_habits(_traits(bars, benchmark))))
     capped = [F.greatest(F.least(t, F.lit(_TRAINING_CAP)), F.lit(-_TRAINING_CAP)) for t in TRAITS]
     products = scores.agg(*(F.avg(a * b) for a, b in product(capped, repeat=2))).first()
     covariance = np.array([value or 0.0 for value in products]).reshape(len(TRAITS), -1)
@@ -99,17 +99,30 @@ def _traits(bars: DataFrame, benchmark: str) -> DataFrame:
     )
 
 
-def _standard_scores(traits: DataFrame) -> DataFrame:
-    """Each trait as a robust z-score, 0 where unknown. Short histories lean on the market's."""
+def _with_habits(traits: DataFrame) -> DataFrame:
+    """Add ``usual_<trait>``: its count, median and scale over the stock's bars, with no shuffle."""
+    stock = by_date("code").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def habit(trait: str) -> Column:
-        quartiles = F.percentile(trait, [0.25, 0.5, 0.75])
-        scale = (quartiles[2] - quartiles[0]) / _NORMAL_IQR
-        return F.struct(F.count(trait).alias("n"), quartiles[1].alias("mid"), scale.alias("scale"))
+        low, mid, high = (F.col(f"usual_{trait}")[i] for i in range(3))
+        scale = (high - low) / _NORMAL_IQR
+        return F.struct(F.col(f"n_{trait}").alias("n"), mid.alias("mid"), scale.alias("scale"))
+
+    measured = traits.select(
+        "*",
+        *(F.percentile_approx(t, _QUARTILES).over(stock).alias(f"usual_{t}") for t in TRAITS),
+        *(F.count(t).over(stock).alias(f"n_{t}") for t in TRAITS),
+        (F.col("date") == F.min("date").over(stock)).alias("is_first"),
+    )
+    habits = (habit(trait).alias(f"usual_{trait}") for trait in TRAITS)
+    return measured.select(*traits.columns, *habits, "is_first")
 
-    habits = staged(traits.groupBy("code").agg(*(habit(t).alias(f"usual_{t}") for t in TRAITS)))
+
+def _standard_scores(traits: DataFrame) -> DataFrame:
+    """Each trait as a robust z-score, 0 where unknown. Short histories lean on the market's."""
     figures = [f"usual_{trait}.{figure}" for trait in TRAITS for figure in ("mid", "scale")]
-    market = dict(zip(figures, habits.agg(*(F.percentile_approx(f, 0.5) for f in figures)).first()))
+    medians = traits.where("is_first").agg(*(F.percentile_approx(f, 0.5) for f in figures))
+    market = dict(zip(figures, medians.first()))
 
     def blended(trait: str, figure: str) -> Column:
         name, n = f"usual_{trait}.{figure}", F.col(f"usual_{trait}.n")
@@ -119,4 +132,4 @@ def _standard_scores(traits: DataFrame) -> DataFrame:
         scale = F.greatest(blended(trait, "scale"), F.lit(_SMALLEST_SCALE))
         return F.coalesce((F.col(trait) - blended(trait, "mid")) / scale, F.lit(0.0))
 
-    return traits.join(habits, "code").withColumns({trait: z_score(trait) for trait in TRAITS})
+    return traits.withColumns({trait: z_score(trait) for trait in TRAITS})

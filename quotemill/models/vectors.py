@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.defaults import BENCHMARK
-from quotemill.operators.joins import salted_join
+from quotemill.operators.joins import lookup_join
 from quotemill.operators.returns import is_ordinary_return, stock_returns
 from quotemill.runtime import ship_with_tasks
 
@@ -24,7 +24,7 @@ def return_vectors(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
 def with_blocks(stocks: DataFrame, block_size: int) -> DataFrame:
     """Deal each industry's stocks into ``n_blocks`` blocks of about ``block_size`` at most."""
     sizes = stocks.groupBy("industry").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    sized = salted_join(stocks, sizes, ["industry"], spread_by="code")
+    sized = lookup_join(stocks, sizes, ["industry"], spread_by="code")
     return sized.withColumn("block", F.pmod(F.xxhash64("code"), "n_blocks"))
 
 

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.defaults import BENCHMARK
@@ -46,10 +46,9 @@ def bar_corrections(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The clean bars that differ from the store, yet are too old for an incremental load."""
     held = stored.select(*BAR_KEY, F.struct(*QUOTES).alias("held"))
     is_held = F.col("held").isNotNull()
-    differing = (F.when(~F.col(name).eqNullSafe(F.col("held")[name]), name) for name in QUOTES)
     return (
         incoming.join(held, list(BAR_KEY), "left")
-        .withColumn("changed", F.when(is_held, F.concat_ws(",", *differing)))
+        .withColumn("changed", F.when(is_held, _quotes_differing_from("held")))
         .where(~F.col("changed").eqNullSafe(""))
         .join(high_water_marks(stored, "code"), "code")
         .where(F.col("date") <= F.col("latest_date"))
@@ -63,6 +62,21 @@ def bar_corrections(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def source_disagreements(provided: DataFrame, cached: DataFrame) -> DataFrame:
+    """The clean bars that the provider and the cache both have, but with different values.
+
+    An incremental load keeps whichever it meets first, so after a fallback these are in doubt.
+    """
+    in_cache = cached.select(*BAR_KEY, F.struct(*QUOTES).alias("cached"))
+    compared = provided.join(in_cache, list(BAR_KEY)).select(
+        *BAR_KEY,
+        _quotes_differing_from("cached").alias("changed"),
+        F.col("close").alias("provider_close"),
+        F.col("cached.close").alias("cached_close"),
+    )
+    return compared.where(F.col("changed") != "")
+
+
 def macro_revisions(observations: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored months that the observations contradict: revised, unfinished or stale fills."""
     current = month_values(observations).select(
@@ -109,3 +123,9 @@ def daily_load_totals(log: DataFrame) -> DataFrame:
         F.count_if(is_skip).alias("n_skips"),
         F.sum(F.when(is_load, F.col("inserted_rows")).otherwise(0)).alias("loaded_rows"),
     )
+
+
+def _quotes_differing_from(other: str) -> Column:
+    """The names, joined by commas, of a bar's quotes that differ in the struct ``other``."""
+    names = (F.when(~F.col(name).eqNullSafe(F.col(other)[name]), name) for name in QUOTES)
+    return F.concat_ws(",", *names)

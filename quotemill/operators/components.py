@@ -2,12 +2,13 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs about log n passes even for one long chain, and the number of edges never grows. Neighbours
-are reduced by ``min`` aggregates, so no task gathers the edges of a hub.
+are reduced by ``min`` aggregates and joined back as lookups, so no task gathers the edges of a hub.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import lookup_join
 from quotemill.runtime import staged
 
 
@@ -34,13 +35,15 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
-    joined = links.join(_least_neighbours(links).toDF("low", "least"), "low", "left")
+    least = _least_neighbours(links).toDF("low", "least")
+    joined = lookup_join(links, least, ["low"], spread_by="high", how="left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
-    joined = links.join(_least_neighbours(links).toDF("high", "least"), "high")
+    least = _least_neighbours(links).toDF("high", "least")
+    joined = lookup_join(links, least, ["high"], spread_by="low")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 

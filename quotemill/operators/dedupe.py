@@ -1,11 +1,14 @@
 """One row per key, chosen by an explicit input order.
 
 Spark applies a limit on ``row_number`` within every task before it shuffles (``WindowGroupLimit``
-in the plan), so a key with a third of all rows sends just one row per task.
+in the plan), so a key with a third of all rows sends just one row per task. Filter such a
+result by an inner join, not a semi join: Spark would move a semi join, and its shuffle, ahead of
+the limit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,22 @@ def keep_last(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     return keep_first(rows, keys, *map(F.desc, order))
 
 
+def distinct_in_stream(rows: DataFrame, watermark: tuple[str, str] | None = None) -> DataFrame:
+    """Each distinct row of a stream once. A ``watermark``, a column and a delay, bounds the state.
+
+    Unlike the batch form, a streaming ``distinct`` shuffles every copy of a row to one task. So the
+    copies within each Arrow batch are dropped first.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    thinned = rows.mapInArrow(thin_out, rows.schema)
+    return (thinned.withWatermark(*watermark) if watermark else thinned).distinct()
+
+
 def with_last_order(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Keep all rows, and add the greatest value that the unique ``order`` has for their key.
 

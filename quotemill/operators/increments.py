@@ -4,6 +4,7 @@ Progress is not kept anywhere else. It is read off the target table, so a load t
 restarted finds by itself what is left to do.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,11 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import BARS_START, FILL_LIMIT, MACRO_START
 from quotemill.functions.dates import shift_month_end
+from quotemill.operators.joins import fits_broadcast
 from quotemill.operators.monthly import fill_within_span, month_values
+from quotemill.operators.normalize import as_bars, latest_records
+from quotemill.runtime import staged
+from quotemill.schemas import BAR_KEY
 
 
 def latest_date(stored: DataFrame, where: Column | None = None, column: str = "date") -> DataFrame:
@@ -50,14 +55,44 @@ def download_plan(
     )
 
 
-def new_bars(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The bars strictly after their code's mark, and all bars of codes that are not stored.
+def new_bars(records: DataFrame, stored: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Bars from the keyed ``records`` strictly after their code's mark, or of a code not stored.
 
-    Corrections and backfills are left out; ``audits.bar_corrections`` lists them.
+    Corrections and backfills are left out; ``audits.bar_corrections`` lists them. The columns
+    ``per`` tell loads apart: they are kept, and repeats are dropped only within a load.
     """
-    marked = incoming.join(high_water_marks(stored, "code"), "code", "left")
-    is_new = F.col("latest_date").isNull() | (F.col("date") > F.col("latest_date"))
-    return marked.where(is_new).drop("latest_date")
+
+    def past(rows: DataFrame, marks: DataFrame) -> DataFrame:
+        is_new = F.col("latest_date").isNull() | (F.col("date") > F.col("latest_date"))
+        return rows.join(marks, "code", "left").where(is_new)
+
+    marks = high_water_marks(stored, "code")
+    if not fits_broadcast(marks):
+        # A long history has few marks, but only writing them out shows how few.
+        marks = staged(marks)
+    return _picked_bars(records, past, marks, per)
+
+
+def bars_for_days(records: DataFrame, days: DataFrame) -> DataFrame:
+    """Bars from the keyed ``records`` whose code and date are among the distinct ``days``."""
+    return _picked_bars(records, lambda rows, keys: rows.join(keys, list(BAR_KEY)), days)
+
+
+def _picked_bars(
+    records: DataFrame,
+    pick: Callable[[DataFrame, DataFrame], DataFrame],
+    guide: DataFrame,
+    per: Sequence[str] = (),
+) -> DataFrame:
+    """The latest of the records that ``pick`` keeps, by joining them to ``guide``.
+
+    Downloads repeat whole histories, so most records are unwanted. A small guide is broadcast and
+    drops them before any shuffle. A large one needs a shuffle, so repeats are dropped first, which
+    leaves no hot code.
+    """
+    if fits_broadcast(guide):
+        return as_bars(latest_records(pick(records, F.broadcast(guide)), per), *per)
+    return as_bars(pick(latest_records(records, per), guide), *per)
 
 
 def open_months(

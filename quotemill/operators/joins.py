@@ -10,13 +10,35 @@ from quotemill.operators.windows import by_date
 SALTS = 1024
 
 
-def salted_join(
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` put them within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Nothing is computed, so a small aggregate of a large table counts as large until it is staged.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` with one row per key.
 
-    The rows of a key are spread by the hash of ``spread_by``. A lookup row is copied only to the
-    salts that its key really has, so ordinary keys cost next to nothing.
+    A lookup that is known to be small is broadcast, and any other is joined with salt. Adaptive
+    execution is no substitute: it does not split a hot key when the other side is an aggregate.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A shuffled ``lookup_join``, in which a key's rows are spread by the hash of ``spread_by``.
+
+    A lookup row is copied only to the salts that its key really has, so ordinary keys cost next to
+    nothing.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = lookup.join(salted.select(*keys, "salt").distinct(), list(keys))

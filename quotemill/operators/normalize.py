@@ -1,5 +1,7 @@
 """From raw text records to typed rows with unique keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +34,14 @@ def as_bars(records: DataFrame, *extra: str) -> DataFrame:
     return typed_quotes(records).select(*BAR_KEY, *QUOTES, adj_close, *extra)
 
 
-def latest_records(raw: DataFrame) -> DataFrame:
-    """Per code and date, the record with the greatest ``seq``, whole."""
-    return keep_last(keyed_records(raw), BAR_KEY, "seq")
+def latest_records(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The keyed record with the greatest ``seq``, whole, for each code, date and ``per``."""
+    return keep_last(records, [*BAR_KEY, *per], "seq")
 
 
 def normalize_bars(raw: DataFrame) -> DataFrame:
     """Raw index and stock records as rows of ``stock_price``; the last in input order wins."""
-    return as_bars(latest_records(raw))
+    return as_bars(latest_records(keyed_records(raw)))
 
 
 def typed_profiles(raw: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import salted_join
+from quotemill.operators.joins import lookup_join
 
 # Kinds of pair: a long and a short yield, or a policy rate and a series that responds to it.
 SPREAD, CYCLE = "spread", "cycle"
@@ -18,7 +18,7 @@ def align_pairs(macro: DataFrame, pairs: DataFrame) -> DataFrame:
 
     One series, such as a leading policy rate, may be in a large share of the pairs. So each
     series is packed into a single row, which the calendar bounds, handed to its pairs through a
-    salted join, and unpacked only after the pairs have been spread over the cluster. The result is
+    lookup join, and unpacked only after the pairs have been spread over the cluster. The result is
     partitioned by pair, so that windows and aggregates per pair need no further shuffle.
     """
     legs = pairs.select(
@@ -27,7 +27,7 @@ def align_pairs(macro: DataFrame, pairs: DataFrame) -> DataFrame:
     histories = macro.groupBy("series_id").agg(
         F.collect_list(F.struct("date", "value")).alias("history")
     )
-    packed = salted_join(legs, histories, ["series_id"], spread_by="pair_id").repartition("pair_id")
+    packed = lookup_join(legs, histories, ["series_id"], spread_by="pair_id").repartition("pair_id")
     return _side_by_side(packed.select("pair_id", "leg", F.inline("history")))
 
 

@@ -51,6 +51,23 @@ def zero_volume_days(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     return stocks_only(bars, benchmark).where(is_zero_volume()).select("code", "date", "volume")
 
 
+def inconsistent_bars(bars: DataFrame) -> DataFrame:
+    """The bars that cannot be true, though they may pass the three checks, with ``problems``.
+
+    That is the names of the broken rules, joined by commas. A null value breaks no rule.
+    """
+    high, low = F.col("high"), F.col("low")
+    rules = {
+        "price_not_positive": F.least("open", "high", "low", "close") <= 0,
+        "high_below_low": high < low,
+        "open_outside_range": ~F.col("open").between(low, high),
+        "close_outside_range": ~F.col("close").between(low, high),
+        "negative_volume": F.col("volume") < 0,
+    }
+    problems = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
+    return bars.select("code", "date", problems.alias("problems")).where(F.col("problems") != "")
+
+
 def findings_of(days: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
     """One row per failed check, from ``checked_columns`` together with ``ret`` and ``has_bar``."""
     has_bar = F.col("has_bar")

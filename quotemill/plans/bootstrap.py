@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import BENCHMARK
 from quotemill.operators.monthly import macro_panel
-from quotemill.operators.normalize import normalize_bars, normalize_instruments
-from quotemill.plans.loads import clean_market_cache, load_macro, screened_payloads
+from quotemill.operators.normalize import (
+    as_bars,
+    keyed_records,
+    latest_records,
+    normalize_instruments,
+)
+from quotemill.plans.loads import load_macro, read_market_cache, screened_payloads
 from quotemill.plans.maintenance import refresh_quality
 from quotemill.runtime import run_together, staged
 from quotemill.sources.cache_bundles import decode_once, read_macro_caches, read_market_records
@@ -41,12 +46,12 @@ def bootstrap(
     configured, they come from that cache, and if there is none either, they are left out. Every
     input is opened and checked before anything is written.
     """
-    bars, profiles = clean_market_cache(warehouse.spark, inputs)
+    records, profiles = read_market_cache(warehouse.spark, inputs)
     if inputs.macro_payloads is None:
         macro_step = _macro_from_cache(warehouse)
     else:
         macro_step = _macro_from_payloads(screened_payloads(inputs, warehouse), warehouse)
-    return _full_load(warehouse, macro_step, bars, profiles, check_quality, benchmark)
+    return _full_load(warehouse, macro_step, records, profiles, check_quality, benchmark)
 
 
 def bootstrap_from_files(
@@ -58,14 +63,14 @@ def bootstrap_from_files(
 ) -> dict[str, int]:
     """Like ``bootstrap``, but offline: everything comes from bundles of CSV cache files."""
     pieces = decode_once(files)
-    records = read_market_records(pieces)
-    bars = normalize_bars(records.raw_bars())
-    profiles = normalize_instruments(records.raw_profiles(), watchlist)
+    market = read_market_records(pieces)
+    records = keyed_records(market.raw_bars())
+    profiles = normalize_instruments(market.raw_profiles(), watchlist)
 
     def macro_step() -> int:
         return warehouse.macro_data.upsert(read_macro_caches(pieces))
 
-    return _full_load(warehouse, macro_step, bars, profiles, check_quality, benchmark)
+    return _full_load(warehouse, macro_step, records, profiles, check_quality, benchmark)
 
 
 def reload(inputs: Inputs, warehouse: Warehouse, benchmark: str = BENCHMARK) -> DataFrame:
@@ -74,9 +79,10 @@ def reload(inputs: Inputs, warehouse: Warehouse, benchmark: str = BENCHMARK) ->
     If the refresh fails, that is logged and the load stands.
     """
     before = warehouse.sizes().select("table_name", F.col("n_rows").alias("rows_before"))
-    bars, profiles = clean_market_cache(warehouse.spark, inputs)
+    records, profiles = read_market_cache(warehouse.spark, inputs)
     parsed = screened_payloads(inputs, warehouse)
-    _full_load(warehouse, _macro_from_payloads(parsed, warehouse), bars, profiles, True, benchmark)
+    macro_step = _macro_from_payloads(parsed, warehouse)
+    _full_load(warehouse, macro_step, records, profiles, check_quality=True, benchmark=benchmark)
     try:
         load_macro(parsed, warehouse)
     except Exception:
@@ -108,7 +114,7 @@ def _macro_from_cache(warehouse: Warehouse) -> Callable[[], int]:
 def _full_load(
     warehouse: Warehouse,
     macro_step: Callable[[], int],
-    bars: DataFrame,
+    records: DataFrame,
     profiles: DataFrame,
     check_quality: bool,
     benchmark: str,
@@ -118,14 +124,17 @@ def _full_load(
     macro_rows, bar_rows, profile_rows = run_together(
         warehouse.spark,
         macro_step,
-        lambda: warehouse.stock_price.upsert(bars),
+        lambda: warehouse.stock_price.upsert(as_bars(latest_records(records))),
         lambda: warehouse.stock_info.upsert(profiles),
     )
     entries = [LogEntry("macro_data", macro_rows, MACRO_NOTE)] if macro_rows else []
     entries.append(LogEntry("stock_price", bar_rows, MARKET_NOTE))
     entries.append(LogEntry("stock_info", profile_rows, MARKET_NOTE))
-    warehouse.log(entries)
-    found = refresh_quality(warehouse, benchmark) if check_quality else {}
+    _, found = run_together(
+        warehouse.spark,
+        lambda: warehouse.log(entries),
+        lambda: refresh_quality(warehouse, benchmark) if check_quality else {},
+    )
     return {
         "macro_rows": macro_rows,
         "stock_price_rows": bar_rows,

@@ -28,6 +28,8 @@ MARKET_CACHES = {
 }
 MACRO_CACHES = {"raw": bundles.RAW_MACRO_FILE, "clean": bundles.MACRO_FILE}
 
+_SHAPE = "cache_name string, n_rows bigint, n_columns int, n_codes bigint"
+
 
 def build_macro_caches(
     payloads: DataFrame,
@@ -68,7 +70,13 @@ def build_market_caches(feed: ProviderFeed, folder: CsvFolder, today: date) -> b
 
 
 def market_cache_shapes(folder: CsvFolder) -> DataFrame:
-    """Records, columns and distinct codes of each market cache, measured on its files."""
+    """Records, columns and distinct codes of each market cache, measured on its files.
+
+    All three are 0 as long as no caches have been written.
+    """
+    if not folder.exists():
+        nothing = [(name, 0, 0, 0) for name in MARKET_CACHES]
+        return folder.spark.createDataFrame(nothing, _SHAPE)
 
     def shape(name: str, rows: DataFrame) -> DataFrame:
         return rows.agg(

@@ -13,6 +13,9 @@ logger = logging.getLogger(__name__)
 
 EXPORT_NAME = "stock_price"
 
+# Part files are numbered with five digits, so beyond this many their names would not sort.
+_MAX_PARTS = 100_000
+
 
 def preview(rows: DataFrame, order: Sequence[str], size: int = 5) -> DataFrame:
     """The first and the last rows in an order, marked 'head' and 'tail', without a full sort."""
@@ -26,7 +29,11 @@ def export_bars(bars: DataFrame, folder: CsvFolder) -> int:
 
     Each file holds a range of codes and dates, and the files' names sort like their ranges.
     """
-    count = folder.publish({EXPORT_NAME: bars.orderBy(*BAR_KEY)})[EXPORT_NAME]
+    if int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_PARTS:
+        ordered = bars.repartitionByRange(_MAX_PARTS, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    else:
+        ordered = bars.orderBy(*BAR_KEY)
+    count = folder.publish({EXPORT_NAME: ordered})[EXPORT_NAME]
     shown = "\n".join(" ".join(map(str, row)) for row in preview(bars, BAR_KEY).collect())
     logger.info("Exported %d bars to %s:\n%s", count, folder.location(), shown)
     return count

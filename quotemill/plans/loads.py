@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.defaults import BENCHMARK
 from quotemill.operators.increments import new_bars, new_months
-from quotemill.operators.normalize import normalize_bars, normalize_instruments, typed_profiles
+from quotemill.operators.normalize import keyed_records, normalize_instruments, typed_profiles
 from quotemill.runtime import run_together
 from quotemill.sources.cache_bundles import decode_once, read_market_records
 from quotemill.sources.csv_files import read_csv_folder
@@ -35,9 +35,11 @@ def load_macro(parsed: DataFrame, warehouse: Warehouse, lookback_months: int = 0
     A lookback reopens that many stored months, so that unfinished and carried values get corrected.
     """
     table = warehouse.macro_data
+    load = warehouse.begin_load(table)
     months = new_months(observations(parsed, start=None), table.read(), lookback_months)
-    submitted = table.upsert(months) if lookback_months else table.append(months)
-    warehouse.log([LogEntry("macro_data", submitted, MACRO_NOTE)])
+    write = table.upsert if lookback_months else table.append
+    submitted = write(months, batch=load)
+    warehouse.log([LogEntry("macro_data", submitted, MACRO_NOTE)], load)
     return submitted
 
 
@@ -47,34 +49,40 @@ def load_from_provider(
     """Add the provider's new bars, refresh all profiles, and return the number of bars added."""
     feed = ProviderFeed.from_inputs(warehouse.spark, inputs, benchmark)
     feed.require_usable_run()
-    bars, profiles = feed.bars(end=today), typed_profiles(feed.profiles())
-    return _load_market(warehouse, bars, profiles, PROVIDER_BARS_NOTE, PROVIDER_PROFILES_NOTE)
+    records, profiles = feed.keyed_records(end=today), typed_profiles(feed.profiles())
+    return _load_market(warehouse, records, profiles, PROVIDER_BARS_NOTE, PROVIDER_PROFILES_NOTE)
 
 
 def load_from_cache(inputs: Inputs, warehouse: Warehouse) -> int:
     """Add the cache's new bars, refresh all profiles, and return the number of bars added."""
-    bars, profiles = clean_market_cache(warehouse.spark, inputs)
-    return _load_market(warehouse, bars, profiles, CACHED_BARS_NOTE, CACHED_PROFILES_NOTE)
+    records, profiles = read_market_cache(warehouse.spark, inputs)
+    return _load_market(warehouse, records, profiles, CACHED_BARS_NOTE, CACHED_PROFILES_NOTE)
 
 
-def clean_market_cache(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The cached bars and profiles, cleaned: from the CSV folder if there is one, else Parquet."""
+def read_market_cache(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """Keyed bar records and clean profiles: from the CSV folder if there is one, else Parquet."""
     if inputs.cache_folder:
         records = read_market_records(decode_once(read_csv_folder(spark, inputs.cache_folder)))
         bars, profiles = records.raw_bars(), records.raw_profiles()
     else:
         bars, profiles = inputs.read(spark, "raw_bars"), inputs.read(spark, "raw_profiles")
-    return normalize_bars(bars), normalize_instruments(profiles, inputs.read(spark, "watchlist"))
+    return keyed_records(bars), normalize_instruments(profiles, inputs.read(spark, "watchlist"))
 
 
 def _load_market(
-    warehouse: Warehouse, bars: DataFrame, profiles: DataFrame, bars_note: str, profiles_note: str
+    warehouse: Warehouse,
+    records: DataFrame,
+    profiles: DataFrame,
+    bars_note: str,
+    profiles_note: str,
 ) -> int:
+    table = warehouse.stock_price
+    load = warehouse.begin_load(table)
     added, refreshed = run_together(
         warehouse.spark,
-        lambda: warehouse.stock_price.append(new_bars(bars, warehouse.stock_price.read())),
+        lambda: table.append(new_bars(records, table.read()), load),
         lambda: warehouse.stock_info.upsert(profiles),
     )
     bars_entry = LogEntry("stock_price", added, bars_note)
-    warehouse.log([bars_entry, LogEntry("stock_info", refreshed, profiles_note)])
+    warehouse.log([bars_entry, LogEntry("stock_info", refreshed, profiles_note)], load)
     return added

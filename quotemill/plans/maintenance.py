@@ -1,6 +1,7 @@
 """Jobs that check the stored bars and repair them."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql.types import StructType
 from quotemill.defaults import BENCHMARK, JUMP_THRESHOLD
 from quotemill.operators.audits import rejected_bar_records
 from quotemill.operators.calendar import missing_days
+from quotemill.operators.increments import bars_for_days
 from quotemill.operators.quality import findings, findings_per_check
 from quotemill.runtime import staged
-from quotemill.schemas import BAR_KEY, LONG, RAW_BARS, STRING, schema_of
+from quotemill.schemas import LONG, RAW_BARS, STRING, schema_of
 from quotemill.storage.table import TableSpec
 from quotemill.storage.warehouse import Warehouse
 
@@ -48,22 +50,20 @@ def quarantine_bar_records(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def backfill_missing_days(
-    bars: DataFrame, warehouse: Warehouse, benchmark: str = BENCHMARK
+    records: DataFrame, warehouse: Warehouse, benchmark: str = BENCHMARK
 ) -> DataFrame:
-    """Insert those of the clean ``bars`` that fall on a stock's missing trading days.
+    """Insert bars from those of the keyed ``records`` that fall on a stock's missing trading days.
 
     Returns, for each stock that had a gap, its missing days before, the bars inserted, and the
     missing days found in the table afterwards. Stored bars never change.
     """
     table = warehouse.stock_price
-    offered = bars.withColumn("is_repaired", F.lit(True))
-    gaps = staged(missing_days(table.read(), benchmark).join(offered, list(BAR_KEY), "left"))
-    table.append(gaps.where("is_repaired"))
+    gaps = staged(missing_days(table.read(), benchmark))
+    repairs = staged(bars_for_days(records, gaps))
+    table.append(repairs)
 
-    before = gaps.groupBy("code").agg(
-        F.count("*").alias("missing_before"), F.count("is_repaired").alias("repaired")
-    )
-    after = missing_days(table.read(), benchmark).groupBy("code").count()
-    return before.join(after, "code", "left").select(
-        *before.columns, F.coalesce("count", F.lit(0)).alias("missing_after")
-    )
+    remaining = missing_days(table.read(), benchmark)
+    days = {"missing_before": gaps, "repaired": repairs, "missing_after": remaining}
+    labelled = (rows.select("code", F.lit(name).alias("state")) for name, rows in days.items())
+    stocks = reduce(DataFrame.unionByName, labelled).groupBy("code")
+    return stocks.agg(*(F.count_if(F.col("state") == name).alias(name) for name in days))

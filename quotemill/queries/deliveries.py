@@ -39,10 +39,10 @@ def market_cache_build(spark: SparkSession, data_dir: str, today: date = SNAPSHO
     return caches.market_cache_shapes(folder)
 
 
-def analysis_report(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
+def analysis_report(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Write the five standard analyses and the rate-cycle study; return the headline figures."""
     tables = read_tables(spark, data_dir, "stock_price", "stock_info", "macro_data")
-    figures = report.analysis_report(*tables, empty_csv_folder(spark), as_of)
+    figures = report.analysis_report(*tables, empty_csv_folder(spark), today)
     return figures_frame(spark, figures, "value", "double")
 
 

@@ -11,6 +11,7 @@ from quotemill.plans.loads import load_from_cache, load_macro, screened_payloads
 from quotemill.queries import ingest
 from quotemill.queries.workspace import (
     SNAPSHOT_DAY,
+    cached_records,
     empty_warehouse,
     figures_frame,
     read_table,
@@ -57,7 +58,7 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_after_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cached bars that the next incremental load would add."""
     stored = read_table(spark, data_dir, "stock_price")
-    return increments.new_bars(ingest.normalize_bars(spark, data_dir), stored)
+    return increments.new_bars(cached_records(spark, data_dir), stored)
 
 
 def incremental_macro(spark: SparkSession, data_dir: str, lookback_months: int = 0) -> DataFrame:

@@ -1,10 +1,10 @@
 """The results of ``loads`` in DuckDB SQL."""
 
 from quotemill.queries.ingest_sql import (
-    BARS_FROM_RESULTSETS,
     MACRO_PANEL,
     NORMALIZE_BARS,
     NORMALIZE_INSTRUMENTS,
+    PROVIDER_BARS,
     RESAMPLE_MONTH_END,
     USABLE_OBSERVATIONS,
     month_values,
@@ -51,11 +51,6 @@ NEW_MACRO_MONTHS = filled_months(_observations_since("max(m.date) + 1"))
 REOPENED_MACRO_MONTHS = filled_months(
     _observations_since("date_trunc('month', max(m.date)) - INTERVAL 2 MONTH")
 )
-PROVIDER_BARS = f"""
-SELECT code, date, open, high, low, close, volume, close AS adj_close FROM ({BARS_FROM_RESULTSETS})
-QUALIFY row_number() OVER (
-    PARTITION BY code, date ORDER BY run_id DESC, request_code DESC, record_no DESC) = 1
-"""
 NEW_PROVIDER_BARS = later_bars(PROVIDER_BARS)
 ROWS_AFTER_HIGH_WATER = later_bars(NORMALIZE_BARS)
 

@@ -83,10 +83,10 @@ def market_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasoned_in_industry(
-    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
 ) -> DataFrame:
     """Banking stocks that have been listed for ten years."""
-    return industries.seasoned_in_industry(read_table(spark, data_dir, "stock_info"), as_of)
+    return industries.seasoned_in_industry(read_table(spark, data_dir, "stock_info"), today)
 
 
 def industry_annual_performance(spark: SparkSession, data_dir: str) -> DataFrame:

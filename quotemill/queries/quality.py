@@ -1,5 +1,7 @@
 """Checks, audits and repairs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.analytics.sketches import feed_distincts
@@ -7,8 +9,11 @@ from quotemill.operators import audits, calendar, quality
 from quotemill.plans import maintenance
 from quotemill.queries.ingest import normalize_bars
 from quotemill.queries.workspace import (
+    SNAPSHOT_DAY,
+    cached_records,
     empty_warehouse,
     parsed_payloads,
+    provider_feed,
     read_table,
     read_tables,
     warehouse_copy,
@@ -43,6 +48,11 @@ def zero_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.zero_volume_days(read_table(spark, data_dir, "stock_price"))
 
 
+def bar_consistency_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars whose prices or volume cannot be true, such as a close above the day's high."""
+    return quality.inconsistent_bars(read_table(spark, data_dir, "stock_price"))
+
+
 def expected_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trading day between a stock's first and last bar, and whether it has a bar on it."""
     return calendar.on_calendar(read_table(spark, data_dir, "stock_price").select("code", "date"))
@@ -66,7 +76,7 @@ def trading_halts(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair missing trading days from the cached bars; return the gaps before and after."""
     warehouse = warehouse_copy(spark, data_dir)
-    return maintenance.backfill_missing_days(normalize_bars(spark, data_dir), warehouse)
+    return maintenance.backfill_missing_days(cached_records(spark, data_dir), warehouse)
 
 
 def raw_bar_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +92,14 @@ def bar_corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.bar_corrections(normalize_bars(spark, data_dir), stored)
 
 
+def provider_cache_reconciliation(
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """The bars that would be stored differently if the daily update fell back on the cache."""
+    provided = provider_feed(spark, data_dir).bars(end=today)
+    return audits.source_disagreements(provided, normalize_bars(spark, data_dir))
+
+
 def macro_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored macro values that the payloads contradict."""
     stored = read_table(spark, data_dir, "macro_data")

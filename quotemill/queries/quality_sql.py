@@ -1,6 +1,12 @@
 """The results of ``quality`` in DuckDB SQL."""
 
-from quotemill.queries.ingest_sql import NORMALIZE_BARS, RESAMPLE_MONTH_END, day, number
+from quotemill.queries.ingest_sql import (
+    NORMALIZE_BARS,
+    PROVIDER_BARS,
+    RESAMPLE_MONTH_END,
+    day,
+    number,
+)
 from quotemill.queries.market_sql import expected_days
 from quotemill.schemas import QUOTES
 
@@ -40,6 +46,17 @@ SELECT code, date, issue_value AS volume FROM ({QUALITY_TABLE_REFRESH})
 WHERE check_name = 'zero_volume'
 """
 
+BAR_CONSISTENCY_FINDINGS = """
+SELECT code, date,
+       concat_ws(',',
+           CASE WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'price_not_positive' END,
+           CASE WHEN high < low THEN 'high_below_low' END,
+           CASE WHEN open < low OR open > high THEN 'open_outside_range' END,
+           CASE WHEN close < low OR close > high THEN 'close_outside_range' END,
+           CASE WHEN volume < 0 THEN 'negative_volume' END) AS problems
+FROM stock_price WHERE problems <> ''
+"""
+
 EXPECTED_TRADING_DAYS = f"""
 SELECT *, EXISTS (FROM stock_price p WHERE p.code = e.code AND p.date = e.date) AS has_bar
 FROM ({expected_days("stock_price")}) e
@@ -123,6 +140,13 @@ WHERE (kind = 'backfill' OR changed <> '')
   AND i.date <= (SELECT max(date) FROM stock_price p WHERE p.code = i.code)
 """
 
+PROVIDER_CACHE_RECONCILIATION = f"""
+SELECT code, date, concat_ws(',', {_DIFFERING}) AS changed,
+       i.close AS provider_close, s.close AS cached_close
+FROM ({PROVIDER_BARS}) i JOIN ({NORMALIZE_BARS}) s USING (code, date)
+WHERE changed <> ''
+"""
+
 MACRO_REVISION_AUDIT = f"""
 SELECT series_id, date, stored.value AS stored_value, now.value AS current_value,
        now.value - stored.value AS revision

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators.normalize import keyed_records
 from quotemill.operators.pairs import align_pairs, pairs_of_kind
 from quotemill.runtime import scratch_folder
 from quotemill.schemas import BY_NAME
@@ -30,6 +31,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def cached_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyed_records(read_table(spark, data_dir, "raw_bars"))
+
+
 def parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_payloads(read_table(spark, data_dir, "macro_payloads"))
 

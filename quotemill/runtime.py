@@ -5,14 +5,14 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 from uuid import uuid4
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.storage.files import Files
+from quotemill.storage.files import TemporaryFolder
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +21,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state that must outgrow executor memory, as it does when no row is too late.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A load generates more classes than the default cache holds, so each batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,8 +39,8 @@ def session_builder(app_name: str = "quotemill") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, the folder that all executors share.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, which the cluster names in ``spark.checkpoint.dir``.
 
     Only a local session may leave that setting unset; it then gets a temporary folder.
     """
@@ -45,7 +51,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="quotemill-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder. What is written there stays, to be looked at."""
+    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -56,19 +67,18 @@ def staged(rows: DataFrame) -> DataFrame:
     else when the application does.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "staged")
-    rows.write.parquet(folder)
-    files, scope = Files(spark, folder), _scope.get()
-    if scope:
-        scope.callback(files.delete, folder)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    rows.write.parquet(folder.location)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
     else:
-        files.delete_on_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+        folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.location)
 
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Release what this thread stages within the block, so that a long run leaves no pile."""
+    """Release what is staged within the block, so that a long run leaves no pile."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
@@ -88,8 +98,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them finish before the first error, if any, is raised.
     """
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quotemill.errors import InputError
 from quotemill.functions.parsing import parse_date, parse_number
 from quotemill.operators.dedupe import keep_last
+from quotemill.operators.joins import lookup_join
 from quotemill.runtime import staged
 from quotemill.schemas import BAR_FIELDS
 from quotemill.sources.csv_files import csv_pieces
@@ -95,12 +96,13 @@ def market_records(pieces: DataFrame, summary: DataFrame) -> MarketRecords:
 
     Input order is the bundle, then the index file before the stock file, then the record.
     """
-    accepted = pieces.join(summary.where("accepted"), "bundle_id", "left_semi")
+    accepted = summary.where("accepted").select("bundle_id")
 
     def records_of(name: str, fields: Sequence[str]) -> DataFrame:
         place = _piece_order(pieces, file_rank=list(_REQUIRED).index(name))
-        in_file = accepted.where(F.col("file_name") == name)
-        bound = bind_records(in_file.select(place, "field_names", "records"), fields)
+        in_file = pieces.where(F.col("file_name") == name).select("*", place)
+        counted = lookup_join(in_file, accepted, ["bundle_id"], spread_by="piece", how="left_semi")
+        bound = bind_records(counted.select("piece", "field_names", "records"), fields)
         return bound.select(F.struct("piece", "record_no").alias("seq"), *fields)
 
     return MarketRecords(

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from quotemill.runtime import ship_with_tasks, spread
 from quotemill.schemas import LONG, STRING, schema_of
+from quotemill.storage.csv_folder import CsvFolder
 
 ship_with_tasks(__name__)
 
@@ -49,12 +50,20 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``bundle_id`` is the number in the name of the folder that holds the file, so that
     ``2025-01-10`` is newer than ``2025-01-09``, or 0. A folder named ``<name>.csv``, as Spark
     writes them, counts as one file in several parts. One task reads one part, of up to 2 GB.
+    Where the folder or a subfolder is a ``CsvFolder``, only its current set is read.
     """
+    superseded = [
+        location.rpartition("/")[2]
+        for published in CsvFolder.found_in(spark, folder)
+        for location in published.superseded_folders()
+    ]
+    path = F.col("_metadata.file_path")
+    bundle = F.regexp_extract(path, _CSV_PATH, 1)
+    number = F.regexp_replace(bundle, r"\D", "").try_cast("bigint")
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.option("pathGlobFilter", "*.csv").load(folder)
-    digits = F.regexp_replace(F.regexp_extract("path", _CSV_PATH, 1), r"\D", "")
-    return files.select(
-        F.coalesce(digits.try_cast("bigint"), F.lit(0)).alias("bundle_id"),
+    return files.where(~bundle.isin(superseded)).select(
+        F.coalesce(number, F.lit(0)).alias("bundle_id"),
         F.regexp_extract("path", _CSV_PATH, 2).alias("file_name"),
         "path",
         "content",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.errors import InputError
 from quotemill.schemas import BY_NAME
+from quotemill.storage.files import Files
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,8 @@ class Inputs:
         path = getattr(self, name)
         if path is None:
             raise InputError(f"No location is configured for {name}.")
+        if not Files(spark, path).matching(path):
+            raise InputError(f"There is no {name} at {path}.")
         try:
             rows = spark.read.parquet(path)
         except AnalysisException as error:

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import BARS_START, BENCHMARK, MAX_ATTEMPTS
 from quotemill.errors import InputError
-from quotemill.operators.dedupe import keep_first, keep_last
-from quotemill.operators.normalize import as_bars, keyed_records, typed_quotes
-from quotemill.schemas import BAR_FIELDS, BAR_KEY
+from quotemill.operators.dedupe import keep_first
+from quotemill.operators.joins import lookup_join
+from quotemill.operators.normalize import as_bars, keyed_records, latest_records, typed_quotes
+from quotemill.schemas import BAR_FIELDS
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.records import bind_records, cell
 
 SUCCESS_CODE = "0"
 
+# What tells apart the requests of one kind.
+_REQUEST = ["run_id", "code"]
+
 
 def succeeded() -> Column:
     """Whether an attempt succeeded. A null error code means that the client itself failed."""
@@ -34,6 +38,9 @@ class ProviderFeed:
     A request is a run, a code and a kind. Its answer is its first successful attempt, if one came
     within ``max_attempts``. A run whose benchmark bars were not answered is ignored whole, because
     without the benchmark there is no trading calendar to check the stocks against.
+
+    Any run, code or repeated attempt may hold much of the table. So attempts are first reduced to
+    one row per request, and requests meet runs and the watchlist only through lookup joins.
     """
 
     responses: DataFrame
@@ -52,27 +59,41 @@ class ProviderFeed:
 
     def bar_records(self, end: date, start: date = BARS_START) -> DataFrame:
         """Every typed record dated ``start`` through ``end``, repeats included, and its origin."""
-        return typed_quotes(self._keyed_records(start, end))
+        return typed_quotes(self.keyed_records(end, start)).drop("seq")
 
     def bars(self, end: date, start: date = BARS_START) -> DataFrame:
         """One bar per code and date, from the latest run that delivered it."""
-        records = self._keyed_records(start, end)
-        return as_bars(keep_last(records, BAR_KEY, "run_id", "request_code", "record_no"))
+        return as_bars(latest_records(self.keyed_records(end, start)))
+
+    def keyed_records(self, end: date, start: date = BARS_START) -> DataFrame:
+        """``bar_records`` with their numbers still as text, and ``seq`` to sort them by recency."""
+        successes = self._attempts("bars").where(succeeded())
+        # Only the keys go through the lookups, so that the records are shuffled just once.
+        wanted = self._counted(successes.select(_REQUEST).distinct(), with_benchmark=True)
+        answers = (
+            keep_first(successes, _REQUEST, "attempt")
+            .join(wanted, _REQUEST)
+            .select("run_id", F.col("code").alias("request_code"), "field_names", "records")
+        )
+        return (
+            keyed_records(bind_records(answers, BAR_FIELDS))
+            .where(F.col("date").between(start, end))
+            .withColumn("seq", F.struct("run_id", "request_code", "record_no"))
+        )
 
     def download_log(self) -> DataFrame:
         """Outcome, attempts used and record count of each stock's bar request."""
         attempts = self._attempts("bars").where(F.col("code") != self.benchmark)
         success_no = F.when(succeeded(), F.col("attempt"))
         error = F.concat_ws(": ", "error_code", F.coalesce("error_msg", F.lit("")))
-        requests = attempts.groupBy("run_id", "code").agg(
+        requests = attempts.groupBy(_REQUEST).agg(
             F.min(success_no).alias("answered_at"),
             F.min_by(record_count(), success_no).alias("n_records"),
             F.max("attempt").alias("last_attempt"),
             F.max_by(error, "attempt").alias("last_error"),
         )
         success = F.when(F.col("answered_at").isNotNull(), "success")
-        logged = self._in_usable_runs(requests).join(self._watched_codes(), "code", "left_semi")
-        return logged.select(
+        return self._counted(requests).select(
             "run_id",
             "code",
             success.otherwise("failed").alias("status"),
@@ -89,43 +110,36 @@ class ProviderFeed:
             .where(succeeded())
             .withColumns({field: cell(F.get("records", 0), field) for field in fields})
         )
+        answers = keep_first(lookups, [*_REQUEST, "kind"], "attempt")
 
         def latest(kind: str, field: str) -> Column:
-            recency = F.struct("run_id", -F.col("attempt"))
-            return F.max_by(field, F.when(F.col("kind") == kind, recency))
+            return F.max_by(field, F.when(F.col("kind") == kind, F.col("run_id")))
 
-        by_code = self._in_usable_runs(lookups).groupBy("code")
+        by_code = self._in_usable_runs(answers).groupBy("code")
         found = by_code.agg(
             latest("basic", "code_name").alias("code_name"),
             latest("basic", "ipoDate").alias("ipo_date"),
             latest("industry", "industry").alias("industry"),
         )
-        profiles = self._watched_codes().join(found, "code", "left")
+        profiles = self.watchlist.select("code").distinct().join(found, "code", "left")
         # The provider has no dependable market value.
         return profiles.withColumn("latest_total_market_value", F.lit(None).cast("string"))
 
-    def _keyed_records(self, start: date, end: date) -> DataFrame:
-        benchmark = self.responses.sparkSession.range(1).select(F.lit(self.benchmark).alias("code"))
-        wanted = self.watchlist.select("code").union(benchmark).distinct()
-        successes = self._attempts("bars").where(succeeded())
-        answers = (
-            self._in_usable_runs(keep_first(successes, ["run_id", "code"], "attempt"))
-            .join(wanted, "code", "left_semi")
-            .select("run_id", F.col("code").alias("request_code"), "field_names", "records")
-        )
-        records = keyed_records(bind_records(answers, BAR_FIELDS))
-        return records.where(F.col("date").between(start, end))
-
     def _attempts(self, *kinds: str) -> DataFrame:
         counted = F.col("attempt") <= self.max_attempts
         return self.responses.where(counted & F.col("kind").isin(*kinds))
 
-    def _watched_codes(self) -> DataFrame:
-        return self.watchlist.select("code").distinct()
-
     def _benchmark_answers(self) -> DataFrame:
         return self._attempts("bars").where(succeeded() & (F.col("code") == self.benchmark))
 
-    def _in_usable_runs(self, rows: DataFrame) -> DataFrame:
+    def _in_usable_runs(self, requests: DataFrame) -> DataFrame:
         usable_runs = self._benchmark_answers().select("run_id").distinct()
-        return rows.join(usable_runs, "run_id", "left_semi")
+        return lookup_join(requests, usable_runs, ["run_id"], spread_by="code")
+
+    def _counted(self, requests: DataFrame, with_benchmark: bool = False) -> DataFrame:
+        """The requests of usable runs for codes on the watchlist."""
+        codes = self.watchlist.select("code")
+        if with_benchmark:
+            codes = codes.union(self._benchmark_answers().select("code"))
+        usable = self._in_usable_runs(requests)
+        return lookup_join(usable, codes.distinct(), ["code"], spread_by="run_id")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from quotemill.errors import InputError
 from quotemill.runtime import run_together
+from quotemill.storage.files import Files
 from quotemill.storage.versions import Versions
 
 _DIALECT = {
@@ -36,6 +38,13 @@ class CsvFolder:
         self.spark = spark
         self._versions = Versions(spark, root)
 
+    @classmethod
+    def found_in(cls, spark: SparkSession, folder: str) -> list[Self]:
+        """Those of ``folder`` and its subfolders in which something has been published."""
+        files = Files(spark, folder)
+        marks = files.matching(f"{folder}/versions") + files.matching(f"{folder}/*/versions")
+        return [cls(spark, mark.removesuffix("/versions")) for mark in marks]
+
     def exists(self) -> bool:
         return self._versions.latest() > 0
 
@@ -56,6 +65,11 @@ class CsvFolder:
         """The folder that holds the current datasets, each under its name."""
         return self._versions.resolve(self._current()["folder"])
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier sets, and of sets whose writing never finished."""
+        current = self._current()["folder"] if self.exists() else None
+        return [self._versions.resolve(f) for f in self._versions.folders() if f != current]
+
     def read(self, name: str) -> DataFrame:
         """A current dataset, with the types it was written with."""
         current = self._current()

@@ -24,6 +24,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entries[i].getPath().getName() for i in range(len(entries)))
 
+    def matching(self, pattern: str) -> list[str]:
+        entries = self._system.globStatus(self._path(pattern)) or []
+        return [entries[i].getPath().toString() for i in range(len(entries))]
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -41,8 +45,16 @@ class Files:
             stream.close()
         return not self._system.exists(target) and self._system.rename(draft, target)
 
-    def delete(self, path: str) -> None:
-        self._system.delete(self._path(path), True)
 
-    def delete_on_exit(self, path: str) -> None:
-        self._system.deleteOnExit(self._path(path))
+class TemporaryFolder(Files):
+    """A newly named folder below ``parent``: the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.location = f"{parent}/staged-{uuid4().hex}"
+
+    def remove(self) -> None:
+        self._system.delete(self._path(self.location), True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path(self.location))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.errors import KeyViolationError
-from quotemill.operators.dedupe import keep_last
+from quotemill.runtime import staged, staging_scope
 from quotemill.storage.versions import Versions
 
 # The partition of files that may hold any key: those of an unpartitioned or just adopted table.
@@ -40,22 +40,22 @@ class TableSpec:
 
 
 class BatchId(NamedTuple):
-    """A micro-batch of a stream. A table takes each one once, however often it is replayed."""
+    """One batch of a stream or recurring load. A table takes it once, however often it is sent."""
 
-    stream: str
+    source: str
     number: int
 
 
 @dataclass
 class _State:
-    """The folders of each partition, and each stream's last batch with the version it made."""
+    """The folders of each partition, and each source's last batch: number, version and rows."""
 
     version: int = 0
     folders: Folders = field(default_factory=dict)
-    streams: dict[str, dict[str, int]] = field(default_factory=dict)
+    sources: dict[str, dict[str, int]] = field(default_factory=dict)
 
     def has(self, batch: BatchId | None) -> bool:
-        last = self.streams.get(batch.stream) if batch else None
+        last = self.sources.get(batch.source) if batch else None
         return last is not None and batch.number <= last["batch"]
 
 
@@ -82,16 +82,21 @@ class Table:
         """The current rows. With ``before``, a replayed batch sees what its first attempt saw."""
         state = self._state()
         if state.has(before):
-            state = self._state(state.streams[before.stream]["version"] - 1)
+            state = self._state(state.sources[before.source]["version"] - 1)
         return self._scan(state.folders, provenance)
 
+    def last_batch(self, source: str) -> tuple[int, int]:
+        """The number of the last batch taken from ``source``, or -1, and its row count."""
+        last = self._state().sources.get(source)
+        return (last["batch"], last["rows"]) if last else (-1, 0)
+
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> int:
         """Add rows whose keys the caller knows to be new, and return how many were added."""
         state = self._state()
         if state.has(batch):
             return 0
         added, count = self._write(rows)
-        self._publish(state, _combine([state.folders, added]), batch)
+        self._publish(state, _combine([state.folders, added]), batch, count)
         return count
 
     def replace(self, rows: DataFrame) -> int:
@@ -101,20 +106,23 @@ class Table:
         self._publish(state, added)
         return count
 
-    def upsert(self, rows: DataFrame, order: str | None = None) -> int:
+    def upsert(
+        self, rows: DataFrame, order: str | None = None, batch: BatchId | None = None
+    ) -> int:
         """Insert new keys and replace stored ones whole, nulls included.
 
         A key may recur in ``rows`` only if the column ``order`` says which row is the last; that
         one wins. Returns the number of rows submitted. The stored rows are not shuffled as long as
         the batch's keys are small enough for Spark to broadcast.
         """
-        key = list(self.spec.key)
+        state, key = self._state(), list(self.spec.key)
+        if state.has(batch):
+            return 0
         values = [c for c in self._stored_schema.names if c in rows.columns and c not in key]
         unique = rows.groupBy(key).agg(
             F.count("*").alias("copies"),
             *((F.max_by(c, order) if order else F.first(c)).alias(c) for c in values),
         )
-        state = self._state()
         incoming, submitted = self._write(unique, copies="copies", may_repeat=order is not None)
         touched, untouched = _split(state.folders, incoming)
         survivors: Folders = {}
@@ -122,20 +130,22 @@ class Table:
             survivors, _ = self._write(
                 self._scan(touched).join(self._scan(incoming), key, "left_anti")
             )
-        self._publish(state, _combine([untouched, survivors, incoming]))
+        self._publish(state, _combine([untouched, survivors, incoming]), batch, submitted)
         return submitted
 
     def upsert_newest(self, rows: DataFrame) -> None:
         """Upsert rows that may come in any order: per key, the greatest provenance wins.
 
-        A stored row without provenance loses to any incoming row.
+        A stored row without provenance loses to any incoming row. Only keys and provenance are
+        read to find the winners, and a batch that has none rewrites nothing.
         """
-        state = self._state()
-        incoming, _ = self._write(rows)
-        touched, untouched = _split(state.folders, incoming)
-        rivals = self._scan(_combine([touched, incoming]))
-        winners, _ = self._write(keep_last(rivals, self.spec.key, *self.spec.provenance.names))
-        self._publish(state, _combine([untouched, winners]))
+        key, provenance = list(self.spec.key), self.spec.provenance.names
+        rank, held = F.struct(*provenance), F.col("held")
+        ranked = self.read(provenance=True).dropna(subset=provenance)
+        with staging_scope():
+            incoming = staged(rows)
+            rivals = ranked.select(*key, rank.alias("held")).join(incoming, key, "left_semi")
+            self.upsert(incoming.join(rivals, key, "left").where(held.isNull() | (rank > held)))
 
     def compact(self) -> None:
         """Rewrite the small files of many appends as few large ones, clustered by key."""
@@ -159,12 +169,15 @@ class Table:
         if not version:
             return _State()
         saved = self._versions.load(version)
-        return _State(version, saved["folders"], saved["streams"])
+        return _State(version, saved["folders"], saved["sources"])
 
-    def _publish(self, base: _State, folders: Folders, batch: BatchId | None = None) -> None:
-        state = _State(base.version + 1, folders, dict(base.streams))
+    def _publish(
+        self, base: _State, folders: Folders, batch: BatchId | None = None, rows: int = 0
+    ) -> None:
+        state = _State(base.version + 1, folders, dict(base.sources))
         if batch:
-            state.streams[batch.stream] = {"batch": batch.number, "version": state.version}
+            taken = {"batch": batch.number, "version": state.version, "rows": rows}
+            state.sources[batch.source] = taken
         columns = self.spec.schema.simpleString()
         self._versions.publish(state.version, {**asdict(state), "schema": columns})
 

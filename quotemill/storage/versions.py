@@ -6,9 +6,11 @@ count. A job that dies before that file exists has changed nothing, and nothing
 """
 
 import json
+import secrets
 from bisect import bisect_left
+from datetime import UTC, datetime
+from string import ascii_lowercase
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +27,12 @@ class Versions:
         self._folder = f"{self.root}/versions"
 
     def fresh_folder(self) -> str:
-        """An unused folder, named relative to the root so that the dataset can be moved."""
-        return f"data/{uuid4().hex}"
+        """An unused folder, named relative to the root so that the dataset can be moved.
+
+        The only digits in its name are the time of writing.
+        """
+        letters = "".join(secrets.choice(ascii_lowercase) for _ in range(16))
+        return f"data/{datetime.now(UTC):%Y%m%d-%H%M%S}-{letters}"
 
     def folders(self) -> list[str]:
         """All folders ever written, whether published or not."""

@@ -33,6 +33,8 @@ DATA_QUALITY = TableSpec("data_quality", schemas.DATA_QUALITY, key=("id",))
 
 SPECS = {s.name: s for s in (MACRO_DATA, STOCK_PRICE, STOCK_INFO, UPDATE_LOG, DATA_QUALITY)}
 
+LATE_NOTE = "incremental load, logged after a stop"
+
 
 class LogEntry(NamedTuple):
     """One load of one table. ``inserted_rows`` counts rows submitted, updates included."""
@@ -83,6 +85,19 @@ class Warehouse:
                     table.create(start_from=path)
         return self
 
+    def begin_load(self, table: Table) -> BatchId:
+        """The id under which the next incremental load of ``table`` is to be written and logged.
+
+        If a stop fell between the last load's write and its log row, that row is logged now, so
+        the log accounts for every stored row.
+        """
+        source = f"loads of {table.spec.name}"
+        written, rows = table.last_batch(source)
+        logged, _ = self.update_log.last_batch(source)
+        if rows and logged < written:
+            self.log([LogEntry(table.spec.name, rows, LATE_NOTE)], BatchId(source, written))
+        return BatchId(source, max(written, logged) + 1)
+
     def log(self, entries: Sequence[LogEntry], batch: BatchId | None = None) -> None:
         """Append log rows in the given order, with the current time and ids above all others."""
         if not entries:
@@ -96,6 +111,12 @@ class Warehouse:
         )
         self.update_log.append(numbered.toDF(*UPDATE_LOG.schema.names), batch)
 
+    def create_views(self) -> Self:
+        """Let ``spark.sql`` see the tables, as they are now, under their names."""
+        for table in self.tables:
+            table.read().createOrReplaceTempView(table.spec.name)
+        return self
+
     def sizes(self) -> DataFrame:
         """Rows, declared columns and latest date of each table as it is now."""
         dated_by = {"stock_info": F.col("list_date"), "update_log": utc_day("run_time")}

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.dates import utc_day
-from quotemill.operators.dedupe import keep_last
 from quotemill.operators.increments import new_bars
 from quotemill.operators.normalize import as_bars, keyed_records, latest_records
 from quotemill.operators.windows import strictly_before
 from quotemill.plans.loads import CACHED_BARS_NOTE
-from quotemill.schemas import BAR_KEY
 from quotemill.storage.table import BatchId
 from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming.batches import append_daily_loads, for_each_batch
@@ -38,7 +36,7 @@ def apply_corrections(
     table = warehouse.create_tables().stock_price
 
     def apply(records: DataFrame, _: BatchId) -> None:
-        bars = as_bars(latest_records(records), "seq")
+        bars = as_bars(latest_records(keyed_records(records)), "seq")
         table.upsert_newest(bars.withColumnRenamed("seq", "source_seq"))
 
     return for_each_batch(raw, warehouse, "bar_corrections", apply, every)
@@ -50,8 +48,7 @@ def daily_bar_loads(landed: DataFrame, stored: DataFrame) -> DataFrame:
     Whatever a load adds, it leaves its code's mark at the latest date seen so far. So a bar is
     added if it is later than the stored mark and than every bar that landed on an earlier day.
     """
-    candidates = new_bars(keep_last(keyed_records(landed), [*BAR_KEY, "landed_on"], "seq"), stored)
+    candidates = new_bars(keyed_records(landed), stored, per=["landed_on"])
     earlier_days = strictly_before(F.unix_date("landed_on"), "code")
     marked = candidates.withColumn("mark", F.max("date").over(earlier_days))
-    added = marked.where(F.col("mark").isNull() | (F.col("date") > F.col("mark")))
-    return as_bars(added, "landed_on")
+    return marked.where(F.col("mark").isNull() | (F.col("date") > F.col("mark"))).drop("mark")

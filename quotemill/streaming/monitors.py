@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.defaults import BENCHMARK, JUMP_THRESHOLD
-from quotemill.operators.dedupe import keep_last
+from quotemill.operators.dedupe import distinct_in_stream, keep_last
 from quotemill.operators.quality import checked_columns, findings_of
 from quotemill.operators.returns import stocks_only, with_daily_return
 from quotemill.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
@@ -72,19 +72,20 @@ def watch_provider_health(
     By default no row is too late, so Spark's state keeps the key of every attempt. With a
     ``max_lateness`` such as '7 days', older state is dropped, and so are rows later than that.
     """
-    if max_lateness:
-        responses = responses.withWatermark("received_at", max_lateness)
     table = warehouse.table(PROVIDER_HEALTH)
+    health = provider_health(responses, max_lateness=max_lateness)
 
     def apply(changed: DataFrame, _: BatchId) -> None:
         table.upsert(changed)
 
-    return for_each_batch(provider_health(responses), warehouse, "provider_health", apply, every)
+    return for_each_batch(health, warehouse, "provider_health", apply, every)
 
 
-def provider_health(responses: DataFrame, window: str = "15 minutes") -> DataFrame:
+def provider_health(
+    responses: DataFrame, window: str = "15 minutes", max_lateness: str | None = None
+) -> DataFrame:
     """Attempts, failures, retries and records per window and kind, for a stream or a table."""
-    attempts = responses.select(
+    outcomes = responses.select(
         "run_id",
         "code",
         "kind",
@@ -92,7 +93,8 @@ def provider_health(responses: DataFrame, window: str = "15 minutes") -> DataFra
         "received_at",
         succeeded().alias("succeeded"),
         F.when(succeeded(), record_count()).otherwise(0).alias("n_records"),
-    ).distinct()
+    )
+    attempts = distinct_in_stream(outcomes, ("received_at", max_lateness) if max_lateness else None)
     windows = attempts.groupBy(F.window("received_at", window), "kind").agg(
         F.count("*").alias("n_attempts"),
         F.count_if(~F.col("succeeded")).alias("n_failed"),

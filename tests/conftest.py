@@ -14,6 +14,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs: compile quickly, and share compiled plans between streams.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = builder.config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

@@ -20,6 +20,9 @@ from quotemill.schemas import BY_NAME
 from quotemill.storage.versions import Versions
 from quotemill.storage.warehouse import Warehouse
 
+# Under this setting small tables get the plans of tables too large to broadcast.
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 day = date.fromisoformat
 
 

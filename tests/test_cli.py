@@ -39,6 +39,8 @@ def test_build_update_check_and_deliver(run, inputs, tmp_path):
     sizes = {table["table_name"]: table["n_rows"] for table in run("status", *warehouse)}
     exported = run("export", *warehouse, "--out", tmp_path / "export")
     assert sizes["stock_price"] == exported["rows"] == bars
+    run("sql", "SELECT count(*) AS n FROM stock_price", *warehouse, "--out", tmp_path / "count")
+    assert pq.read_table(tmp_path / "count").to_pylist() == [{"n": bars}]
 
     figures = run("report", *warehouse, "--out", tmp_path / "report")
     run("query", "annual_price_volume", "--data", warehouse[1], "--out", tmp_path / "result")

@@ -14,7 +14,8 @@ from quotemill.queries import ingest, loads
 from quotemill.schemas import BAR_FIELDS, QUOTES
 from quotemill.sources import cache_bundles as bundles
 from quotemill.sources.csv_files import csv_pieces, csv_records, read_csv_folder
-from tests.helpers import assert_rows, day, frame
+from quotemill.storage.csv_folder import CsvFolder
+from tests.helpers import Stopped, assert_rows, day, frame, stop_before_writing
 
 MARKET_FILES = (bundles.INDEX_FILE, bundles.STOCK_FILE, bundles.PROFILE_FILE, bundles.LOG_FILE)
 CELL = re.compile(r'(?:"((?:[^"]|"")*)"|([^,\n]*?))(,|\r?\n|\Z)')
@@ -151,6 +152,18 @@ def test_files_and_spark_style_folders_are_read_from_disk(spark, tmp_path):
     assert_rows(records.select("bundle_id", "file_name", "cells"), expected)
 
 
+def test_superseded_and_unfinished_caches_are_not_read(spark, tmp_path):
+    cache = CsvFolder(spark, str(tmp_path / "market"))
+    for name in ("superseded", "current"):
+        cache.publish({"a.csv": frame(spark, "name string", [(name,)])})
+    with stop_before_writing("market"), pytest.raises(Stopped):
+        cache.publish({"a.csv": frame(spark, "name string", [("unfinished",)])})
+
+    for folder in (tmp_path, tmp_path / "market", cache.location()):
+        records = csv_records(csv_pieces(read_csv_folder(spark, str(folder))))
+        assert_rows(records.where("record_no > 0").select("cells"), [(["current"],)])
+
+
 def test_undated_macro_caches_are_reported(spark, caplog):
     contents = [b"date,X\n2024-01-31,1\n", b"Date,X\n2024-01-31,2\n", b""]
     with caplog.at_level(logging.WARNING, "quotemill"):

@@ -10,12 +10,14 @@ import pytest
 
 from quotemill.defaults import BENCHMARK
 from quotemill.errors import InputError
+from quotemill.operators.normalize import keyed_records
 from quotemill.plans import bootstrap, caches, export, maintenance, report
 from quotemill.plans.refresh import daily_refresh
 from quotemill.sources.csv_files import read_csv_folder
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.provider import ProviderFeed
 from quotemill.storage.csv_folder import CsvFolder
+from quotemill.storage.warehouse import LATE_NOTE
 from tests.helpers import (
     Stopped,
     assert_rows,
@@ -113,8 +115,18 @@ def test_a_second_refresh_adds_nothing_but_is_logged(inputs, warehouse):
     assert_refreshed_from_provider(warehouse)
 
 
-@pytest.mark.parametrize("table", ["macro_data", "update_log", "stock_price", "stock_info"])
-def test_a_refresh_that_stopped_anywhere_can_simply_be_run_again(inputs, warehouse, table):
+@pytest.mark.parametrize(
+    ("table", "unlogged"),
+    [
+        ("macro_data", []),
+        ("update_log", [("macro_data", 3, LATE_NOTE)]),
+        ("stock_price", []),
+        ("stock_info", [("stock_price", 2, LATE_NOTE)]),
+    ],
+)
+def test_a_refresh_that_stopped_anywhere_can_simply_be_run_again(
+    inputs, warehouse, table, unlogged
+):
     warehouse.create_tables()
     with stop_before_writing(table), pytest.raises(Stopped):
         daily_refresh(inputs, warehouse, TODAY)
@@ -124,7 +136,11 @@ def test_a_refresh_that_stopped_anywhere_can_simply_be_run_again(inputs, warehou
     daily_refresh(inputs, warehouse, TODAY)
     assert_refreshed_from_provider(warehouse)
     log = rows_of(warehouse.update_log.read())
-    assert log[:-3] == earlier_log and [row[0] for row in log] == list(range(1, len(log) + 1))
+    assert log[: -3 - len(unlogged)] == earlier_log
+    assert [row[0] for row in log] == list(range(1, len(log) + 1))
+    assert [entry for entry in log_of(warehouse) if LATE_NOTE in entry] == unlogged
+    totals = dict(warehouse.update_log.read().groupBy("table_name").sum("inserted_rows").collect())
+    assert totals == {"macro_data": 3, "stock_price": 2, "stock_info": 2}
 
 
 def test_a_provider_without_the_benchmark_means_the_cache(inputs, warehouse):
@@ -152,13 +168,15 @@ def test_a_refresh_fails_with_its_macro_step_or_with_both_market_sources(inputs,
 def test_repaired_days_disappear_from_the_findings(spark, warehouse):
     stored = [bar(BENCHMARK, f"2024-01-0{n}", 1.0) for n in (2, 3, 4, 5)]
     stored += [bar("A", "2024-01-02", 1.0), bar("A", "2024-01-05", 1.0)]
-    offered = [bar("A", f"2024-01-0{n}", 1.1) for n in (3, 5, 6)]
+    offered = [raw_bar(n, "A", f"2024-01-0{n}", "1.1") for n in (3, 5, 6)]
+    records = keyed_records(frame(spark, "raw_bars", [*offered, raw_bar(0, "A", "20240103", "9")]))
     warehouse.stock_price.append(frame(spark, "stock_price", stored))
     assert maintenance.refresh_quality(warehouse) == {"date_missing_against_hs300": 2}
 
-    outcome = maintenance.backfill_missing_days(frame(spark, "stock_price", offered), warehouse)
+    outcome = maintenance.backfill_missing_days(records, warehouse)
     assert_rows(outcome, [("A", 2, 1, 1)])
-    assert_rows(warehouse.stock_price.read(), [*stored, offered[0]])
+    repaired = ("A", day("2024-01-03"), 1.0, 2.0, 1.0, 1.1, 100.0, 1.1)
+    assert_rows(warehouse.stock_price.read(), [*stored, repaired])
     assert maintenance.refresh_quality(warehouse) == {"date_missing_against_hs300": 1}
 
 
@@ -174,6 +192,11 @@ def test_a_warehouse_can_be_rebuilt_from_the_caches_written(spark, inputs, wareh
     assert_refreshed_from_provider(warehouse)
 
 
+def test_caches_that_were_never_written_have_no_size(spark, tmp_path):
+    shapes = caches.market_cache_shapes(CsvFolder(spark, str(tmp_path)))
+    assert_rows(shapes, [(name, 0, 0, 0) for name in caches.MARKET_CACHES])
+
+
 def test_macro_caches_need_at_least_one_series(spark, inputs, tmp_path):
     folder = CsvFolder(spark, str(tmp_path / "macro"))
     with pytest.raises(InputError):

@@ -5,7 +5,7 @@ from importlib import import_module
 import pytest
 
 from quotemill.cli import QUERIES
-from tests.helpers import assert_matches_sql
+from tests.helpers import NO_AUTOMATIC_BROADCAST, assert_matches_sql, session_settings
 
 STATED = {
     name: sql
@@ -13,7 +13,25 @@ STATED = {
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
+# Queries that choose their plan by the size of a table.
+SIZE_DEPENDENT = [
+    "backfill_missing_days",
+    "bars_from_resultsets",
+    "comovement_groups",
+    "industry_annual_performance",
+    "ingest_log",
+    "instrument_profile",
+    "pair_series",
+    "rows_after_high_water",
+]
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATED[name])
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_the_plan_for_large_tables_gives_the_same_result(spark, awkward_dir, name):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATED[name])

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.cli import QUERIES
-from quotemill.operators.joins import salted_join
-from quotemill.queries import ingest, macro, market, models, quality
+from quotemill.operators.increments import bars_for_days
+from quotemill.operators.joins import fits_broadcast, lookup_join
+from quotemill.queries import ingest, loads, macro, market, models, quality
+from quotemill.queries.workspace import cached_records, read_table
 from quotemill.runtime import scratch_folder, staged, staging_scope
 from quotemill.storage.files import Files
-from tests.helpers import session_settings
+from tests.helpers import NO_AUTOMATIC_BROADCAST, session_settings
 
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ANALYSES = [n for n, q in QUERIES.items() if q.__module__ in (market.__name__, macro.__name__)]
 
 
@@ -50,6 +51,29 @@ def test_one_shuffle_is_enough(plan_of, query):
     assert re.findall(r"\bExchange (\w+)", plan_of(query)) == ["hashpartitioning"]
 
 
+def test_ordered_monthly_volatility_needs_one_shuffle(plan_of):
+    plan = plan_of(market.monthly_return_volatility)
+    assert re.findall(r"\bExchange (\w+)", plan) == ["rangepartitioning"]
+
+
+def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, sample_dir):
+    profiles = read_table(spark, sample_dir, "stock_info")
+    for limit, fits in {"1m": True, "1k": False, "-1": False}.items():
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert fits_broadcast(profiles) is fits
+
+
+def test_old_records_are_dropped_before_the_shuffle_if_the_marks_are_few(spark, sample_dir, capsys):
+    loads.rows_after_high_water(spark, sample_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_repeats_are_dropped_before_the_join_if_the_marks_are_many(plan_of):
+    plan = plan_of(loads.rows_after_high_water)
+    assert "Broadcast" not in plan and plan.index("SortMergeJoin") < plan.index("WindowGroupLimit")
+
+
 def test_the_as_of_join_does_not_shuffle_the_bars(plan_of):
     shuffled_by = re.findall(r"hashpartitioning\((\w+)", plan_of(market.bars_with_macro_asof))
     assert set(shuffled_by) == {"date"}
@@ -62,6 +86,26 @@ def test_hot_keys_are_cut_down_before_the_shuffle(plan_of, query):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(query))
 
 
+def repairs(spark, data_dir):
+    gaps = quality.missing_trading_days(spark, data_dir)
+    return bars_for_days(cached_records(spark, data_dir), gaps)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.bars_from_resultsets,
+        ingest.instrument_profile,
+        loads.rows_after_high_water,
+        quality.bar_corrections_audit,
+        repairs,
+    ],
+)
+def test_no_join_shuffles_a_raw_feed_before_its_copies_are_cut_down(plan_of, query):
+    from_limit_to_scan = re.search(r"WindowGroupLimit.*Partial(?s:.*?)FileScan", plan_of(query))
+    assert "Exchange" not in from_limit_to_scan[0]
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of(market.annual_excess_return)
     assert "EqualTo(code,sh.000300)" in plan
@@ -73,14 +117,15 @@ def test_a_hot_key_is_joined_in_all_partitions(spark):
     lookup = spark.range(5).toDF("key")
     settings = NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, settings):
-        joined = salted_join(rows, lookup, ["key"], spread_by="id", how="left")
+        joined = lookup_join(rows, lookup, ["key"], spread_by="id", how="left")
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8_000 and max(sizes) < 1_500
 
 
 def test_the_tiles_of_one_industry_do_not_share_a_partition(plan_of):
-    plan = plan_of(models.return_correlation_peers)
-    assert re.search(r"hashpartitioning\(([^)]*)", plan)[1].count("#") == 3
+    tiles = plan_of(models.return_correlation_peers).partition("FlatMapGroupsInPandas")[2]
+    shuffled_by = re.search(r"hashpartitioning\(([^)]*)", tiles)[1]
+    assert re.findall(r"(\w+)#", shuffled_by) == ["industry", "low", "high"]
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):

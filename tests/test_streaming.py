@@ -1,12 +1,13 @@
 """Streams under different batch boundaries, late input, and stops in the middle of a batch."""
 
+from functools import partial
 from itertools import groupby
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotemill.operators.increments import new_bars, new_months
-from quotemill.operators.normalize import normalize_bars
+from quotemill.operators.normalize import keyed_records
 from quotemill.queries.market_sql import MONTHLY_RETURN_MOMENTS
 from quotemill.sources.inputs import landed_files
 from quotemill.sources.payloads import PAYLOAD_QUARANTINE, observations, parse_payloads
@@ -62,8 +63,8 @@ def test_bar_days_that_arrive_together_equal_one_load_per_day(
     stored = rows_of(warehouse.adopt(awkward_dir).stock_price.read())
     counts = logged_counts(warehouse)
     for load in days:
-        clean = normalize_bars(frame(spark, "raw_bars", load))
-        added = rows_of(new_bars(clean, frame(spark, "stock_price", stored)))
+        records = keyed_records(frame(spark, "raw_bars", load))
+        added = rows_of(new_bars(records, frame(spark, "stock_price", stored)))
         stored, counts = stored + added, [*counts, len(added)]
 
     deliver(bars.load_new_bars, "raw_bars", days[0] + days[1] + days[2], crash_at="update_log")
@@ -113,6 +114,14 @@ def test_a_late_bar_record_wins_only_by_its_seq(spark, deliver, warehouse):
     assert_rows(result, [(1.0, None), (None, 5), (4.0, 6)])
 
 
+def test_records_that_win_nothing_rewrite_nothing(deliver, warehouse):
+    deliver(bars.apply_corrections, "raw_bars", [raw_bar(5, "A", "2024-01-02", "1")])
+    files = warehouse.stock_price.read().inputFiles()
+    stale = [raw_bar(5, "A", "2024-01-02", "1"), raw_bar(4, "A", "2024-01-02", "2")]
+    deliver(bars.apply_corrections, "raw_bars", stale)
+    assert warehouse.stock_price.read().inputFiles() == files
+
+
 def test_a_late_payload_counts_only_where_its_observation_wins(deliver, warehouse):
     newer = payload(2, "S", {"2024-01-31": "1", "2024-02-10": "2", "2024-03-31": "."})
     older = payload(1, "S", {"2024-01-31": "9", "2024-02-20": "3", "2024-03-01": "4"})
@@ -170,3 +179,14 @@ def test_provider_health_takes_late_rows_and_counts_repeats_once(deliver, wareho
         (moment("2025-01-06 10:15"), "bars", 1, 0, 1, 2, 0.0),
     ]
     assert_rows(warehouse.table(monitors.PROVIDER_HEALTH).read(), expected)
+
+
+def test_provider_health_with_a_limit_on_lateness_drops_only_older_rows(deliver, warehouse):
+    def attempt(run: int, on: str) -> tuple:
+        return (run, "A", "bars", 1, moment(on), "0", None, [], None)
+
+    watch = partial(monitors.watch_provider_health, max_lateness="2 days")
+    deliver(watch, "provider_responses", [attempt(1, "2025-01-10")] * 25_000)
+    deliver(watch, "provider_responses", [attempt(2, "2025-01-09"), attempt(3, "2025-01-01")])
+    health = warehouse.table(monitors.PROVIDER_HEALTH).read().select("window_start", "n_attempts")
+    assert_rows(health, [(moment("2025-01-09"), 1), (moment("2025-01-10"), 1)])
