@@ -52,6 +52,7 @@ def risk_clusters(features: DataFrame, k: int = 4) -> DataFrame:
 
 
 def _standardised(features: DataFrame) -> DataFrame:
+    """Add the two features as z-scores ``x`` and ``y``. A constant feature scores 0."""
     moments = features.agg(
         *(F.array(F.avg(f), F.when(varies(f), F.stddev_pop(f))) for f in _FEATURES.values())
     ).first()
@@ -105,9 +106,10 @@ def _settle(
     place = F.struct("x", "y")
     for _ in range(_MAX_PASSES):
         own = _nearest(centers)
+        furthest = F.max(F.array(own["distance"], "x", "y"))
         by_cluster = points.groupBy(own["cluster"]).agg(
             F.array(F.avg("x"), F.avg("y")).alias("mean"),
-            F.when(F.min(place) < F.max(place), F.max(F.array(own["distance"], "x", "y"))),
+            F.when(F.min(place) < F.max(place), furthest).alias("stray"),
         )
         _, means, strays = zip(*sorted(by_cluster.collect()))
         if len(means) < k and any(strays):

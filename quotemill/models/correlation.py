@@ -115,6 +115,8 @@ def _tiles(
 def _scan_tiles(
     tiles: DataFrame, min_days: int, summarise: Callable[[_Tile], pd.DataFrame], schema: str
 ) -> DataFrame:
+    """Correlate each tile in one task, and return only the rows that ``summarise`` makes of it."""
+
     def scan(stocks: pd.DataFrame) -> pd.DataFrame:
         stocks = stocks.sort_values("code")
         left, right = ((stocks["block"] == stocks[end]).to_numpy() for end in ("low", "high"))
@@ -123,6 +125,7 @@ def _scan_tiles(
         _, returns = to_matrix(stocks, np.nan)
         correlation, n_days = _correlate(returns[left], returns[right], min_days)
         if (left & right).any():
+            # A block against itself: both directions get one value, and no stock is its own peer.
             correlation = np.triu(correlation, 1) + np.triu(correlation, 1).T
             np.fill_diagonal(correlation, -np.inf)
         codes = stocks["code"].to_numpy()
@@ -150,6 +153,10 @@ def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.n
 
 
 def _pearson(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """Correlations and common days of all pairs, from sums that 0/1 masks limit to those days.
+
+    The rare pair that is nearly constant on its common days is computed again from centred values.
+    """
     has_x, has_y = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float).T
     x, y = np.where(has_x, left, 0), np.where(has_y, right.T, 0)
     n = has_x @ has_y

@@ -53,6 +53,8 @@ def principal_factor(
 
 
 def _fold_to_fit(vectors: DataFrame, block_size: int) -> DataFrame:
+    """Vectors with the same leading direction, so few that each industry's fit one task."""
+
     def largest_industry(rows: DataFrame) -> int:
         return rows.groupBy("industry").count().agg(F.max("count")).first()[0] or 0
 

@@ -119,6 +119,7 @@ def fit_logistic(cases: DataFrame, x: Column, outcome: Column) -> np.ndarray | N
         return None
 
     def assess(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The objective at ``weights`` and the Newton step from there, in one pass."""
         z = _weighted_sum([F.lit(1.0), x], weights)
         p = _sigmoid(z)
         fit = y * z - F.greatest(z, F.lit(0.0)) - F.log1p(F.exp(-F.abs(z)))
@@ -143,6 +144,7 @@ def fit_logistic(cases: DataFrame, x: Column, outcome: Column) -> np.ndarray | N
 
 
 def _volatility_cases(bars: DataFrame, benchmark: str, min_returns: int) -> DataFrame:
+    """Per stock and month: its ``actual`` volatility, and features from earlier months only."""
     recency = F.pow(_DAILY_RECENCY_GAIN, F.dayofmonth("date"))
     months = (
         stock_returns(bars, benchmark)

@@ -81,6 +81,7 @@ def bar_anomalies(bars: DataFrame, benchmark: str = BENCHMARK, threshold: float
 
 
 def _traits(bars: DataFrame, benchmark: str) -> DataFrame:
+    """The four traits, on a log scale, of the stock bars that the fixed checks let pass."""
     in_order = by_date("code")
     first, high, low, last = (F.log(name) for name in ("open", "high", "low", "close"))
     before, volume = F.lag(last).over(in_order), F.log("volume")

@@ -24,7 +24,8 @@ def align_pairs(macro: DataFrame, pairs: DataFrame) -> DataFrame:
     legs = pairs.select(
         "pair_id", F.posexplode(F.array("series_a", "series_b")).alias("leg", "series_id")
     )
-    histories = macro.groupBy("series_id").agg(
+    paired = macro.join(legs.select("series_id").distinct(), "series_id", "left_semi")
+    histories = paired.groupBy("series_id").agg(
         F.collect_list(F.struct("date", "value")).alias("history")
     )
     packed = lookup_join(legs, histories, ["series_id"], spread_by="pair_id").repartition("pair_id")

@@ -92,6 +92,7 @@ def reload(inputs: Inputs, warehouse: Warehouse, benchmark: str = BENCHMARK) ->
 
 
 def _macro_from_payloads(parsed: DataFrame, warehouse: Warehouse) -> Callable[[], int]:
+    """The step that caches and stores the panel. If there is nothing to store, this fails now."""
     panel = macro_panel(required_observations(parsed)).drop("filled")
 
     def step() -> int:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.runtime import run_together
 from quotemill.schemas import BAR_KEY
 from quotemill.storage.csv_folder import CsvFolder
 
@@ -33,8 +34,12 @@ def export_bars(bars: DataFrame, folder: CsvFolder) -> int:
         ordered = bars.repartitionByRange(_MAX_PARTS, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
     else:
         ordered = bars.orderBy(*BAR_KEY)
-    count = folder.publish({EXPORT_NAME: ordered})[EXPORT_NAME]
-    shown = "\n".join(" ".join(map(str, row)) for row in preview(bars, BAR_KEY).collect())
+    count, ends = run_together(
+        folder.spark,
+        lambda: folder.publish({EXPORT_NAME: ordered})[EXPORT_NAME],
+        preview(bars, BAR_KEY).collect,
+    )
+    shown = "\n".join(" ".join(map(str, row)) for row in ends)
     logger.info("Exported %d bars to %s:\n%s", count, folder.location(), shown)
     return count
 

@@ -10,7 +10,9 @@ import io
 import re
 import sys
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import islice
+from typing import TextIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ ship_with_tasks(__name__)
 # Tried in this order. The last one accepts any bytes.
 ENCODINGS = ("utf-8", "gbk", "gb18030", "latin1")
 
+_CHARACTERS_PER_READ = 1 << 20
 _RECORDS_PER_PIECE = 2_000
 _RECORDS_PER_BATCH = 50_000
 _PIECE = schema_of(
@@ -97,26 +100,32 @@ def csv_records(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _decode(content: bytes) -> tuple[str, str]:
+def _open_text(content: bytes, encoding: str) -> TextIO:
+    return io.TextIOWrapper(io.BytesIO(content), encoding, newline="\n")
+
+
+def _encoding_of(content: bytes) -> str:
     for encoding in ENCODINGS[:-1]:
-        try:
-            return encoding, content.decode("utf-8-sig" if encoding == "utf-8" else encoding)
-        except UnicodeDecodeError:
-            continue
-    return ENCODINGS[-1], content.decode(ENCODINGS[-1])
+        with suppress(UnicodeDecodeError), _open_text(content, encoding) as text:
+            while text.read(_CHARACTERS_PER_READ):
+                pass
+            return encoding
+    return ENCODINGS[-1]
 
 
-def _lines(text: str) -> Iterator[list[str | None]]:
-    text, hidden = _LONE_CR.subn(_CR_STAND_IN, text)
-    lines = filter(None, csv.reader(io.StringIO(text, newline="")))
-    if hidden:
-        lines = ([cell.replace(_CR_STAND_IN, "\r") for cell in line] for line in lines)
-    return ([cell or None for cell in line] if "" in line else line for line in lines)
+def _cells(content: bytes, encoding: str) -> Iterator[list[str]]:
+    """The cells of each record. The text is decoded as it is read, and never held whole."""
+    text = _open_text(content, "utf-8-sig" if encoding == "utf-8" else encoding)
+    if content.count(b"\r") == content.count(b"\r\n"):
+        return csv.reader(text)
+    guarded = csv.reader(_LONE_CR.sub(_CR_STAND_IN, line) for line in text)
+    return ([cell.replace(_CR_STAND_IN, "\r") for cell in cells] for cells in guarded)
 
 
 def _pieces(content: bytes) -> Iterator[tuple]:
-    encoding, text = _decode(content)
-    lines = _lines(text)
+    encoding = _encoding_of(content)
+    non_empty = filter(None, _cells(content, encoding))
+    lines = ([cell or None for cell in cells] if "" in cells else cells for cells in non_empty)
     header = next(lines, None)
     width = len(header or ())
     fitted = (line if len(line) == width else (line + [None] * width)[:width] for line in lines)

@@ -71,7 +71,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 def screen_payloads(payloads: DataFrame, quarantine: Table | None = None) -> DataFrame:
     """Parse payloads now, once, and log the rejected ones as errors.
 
-    If a ``quarantine`` table is given, they are also kept there with body and status.
+    If a ``quarantine`` table is given, those that it lacks are added to it with body and status.
     """
     seen = Observation()
     tallies = (F.count_if(F.col("status") == status).alias(status) for status in REJECTED)
@@ -82,7 +82,8 @@ def screen_payloads(payloads: DataFrame, quarantine: Table | None = None) -> Dat
         by_status = {status: found[status] for status in REJECTED if found[status]}
         logger.error("Skipped macro payloads: %s; the newest is %d.", by_status, found["newest"])
         if quarantine:
-            quarantine.upsert(parsed.where(_is_rejected()), order="fetched_at")
+            rejected = parsed.where(_is_rejected()).dropDuplicates(["payload_id"])
+            quarantine.append(rejected.join(quarantine.read(), "payload_id", "left_anti"))
     return parsed
 
 

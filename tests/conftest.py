@@ -9,7 +9,8 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = session_builder("quotemill-tests").master("local[*]")
+    # A failed task gets a second attempt, as it would on a cluster.
+    builder = session_builder("quotemill-tests").master("local[*,2]")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",

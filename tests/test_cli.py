@@ -2,11 +2,13 @@
 
 import json
 import os
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from quotemill.cli import main
+from quotemill.cli import QUERIES, main
 from tests.helpers import raw_bar, write_table
 
 
@@ -57,3 +59,8 @@ def test_cache_the_downloads_and_build_offline(run, inputs, tmp_path):
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         run("check", "--warehouse", tmp_path / "absent")
+
+
+def test_the_catalogue_describes_exactly_the_queries_there_are():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(QUERIES)

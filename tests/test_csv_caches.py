@@ -127,6 +127,13 @@ def test_each_encoding_is_detected(spark):
     assert_rows(pieces.select("encoding", "field_names", "records"), expected)
 
 
+def test_the_last_bytes_of_a_long_file_still_decide_its_encoding(spark):
+    start = b"name\n" + b"x" * 3_000_000 + b"\n"
+    pieces = pieces_of(spark, [start + "银行".encode("gbk"), start + "é".encode("latin1")])
+    last = csv_records(pieces).where("record_no = 2").select("encoding", "cells")
+    assert_rows(last, [("gbk", ["银行"]), ("latin1", ["é"])])
+
+
 def test_quotes_line_ends_and_ragged_records(spark):
     long_cell = "x" * 200_000
     text = f'\r\na,b\r\n"1,""x""\r\ny", 2 \n\nlone\rreturn\n""\n1,2,3\n,{long_cell}'

@@ -87,6 +87,12 @@ def test_the_volatility_forecast_beats_repeating_the_last_month(spark, large_sam
     assert "Mean squared error" in caplog.text
 
 
+def test_the_volatility_forecast_also_gains_with_a_hundred_stocks(spark, sample_dir):
+    result = models.volatility_forecast(spark, sample_dir).toArrow()
+    actual, previous, predicted = (column.to_numpy() for column in result.columns[2:])
+    assert np.mean((predicted - actual) ** 2) < np.mean((previous - actual) ** 2)
+
+
 def test_a_volatility_forecast_knows_nothing_of_its_own_month(spark, sample_dir):
     bars = read_table(spark, sample_dir, "stock_price")
     shaken = F.when(F.col("date") >= date(2024, 9, 1), F.dayofmonth("date") / 300).otherwise(0)

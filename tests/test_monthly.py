@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from quotemill.analytics.macro import yield_spread
 from quotemill.operators import monthly as months
 from quotemill.operators.increments import latest_date, new_bars, new_months
-from tests.helpers import assert_rows, bar, day, frame, month_end, monthly, rows_of
+from quotemill.operators.normalize import keyed_records
+from tests.helpers import assert_rows, bar, day, frame, month_end, monthly, raw_bar, rows_of
 
 YIELDS = [
     ("DGS10", "2024-01-30", 4.0),
@@ -72,8 +73,10 @@ def test_a_stored_month_stays_closed_without_a_lookback(spark, lookback, expecte
 
 def test_new_bars_are_past_their_own_code_or_of_a_new_code(spark):
     stored = frame(spark, "stock_price", [bar("A", "2024-01-03", 1.0), bar("B", "2024-02-01", 1.0)])
-    batch = [bar("A", f"2024-01-0{n}", 2.0) for n in (2, 3, 4)] + [bar("N", "2024-01-01", 2.0)]
-    assert_rows(new_bars(frame(spark, "stock_price", batch), stored), batch[2:])
+    batch = [raw_bar(n, code, f"2024-01-0{n}", "2") for code, n in zip("AAAN", (2, 3, 4, 1))]
+    quotes = (1.0, 2.0, 1.0, 2.0, 100.0, 2.0)
+    expected = [("A", day("2024-01-04"), *quotes), ("N", day("2024-01-01"), *quotes)]
+    assert_rows(new_bars(keyed_records(frame(spark, "raw_bars", batch)), stored), expected)
 
 
 def test_latest_date_under_a_condition(spark):

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -66,6 +67,18 @@ def test_a_bad_batch_or_a_failed_write_changes_nothing(spark, table):
     assert len(table.superseded_folders()) >= 1
 
 
+def test_a_task_that_is_lost_and_run_again_stores_and_counts_its_rows_once(spark, table):
+    def die_on_first_attempt(chunks):
+        yield from chunks
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    added = [bar(f"C{n}", "2024-05-02", 1.0) for n in range(9)]
+    rows = frame(spark, "stock_price", added).repartition(2)
+    assert table.append(rows.mapInArrow(die_on_first_attempt, rows.schema)) == len(added)
+    assert_rows(table.read(), OLD + added)
+
+
 batches = st.lists(
     st.dictionaries(
         st.tuples(st.sampled_from("AB"), st.sampled_from(["2023-12-31", "2024-01-01"])),
