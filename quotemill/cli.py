@@ -19,6 +19,7 @@ from quotemill.sources.inputs import Inputs, landed_files
 from quotemill.sources.payloads import PAYLOAD_QUARANTINE
 from quotemill.sources.provider import ProviderFeed
 from quotemill.storage.csv_folder import CsvFolder
+from quotemill.storage.marks import BAR_MARKS
 from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming import bars, monitors, volatility
 from quotemill.streaming.macro import apply_revisions, load_new_months
@@ -36,6 +37,7 @@ STREAMS = {
 
 # Tables that a warehouse has only once a job or a stream has needed them.
 SIDE_TABLES = (
+    BAR_MARKS,
     PAYLOAD_QUARANTINE,
     maintenance.BAR_QUARANTINE,
     monitors.LIVE_FINDINGS,

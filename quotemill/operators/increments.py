@@ -1,7 +1,8 @@
 """What is new: input past the latest stored date, or high-water mark, of its own key.
 
-Progress is not kept anywhere else. It is read off the target table, so a load that is repeated or
-restarted finds by itself what is left to do.
+Progress is read off the target table, so a load that is repeated or restarted finds by itself what
+is left to do. Of a ``stored`` frame only the key and ``date`` are used, so each key's latest row is
+enough.
 """
 
 from collections.abc import Callable, Sequence

@@ -13,6 +13,7 @@ from quotemill.sources.csv_files import read_csv_folder
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.payloads import PAYLOAD_QUARANTINE, observations, screen_payloads
 from quotemill.sources.provider import ProviderFeed
+from quotemill.storage.marks import latest_bar_dates
 from quotemill.storage.warehouse import LogEntry, Warehouse
 
 # Notes in the update log.
@@ -80,7 +81,7 @@ def _load_market(
     load = warehouse.begin_load(table)
     added, refreshed = run_together(
         warehouse.spark,
-        lambda: table.append(new_bars(records, table.read()), load),
+        lambda: table.append(new_bars(records, latest_bar_dates(table)), load),
         lambda: warehouse.stock_info.upsert(profiles),
     )
     bars_entry = LogEntry("stock_price", added, bars_note)

@@ -53,6 +53,7 @@ class _State:
     version: int = 0
     folders: Folders = field(default_factory=dict)
     sources: dict[str, dict[str, int]] = field(default_factory=dict)
+    replaced_in: int = 0
 
     def has(self, batch: BatchId | None) -> bool:
         last = self.sources.get(batch.source) if batch else None
@@ -64,6 +65,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._versions = Versions(spark, root)
+        self.root = self._versions.root
         self._stored_schema = StructType(spec.schema.fields + spec.provenance.fields)
 
     def exists(self) -> bool:
@@ -80,10 +82,23 @@ class Table:
 
     def read(self, *, provenance: bool = False, before: BatchId | None = None) -> DataFrame:
         """The current rows. With ``before``, a replayed batch sees what its first attempt saw."""
-        state = self._state()
-        if state.has(before):
-            state = self._state(state.sources[before.source]["version"] - 1)
-        return self._scan(state.folders, provenance)
+        return self._scan(self._state_before(before).folders, provenance)
+
+    def version(self, before: BatchId | None = None) -> int:
+        """The number of the state that ``read`` shows. Every write raises it by one."""
+        return self._state_before(before).version
+
+    def written_between(self, earlier: int, later: int) -> DataFrame | None:
+        """The rows of version ``later`` that were written or rewritten after version ``earlier``.
+
+        None if there is no such earlier version, or if keys may have been removed since.
+        """
+        state = self._state(later)
+        if not state.replaced_in <= earlier <= later:
+            return None
+        old = {path for paths in self._state(earlier).folders.values() for path in paths}
+        new = {part: [p for p in paths if p not in old] for part, paths in state.folders.items()}
+        return self._scan(new, provenance=False)
 
     def last_batch(self, source: str) -> tuple[int, int]:
         """The number of the last batch taken from ``source``, or -1, and its row count."""
@@ -99,11 +114,12 @@ class Table:
         self._publish(state, _combine([state.folders, added]), batch, count)
         return count
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table, and return their number."""
+    def replace(self, rows: DataFrame, batch: BatchId | None = None) -> int:
+        """Make ``rows`` the whole table, and return their number. ``batch`` is only recorded."""
         state = self._state()
         added, count = self._write(rows)
-        self._publish(state, added)
+        state.replaced_in = state.version + 1
+        self._publish(state, added, batch, count)
         return count
 
     def upsert(
@@ -169,12 +185,18 @@ class Table:
         if not version:
             return _State()
         saved = self._versions.load(version)
-        return _State(version, saved["folders"], saved["sources"])
+        return _State(version, saved["folders"], saved["sources"], saved["replaced_in"])
+
+    def _state_before(self, batch: BatchId | None) -> _State:
+        state = self._state()
+        if state.has(batch):
+            return self._state(state.sources[batch.source]["version"] - 1)
+        return state
 
     def _publish(
         self, base: _State, folders: Folders, batch: BatchId | None = None, rows: int = 0
     ) -> None:
-        state = _State(base.version + 1, folders, dict(base.sources))
+        state = _State(base.version + 1, folders, dict(base.sources), base.replaced_in)
         if batch:
             taken = {"batch": batch.number, "version": state.version, "rows": rows}
             state.sources[batch.source] = taken

@@ -9,6 +9,7 @@ from quotemill.operators.increments import new_bars
 from quotemill.operators.normalize import as_bars, keyed_records, latest_records
 from quotemill.operators.windows import strictly_before
 from quotemill.plans.loads import CACHED_BARS_NOTE
+from quotemill.storage.marks import latest_bar_dates
 from quotemill.storage.table import BatchId
 from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming.batches import append_daily_loads, for_each_batch
@@ -20,7 +21,7 @@ def load_new_bars(raw: DataFrame, warehouse: Warehouse, every: str | None = None
 
     def apply(records: DataFrame, batch: BatchId) -> None:
         landed = records.withColumn("landed_on", utc_day("landed_at"))
-        bars = daily_bar_loads(landed, table.read(before=batch))
+        bars = daily_bar_loads(landed, latest_bar_dates(table, before=batch))
         append_daily_loads(warehouse, table, bars, landed, CACHED_BARS_NOTE, batch)
 
     return for_each_batch(raw, warehouse, "new_bars", apply, every)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from quotemill.errors import ConcurrentWriteError, InputError, KeyViolationError
 from quotemill.storage.csv_folder import CsvFolder
+from quotemill.storage.marks import latest_bar_dates
 from quotemill.storage.table import BatchId
 from quotemill.storage.versions import Versions
 from quotemill.storage.warehouse import LogEntry, Warehouse
-from tests.helpers import assert_rows, bar, frame, rows_of, write_table
+from tests.helpers import assert_rows, bar, day, frame, rows_of, write_table
 
 OLD = [bar("A", "2023-05-02", 1.0), bar("A", "2024-05-02", 2.0), bar("B", "2024-05-02", 3.0)]
 
@@ -108,6 +109,29 @@ def test_a_replayed_batch_is_stored_once_and_sees_the_earlier_table(spark, table
         assert_rows(table.read(before=other), OLD + added)
 
 
+def test_marks_follow_every_kind_of_write(spark, table):
+    def marks(before: BatchId | None = None) -> dict:
+        return dict(rows_of(latest_bar_dates(table, before)))
+
+    first, batch = dict.fromkeys("AB", day("2024-05-02")), BatchId("stream", 0)
+    assert marks() == first
+    table.append(frame(spark, "stock_price", [bar("A", "2025-01-02", 1.0)]), batch)
+    table.upsert(frame(spark, "stock_price", [bar(code, "2023-01-02", 1.0) for code in "BC"]))
+    assert marks() == first | {"A": day("2025-01-02"), "C": day("2023-01-02")}
+    assert marks(before=batch) == first
+    table.replace(frame(spark, "stock_price", OLD[:1]))
+    assert marks() == {"A": day("2023-05-02")}
+
+
+def test_marks_catch_up_without_reading_the_history(spark, table, monkeypatch):
+    latest_bar_dates(table)
+    covered, added = table.version(), [bar("A", "2024-05-03", 1.0)]
+    table.append(frame(spark, "stock_price", added))
+    assert_rows(table.written_between(covered, table.version()), added)
+    monkeypatch.setattr(table, "read", lambda **_: pytest.fail("The whole table was read."))
+    assert_rows(latest_bar_dates(table), [("A", day("2024-05-03")), ("B", day("2024-05-02"))])
+
+
 def test_compacting_keeps_the_rows_in_fewer_files(spark, table):
     table.append(frame(spark, "stock_price", [bar("C", "2024-05-02", 1.0)]))
     before = table.read()
