@@ -1,6 +1,6 @@
 """Recursions along each series, run on many series at once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -11,7 +11,7 @@ from quotemill.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SERIES_PER_MATRIX = 1_000
+_CELLS_PER_MATRIX = 1 << 19
 
 Kernel = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
@@ -28,9 +28,7 @@ def map_histories(
 
     @F.pandas_udf(", ".join(f"{name} array<double>" for name in outputs))
     def run(histories: pd.Series) -> pd.DataFrame:
-        by_length = histories.iloc[np.argsort(histories.map(len).to_numpy(), kind="stable")]
-        starts = range(0, len(histories), _SERIES_PER_MATRIX)
-        parts = (_run(kernel, by_length.iloc[s : s + _SERIES_PER_MATRIX], outputs) for s in starts)
+        parts = (_run(kernel, group, outputs) for group in _of_similar_length(histories))
         return pd.concat(parts).sort_index()
 
     others = [name for name in rows.columns if name not in ("series_id", "date")]
@@ -42,6 +40,14 @@ def map_histories(
     return unpacked.select("series_id", "row.*", *outputs)
 
 
+def _of_similar_length(histories: pd.Series) -> Iterator[pd.Series]:
+    """Groups whose padded matrix has a bounded size, so one very long series inflates no other."""
+    for bits, similar in histories.groupby(histories.map(lambda h: len(h).bit_length())):
+        size = max(1, _CELLS_PER_MATRIX >> bits)
+        for start in range(0, len(similar), size):
+            yield similar.iloc[start : start + size]
+
+
 def _run(kernel: Kernel, histories: pd.Series, outputs: Sequence[str]) -> pd.DataFrame:
     lengths = histories.map(len).to_numpy()
     matrix = np.full((lengths.max(), len(lengths)), np.nan)

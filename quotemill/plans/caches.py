@@ -72,11 +72,12 @@ def build_market_caches(feed: ProviderFeed, folder: CsvFolder, today: date) -> b
 def market_cache_shapes(folder: CsvFolder) -> DataFrame:
     """Records, columns and distinct codes of each market cache, measured on its files.
 
-    All three are 0 as long as no caches have been written.
+    Caches that have never been written count as empty.
     """
     if not folder.exists():
-        nothing = [(name, 0, 0, 0) for name in MARKET_CACHES]
-        return folder.spark.createDataFrame(nothing, _SHAPE)
+        headers = bundles.MARKET_HEADERS
+        empty = [(name, 0, len(headers[file]), 0) for name, file in MARKET_CACHES.items()]
+        return folder.spark.createDataFrame(empty, _SHAPE)
 
     def shape(name: str, rows: DataFrame) -> DataFrame:
         return rows.agg(

@@ -31,6 +31,12 @@ MACRO_FILE = "fred_macro_monthly_clean.csv"
 RAW_MACRO_FILE = "fred_macro_monthly_raw.csv"
 PROFILE_FIELDS = ("code", "code_name", "ipoDate", "industry", "latest_total_market_value")
 LOG_FIELDS = ("code", "status", "attempts", "rows", "message")
+MARKET_HEADERS = {
+    INDEX_FILE: BAR_FIELDS,
+    STOCK_FILE: BAR_FIELDS,
+    PROFILE_FILE: PROFILE_FIELDS,
+    LOG_FILE: LOG_FIELDS,
+}
 
 _REQUIRED = {INDEX_FILE: BAR_FIELDS, STOCK_FILE: BAR_FIELDS, PROFILE_FILE: ("code",), LOG_FILE: ()}
 _BUNDLES_NAMED_IN_LOG = 50
@@ -105,12 +111,7 @@ def market_records(pieces: DataFrame, summary: DataFrame) -> MarketRecords:
         bound = bind_records(counted.select("piece", "field_names", "records"), fields)
         return bound.select(F.struct("piece", "record_no").alias("seq"), *fields)
 
-    return MarketRecords(
-        records_of(INDEX_FILE, BAR_FIELDS),
-        records_of(STOCK_FILE, BAR_FIELDS),
-        records_of(PROFILE_FILE, PROFILE_FIELDS),
-        records_of(LOG_FILE, LOG_FIELDS),
-    )
+    return MarketRecords(*(records_of(name, fields) for name, fields in MARKET_HEADERS.items()))
 
 
 def macro_cache_values(pieces: DataFrame) -> DataFrame:

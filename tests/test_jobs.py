@@ -192,9 +192,9 @@ def test_a_warehouse_can_be_rebuilt_from_the_caches_written(spark, inputs, wareh
     assert_refreshed_from_provider(warehouse)
 
 
-def test_caches_that_were_never_written_have_no_size(spark, tmp_path):
+def test_caches_that_were_never_written_count_as_empty(spark, tmp_path):
     shapes = caches.market_cache_shapes(CsvFolder(spark, str(tmp_path)))
-    assert_rows(shapes, [(name, 0, 0, 0) for name in caches.MARKET_CACHES])
+    assert_rows(shapes, [(name, 0, n, 0) for name, n in zip(caches.MARKET_CACHES, (7, 7, 5, 5))])
 
 
 def test_macro_caches_need_at_least_one_series(spark, inputs, tmp_path):
