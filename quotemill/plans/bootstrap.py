@@ -16,7 +16,7 @@ from quotemill.operators.normalize import (
 )
 from quotemill.plans.loads import load_macro, read_market_cache, screened_payloads
 from quotemill.plans.maintenance import refresh_quality
-from quotemill.runtime import run_together, staged
+from quotemill.runtime import run_together, staged, staging_scope
 from quotemill.sources.cache_bundles import decode_once, read_macro_caches, read_market_records
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.payloads import required_observations
@@ -37,6 +37,7 @@ def macro_cache(warehouse: Warehouse) -> CsvFolder:
     return CsvFolder(warehouse.spark, f"{warehouse.root}/macro_cache")
 
 
+@staging_scope()
 def bootstrap(
     inputs: Inputs, warehouse: Warehouse, check_quality: bool = True, benchmark: str = BENCHMARK
 ) -> dict[str, int]:
@@ -54,6 +55,7 @@ def bootstrap(
     return _full_load(warehouse, macro_step, records, profiles, check_quality, benchmark)
 
 
+@staging_scope()
 def bootstrap_from_files(
     files: DataFrame,
     watchlist: DataFrame,
@@ -73,6 +75,7 @@ def bootstrap_from_files(
     return _full_load(warehouse, macro_step, records, profiles, check_quality, benchmark)
 
 
+@staging_scope()
 def reload(inputs: Inputs, warehouse: Warehouse, benchmark: str = BENCHMARK) -> DataFrame:
     """A full load and then a macro refresh; returns each table's row count before and after.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.defaults import HOME_SERIES, MACRO_START
 from quotemill.errors import InputError
 from quotemill.operators.monthly import fill_wide, resample_month_end, to_wide
-from quotemill.runtime import staged
+from quotemill.runtime import staged, staging_scope
 from quotemill.schemas import BAR_FIELDS
 from quotemill.sources import cache_bundles as bundles
 from quotemill.sources.payloads import required_observations, screen_payloads
@@ -31,6 +31,7 @@ MACRO_CACHES = {"raw": bundles.RAW_MACRO_FILE, "clean": bundles.MACRO_FILE}
 _SHAPE = "cache_name string, n_rows bigint, n_columns int, n_codes bigint"
 
 
+@staging_scope()
 def build_macro_caches(
     payloads: DataFrame,
     folder: CsvFolder,

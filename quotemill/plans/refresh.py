@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.defaults import BENCHMARK
 from quotemill.operators.audits import FALLBACK_PREFIX, SKIP_PREFIX
 from quotemill.plans.loads import load_from_cache, load_from_provider, load_macro, screened_payloads
+from quotemill.runtime import staging_scope
 from quotemill.sources.inputs import Inputs
 from quotemill.storage.warehouse import LogEntry, Warehouse
 
@@ -22,6 +23,7 @@ class RefreshResult(NamedTuple):
     used_cache: bool
 
 
+@staging_scope()
 def daily_refresh(
     inputs: Inputs,
     warehouse: Warehouse,

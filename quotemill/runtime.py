@@ -78,7 +78,7 @@ def staged(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Release what is staged within the block, so that a long run leaves no pile."""
+    """Release what a block or a decorated job stages, so that a long session leaves no pile."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from quotemill import runtime
 from quotemill.defaults import BENCHMARK
 from quotemill.errors import InputError
 from quotemill.operators.normalize import keyed_records
@@ -143,6 +144,17 @@ def test_a_refresh_that_stopped_anywhere_can_simply_be_run_again(
     assert totals == {"macro_data": 3, "stock_price": 2, "stock_info": 2}
 
 
+def test_a_refresh_removes_its_own_intermediate_files_and_no_others(
+    inputs, warehouse, tmp_path, monkeypatch
+):
+    shared = tmp_path / "shared"
+    (shared / "staged-by-another-job").mkdir(parents=True)
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(shared))
+    daily_refresh(inputs, warehouse, TODAY)
+    assert [path.name for path in shared.iterdir()] == ["staged-by-another-job"]
+    assert_refreshed_from_provider(warehouse)
+
+
 def test_a_provider_without_the_benchmark_means_the_cache(inputs, warehouse):
     write_table(Path(inputs.raw_bars).parent, "provider_responses", [response("A", [])])
     assert daily_refresh(replace(inputs, macro_payloads=None), warehouse, TODAY) == (0, 5, True)
