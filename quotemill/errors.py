@@ -11,3 +11,7 @@ class KeyViolationError(ValueError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Nothing was changed, and the job can be run again."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit used up its passes without settling, so it has no result to trust."""

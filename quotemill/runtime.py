@@ -59,21 +59,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them back.
+def temporary_location(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for intermediate files.
 
-    They are computed once however often they are used, their lineage is cut, and they outlive
-    any executor. The folder made here is removed when the enclosing ``staging_scope`` ends, or
-    else when the application does.
+    It is removed when the enclosing ``staging_scope`` ends, or else when the application does.
     """
-    spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
-    rows.write.parquet(folder.location)
     if scope := _scope.get():
         scope.callback(folder.remove)
     else:
         folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.location)
+    return f"{folder.location}/data"
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to shared scratch space and read them back.
+
+    They are computed once however often they are used, their lineage is cut, and they outlive
+    any executor. They last as long as a ``temporary_location`` does.
+    """
+    spark = rows.sparkSession
+    location = temporary_location(spark)
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager

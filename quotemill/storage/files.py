@@ -28,6 +28,10 @@ class Files:
         entries = self._system.globStatus(self._path(pattern)) or []
         return [entries[i].getPath().toString() for i in range(len(entries))]
 
+    def rename(self, path: str, target: str) -> None:
+        if not self._system.rename(self._path(path), self._path(target)):
+            raise OSError(f"Could not rename {path} to {target}.")
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -52,6 +56,7 @@ class TemporaryFolder(Files):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent)
         self.location = f"{parent}/staged-{uuid4().hex}"
+        self._system.mkdirs(self._path(self.location))
 
     def remove(self) -> None:
         self._system.delete(self._path(self.location), True)
