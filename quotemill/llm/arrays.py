@@ -88,6 +88,14 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mix(hashes)
 
 
+def sliding_maxima(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.maximum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def window_fits(offsets: np.ndarray, width: int) -> np.ndarray:
     """Whether the window of ``width`` that starts at each element ends within its sequence."""
     fits = np.ones(offsets[-1], bool)

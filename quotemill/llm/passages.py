@@ -88,6 +88,10 @@ class Layout:
 @keeps_only_result
 def repeated_spans(docs: DataFrame, windowing: Windowing, layout: Layout) -> DataFrame:
     """``key`` and ``spans`` of the documents that lose something. Spans may overlap."""
+
+    def search(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return windowing.search(shard)
+
     passages = _candidates(docs, windowing, layout)
     sent = passages.where(F.col("text").isNotNull())
     split = sent.where("parts > 1").mapInArrow(
@@ -97,7 +101,7 @@ def repeated_spans(docs: DataFrame, windowing: Windowing, layout: Layout) -> Dat
 
     shards = shard_count(routed, F.col("end") - F.col("start"), layout.shard_bytes)
     sharded = routed.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
-    found = sharded.repartition(shards, "shard").groupBy("shard").applyInArrow(windowing.search, _SPAN)
+    found = sharded.repartition(shards, "shard").groupBy("shard").applyInArrow(search, _SPAN)
     spans = found.unionByName(passages.where("removed").select(found.columns))
     return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 

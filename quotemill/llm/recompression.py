@@ -26,6 +26,7 @@ from quotemill.llm.arrays import (
     owners_of,
     repeated_windows,
     runs,
+    sliding_maxima,
     window_fits,
     window_hashes,
 )
@@ -78,18 +79,19 @@ class WordWindows:
     def segments(self, texts: pa.Array) -> Segments:
         words = split_words(texts)
         names = words.hashes()
-        symbols = recompress(names, self.width)
+        # Contexts are padded to half a window, so one symbol can serve half a window's starts.
+        reach = (self.width + 1) // 2
+        symbols = recompress(names, reach)
         start = np.flatnonzero(window_fits(words.offsets, self.width))
-        chosen = longest_interior(symbols, len(names), self.width)[start]
+        chosen = longest_interior(symbols, len(names), self.width - reach + 1)[start]
 
         # A window without an interior symbol, as within a long run, is its own anchor.
         first, last = runs(np.where(chosen < 0, ~start, chosen))
         anchor = window_hashes(names, self.width)[start[first]]
-        anchored = chosen[first] >= 0
-        name, _, low, high = (column[chosen[first][anchored]] for column in symbols)
+        symbol = chosen[first][chosen[first] >= 0]
         # The context is part of every window with this anchor, so it may tell anchors apart too.
-        sums = np.append(np.uint64(0), np.cumsum(names))
-        anchor[anchored] = mix(name + sums[high] - sums[low])
+        context = window_hashes(names, reach)[symbols.low[symbol]]
+        anchor[chosen[first] >= 0] = symbols.name[symbol] ^ context
         return self._in_bytes(words, start[first], start[last], anchor)
 
     def windows(self, texts: pa.Array) -> Segments:
@@ -121,40 +123,32 @@ class WordWindows:
         return Segments(row, words.starts[first] - origin, end - origin, anchor)
 
 
-def recompress(words: np.ndarray, width: int) -> Symbols:
-    """The runs and pairs that the rounds form, until no context fits in ``width`` words any more.
+def recompress(words: np.ndarray, reach: int) -> Symbols:
+    """The runs and pairs that the rounds form with a context of at most ``reach`` words.
 
     Several texts may be laid end to end: a context that crosses a border is in no text's window.
     """
     at = np.arange(len(words))
     symbols = Symbols(words, np.ones_like(at), at, at + 1)
     formed = [[column[:0] for column in symbols]]
-    while len(symbols.name) > 1 and (symbols.high - symbols.low).min() < width:
+    while len(symbols.name) > 1 and (symbols.high - symbols.low).min() < reach:
         step = len(formed)
         symbols, is_new = _name_runs(symbols) if step % 2 else _name_pairs(symbols, step)
-        usable = np.flatnonzero(is_new & (symbols.high - symbols.low <= width))
+        usable = np.flatnonzero(is_new & (symbols.low >= 0) & (symbols.high <= symbols.low + reach))
         formed.append([column[usable] for column in symbols])
     return Symbols(*map(np.concatenate, zip(*formed)))
 
 
-def longest_interior(symbols: Symbols, words: int, width: int) -> np.ndarray:
-    """For the window at each word, the index of its longest interior symbol, or -1.
+def longest_interior(symbols: Symbols, words: int, leeway: int) -> np.ndarray:
+    """For each word, the longest symbol whose context starts in the ``leeway`` from it, or -1.
 
     Ties go by name and then by round and place, all of which equal windows agree on.
     """
     tie = (symbols.name >> (64 - _TIE_BITS)).astype(np.int64)
     merit = (symbols.length << _TIE_BITS | tie) << _INDEX_BITS | np.arange(1, len(tie) + 1)
-    first, last = np.maximum(symbols.high - width, 0), symbols.low
-
-    # Each range of windows is covered by two blocks of a power of two, which are then halved.
-    scale = np.frexp(np.maximum(last - first + 1, 0))[1] - 1
     best = np.zeros(words, np.int64)
-    for power in reversed(range(width.bit_length())):
-        size, own = 1 << power, np.flatnonzero(scale == power)
-        best[size:] = np.maximum(best[size:], best[:-size])
-        np.maximum.at(best, first[own], merit[own])
-        np.maximum.at(best, last[own] + 1 - size, merit[own])
-    return (best & ((1 << _INDEX_BITS) - 1)) - 1
+    np.maximum.at(best, symbols.low, merit)
+    return (sliding_maxima(best, leeway) & ((1 << _INDEX_BITS) - 1)) - 1
 
 
 def _name_runs(symbols: Symbols) -> tuple[Symbols, np.ndarray]:

@@ -24,6 +24,7 @@ from quotemill.llm.arrays import (
     owners_of,
     ranges,
     runs,
+    sliding_maxima,
     window_fits,
     window_hashes,
 )
@@ -77,7 +78,7 @@ def _mounted_folder(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class ByteWindows:
-    """The ``Windowing`` of ``width`` bytes, anchored by the least hash of two thirds as many."""
+    """The ``Windowing`` of ``width`` bytes, anchored by minimizers of two thirds as many."""
 
     width: int
     scratch: Scratch
@@ -85,20 +86,20 @@ class ByteWindows:
     def segments(self, texts: pa.Array) -> Segments:
         data, offsets = utf8_bytes(texts)
         gram = max(2 * self.width // 3, 1)
-        least = _sliding_minima(window_hashes(data, gram), self.width - gram + 1)
-        fits = window_fits(offsets, self.width)[: len(least)]
+        best = sliding_maxima(window_hashes(data, gram), self.width - gram + 1)
+        fits = window_fits(offsets, self.width)[: len(best)]
 
         windows = np.maximum(np.diff(offsets) - self.width + 1, 0)
         stretches = -(-windows // STRETCH_BYTES)
         steps = ranges(np.zeros_like(stretches), stretches) * STRETCH_BYTES
-        opens = changes(least) & fits
+        opens = changes(best) & fits
         opens[np.repeat(offsets[:-1], stretches) + steps] = True
         start = np.flatnonzero(opens)
 
         row = owners_of(np.diff(np.searchsorted(start, offsets)))
         following = np.append(start, len(data))[1:]
         end = np.minimum(following + self.width - 1, offsets[row + 1])
-        return Segments(row, start - offsets[row], end - offsets[row], mix(least[start]))
+        return Segments(row, start - offsets[row], end - offsets[row], mix(best[start]))
 
     def windows(self, texts: pa.Array) -> Segments:
         data, offsets = utf8_bytes(texts)
@@ -159,11 +160,3 @@ class ByteWindows:
             passage = passage_at[part]
             is_later = (passage >= 0) & (doc_id[passage] > smallest[group_at[part]])
             yield part.start + np.flatnonzero(is_later)
-
-
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values

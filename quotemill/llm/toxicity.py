@@ -37,15 +37,17 @@ class Training:
 
     ``max_examples`` bounds the sample of labelled ids, which is drawn by hash and broadcast so that
     the corpus is not shuffled. Of the n-grams, at most ``max_features`` are used: those most clearly
-    tied to the label, with a G statistic of ``min_evidence`` or more. ``penalty`` is the strength
-    of the L2 prior, against the summed loss.
+    tied to the label, with a G statistic of ``min_evidence`` or more. Each is credited ``smoothing``
+    imagined texts of ordinary toxicity, which keeps the ratios of rare ones small. ``penalty`` is
+    the strength of the L2 prior, against the summed loss.
     """
 
-    ngram_lengths: tuple[int, ...] = (4, 5, 6)
+    ngram_lengths: tuple[int, ...] = (4, 5, 6, 7, 8)
     max_examples: int = 200_000
     max_features: int = 50_000
-    min_evidence: float = 20.0
-    penalty: float = 10.0
+    min_evidence: float = 11.0
+    smoothing: float = 50.0
+    penalty: float = 0.03
 
 
 @dataclass(frozen=True)
@@ -145,7 +147,8 @@ def _log_count_ratios(
     chosen = telling.limit(how.max_features).toArrow().sort_by("feature")
 
     features, in_toxic, in_clean = (column.to_numpy() for column in chosen.columns)
-    return features, np.log((in_toxic + 1) / (toxic + 2)) - np.log((in_clean + 1) / (clean + 2))
+    imagined = how.smoothing / max(toxic + clean, 1)
+    return features, np.log(in_toxic / toxic + imagined) - np.log(in_clean / clean + imagined)
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
