@@ -1,9 +1,9 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
 This is the logistic form of NBSVM (Wang and Manning, "Baselines and Bigrams", 2012). A feature is
-the presence of an n-gram anywhere in a text, times the log of how much likelier it is in toxic texts
-than in others. So a few insults count as much in a long text as in a short one. Only the text is
-ever an input.
+how often a text has an n-gram, counted up to three, times the log of how much likelier toxic texts
+are to have it. So a few insults weigh as much in a long text as in a short one, and more than one
+chance resemblance. Only the text is ever an input.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from quotemill.errors import ConvergenceError
-from quotemill.llm.arrays import changes, owners_of, window_fits, window_hashes
+from quotemill.llm.arrays import owners_of, runs, window_fits, window_hashes
 from quotemill.llm.corpus import document_id, document_text, stage, with_all_cores
 from quotemill.llm.texts import Folded, fold, sliced, text_slices
 from quotemill.runtime import staging_scope
@@ -28,6 +28,7 @@ from quotemill.runtime import staging_scope
 THRESHOLD = 0.7
 
 _HASH_BITS = 22
+_SATURATION = 3
 _MAX_PASSES = 500
 
 
@@ -62,8 +63,8 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> pa.Array:
         columns, margins = _column_table(self.features), np.full(len(texts), self.intercept)
         for rows in text_slices(texts):
-            row, column = _present(fold(texts[rows]), self.ngram_lengths, columns)
-            margins[rows] += np.bincount(row, self.weights[column], rows.stop - rows.start)
+            row, column, times = _occurrences(fold(texts[rows]), self.ngram_lengths, columns)
+            margins[rows] += np.bincount(row, times * self.weights[column], rows.stop - rows.start)
         return pa.array(0.5 + 0.5 * np.tanh(margins / 2))
 
 
@@ -132,7 +133,7 @@ def _log_count_ratios(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(2 << _HASH_BITS, np.int32)
         for batch in sliced(batches):
-            row, feature = _present(fold(batch["text"]), how.ngram_lengths)
+            row, feature, _ = _occurrences(fold(batch["text"]), how.ngram_lengths)
             np.add.at(seen, 2 * feature + batch["label"].to_numpy()[row], np.int32(1))
         in_clean, in_toxic = seen[::2], seen[1::2]
         used = np.flatnonzero(in_clean + in_toxic)
@@ -160,7 +161,7 @@ def _log_likelihood(toxic: Column, clean: Column) -> Column:
 def _scaled_vectors(
     examples: DataFrame, features: np.ndarray, ratios: np.ndarray, lengths: tuple[int, ...]
 ) -> DataFrame:
-    """``label`` and sparse ``features``: the ratio of each n-gram present, and last their sum.
+    """``label`` and sparse ``features``: each n-gram's count times its ratio, and last their sum.
 
     The sum is the naive Bayes score. With it, the penalty draws the weights towards a common value
     instead of zero, so that a rare insult is trusted before many examples have shown it.
@@ -170,11 +171,12 @@ def _scaled_vectors(
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _column_table(features)
         for batch in sliced(batches):
-            row, column = _present(fold(batch["text"]), lengths, columns)
+            row, column, times = _occurrences(fold(batch["text"]), lengths, columns)
+            scaled = times * ratios[column]
             ends = np.searchsorted(row, np.arange(len(batch)), "right")
             offsets = np.append(0, ends + np.arange(1, len(batch) + 1))
             indices = np.insert(column, ends, len(features)).astype(np.int32)
-            values = np.insert(ratios[column], ends, np.bincount(row, ratios[column], len(batch)))
+            values = np.insert(scaled, ends, np.bincount(row, scaled, len(batch)))
             parts = [
                 np.zeros(len(batch), np.int8),
                 np.full(len(batch), len(features) + 1, np.int32),
@@ -195,10 +197,10 @@ def _column_table(features: np.ndarray) -> np.ndarray:
     return columns
 
 
-def _present(
+def _occurrences(
     texts: Folded, lengths: tuple[int, ...], columns: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and n-gram hash, sorted; with ``columns``, of text and column."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted triples of text, n-gram hash and saturated count. ``columns`` renumbers the hashes."""
     row, pairs = owners_of(np.diff(texts.offsets)), []
     for length in lengths:
         feature = (window_hashes(texts.symbols, length) >> (64 - _HASH_BITS)).view(np.int64)
@@ -207,5 +209,5 @@ def _present(
         at = np.flatnonzero(window_fits(texts.offsets, length)[: len(feature)] & (feature >= 0))
         pairs.append(row[at] << _HASH_BITS | feature[at])
     pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[changes(pairs)]
-    return pairs >> _HASH_BITS, pairs & ((1 << _HASH_BITS) - 1)
+    first, last = runs(pairs)
+    return *np.divmod(pairs[first], 1 << _HASH_BITS), np.minimum(last - first + 1, _SATURATION)
