@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``,
-``labels`` and ``benchmark``, and works on all that the stage before it kept. All but the last return
-the columns that they were given, whatever those are named. An empty table passes through as such.
+``labels`` and ``benchmark``, and works on all that the stage before it kept. All but the last
+return the columns that they were given, whatever those are named. An empty table passes through as
+such.
 """
 
 from pyspark.sql import DataFrame, SparkSession

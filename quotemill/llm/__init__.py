@@ -10,7 +10,8 @@ says otherwise, odd input is treated alike:
 - Other columns are never read, whatever their names. Filters and rewriters pass them through.
 - An empty table gives an empty result with the usual columns.
 
-Intermediate tables are written to ``spark.checkpoint.dir``, so a lost executor costs only its tasks.
+Intermediate tables are written to ``spark.checkpoint.dir``, so a lost executor costs only its
+tasks.
 """
 
 from quotemill.runtime import ship_with_tasks

@@ -6,7 +6,8 @@ A passage of ``n`` characters that is within ``e`` edits of some text shares at
 ``e`` (Rasmussen, Stoye and Myers, 2006). Only a band that reaches the bound is aligned, and only
 within that band. The filter loses no match.
 
-The benchmark is indexed and broadcast in parts of bounded size; the corpus is scanned, not shuffled.
+The benchmark is indexed and broadcast in parts of bounded size; the corpus is scanned, not
+shuffled.
 """
 
 from collections.abc import Iterator
@@ -186,14 +187,16 @@ class PassageIndex:
         gram = np.searchsorted(self.grams[:-1], grams[position])
         shared = self.grams[gram] == grams[position]
         position, gram = position[shared], gram[shared]
-        first, copies = self.gram_offsets[gram], self.gram_offsets[gram + 1] - self.gram_offsets[gram]
+        first = self.gram_offsets[gram]
+        copies = self.gram_offsets[gram + 1] - first
         for lot in chunks(copies, _HITS_AT_ONCE):
             reach = position[lot.stop - 1] + self.rule.passage_length + self.overlap
             lot = slice(lot.start, np.searchsorted(position, reach))
-            yield np.repeat(position[lot], copies[lot]), self.places[ranges(first[lot], copies[lot])]
+            places = self.places[ranges(first[lot], copies[lot])]
+            yield np.repeat(position[lot], copies[lot]), places
 
     def _dense_bands(self, diagonal: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The bands in which a passage has as many hits as the lemma demands, and those passages."""
+        """The pairs of band and passage that have as many hits as the lemma demands."""
         span = len(self.symbols) + self.rule.passage_length
         keys = diagonal // _BAND_STEP * span + place
         keys = np.sort(np.append(keys, keys[diagonal % _BAND_STEP < self.overlap] - span))

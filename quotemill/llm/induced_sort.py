@@ -222,7 +222,7 @@ class _Sweep:
         return every.take(order), (order >= len(queued.key)) & (order < count)
 
     def _emit(self, page: Suffixes, given: np.ndarray, floor: int) -> tuple[Suffixes, np.ndarray]:
-        """Complete a page's common prefixes, and queue its predecessors with keys from ``floor``."""
+        """Complete a page's common prefixes, and queue its predecessors from key ``floor``."""
         key = self._predecessors(page, given)
         source = np.flatnonzero(key >= floor)
         source = source[_stable_order(key[source])]

@@ -6,7 +6,8 @@ The probability of a token is built up from a uniform guess, one order at a time
 
 The weight depends on the order and on the bucket of the context's count, which is its bit length.
 To learn the weights, a fold of the training texts is deleted from the counts, and
-expectation-maximisation makes that fold as likely as possible. Scoring uses the counts of all folds.
+expectation-maximisation makes that fold as likely as possible. Scoring uses the counts of all
+folds.
 
 No n-gram is pruned, and the counts never leave the executors. N-grams are known by 64-bit hashes.
 """

@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quotemill.llm.arrays import merge_spans, owners_of, repeated_windows, runs, sums_between
+from quotemill.llm.arrays import (
+    changes,
+    merge_spans,
+    owners_of,
+    repeated_windows,
+    runs,
+    sums_between,
+)
 from quotemill.llm.texts import Words, is_space, split_words, substrings
 
 REPEAT_WINDOW = 8
@@ -89,7 +96,7 @@ def _lines(words: Words) -> dict[str, np.ndarray]:
 
     lines = substrings(words.data, edges[filled], edges[filled + 1])
     numbers = lines.dictionary_encode().indices.to_numpy()
-    is_repeat = np.diff(np.sort(owners_of(np.diff(offsets)) * len(lines) + numbers), prepend=-1) == 0
+    is_repeat = ~changes(np.sort(owners_of(np.diff(offsets)) * len(lines) + numbers))
 
     first, last = word_edges[filled], word_edges[filled + 1] - 1
     trimmed = substrings(words.data, words.starts[first], words.ends[last])

@@ -44,7 +44,8 @@ def pack_pieces(
     that is null or not from 1 to ``capacity`` is an error. No task packs more than ``group_items``
     at once.
     """
-    items = stage(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("item"), "length"))
+    unplaced = pieces.drop("sequence_id", "offset")
+    items = stage(unplaced.select(F.struct("*").alias("item"), "length"))
     underfull = F.col("fill") < nearly_full * capacity
     placed = _pack_partitions(items, capacity, group_items, round_no=0)
     moves = _merge_bins(placed, underfull, capacity, group_items, round_no=1)
@@ -53,10 +54,10 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its joined ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return placed.groupBy("sequence_id").agg(
-        F.aggregate(pieces["ids"], F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
+        F.aggregate(pieces["ids"], F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         pieces["doc_id"].alias("doc_ids"),
         pieces["offset"].alias("offsets"),
     )

@@ -30,7 +30,6 @@ from quotemill.llm.corpus import (
     document_text,
     keeps_only_result,
     shard_count,
-    stage,
 )
 from quotemill.llm.tally import (
     BLOCK_BYTES,

@@ -30,7 +30,9 @@ _NUMERIC_RUN = re.compile(r"[+0-9][ ().0-9+-]{6,}")
 _CARD_LAYOUT = re.compile(r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])")
 _PHONE_LAYOUT = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){9,14}(?![0-9])")
 
-_SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "plain": pa.bool_()})
+_SPAN_TYPE = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "plain": pa.bool_()}
+)
 
 
 class Span(NamedTuple):
@@ -62,7 +64,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
         found = ((text, find_spans(text)) for text in (text.as_py() for text in texts))
-        return pa.array([mask(text, spans) if spans else None for text, spans in found], pa.string())
+        changed = [mask(text, spans) if spans else None for text, spans in found]
+        return pa.array(changed, pa.string())
 
     return docs.withColumn("text", F.coalesce(masked(document_text()), "text"))
 
@@ -71,7 +74,9 @@ def find_spans(text: str) -> list[Span]:
     """All plain spans, and the others that are not among them, by start and then by kind."""
     normalised = normalise(text)
     plain = set(_matches(text))
-    revealed = {*(_matches(normalised.text) if normalised.stages else ()), *_layouts(normalised.text)}
+    revealed = set(_layouts(normalised.text))
+    if normalised.stages:
+        revealed.update(_matches(normalised.text))
     mapped = {Span(span.kind, *normalised.source_span(span.start, span.end)) for span in revealed}
     spans = [*plain, *(span._replace(plain=False) for span in mapped - plain)]
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
@@ -103,8 +108,9 @@ def _matches(text: str) -> Iterator[Span]:
 
 def _layouts(text: str) -> Iterator[Span]:
     """Cards and phones within matches that failed because they ran into a neighbouring number."""
+    kinds = (("card", _CARD, _CARD_LAYOUT), ("phone", _PHONE, _PHONE_LAYOUT))
     for run in _NUMERIC_RUN.finditer(text):
-        for kind, loose, layout in (("card", _CARD, _CARD_LAYOUT), ("phone", _PHONE, _PHONE_LAYOUT)):
+        for kind, loose, layout in kinds:
             failed = (m for m in loose.finditer(text, *run.span()) if not _is_valid(kind, m[0]))
             found = (match for whole in failed for match in layout.finditer(text, *whole.span()))
             yield from (Span(kind, *match.span()) for match in found if _is_valid(kind, match[0]))

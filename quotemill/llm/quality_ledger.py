@@ -20,7 +20,7 @@ from quotemill.llm.texts import sliced
 
 
 class Rule(NamedTuple):
-    """``fails_if`` is SQL over the measurements. Stored ledgers rely on ``bit``: never reuse one."""
+    """``fails_if`` is SQL over the measurements. Ledgers are stored, so never reuse a ``bit``."""
 
     bit: int
     name: str
@@ -52,7 +52,7 @@ def mask_of(names: Iterable[str], rules: Sequence[Rule] = RULES) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """Reject a document that fails any ``fatal`` rule, or more ``minor`` ones than ``tolerated``."""
+    """Reject what fails any ``fatal`` rule, or more ``minor`` ones than ``tolerated``."""
 
     version: int
     fatal: int
@@ -132,11 +132,12 @@ def rule_ablation(
 
 
 def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
-    """Documents and words by ``kept_before`` and ``kept_after``, with the rules any of them fail."""
+    """Documents and words by ``kept_before`` and ``kept_after``, with the rules they fail."""
     failures = F.col("failures")
     verdicts = (old.keeps(failures).alias("kept_before"), new.keeps(failures).alias("kept_after"))
     totals = (F.sum(name).alias(name) for name in ("n_documents", "n_words"))
-    return _by_failures(ledger).groupBy(*verdicts).agg(*totals, F.bit_or(failures).alias("failures"))
+    groups = _by_failures(ledger).groupBy(*verdicts)
+    return groups.agg(*totals, F.bit_or(failures).alias("failures"))
 
 
 def _by_failures(ledger: DataFrame) -> DataFrame:

@@ -63,7 +63,9 @@ class BandQueue:
     leave in the order in which they came. Each band is thus written and read sequentially.
     """
 
-    def __init__(self, scratch: Scratch, bounds: np.ndarray, starts: np.ndarray, *dtypes: DTypeLike):
+    def __init__(
+        self, scratch: Scratch, bounds: np.ndarray, starts: np.ndarray, *dtypes: DTypeLike
+    ):
         self._bounds = bounds
         self._heads, self._tails = starts.tolist(), starts.tolist()
         self._columns = [scratch.zeros(int(starts[-1]), dtype) for dtype in dtypes]

@@ -3,7 +3,8 @@
 Equal fingerprints are merged first, so copies cost nothing more. The distinct ones are sorted by
 Gray rank and cut into cells of equal size, however they cluster. The top of the index, with one
 leaf per cell, sends each fingerprint to the few cells that may hold a neighbour; there an index of
-the cell's own finishes the search. A cell passes on a spanning forest of its links, never all pairs.
+the cell's own finishes the search. A cell passes on a spanning forest of its links, never all
+pairs.
 """
 
 from collections.abc import Iterator
@@ -111,7 +112,8 @@ def spanning_links(prints: DataFrame, max_distance: int, cell_size: int = CELL_S
                 order = order[cell_names[leaf[order]] >= home]
                 starts, _ = runs(leaf[order])
                 cell = cell_names[leaf[order[starts]]]
-                sent = pa.ListArray.from_arrays(np.append(starts, len(order)), members[member[order]])
+                offsets = np.append(starts, len(order))
+                sent = pa.ListArray.from_arrays(offsets, members[member[order]])
                 yield pa.record_batch({"cell": cell, "visiting": cell != home, "members": sent})
 
     def link(arrived: pa.Table) -> pa.Table:
@@ -132,7 +134,8 @@ def _gray_cells(prints: DataFrame, cell_size: int) -> DataFrame:
     """Runs of fingerprints in Gray order, each named by its first rank, with their shared bits."""
     ranked = prints.withColumn("rank", F.col("fingerprint"))
     for shift in GRAY_SHIFTS:
-        ranked = ranked.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
+        folded = F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift))
+        ranked = ranked.withColumn("rank", folded)
     ranked = ranked.withColumn("rank", F.col("rank").bitwiseXOR(F.lit(_SIGN_BIT)))
 
     count = min(max(ceil(prints.count() / cell_size), 1), MAX_CELLS)

@@ -20,7 +20,6 @@ from quotemill.llm.arrays import (
     changes,
     merge_spans,
     mix,
-    offsets_of,
     owners_of,
     ranges,
     runs,

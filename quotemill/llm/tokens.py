@@ -118,13 +118,13 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _unit_ids(tokenizer: Tokenizer, units: pa.Array) -> pa.ListArray:
     """The ids of each unit. One of plain letters needs only lowering before the model proper."""
     is_plain = pc.ascii_is_alpha(units).to_numpy(zero_copy_only=False)
-    plain, others = pc.ascii_lower(units.filter(is_plain)).dictionary_encode(), units.filter(~is_plain)
+    plain = pc.ascii_lower(units.filter(is_plain)).dictionary_encode()
     split = tokenizer.model.tokenize
     lists = [
         pa.array([[token.id for token in split(word)] for word in lot.to_pylist()], _ID_LISTS)
         for lot in _lots(plain.dictionary)
     ]
-    lists.extend(_encode_whole(tokenizer, _lots(others)))
+    lists.extend(_encode_whole(tokenizer, _lots(units.filter(~is_plain))))
     place = len(plain.dictionary) + np.cumsum(~is_plain) - 1
     place[is_plain] = plain.indices
     return pa.chunked_array(lists, _ID_LISTS).combine_chunks().take(place)

@@ -37,10 +37,10 @@ class Training:
     """How to fit.
 
     ``max_examples`` bounds the sample of labelled ids, which is drawn by hash and broadcast so that
-    the corpus is not shuffled. Of the n-grams, at most ``max_features`` are used: those most clearly
-    tied to the label, with a G statistic of ``min_evidence`` or more. Each is credited ``smoothing``
-    imagined texts of ordinary toxicity, which keeps the ratios of rare ones small. ``penalty`` is
-    the strength of the L2 prior, against the summed loss.
+    the corpus is not shuffled. Of the n-grams, at most ``max_features`` are used: those most
+    clearly tied to the label, with a G statistic of ``min_evidence`` or more. Each is credited
+    ``smoothing`` imagined texts of ordinary toxicity, which keeps the ratios of rare ones small.
+    ``penalty`` is the strength of the L2 prior, against the summed loss.
     """
 
     ngram_lengths: tuple[int, ...] = (4, 5, 6, 7, 8)

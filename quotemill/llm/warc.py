@@ -65,10 +65,11 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
-    """The responses and revisits in a folder's ``.warc`` and ``.warc.gz`` files, of up to 2 GB each.
+    """The responses and revisits in a folder's ``.warc`` and ``.warc.gz`` files of up to 2 GB.
 
-    A response's ``payload_digest`` and ``payload_bytes`` are computed from what is stored. A revisit
-    has the digest that it declares and neither size nor ``payload``. A damaged file is an error.
+    A response's ``payload_digest`` and ``payload_bytes`` are computed from what is stored. A
+    revisit has the digest that it declares and neither size nor ``payload``. A damaged file is an
+    error.
     """
     schema = StructType.fromDDL(_RECORD_COLUMNS + (", payload binary" if with_payloads else ""))
     arrow_schema = to_arrow_schema(schema)
@@ -84,7 +85,7 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
                     rows = []
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
     return files.select("content").mapInArrow(parse, schema)
 
 
@@ -121,7 +122,9 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     """The ``serial`` of each capture that becomes a revisit, and its ``original``."""
     headers = captures.where(F.col("size") >= min_bytes)
     precedence = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "serial", "url")
-    by_digest = headers.groupBy("sha1").agg(F.min(precedence).alias("original"), F.count("*").alias("n"))
+    by_digest = headers.groupBy("sha1").agg(
+        F.min(precedence).alias("original"), F.count("*").alias("n")
+    )
     originals = stage(by_digest.where("n > 1").drop("n"))
     copies = lookup_join(headers.select("serial", "sha1"), originals, ["sha1"], spread_by="serial")
     return copies.where("serial != original.serial").select("serial", "original")
@@ -174,12 +177,12 @@ def _row(record: Record) -> dict:
     if row["record_type"] == "revisit":
         declared = headers.get("warc-payload-digest", "").rpartition(":")[2].upper()
         return row | {"payload_digest": declared or None}
-    payload = record.payload()
-    return row | {"payload_digest": digest(payload), "payload_bytes": len(payload), "payload": payload}
+    payload = row["payload"] = record.payload()
+    return row | {"payload_digest": digest(payload), "payload_bytes": len(payload)}
 
 
 def _without_last_zero(member: bytes) -> bytes:
-    """A gzip member ends with its size, whose last byte is 0 below 16 MiB; else add an empty one."""
+    """Only a member of 16 MiB or more ends in no zero byte; an empty member then follows it."""
     return (member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1]
 
 

@@ -62,7 +62,8 @@ def test_best_fit_takes_the_fullest_bin_with_room():
 def test_underfull_bins_merge_over_several_rounds(spark):
     rng = random.Random(4)
     lengths = [rng.randint(1, 12) for _ in range(900)]
-    pieces = frame(spark, "length long, bin string, offset string", [(n, "a", "b") for n in lengths])
+    rows = [(length, "extra", "replaced") for length in lengths]
+    pieces = frame(spark, "length long, bin string, offset string", rows)
     placed = pack_pieces(pieces.repartition(6), capacity=1000, group_items=8)
     assert placed.columns == ["length", "bin", "sequence_id", "offset"]
     assert_same_rows(placed.select("length"), zip(lengths))

@@ -86,8 +86,9 @@ def test_policies_judge_the_same_ledger_differently(ledger):
     for policy, kept in ((BASE_POLICY, [1, 2, 4, 5]), (CURRENT_POLICY, [1, 4])):
         assert_same_rows(apply_policy(ledger, policy).where("kept").select("doc_id"), zip(kept))
     newly_rejected = mask_of(["shouting", "bullet_list", "trailing_off"])
-    changes = compare_policies(ledger, BASE_POLICY, CURRENT_POLICY).where("kept_before != kept_after")
-    assert_same_rows(changes, [(True, False, 2, 101, newly_rejected)])
+    changes = compare_policies(ledger, BASE_POLICY, CURRENT_POLICY)
+    changed = changes.where("kept_before != kept_after")
+    assert_same_rows(changed, [(True, False, 2, 101, newly_rejected)])
 
 
 def test_ablation_counts_what_each_rule_alone_costs(ledger):
@@ -114,8 +115,8 @@ def test_a_new_rule_needs_only_the_stored_measurements(ledger):
 def test_verdicts_agree_with_the_quality_labels(spark, large_sample_dir):
     labels = queries.read_table(spark, large_sample_dir, "labels")
     judged = queries.quality_verdicts(spark, large_sample_dir).join(labels, "doc_id")
-    shares = judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
-    kept = dict(shares.collect())
+    by_label = judged.where("NOT base_failed").groupBy("quality")
+    kept = dict(by_label.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 

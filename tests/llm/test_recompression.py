@@ -34,10 +34,11 @@ def test_removal_equals_brute_force(spark, width, layout):
 
 
 few_words = st.lists(st.sampled_from("aaabbcdefgh"), max_size=40)
+flanks = st.lists(st.tuples(few_words, few_words), min_size=2, max_size=4)
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.tuples(few_words, few_words), min_size=2, max_size=4), st.integers(1, 35), st.data())
+@given(flanks, st.integers(1, 35), st.data())
 def test_equal_windows_get_equal_anchors_in_any_surroundings(surroundings, width, data):
     shared = data.draw(st.lists(st.sampled_from("aaabbcdefgh"), min_size=width, max_size=60))
     texts = [" ".join(before + shared + after) for before, after in surroundings]

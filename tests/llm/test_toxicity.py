@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm import queries
 from quotemill.llm.toxicity import Training, drop_toxic, score_documents, train_model
-from tests.helpers import frame
+from tests.helpers import assert_rows, frame
 from tests.llm.corpora import assert_same_rows, documents, odd_corpus, prose
 
 LABELS = "doc_id long, toxic int"
@@ -48,12 +48,13 @@ def test_an_empty_table_gives_no_scores(spark, model):
 def test_without_evidence_every_text_gets_the_share_of_toxic_examples(spark, labels, limit, share):
     docs = documents(spark, [(1, "one text"), (2, "another"), (3, None)])
     model = train_model(docs, frame(spark, LABELS, labels), Training(max_examples=limit))
-    assert [row.score for row in score_documents(docs, model).collect()] == [pytest.approx(share)] * 3
+    assert_rows(score_documents(docs, model), [(1, share), (2, share), (3, share)])
 
 
 def test_held_out_labels_are_predicted(spark, large_sample_dir):
     labels = queries.read_table(spark, large_sample_dir, "labels")
-    judged = queries.toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
+    scores = queries.toxicity_scores(spark, large_sample_dir)
+    judged = scores.where("held_out").join(labels, "doc_id")
     right = F.avg((F.col("predicted") == F.col("toxic")).cast("int"))
     accuracy = dict(judged.groupBy("toxic").agg(right).collect())
     # About one in twenty-five sample texts labelled toxic has no insult in it at all.

@@ -32,7 +32,8 @@ def expected_records(pages, min_bytes):
         revisit = payload in first and len(payload) >= min_bytes
         first.setdefault(payload, page_id)
         kind, original = ("revisit", first[payload]) if revisit else ("response", None)
-        yield page_id, len(payload), b32encode(sha1(payload).digest()).decode(), kind, original, payload
+        checksum = b32encode(sha1(payload).digest()).decode()
+        yield page_id, len(payload), checksum, kind, original, payload
 
 
 @pytest.mark.parametrize(("min_bytes", "settings"), [(0, {}), (17, NO_AUTOMATIC_BROADCAST)])
@@ -76,7 +77,8 @@ def test_a_revisit_without_its_original_stays_unresolved(spark, tmp_path):
     members = gzip_record({"WARC-Type": "warcinfo"}, b"made up") + gzip_record(revisit, b"")
     (tmp_path / "other.warc").write_bytes(gzip.decompress(members))
     records = resolve_revisits(read_archives(spark, str(tmp_path)))
-    assert_same_rows(records.select("record_type", "refers_to", "payload"), [("revisit", None, None)])
+    resolution = records.select("record_type", "refers_to", "payload")
+    assert_same_rows(resolution, [("revisit", None, None)])
 
 
 def test_a_record_that_is_cut_short_is_an_error():
