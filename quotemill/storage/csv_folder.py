@@ -1,5 +1,7 @@
 """CSV caches, reports and exports for people and programs outside Spark."""
 
+import json
+import re
 from collections.abc import Mapping
 from functools import partial
 from typing import Self
@@ -10,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from quotemill.errors import InputError
 from quotemill.runtime import run_together
-from quotemill.storage.files import Files
+from quotemill.storage.files import Files, TemporaryFolder
 from quotemill.storage.versions import Versions
 
 _DIALECT = {
@@ -27,6 +29,8 @@ _DIALECT = {
 # marker for null is something that never occurs.
 _READ_BACK = {"multiLine": True, "nullValue": "\0null"}
 
+_SCHEMA_FILE = "_schema.json"
+
 
 class CsvFolder:
     """A set of named CSV datasets that is replaced as a whole.
@@ -54,12 +58,10 @@ class CsvFolder:
         The part files of a sorted DataFrame, taken in name order, keep its order.
         """
         version, folder = self._versions.latest() + 1, self._versions.fresh_folder()
-        target = self._versions.resolve(folder)
-        writes = (partial(_write, rows, f"{target}/{name}") for name, rows in datasets.items())
-        counts = run_together(self.spark, *writes)
+        counts = _write_all(self.spark, datasets, self._versions.resolve(folder))
         columns = {name: rows.schema.jsonValue() for name, rows in datasets.items()}
         self._versions.publish(version, {"folder": folder, "schemas": columns})
-        return dict(zip(datasets, counts))
+        return counts
 
     def location(self) -> str:
         """The folder that holds the current datasets, each under its name."""
@@ -73,9 +75,8 @@ class CsvFolder:
     def read(self, name: str) -> DataFrame:
         """A current dataset, with the types it was written with."""
         current = self._current()
-        reader = self.spark.read.schema(StructType.fromJson(current["schemas"][name]))
         folder = self._versions.resolve(current["folder"])
-        return reader.options(**_DIALECT, **_READ_BACK).csv(f"{folder}/{name}")
+        return _read(self.spark, f"{folder}/{name}", current["schemas"][name])
 
     def _current(self) -> dict:
         version = self._versions.latest()
@@ -84,6 +85,66 @@ class CsvFolder:
         return self._versions.load(version)
 
 
+class FixedCsvFolder:
+    """Named CSV datasets at ``<root>/<name>``, for programs that must know their paths beforehand.
+
+    All datasets are written in full before the first file is replaced, so a failed computation
+    changes nothing. Files are then replaced one by one, and a reader in that moment may see both
+    sets. No path is removed: parts that a shorter dataset does not need are left empty.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self._files = Files(spark, root)
+        self._root = self._files.absolute(root)
+
+    def publish(self, datasets: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Like ``CsvFolder.publish``, but datasets of other names stay."""
+        drafts = TemporaryFolder(self.spark, self._root)
+        try:
+            counts = _write_all(self.spark, datasets, drafts.location)
+            for name, rows in datasets.items():
+                self._put_in_place(f"{drafts.location}/{name}", f"{self._root}/{name}", rows.schema)
+        finally:
+            drafts.remove()
+        return counts
+
+    def location(self) -> str:
+        return self._root
+
+    def read(self, name: str) -> DataFrame:
+        folder = f"{self._root}/{name}"
+        if not self._files.exists(f"{folder}/{_SCHEMA_FILE}"):
+            raise InputError(f"Nothing has been published as {folder}.")
+        schema = json.loads(self._files.read_text(f"{folder}/{_SCHEMA_FILE}"))
+        return _read(self.spark, folder, schema)
+
+    def _put_in_place(self, draft: str, target: str, schema: StructType) -> None:
+        written = (name for name in self._files.names_in(draft) if name.startswith("part-"))
+        sources = {f"part-{number:05d}.csv": name for number, name in enumerate(written)}
+        earlier = filter(re.compile(r"part-\d+\.csv").fullmatch, self._files.names_in(target))
+        texts = {name: "" for name in earlier if name not in sources}
+        texts[_SCHEMA_FILE] = schema.json()
+        for name, text in texts.items():
+            self._files.create_text(draft, name, text)
+            sources[name] = name
+        for name, source in sources.items():
+            self._files.replace_content(f"{target}/{name}", f"{draft}/{source}")
+
+
+CsvTarget = CsvFolder | FixedCsvFolder
+
+
+def _read(spark: SparkSession, folder: str, schema: dict) -> DataFrame:
+    reader = spark.read.schema(StructType.fromJson(schema))
+    return reader.options(**_DIALECT, **_READ_BACK).csv(folder)
+
+
+def _write_all(spark: SparkSession, datasets: Mapping[str, DataFrame], root: str) -> dict[str, int]:
+    writes = (partial(_write, rows, f"{root}/{name}") for name, rows in datasets.items())
+    return dict(zip(datasets, run_together(spark, *writes)))
+
+
 def _write(rows: DataFrame, folder: str) -> int:
     seen = Observation()
     rows.observe(seen, F.count("*").alias("rows")).write.options(**_DIALECT).csv(folder)

@@ -9,6 +9,7 @@ class Files:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -32,6 +33,15 @@ class Files:
         if not self._system.rename(self._path(path), self._path(target)):
             raise OSError(f"Could not rename {path} to {target}.")
 
+    def replace_content(self, target: str, draft: str) -> None:
+        """Give the file ``target`` the content of the file ``draft`` in one step."""
+        hadoop, gateway = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext._gateway
+        options = gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        self._system.mkdirs(self._path(target).getParent())
+        context.rename(self._path(draft), self._path(target), options)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

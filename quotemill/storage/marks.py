@@ -1,7 +1,7 @@
-"""The latest stored date of each code, kept so that a daily load need not scan the history.
+"""The latest stored date of each code or series, so that daily jobs need not scan the history.
 
-The marks are only a summary of the bars. They note which version of the table they cover and catch
-up when they are next asked for, so no writer has to maintain them and no stop can leave them wrong.
+Marks are only a summary of their table. They note which version of it they cover and catch up when
+they are next asked for, so no writer has to maintain them and no stop can leave them wrong.
 """
 
 from pyspark.sql import DataFrame
@@ -10,20 +10,24 @@ from pyspark.sql import functions as F
 from quotemill.schemas import DATE, STRING, schema_of
 from quotemill.storage.table import BatchId, Table, TableSpec
 
-BAR_MARKS = TableSpec("stock_price/marks", schema_of(code=STRING, date=DATE), key=("code",))
+# Loads and quality checks ask for different versions, so each has its own marks.
+LOAD_MARKS, CHECK_MARKS = "marks", "check_marks"
 
 
-def latest_bar_dates(bars: Table, before: BatchId | None = None) -> DataFrame:
-    """``code, date`` of each code's latest bar: now, or as a replayed batch first saw it."""
-    marks, source = Table(bars.spark, f"{bars.root}/marks", BAR_MARKS), bars.spec.name
+def marks_of(table: Table, name: str) -> Table:
+    key = table.spec.key[0]
+    spec = TableSpec(f"{table.spec.name}/{name}", schema_of(**{key: STRING}, date=DATE), key=(key,))
+    return Table(table.spark, f"{table.root}/{name}", spec)
+
+
+def latest_dates(table: Table, version: int | None = None, name: str = LOAD_MARKS) -> DataFrame:
+    """The table's first key and its latest ``date``, now or in an earlier ``version``."""
+    marks, source = marks_of(table, name), table.spec.name
     covered, _ = marks.last_batch(source)
-    wanted = bars.version(before)
+    wanted = table.version() if version is None else version
     if covered != wanted:
-        added = bars.written_between(covered, wanted)
-        if added is None:
-            known = bars.read(before=before)
-        else:
-            known = added.select("code", "date").unionByName(marks.read())
-        latest = known.groupBy("code").agg(F.max("date").alias("date"))
+        added = table.keys_written(covered, wanted)
+        known = table.read_version(wanted) if added is None else added.unionByName(marks.read())
+        latest = known.groupBy(*marks.spec.key).agg(F.max("date").alias("date"))
         marks.replace(latest, BatchId(source, wanted))
     return marks.read()

@@ -1,15 +1,20 @@
 """Append, upsert and replace on plain Parquet, which has no MERGE.
 
-An append writes only the new rows. An upsert rewrites only the partitions that its batch touches.
-Either takes effect in one step (see ``versions``), so a DataFrame from ``read`` keeps showing the
-table as it was, even while that very DataFrame feeds a write. A table has one writer at a time.
+A large table is partitioned by period and by a hash bucket of its first key, so partitions stay
+small as either grows. An append writes only the new rows. An upsert also rewrites the folders in
+which it finds one of its keys, and no others. Either takes effect in one step (see ``versions``),
+so a DataFrame from ``read`` keeps showing the table as it was, even while that very DataFrame feeds
+a write. A table has one writer at a time.
 """
 
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+import re
+from collections.abc import Container, Iterable
+from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePosixPath
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +25,9 @@ from quotemill.storage.versions import Versions
 # The partition of files that may hold any key: those of an unpartitioned or just adopted table.
 _ANY = "any"
 
+# Enough for a market of some thousand stocks. Aim at partitions of a few hundred megabytes.
+BUCKETS = 4
+
 Folders = dict[str, list[str]]
 
 
@@ -27,7 +35,8 @@ Folders = dict[str, list[str]]
 class TableSpec:
     """The fixed shape of a table.
 
-    ``partition`` is a SQL expression over key columns that has few values, such as the year.
+    ``period`` is a SQL expression over key columns that has few values, such as the year. A table
+    without one is not partitioned.
     ``provenance`` lists optional columns that say which input a row came from. They are stored
     beside the declared columns and shown only on request.
     """
@@ -35,7 +44,7 @@ class TableSpec:
     name: str
     schema: StructType
     key: tuple[str, ...]
-    partition: str | None = None
+    period: str | None = None
     provenance: StructType = field(default_factory=StructType)
 
 
@@ -48,12 +57,17 @@ class BatchId(NamedTuple):
 
 @dataclass
 class _State:
-    """The folders of each partition, and each source's last batch: number, version and rows."""
+    """The folders of each partition, and each source's last batch: number, version and rows.
+
+    ``submitted`` are the folders with the rows that this version's write was given.
+    """
 
+    buckets: int = 1
     version: int = 0
     folders: Folders = field(default_factory=dict)
     sources: dict[str, dict[str, int]] = field(default_factory=dict)
     replaced_in: int = 0
+    submitted: list[str] | None = None
 
     def has(self, batch: BatchId | None) -> bool:
         last = self.sources.get(batch.source) if batch else None
@@ -61,8 +75,11 @@ class _State:
 
 
 class Table:
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    """``buckets`` applies if the table is new; an existing one keeps its own number."""
+
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, buckets: int = BUCKETS):
         self.spark = spark
+        self._first_buckets = buckets
         self.spec = spec
         self._versions = Versions(spark, root)
         self.root = self._versions.root
@@ -77,49 +94,82 @@ class Table:
         A copy costs nothing, as it shares the files at ``start_from``. They are only ever read.
         """
         if not self.exists():
-            shared = Table(self.spark, start_from, self.spec)._share() if start_from else {}
-            self._publish(_State(), shared)
+            source = Table(self.spark, start_from or self.root, self.spec, self._first_buckets)
+            shared = source._share() if start_from else {}
+            self._publish(_State(source._state().buckets), shared, shared)
 
     def read(self, *, provenance: bool = False, before: BatchId | None = None) -> DataFrame:
         """The current rows. With ``before``, a replayed batch sees what its first attempt saw."""
-        return self._scan(self._state_before(before).folders, provenance)
+        return self._scan(_paths(self._state_before(before).folders), provenance)
+
+    def read_version(self, version: int) -> DataFrame:
+        return self._scan(_paths(self._state(version).folders), provenance=False)
+
+    def read_near(
+        self, keys: DataFrame, *, any_period: bool = False, provenance: bool = False
+    ) -> DataFrame:
+        """The partitions in which the ``keys`` would lie, or with ``any_period`` their buckets."""
+        state = self._state()
+        folders = state.folders
+        if folders.keys() - {_ANY}:
+            place = self._bucket(state) if any_period else self._part(state)
+            wanted = {_ANY, *(str(name) for (name,) in keys.select(place).distinct().collect())}
+            folders = {
+                part: paths
+                for part, paths in folders.items()
+                if (_bucket_of(part) if any_period else part) in wanted
+            }
+        return self._scan(_paths(folders), provenance)
 
     def version(self, before: BatchId | None = None) -> int:
         """The number of the state that ``read`` shows. Every write raises it by one."""
         return self._state_before(before).version
 
-    def written_between(self, earlier: int, later: int) -> DataFrame | None:
-        """The rows of version ``later`` that were written or rewritten after version ``earlier``.
+    def keys_written(self, earlier: int, later: int) -> DataFrame | None:
+        """The keys that were submitted after version ``earlier``, up to version ``later``.
 
-        None if there is no such earlier version, or if keys may have been removed since.
+        None if that cannot be told: there is no such earlier version, keys may have been removed
+        since, or a retention job has removed files that were in use since.
         """
-        state = self._state(later)
-        if not state.replaced_in <= earlier <= later:
+        final = self._state(later)
+        if not final.replaced_in <= earlier <= later:
+            return None
+        writes = [self._state(version).submitted for version in range(earlier + 1, later + 1)]
+        if None in writes:
             return None
-        old = {path for paths in self._state(earlier).folders.values() for path in paths}
-        new = {part: [p for p in paths if p not in old] for part, paths in state.folders.items()}
-        return self._scan(new, provenance=False)
+        submitted = [path for paths in writes for path in paths]
+        superseded = {*submitted, *_paths(self._state(earlier).folders)} - {*_paths(final.folders)}
+        if not all(self._versions.files.exists(self._versions.resolve(p)) for p in superseded):
+            return None
+        return self._scan(submitted).select(*self.spec.key)
+
+    def has(self, batch: BatchId) -> bool:
+        return self._state().has(batch)
 
     def last_batch(self, source: str) -> tuple[int, int]:
         """The number of the last batch taken from ``source``, or -1, and its row count."""
         last = self._state().sources.get(source)
         return (last["batch"], last["rows"]) if last else (-1, 0)
 
+    def last_source(self) -> str | None:
+        """The source of the batch that was taken last."""
+        sources = self._state().sources
+        return max(sources, key=lambda source: sources[source]["version"], default=None)
+
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> int:
         """Add rows whose keys the caller knows to be new, and return how many were added."""
         state = self._state()
         if state.has(batch):
             return 0
-        added, count = self._write(rows)
-        self._publish(state, _combine([state.folders, added]), batch, count)
+        added, count = self._write(rows, state)
+        self._publish(state, _combine([state.folders, added]), added, count, [batch])
         return count
 
-    def replace(self, rows: DataFrame, batch: BatchId | None = None) -> int:
-        """Make ``rows`` the whole table, and return their number. ``batch`` is only recorded."""
+    def replace(self, rows: DataFrame, *batches: BatchId) -> int:
+        """Make ``rows`` the whole table, and return their number. ``batches`` are only recorded."""
         state = self._state()
-        added, count = self._write(rows)
-        state.replaced_in = state.version + 1
-        self._publish(state, added, batch, count)
+        added, count = self._write(rows, state)
+        self._publish(replace(state, replaced_in=state.version + 1), added, added, count, batches)
         return count
 
     def upsert(
@@ -139,14 +189,17 @@ class Table:
             F.count("*").alias("copies"),
             *((F.max_by(c, order) if order else F.first(c)).alias(c) for c in values),
         )
-        incoming, submitted = self._write(unique, copies="copies", may_repeat=order is not None)
-        touched, untouched = _split(state.folders, incoming)
+        incoming, submitted = self._write(unique, state, "copies", may_repeat=order is not None)
+        new_keys = self._scan(_paths(incoming)).select(key)
+        at_risk = [path for part in {_ANY, *incoming} for path in state.folders.get(part, [])]
+        touched = self._folders_holding(new_keys, at_risk) if incoming and at_risk else set()
         survivors: Folders = {}
         if touched:
-            survivors, _ = self._write(
-                self._scan(touched).join(self._scan(incoming), key, "left_anti")
-            )
-        self._publish(state, _combine([untouched, survivors, incoming]), batch, submitted)
+            kept = self._scan(touched).join(new_keys, key, "left_anti")
+            is_mixed = not touched.isdisjoint(state.folders.get(_ANY, []))
+            survivors, _ = self._write(kept, state, gather=is_mixed)
+        folders = _combine([state.folders, survivors, incoming], without=touched)
+        self._publish(state, folders, incoming, submitted, [batch])
         return submitted
 
     def upsert_newest(self, rows: DataFrame) -> None:
@@ -157,20 +210,23 @@ class Table:
         """
         key, provenance = list(self.spec.key), self.spec.provenance.names
         rank, held = F.struct(*provenance), F.col("held")
-        ranked = self.read(provenance=True).dropna(subset=provenance)
         with staging_scope():
             incoming = staged(rows)
+            ranked = self.read_near(incoming, provenance=True).dropna(subset=provenance)
             rivals = ranked.select(*key, rank.alias("held")).join(incoming, key, "left_semi")
             self.upsert(incoming.join(rivals, key, "left").where(held.isNull() | (rank > held)))
 
-    def compact(self) -> None:
-        """Rewrite the small files of many appends as few large ones, clustered by key."""
-        self.replace(self.read(provenance=True).repartitionByRange(*self.spec.key))
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite many small files as few large ones, in as many ``buckets`` as before or given."""
+        state = self._state()
+        state.buckets = buckets or state.buckets
+        order = [self._part(state)] if self.spec.period else []
+        rows = self.read(provenance=True).repartitionByRange(*order, *self.spec.key)
+        self._publish(state, self._write(rows, state, gather=False)[0], submitted={})
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for a retention job to remove."""
-        folders = (folder for paths in self._state().folders.values() for folder in paths)
-        live = {folder.partition("/part=")[0] for folder in folders}
+        live = {folder.partition("/part=")[0] for folder in _paths(self._state().folders)}
         return [self._versions.resolve(f) for f in self._versions.folders() if f not in live]
 
     def _share(self) -> Folders:
@@ -183,9 +239,9 @@ class Table:
     def _state(self, version: int | None = None) -> _State:
         version = self._versions.latest() if version is None else version
         if not version:
-            return _State()
+            return _State(self._first_buckets)
         saved = self._versions.load(version)
-        return _State(version, saved["folders"], saved["sources"], saved["replaced_in"])
+        return _State(**{name: value for name, value in saved.items() if name != "schema"})
 
     def _state_before(self, batch: BatchId | None) -> _State:
         state = self._state()
@@ -194,29 +250,60 @@ class Table:
         return state
 
     def _publish(
-        self, base: _State, folders: Folders, batch: BatchId | None = None, rows: int = 0
+        self,
+        base: _State,
+        folders: Folders,
+        submitted: Folders,
+        rows: int = 0,
+        batches: Iterable[BatchId | None] = (),
     ) -> None:
-        state = _State(base.version + 1, folders, dict(base.sources), base.replaced_in)
-        if batch:
-            taken = {"batch": batch.number, "version": state.version, "rows": rows}
-            state.sources[batch.source] = taken
+        state = replace(base, version=base.version + 1, folders=folders)
+        state.submitted = _paths(submitted)
+        state.sources = base.sources | {
+            batch.source: {"batch": batch.number, "version": state.version, "rows": rows}
+            for batch in filter(None, batches)
+        }
         columns = self.spec.schema.simpleString()
         self._versions.publish(state.version, {**asdict(state), "schema": columns})
 
-    def _scan(self, folders: Folders, provenance: bool = True) -> DataFrame:
+    def _bucket(self, state: _State) -> Column:
+        return F.pmod(F.xxhash64(self.spec.key[0]), F.lit(state.buckets))
+
+    def _part(self, state: _State) -> Column:
+        """The name of a row's partition: its period, and its bucket unless that is 0."""
+        return F.concat_ws("_", F.expr(self.spec.period), F.nullifzero(self._bucket(state)))
+
+    def _folders_holding(self, keys: DataFrame, folders: list[str]) -> set[str]:
+        """Those of the ``folders`` that have any of the ``keys``. Only key columns are read."""
+        directory = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("directory")
+        matches = self._scan(folders).select("*", directory).join(keys, keys.columns, "left_semi")
+        directories = matches.select("directory").distinct().collect()
+        hits = {_plain(unquote(name)) for (name,) in directories}
+        around = {parent for hit in hits for parent in (hit, *hit.parents)}
+        places = {folder: _plain(self._versions.resolve(folder)) for folder in folders}
+        # What a table has adopted may be a tree of directories or a single file.
+        return {folder for folder, at in places.items() if at in around or at.parent in hits}
+
+    def _scan(self, folders: Iterable[str], provenance: bool = True) -> DataFrame:
         schema = self._stored_schema if provenance else self.spec.schema
-        paths = [self._versions.resolve(path) for paths in folders.values() for path in paths]
+        paths = list(map(self._versions.resolve, folders))
         if paths:
             return self.spark.read.schema(schema).parquet(*paths)
         # The limit lets Spark see that there are no rows and drop them from the plan.
         return self.spark.createDataFrame([], schema).limit(0)
 
     def _write(
-        self, rows: DataFrame, copies: str = "1", may_repeat: bool = True
+        self,
+        rows: DataFrame,
+        state: _State,
+        copies: str = "1",
+        may_repeat: bool = True,
+        gather: bool = True,
     ) -> tuple[Folders, int]:
         """Write rows without publishing them. Count them and check their keys in the same pass.
 
-        ``copies`` is the number of submitted rows that each of these stands for.
+        ``copies`` is the number of submitted rows that each of these stands for. ``gather`` brings
+        each partition's rows together first, or else every task writes a file for each that it has.
         """
         spec, seen = self.spec, Observation()
         missing = [name for name in spec.schema.names if name not in rows.columns]
@@ -225,38 +312,44 @@ class Table:
         fault = " OR ".join(f"{name} IS NULL" for name in spec.key)
         if not may_repeat:
             fault += f" OR {copies} > 1"
+        if gather and spec.period:
+            rows = rows.withColumn("part", self._part(state)).hint("rebalance", "part")
         rows = rows.observe(seen, F.sum(F.expr(copies)), F.count_if(F.expr(fault)))
         given = [column for column in spec.provenance if column.name in rows.columns]
-        written = self._write_sorted(rows.to(StructType(spec.schema.fields + given)))
+        written = self._write_sorted(rows.to(StructType(spec.schema.fields + given)), state)
         count, bad = seen.get.values()
         if bad:
             raise KeyViolationError(f"The batch for {spec.name} has {bad} null or repeated keys.")
         return (written, count) if count else ({}, 0)
 
-    def _write_sorted(self, rows: DataFrame) -> Folders:
+    def _write_sorted(self, rows: DataFrame, state: _State) -> Folders:
         folder = self._versions.fresh_folder()
         path = self._versions.resolve(folder)
-        if not self.spec.partition:
+        if not self.spec.period:
             rows.sortWithinPartitions(*self.spec.key).write.parquet(path)
             return {_ANY: [folder]}
-        parted = rows.withColumn("part", F.expr(self.spec.partition))
+        parted = rows.withColumn("part", self._part(state))
         parted.sortWithinPartitions("part", *self.spec.key).write.partitionBy("part").parquet(path)
         names = [name for name in self._versions.files.names_in(path) if name.startswith("part=")]
         return {name.removeprefix("part="): [f"{folder}/{name}"] for name in names}
 
 
-def _split(stored: Folders, incoming: Folders) -> tuple[Folders, Folders]:
-    """The stored folders that may hold an incoming key, and the others."""
-    at_risk = {_ANY, *incoming} if incoming else set()
-    return (
-        {part: paths for part, paths in stored.items() if part in at_risk},
-        {part: paths for part, paths in stored.items() if part not in at_risk},
-    )
+def _paths(folders: Folders) -> list[str]:
+    return [path for paths in folders.values() for path in paths]
+
+
+def _bucket_of(part: str) -> str:
+    return part if part == _ANY else part.partition("_")[2] or "0"
+
+
+def _plain(location: str) -> PurePosixPath:
+    """A location without scheme and host, which Spark and Hadoop spell differently."""
+    return PurePosixPath(re.sub(r"^[\w+.-]+:(//[^/]*)?", "", location))
 
 
-def _combine(groups: Iterable[Folders]) -> Folders:
+def _combine(groups: Iterable[Folders], without: Container[str] = ()) -> Folders:
     combined: Folders = {}
     for folders in groups:
         for part, paths in folders.items():
-            combined.setdefault(part, []).extend(paths)
-    return combined
+            combined.setdefault(part, []).extend(path for path in paths if path not in without)
+    return {part: paths for part, paths in combined.items() if paths}

@@ -11,20 +11,20 @@ from quotemill import schemas
 from quotemill.functions.dates import utc_day
 from quotemill.schemas import DATE, INT, LONG, schema_of
 from quotemill.storage.files import Files
-from quotemill.storage.table import BatchId, Table, TableSpec
+from quotemill.storage.table import BUCKETS, BatchId, Table, TableSpec
 
 MACRO_DATA = TableSpec(
     "macro_data",
     schemas.MACRO_DATA,
     key=("series_id", "date"),
-    partition="year(date) div 10 * 10",
+    period="year(date) div 10 * 10",
     provenance=schema_of(observed_on=DATE, payload_id=LONG, entry_no=INT),
 )
 STOCK_PRICE = TableSpec(
     "stock_price",
     schemas.STOCK_PRICE,
     key=schemas.BAR_KEY,
-    partition="year(date)",
+    period="year(date)",
     provenance=schema_of(source_seq=LONG),
 )
 STOCK_INFO = TableSpec("stock_info", schemas.STOCK_INFO, key=("code",))
@@ -45,10 +45,14 @@ class LogEntry(NamedTuple):
 
 
 class Warehouse:
-    """The tables under one folder. Making the object touches no file; ``create_tables`` does."""
+    """The tables under one folder. Making the object touches no file; ``create_tables`` does.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``buckets`` is the number of hash buckets per period in the tables that are new.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
+        self.buckets = buckets
         self.root = root.rstrip("/")
         self.macro_data = self.table(MACRO_DATA)
         self.stock_price = self.table(STOCK_PRICE)
@@ -65,7 +69,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Any table kept in this warehouse, such as a quarantine or the result of a stream."""
-        return Table(self.spark, f"{self.root}/{spec.name}", spec)
+        return Table(self.spark, f"{self.root}/{spec.name}", spec, self.buckets)
 
     def create_tables(self) -> Self:
         """Create the tables that are absent, empty, and leave the others as they are."""
@@ -111,6 +115,12 @@ class Warehouse:
         )
         self.update_log.append(numbered.toDF(*UPDATE_LOG.schema.names), batch)
 
+    def amend_log(self, entry: LogEntry) -> None:
+        """Correct the row count of the latest log row with the entry's table and note."""
+        same = (F.col("table_name") == entry.table_name) & (F.col("note") == entry.note)
+        latest = self.update_log.read().where(same).orderBy(F.desc("id")).limit(1)
+        self.update_log.upsert(latest.withColumn("inserted_rows", F.lit(entry.inserted_rows)))
+
     def create_views(self) -> Self:
         """Let ``spark.sql`` see the tables, as they are now, under their names."""
         for table in self.tables:

@@ -1,10 +1,9 @@
-import os
-
 import pytest
 
 from quotemill.runtime import session_builder
 from quotemill.storage.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
+from tests.helpers import samples
 
 
 @pytest.fixture(scope="session")
@@ -26,12 +25,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -11,8 +11,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from quotemill.errors import ConcurrentWriteError, InputError, KeyViolationError
-from quotemill.storage.csv_folder import CsvFolder
-from quotemill.storage.marks import latest_bar_dates
+from quotemill.storage.csv_folder import CsvFolder, FixedCsvFolder
+from quotemill.storage.marks import latest_dates
 from quotemill.storage.table import BatchId
 from quotemill.storage.versions import Versions
 from quotemill.storage.warehouse import LogEntry, Warehouse
@@ -40,12 +40,50 @@ def test_an_upsert_overwrites_with_nulls_and_can_be_repeated(spark, table):
         assert_rows(table.read(), OLD[:2] + batch)
 
 
-def test_an_upsert_rewrites_only_the_years_it_touches(spark, table):
-    earlier = table.read()
-    table.upsert(frame(spark, "stock_price", [bar("A", "2024-01-02", 9.0)]))
-    kept = set(earlier.inputFiles()) & set(table.read().inputFiles())
-    assert kept and all("=2023/" in file for file in kept)
-    assert_rows(earlier, OLD)
+MARKET = [bar(f"S{n}", f"{year}-05-02", 1.0) for n in range(100) for year in (2023, 2024)]
+
+
+def folders_rewritten_by(table, rows: list) -> set[str]:
+    before = set(table.read().inputFiles())
+    table.upsert(frame(table.spark, "stock_price", rows))
+    return {Path(file).parent.name for file in before - set(table.read().inputFiles())}
+
+
+def test_a_correction_rewrites_one_bucket_of_one_year(spark, tmp_path):
+    created = Warehouse(spark, str(tmp_path), buckets=6)
+    created.stock_price.append(frame(spark, "stock_price", MARKET))
+    table = Warehouse(spark, str(tmp_path)).stock_price
+    earlier, correction = table.read(), bar("S99", "2024-05-02", 9.0)
+    assert len(earlier.inputFiles()) == 2 * 6
+
+    (rewritten,) = folders_rewritten_by(table, [correction])
+    assert rewritten.startswith("part=2024")
+    assert_rows(table.read(), [*MARKET[:-1], correction])
+    assert_rows(earlier, MARKET)
+    assert_rows(table.keys_written(1, table.version()), [correction[:2]])
+    near = table.read_near(frame(spark, "stock_price", [correction]))
+    assert {Path(file).parent.name for file in near.inputFiles()} == {rewritten}
+
+
+@pytest.mark.parametrize("adopted", [False, True])
+def test_new_keys_rewrite_no_stored_file(spark, warehouse, tmp_path, adopted):
+    table = warehouse.stock_price
+    added = [bar("S1", "2024-05-03", 2.0), bar("T", "2023-05-02", 2.0)]
+    if adopted:
+        table.create(start_from=write_table(tmp_path / "plain", "stock_price", MARKET))
+    else:
+        table.append(frame(spark, "stock_price", MARKET))
+    assert not folders_rewritten_by(table, added)
+    assert_rows(table.read(), MARKET + added)
+
+
+def test_compacting_can_change_the_number_of_buckets(spark, warehouse):
+    table, correction = warehouse.stock_price, bar("S99", "2024-05-02", 9.0)
+    table.append(frame(spark, "stock_price", MARKET))
+    table.compact(buckets=2)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2 * 2
+    assert len(folders_rewritten_by(table, [correction])) == 1
+    assert_rows(table.read(), [*MARKET[:-1], correction])
 
 
 def test_repeated_keys_need_an_order_and_all_count_as_submitted(spark, table):
@@ -111,7 +149,7 @@ def test_a_replayed_batch_is_stored_once_and_sees_the_earlier_table(spark, table
 
 def test_marks_follow_every_kind_of_write(spark, table):
     def marks(before: BatchId | None = None) -> dict:
-        return dict(rows_of(latest_bar_dates(table, before)))
+        return dict(rows_of(latest_dates(table, table.version(before))))
 
     first, batch = dict.fromkeys("AB", day("2024-05-02")), BatchId("stream", 0)
     assert marks() == first
@@ -124,16 +162,16 @@ def test_marks_follow_every_kind_of_write(spark, table):
 
 
 def test_marks_catch_up_without_reading_the_history(spark, table, monkeypatch):
-    latest_bar_dates(table)
+    latest_dates(table)
     covered, added = table.version(), [bar("A", "2024-05-03", 1.0)]
     table.append(frame(spark, "stock_price", added))
-    assert_rows(table.written_between(covered, table.version()), added)
+    assert_rows(table.keys_written(covered, table.version()), [added[0][:2]])
     monkeypatch.setattr(table, "read", lambda **_: pytest.fail("The whole table was read."))
-    assert_rows(latest_bar_dates(table), [("A", day("2024-05-03")), ("B", day("2024-05-02"))])
+    assert_rows(latest_dates(table), [("A", day("2024-05-03")), ("B", day("2024-05-02"))])
 
 
 def test_compacting_keeps_the_rows_in_fewer_files(spark, table):
-    table.append(frame(spark, "stock_price", [bar("C", "2024-05-02", 1.0)]))
+    table.append(frame(spark, "stock_price", [bar("A", "2024-05-03", 1.0)]))
     before = table.read()
     assert table.superseded_folders() == []
     table.compact()
@@ -202,3 +240,20 @@ def test_csv_datasets_are_replaced_together_or_not_at_all(spark, tmp_path):
     assert folder.read("a").isEmpty()
     (part,) = Path(folder.location().removeprefix("file:"), "a").glob("*.csv")
     assert part.read_text().startswith("code,date,open")
+
+
+def test_datasets_at_fixed_paths_are_replaced_without_leftovers(spark, tmp_path):
+    folder, old = FixedCsvFolder(spark, str(tmp_path)), frame(spark, "stock_price", OLD)
+    with pytest.raises(InputError):
+        folder.read("a")
+    folder.publish({"a": old.repartitionByRange(3, "close"), "b": old})
+    with pytest.raises(SparkRuntimeException):
+        folder.publish({"a": old.limit(0), "b": failing(old, "close")})
+    assert_rows(folder.read("a"), OLD)
+
+    folder.publish({"a": old.where("code = 'B'").coalesce(1)})
+    lines = [part.read_text().count("\n") for part in sorted(tmp_path.glob("a/*.csv"))]
+    assert lines == [2, 0, 0]
+    assert_rows(folder.read("a"), OLD[2:])
+    assert_rows(folder.read("b"), OLD)
+    assert {part.parent.name for part in tmp_path.rglob("part-?????.csv")} == {"a", "b"}
