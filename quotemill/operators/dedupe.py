@@ -27,8 +27,8 @@ def keep_last(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     return keep_first(rows, keys, *map(F.desc, order))
 
 
-def distinct_in_stream(rows: DataFrame, watermark: tuple[str, str] | None = None) -> DataFrame:
-    """Each distinct row of a stream once. A ``watermark``, a column and a delay, bounds the state.
+def distinct_in_stream(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once.
 
     Unlike the batch form, a streaming ``distinct`` shuffles every copy of a row to one task. So the
     copies within each Arrow batch are dropped first.
@@ -39,8 +39,7 @@ def distinct_in_stream(rows: DataFrame, watermark: tuple[str, str] | None = None
             copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from copies.aggregate([]).to_batches()
 
-    thinned = rows.mapInArrow(thin_out, rows.schema)
-    return (thinned.withWatermark(*watermark) if watermark else thinned).distinct()
+    return rows.mapInArrow(thin_out, rows.schema).distinct()
 
 
 def with_last_order(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import BARS_START, FILL_LIMIT, MACRO_START
 from quotemill.functions.dates import shift_month_end
-from quotemill.operators.joins import fits_broadcast
+from quotemill.operators.joins import fits_broadcast, measured
 from quotemill.operators.monthly import fill_within_span, month_values
 from quotemill.operators.normalize import as_bars, latest_records
-from quotemill.runtime import staged
 from quotemill.schemas import BAR_KEY
 
 
@@ -56,30 +55,34 @@ def download_plan(
     )
 
 
-def new_bars(records: DataFrame, stored: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def new_bars(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Bars from the keyed ``records`` strictly after their code's mark, or of a code not stored.
 
-    Corrections and backfills are left out; ``audits.bar_corrections`` lists them. The columns
-    ``per`` tell loads apart: they are kept, and repeats are dropped only within a load.
+    Corrections and backfills are left out; ``audits.bar_corrections`` lists them.
     """
+    return as_bars(new_records(records, stored))
 
-    def past(rows: DataFrame, marks: DataFrame) -> DataFrame:
-        is_new = F.col("latest_date").isNull() | (F.col("date") > F.col("latest_date"))
-        return rows.join(marks, "code", "left").where(is_new)
 
-    marks = high_water_marks(stored, "code")
-    if not fits_broadcast(marks):
-        # A long history has few marks, but only writing them out shows how few.
-        marks = staged(marks)
-    return _picked_bars(records, past, marks, per)
+def new_records(records: DataFrame, stored: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The records behind ``new_bars``, each with its code's ``latest_date``.
+
+    The columns ``per`` tell loads apart: repeats are dropped only within a load.
+    """
+    return _picked(records, past_marks, measured(high_water_marks(stored, "code")), per)
+
+
+def past_marks(records: DataFrame, marks: DataFrame) -> DataFrame:
+    """The keyed ``records`` later than their code's ``latest_date``, or of a code without one."""
+    is_new = F.col("latest_date").isNull() | (F.col("date") > F.col("latest_date"))
+    return records.join(marks, "code", "left").where(is_new)
 
 
 def bars_for_days(records: DataFrame, days: DataFrame) -> DataFrame:
     """Bars from the keyed ``records`` whose code and date are among the distinct ``days``."""
-    return _picked_bars(records, lambda rows, keys: rows.join(keys, list(BAR_KEY)), days)
+    return as_bars(_picked(records, lambda rows, keys: rows.join(keys, list(BAR_KEY)), days))
 
 
-def _picked_bars(
+def _picked(
     records: DataFrame,
     pick: Callable[[DataFrame, DataFrame], DataFrame],
     guide: DataFrame,
@@ -92,8 +95,8 @@ def _picked_bars(
     leaves no hot code.
     """
     if fits_broadcast(guide):
-        return as_bars(latest_records(pick(records, F.broadcast(guide)), per), *per)
-    return as_bars(pick(latest_records(records, per), guide), *per)
+        return latest_records(pick(records, F.broadcast(guide)), per)
+    return pick(latest_records(records, per), guide)
 
 
 def open_months(
@@ -102,7 +105,7 @@ def open_months(
     """Rows of ``month_values`` as if only observations after their series' mark had come.
 
     ``lookback_months`` moves the mark back so that the last stored months are open again. A series
-    that is not stored is open from ``start``.
+    that is not stored is open from ``start``. The stored mark is added as ``latest_date``.
     """
     mark = F.col("latest_date")
     if lookback_months:
@@ -112,7 +115,6 @@ def open_months(
         months.join(high_water_marks(stored, "series_id"), "series_id", "left")
         .where(F.col("last_seen") > closed_through)
         .withColumn("value", F.when(F.col("observed_on") > closed_through, F.col("value")))
-        .drop("latest_date")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.windows import by_date
+from quotemill.runtime import staged
 
 SALTS = 1024
 
@@ -19,6 +20,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows`` with a true size: staged, unless their input files already show them to be small."""
+    return rows if fits_broadcast(rows) else staged(rows)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

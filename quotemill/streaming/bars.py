@@ -5,24 +5,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.dates import utc_day
-from quotemill.operators.increments import new_bars
+from quotemill.operators.increments import new_records
 from quotemill.operators.normalize import as_bars, keyed_records, latest_records
 from quotemill.operators.windows import strictly_before
 from quotemill.plans.loads import CACHED_BARS_NOTE
-from quotemill.storage.marks import latest_bar_dates
-from quotemill.storage.table import BatchId
+from quotemill.schemas import DATE, LONG, QUOTES, STRING, schema_of
+from quotemill.storage.table import BatchId, TableSpec
 from quotemill.storage.warehouse import Warehouse
-from quotemill.streaming.batches import append_daily_loads, for_each_batch
+from quotemill.streaming.batches import for_each_batch
+from quotemill.streaming.daily import DailyLoads
+
+OPEN_BAR_LOAD = TableSpec(
+    "open_bar_load",
+    schema_of(code=STRING, date=DATE, seq=LONG, **dict.fromkeys(QUOTES, STRING), mark=DATE),
+    key=("code", "date"),
+)
 
 
 def load_new_bars(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Run one incremental load per UTC landing day. Days must land whole and in order."""
+    """Run one incremental load per UTC landing day, however the days are cut into batches."""
     table = warehouse.create_tables().stock_price
+    loads = DailyLoads(warehouse, table, warehouse.table(OPEN_BAR_LOAD), CACHED_BARS_NOTE)
 
     def apply(records: DataFrame, batch: BatchId) -> None:
         landed = records.withColumn("landed_on", utc_day("landed_at"))
-        bars = daily_bar_loads(landed, latest_bar_dates(table, before=batch))
-        append_daily_loads(warehouse, table, bars, landed, CACHED_BARS_NOTE, batch)
+        loads.apply(
+            batch,
+            days=landed,
+            entries=keyed_records(landed),
+            admit=admitted_records,
+            finish=lambda admitted: as_bars(admitted, "landed_on"),
+        )
 
     return for_each_batch(raw, warehouse, "new_bars", apply, every)
 
@@ -43,13 +56,13 @@ def apply_corrections(
     return for_each_batch(raw, warehouse, "bar_corrections", apply, every)
 
 
-def daily_bar_loads(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The bars that one load per ``landed_on`` day would add, for all the days in a single plan.
+def admitted_records(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records that one load per ``landed_on`` day would add, each with the ``mark`` it passed.
 
     Whatever a load adds, it leaves its code's mark at the latest date seen so far. So a bar is
     added if it is later than the stored mark and than every bar that landed on an earlier day.
     """
-    candidates = new_bars(keyed_records(landed), stored, per=["landed_on"])
+    candidates = new_records(records, stored, per=["landed_on"])
     earlier_days = strictly_before(F.unix_date("landed_on"), "code")
-    marked = candidates.withColumn("mark", F.max("date").over(earlier_days))
-    return marked.where(F.col("mark").isNull() | (F.col("date") > F.col("mark"))).drop("mark")
+    mark = F.greatest("latest_date", F.max("date").over(earlier_days))
+    return candidates.withColumn("mark", mark).where("mark IS NULL OR date > mark")

@@ -10,24 +10,34 @@ from quotemill.operators.increments import open_months
 from quotemill.operators.monthly import fill_within_span, month_values
 from quotemill.operators.windows import strictly_before
 from quotemill.plans.loads import MACRO_NOTE
+from quotemill.schemas import DATE, DOUBLE, INT, LONG, STRING, schema_of
 from quotemill.sources.payloads import PAYLOAD_QUARANTINE, observations, screen_payloads
-from quotemill.storage.table import BatchId
+from quotemill.storage.table import BatchId, TableSpec
 from quotemill.storage.warehouse import Warehouse
-from quotemill.streaming.batches import append_daily_loads, for_each_batch
+from quotemill.streaming.batches import for_each_batch
+from quotemill.streaming.daily import DailyLoads
+
+_LOAD_KEY = ["series_id", "landed_on"]
+
+OPEN_MACRO_LOAD = TableSpec(
+    "open_macro_load",
+    schema_of(series_id=STRING, date=DATE, value=DOUBLE, payload_id=LONG, entry_no=INT, mark=DATE),
+    key=("series_id", "date"),
+)
 
 
 def load_new_months(
     payloads: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Run one incremental load per UTC landing day. Days must land whole and in order."""
+    """Run one incremental load per UTC landing day, however the days are cut into batches."""
     table, quarantine = warehouse.create_tables().macro_data, warehouse.table(PAYLOAD_QUARANTINE)
+    loads = DailyLoads(warehouse, table, warehouse.table(OPEN_MACRO_LOAD), MACRO_NOTE)
     landed_on = utc_day("fetched_at").alias("landed_on")
 
     def apply(arrived: DataFrame, batch: BatchId) -> None:
         parsed = screen_payloads(arrived, quarantine)
         entries = observations(parsed, start=None).select("*", landed_on)
-        months = daily_macro_loads(entries, table.read(before=batch))
-        append_daily_loads(warehouse, table, months, parsed.select(landed_on), MACRO_NOTE, batch)
+        loads.apply(batch, parsed.select(landed_on), entries, admitted_observations, _loaded_months)
 
     return for_each_batch(payloads, warehouse, "new_months", apply, every)
 
@@ -48,27 +58,35 @@ def apply_revisions(
     return for_each_batch(payloads, warehouse, "macro_revisions", apply, every)
 
 
-def daily_macro_loads(entries: DataFrame, stored: DataFrame, limit: int = FILL_LIMIT) -> DataFrame:
-    """The rows that one load per ``landed_on`` day would add, for all the days in a single plan.
+def admitted_observations(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """What matters to one load per ``landed_on`` day, with the ``mark`` that it passed.
+
+    That is each open month's winning observation, and its last one if that is a later null.
 
     A load moves its series' mark only if it has a value past the mark, and then to the last month
     that it fills. Folding that rule over the earlier days gives the mark that each load meets.
     """
-    load_key = ["series_id", "landed_on"]
-    load = Window.partitionBy(load_key)
+    load = Window.partitionBy(_LOAD_KEY)
     earlier_days = strictly_before(F.unix_date("landed_on"), "series_id")
     last_value = F.max(F.when(F.col("value").isNotNull(), F.col("date"))).over(load)
-    last_filled = F.least(shift_month_end("date", limit), F.max("date").over(load))
+    last_filled = F.least(shift_month_end("date", FILL_LIMIT), F.max("date").over(load))
     reach = F.when(F.col("date") == last_value, F.struct("date", last_filled.alias("last_filled")))
 
     def advance(mark: Column, earlier: Column) -> Column:
         return F.when(earlier["date"] <= mark, mark).otherwise(earlier["last_filled"])
 
     months = (
-        open_months(month_values(entries, load_key), stored)
+        open_months(month_values(entries, _LOAD_KEY), stored)
         .withColumn("reach", reach)
         .withColumn("reaches", F.collect_list("reach").over(earlier_days))
-        .withColumn("mark", F.aggregate("reaches", F.lit(None).cast("date"), advance))
+        .withColumn("mark", F.aggregate("reaches", F.col("latest_date"), advance))
         .where(F.col("mark").isNull() | (F.col("date") > F.col("mark")))
     )
-    return fill_within_span(months, load_key, limit)
+    seen = F.explode(F.array_distinct(F.array_compact(F.array("observed_on", "last_seen"))))
+    value = F.when(F.col("date") == F.col("observed_on"), F.col("value"))
+    telling = months.withColumn("date", seen).withColumn("value", value)
+    return telling.select(*OPEN_MACRO_LOAD.schema.names, "landed_on")
+
+
+def _loaded_months(admitted: DataFrame) -> DataFrame:
+    return fill_within_span(month_values(admitted, _LOAD_KEY), _LOAD_KEY)

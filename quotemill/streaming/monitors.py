@@ -62,18 +62,14 @@ def watch_bar_quality(
 
 
 def watch_provider_health(
-    responses: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    max_lateness: str | None = None,
+    responses: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``provider_health`` current as attempts land.
 
-    By default no row is too late, so Spark's state keeps the key of every attempt. With a
-    ``max_lateness`` such as '7 days', older state is dropped, and so are rows later than that.
+    No row is too late, so Spark's state keeps the key of every attempt.
     """
     table = warehouse.table(PROVIDER_HEALTH)
-    health = provider_health(responses, max_lateness=max_lateness)
+    health = provider_health(responses)
 
     def apply(changed: DataFrame, _: BatchId) -> None:
         table.upsert(changed)
@@ -81,9 +77,7 @@ def watch_provider_health(
     return for_each_batch(health, warehouse, "provider_health", apply, every)
 
 
-def provider_health(
-    responses: DataFrame, window: str = "15 minutes", max_lateness: str | None = None
-) -> DataFrame:
+def provider_health(responses: DataFrame, window: str = "15 minutes") -> DataFrame:
     """Attempts, failures, retries and records per window and kind, for a stream or a table."""
     outcomes = responses.select(
         "run_id",
@@ -94,7 +88,7 @@ def provider_health(
         succeeded().alias("succeeded"),
         F.when(succeeded(), record_count()).otherwise(0).alias("n_records"),
     )
-    attempts = distinct_in_stream(outcomes, ("received_at", max_lateness) if max_lateness else None)
+    attempts = distinct_in_stream(outcomes)
     windows = attempts.groupBy(F.window("received_at", window), "kind").agg(
         F.count("*").alias("n_attempts"),
         F.count_if(~F.col("succeeded")).alias("n_failed"),

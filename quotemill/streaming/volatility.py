@@ -2,7 +2,7 @@
 
 A late bar changes the returns within its own month and the first return of the stock's next month,
 but nothing else. So each month stores the moments of its inner returns and its first and last
-close. A batch reads again only the bars of the months it touches, and mends the months after them
+close. A batch reads again only the partitions that it touches, and mends the months after its own
 from those few numbers.
 """
 
@@ -15,6 +15,7 @@ from quotemill.functions.changes import simple_return
 from quotemill.functions.dates import month_label
 from quotemill.operators.returns import stocks_only
 from quotemill.operators.windows import by_date
+from quotemill.runtime import staged
 from quotemill.schemas import BAR_KEY, DATE, DOUBLE, LONG, STRING, schema_of
 from quotemill.storage.table import BatchId, TableSpec
 from quotemill.storage.warehouse import Warehouse
@@ -26,7 +27,7 @@ SEEN_CLOSES = TableSpec(
     "seen_closes",
     schema_of(code=STRING, date=DATE, adj_close=DOUBLE),
     key=BAR_KEY,
-    partition="year(date)",
+    period="year(date)",
 )
 MONTHLY_RETURNS = TableSpec(
     "monthly_returns",
@@ -43,7 +44,7 @@ MONTHLY_RETURNS = TableSpec(
         inner_variance=DOUBLE,
     ),
     key=tuple(_MONTH_KEY),
-    partition="year(month_end)",
+    period="year(month_end)",
 )
 
 
@@ -55,14 +56,14 @@ def track_monthly_volatility(
 
     def apply(arrived: DataFrame, batch: BatchId) -> None:
         stocks = stocks_only(arrived, benchmark)
-        first, last = stocks.agg(F.trunc(F.min("date"), "month"), F.last_day(F.max("date"))).first()
-        if first is None:
+        touched = staged(_with_month_end(stocks).select(_MONTH_KEY).distinct())
+        if touched.isEmpty():
             return
         closes.append(stocks, batch)
-        in_reach = _with_month_end(closes.read().where(F.col("date").between(first, last)))
-        touched = _with_month_end(stocks).select(_MONTH_KEY).distinct()
+        in_reach = _with_month_end(closes.read_near(touched.toDF(*BAR_KEY)))
         redone = _inner_moments(in_reach.join(touched, _MONTH_KEY, "left_semi"))
-        others = months.read().join(touched.select("code").distinct(), "code", "left_semi")
+        codes = touched.select("code").distinct()
+        others = months.read_near(codes, any_period=True).join(codes, "code", "left_semi")
         months.upsert(_changed_months(redone, others.join(touched, _MONTH_KEY, "left_anti")))
 
     return for_each_batch(bars, warehouse, "monthly_volatility", apply, every)

@@ -1,17 +1,18 @@
 """Streams under different batch boundaries, late input, and stops in the middle of a batch."""
 
-from functools import partial
-from itertools import groupby
+import os
+from itertools import cycle, groupby
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotemill.defaults import BENCHMARK
 from quotemill.operators.increments import new_bars, new_months
 from quotemill.operators.normalize import keyed_records
 from quotemill.queries.market_sql import MONTHLY_RETURN_MOMENTS
 from quotemill.sources.inputs import landed_files
 from quotemill.sources.payloads import PAYLOAD_QUARANTINE, observations, parse_payloads
-from quotemill.streaming import bars, macro, monitors, volatility
+from quotemill.streaming import bars, gaps, macro, monitors, volatility
 from tests.helpers import (
     assert_matches_sql,
     assert_rows,
@@ -89,6 +90,80 @@ def test_macro_days_that_arrive_together_equal_one_load_per_day(
     assert logged_counts(warehouse) == counts
 
 
+@pytest.fixture(params=["one batch", "a batch per file", "a stop in each file"])
+def deliver_files(request, spark, deliver, warehouse, tmp_path):
+    """Run a daily load over the same files, cut into batches in one of three ways."""
+
+    def run(start, table: str, files: list[list], writes: list[str]) -> None:
+        if request.param == "a stop in each file":
+            for rows, crash_at in zip(files, cycle(writes)):
+                deliver(start, table, rows, crash_at)
+            return
+        for number, rows in enumerate(files):
+            os.utime(write_table(tmp_path / "files", table, rows, str(number)), (number, number))
+        limit = 1 if request.param == "a batch per file" else None
+        stream = landed_files(spark, str(tmp_path / "files"), table, limit)
+        start(stream, warehouse).awaitTermination()
+
+    return run
+
+
+def test_a_day_of_bars_is_one_load_however_it_is_cut(spark, deliver_files, warehouse):
+    warehouse.stock_price.append(frame(spark, "stock_price", [bar("A", "2024-01-02", 1.0)]))
+    files = [
+        [raw_bar(1, "A", "2024-01-05", "5"), raw_bar(9, "B", "2024-01-05", "9")],
+        [
+            *(raw_bar(n, "A", f"2024-01-0{n}", str(n)) for n in (2, 4)),
+            raw_bar(6, "A", "2024-01-05", "6"),
+            raw_bar(8, "B", "2024-01-05", "8"),
+            raw_bar(10, "A", "2024-01-09", "10", landed="2025-01-07"),
+        ],
+        [raw_bar(10 + n, "A", f"2024-01-0{n}", "11", landed="2025-01-07") for n in (3, 8)],
+    ]
+    writes = ["stock_price", "open_bar_load", "update_log"]
+    deliver_files(bars.load_new_bars, "raw_bars", files, writes)
+    closes = [("A", 1.0), ("A", 4.0), ("A", 6.0), ("A", 10.0), ("A", 11.0), ("B", 9.0)]
+    assert_rows(warehouse.stock_price.read().select("code", "close"), closes)
+    assert logged_counts(warehouse) == [3, 2]
+
+
+def test_a_day_of_payloads_is_one_load_however_it_is_cut(deliver_files, warehouse):
+    files = [
+        [payload(1, "S", {"2024-02-05": "1", "2024-03-05": "."})],
+        [payload(2, "S", {"2024-01-05": "7", "2024-02-05": "2"})],
+        [payload(3, "S", {"2024-03-09": "8", "2024-04-05": "4"}, "2025-01-07")],
+    ]
+    writes = ["macro_data", "open_macro_load", "update_log"]
+    deliver_files(macro.load_new_months, "macro_payloads", files, writes)
+    assert_rows(warehouse.macro_data.read(), monthly("S", [7.0, 2.0, 2.0, 4.0]))
+    assert logged_counts(warehouse) == [3, 1]
+
+
+def test_a_straggler_from_a_closed_day_joins_the_open_one(deliver, warehouse):
+    deliver(bars.load_new_bars, "raw_bars", [raw_bar(2, "A", "2024-01-03", "2", "2025-01-07")])
+    deliver(bars.load_new_bars, "raw_bars", [raw_bar(1, "A", "2024-01-02", "1", "2025-01-06")])
+    assert_rows(warehouse.stock_price.read().select("close"), [(1.0,), (2.0,)])
+    assert logged_counts(warehouse) == [2]
+
+
+def test_a_missing_day_is_raised_once_both_its_bars_have_come(deliver, warehouse):
+    def bars_on(code: str, *days: int) -> list[tuple]:
+        return [bar(code, f"2024-01-{n:02d}", None) for n in days]
+
+    def raised() -> list[tuple]:
+        found = rows_of(warehouse.table(gaps.LIVE_MISSING_DAYS).read())
+        return [(code, *(on.day for on in dates)) for _, code, *dates in found]
+
+    watch = gaps.watch_missing_days
+    deliver(watch, "stock_price", bars_on("A", 1, 20) + bars_on("B", 3))
+    assert raised() == []
+    deliver(watch, "stock_price", bars_on(BENCHMARK, 1, 2, 10), crash_at="open_gaps")
+    assert raised() == [("A", 2, 1, 20), ("A", 10, 1, 20)]
+    deliver(watch, "stock_price", bars_on(BENCHMARK, 19, 25) + bars_on("B", 13))
+    assert raised() == [("A", 2, 1, 20), ("A", 10, 1, 20), ("A", 19, 1, 20), ("B", 10, 3, 13)]
+    assert warehouse.table(gaps.OPEN_GAPS).read().count() == 2
+
+
 def test_a_load_without_a_new_value_does_not_move_the_mark(deliver, warehouse):
     loads = [
         payload(1, "S", {"2024-01-05": "1", "2024-02-05": "."}, "2025-01-06"),
@@ -172,21 +247,10 @@ def test_provider_health_takes_late_rows_and_counts_repeats_once(deliver, wareho
     watch = monitors.watch_provider_health
     first = [attempt(1, "10:00", None), attempt(3, "10:15", "0")]
     deliver(watch, "provider_responses", first)
-    late = [*first, attempt(2, "10:14:59", "0")]
+    late = [*first * 12_500, attempt(2, "10:14:59", "0")]
     deliver(watch, "provider_responses", late, crash_at="provider_health")
     expected = [
         (moment("2025-01-06 10:00"), "bars", 2, 1, 1, 2, 0.5),
         (moment("2025-01-06 10:15"), "bars", 1, 0, 1, 2, 0.0),
     ]
     assert_rows(warehouse.table(monitors.PROVIDER_HEALTH).read(), expected)
-
-
-def test_provider_health_with_a_limit_on_lateness_drops_only_older_rows(deliver, warehouse):
-    def attempt(run: int, on: str) -> tuple:
-        return (run, "A", "bars", 1, moment(on), "0", None, [], None)
-
-    watch = partial(monitors.watch_provider_health, max_lateness="2 days")
-    deliver(watch, "provider_responses", [attempt(1, "2025-01-10")] * 25_000)
-    deliver(watch, "provider_responses", [attempt(2, "2025-01-09"), attempt(3, "2025-01-01")])
-    health = warehouse.table(monitors.PROVIDER_HEALTH).read().select("window_start", "n_attempts")
-    assert_rows(health, [(moment("2025-01-09"), 1), (moment("2025-01-10"), 1)])
