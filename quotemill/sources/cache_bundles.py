@@ -16,9 +16,10 @@ from quotemill.functions.parsing import parse_date, parse_number
 from quotemill.operators.dedupe import keep_last
 from quotemill.operators.joins import lookup_join
 from quotemill.runtime import staged
-from quotemill.schemas import BAR_FIELDS
+from quotemill.schemas import BAR_FIELDS, LONG, STRING, schema_of
 from quotemill.sources.csv_files import csv_pieces
 from quotemill.sources.records import bind_records, cell, has_fields
+from quotemill.storage.table import Table, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +40,16 @@ MARKET_HEADERS = {
 }
 
 _REQUIRED = {INDEX_FILE: BAR_FIELDS, STOCK_FILE: BAR_FIELDS, PROFILE_FILE: ("code",), LOG_FILE: ()}
-_BUNDLES_NAMED_IN_LOG = 50
+_EXAMPLES_IN_LOG = 10
+
+INCOMPLETE, UNDATED = "a market file or column is missing", "the macro cache has no date column"
+
+# Every rejected bundle. Only one that was read from disk has a folder.
+BUNDLE_QUARANTINE = TableSpec(
+    "bundle_quarantine",
+    schema_of(bundle_id=LONG, folder=STRING, reason=STRING),
+    key=("bundle_id", "folder", "reason"),
+)
 
 
 class MarketRecords(NamedTuple):
@@ -62,19 +72,19 @@ def decode_once(files: DataFrame) -> DataFrame:
     return staged(csv_pieces(files).hint("rebalance"))
 
 
-def read_market_records(pieces: DataFrame) -> MarketRecords:
-    """The records of all complete bundles. Log the others, and fail if none is complete."""
-    summary = staged(bundle_summary(pieces).select("bundle_id", "accepted"))
-    _log_rejected("cache bundles lack a market file or column", summary.where(~F.col("accepted")))
+def read_market_records(pieces: DataFrame, quarantine: Table) -> MarketRecords:
+    """The records of all complete bundles. Quarantine the others, and fail if none is complete."""
+    summary = staged(bundle_summary(pieces))
+    _reject(summary.where(~F.col("accepted")), INCOMPLETE, quarantine)
     if summary.where("accepted").isEmpty():
         raise InputError("No cache bundle has all four market files with their columns.")
     return market_records(pieces, summary)
 
 
-def read_macro_caches(pieces: DataFrame) -> DataFrame:
-    """``macro_cache_values``, after logging the files that it must leave out."""
+def read_macro_caches(pieces: DataFrame, quarantine: Table) -> DataFrame:
+    """``macro_cache_values``, after quarantining the files that it must leave out."""
     undated = (F.col("file_name") == MACRO_FILE) & ~has_fields(["date"]).eqNullSafe(True)
-    _log_rejected("macro caches have no date column", pieces.where(undated))
+    _reject(pieces.where(undated), UNDATED, quarantine)
     return macro_cache_values(pieces)
 
 
@@ -87,7 +97,7 @@ def bundle_summary(pieces: DataFrame) -> DataFrame:
     complete = (F.bool_and(in_file(name, has_fields(fields))) for name, fields in _REQUIRED.items())
     size = F.array_size("records")
     failed = F.array_size(F.filter("records", lambda record: cell(record, "status") == "failed"))
-    return pieces.groupBy("bundle_id").agg(
+    return pieces.groupBy([c for c in ("bundle_id", "folder") if c in pieces.columns]).agg(
         F.coalesce(reduce(lambda a, b: a & b, complete), F.lit(False)).alias("accepted"),
         F.sum(in_file(INDEX_FILE, size)).alias("index_rows"),
         F.sum(in_file(STOCK_FILE, size)).alias("stock_rows"),
@@ -139,12 +149,13 @@ def macro_cache_values(pieces: DataFrame) -> DataFrame:
     return keep_last(sound, ["series_id", "date"], "seq").drop("seq")
 
 
-def _log_rejected(problem: str, rows: DataFrame) -> None:
-    bundles = rows.select("bundle_id").distinct()
-    named = [row.bundle_id for row in bundles.orderBy("bundle_id").take(_BUNDLES_NAMED_IN_LOG)]
-    if named:
-        count = len(named) if len(named) < _BUNDLES_NAMED_IN_LOG else bundles.count()
-        logger.warning("%d %s and are rejected, among them bundles %s.", count, problem, named)
+def _reject(rows: DataFrame, reason: str, quarantine: Table) -> None:
+    folder = F.col("folder") if "folder" in rows.columns else F.lit("")
+    bundles = rows.select("bundle_id", folder.alias("folder")).distinct()
+    if examples := [row.bundle_id for row in bundles.orderBy("bundle_id").take(_EXAMPLES_IN_LOG)]:
+        count = quarantine.upsert(bundles.withColumn("reason", F.lit(reason)))
+        message = "In %d bundles %s, among them bundles %s. All are listed in %s."
+        logger.warning(message, count, reason, examples, quarantine.root)
 
 
 def _piece_order(pieces: DataFrame, file_rank: int = 0) -> Column:

@@ -13,21 +13,28 @@ from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from itertools import islice
 from typing import TextIO
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotemill.runtime import ship_with_tasks, spread
+from quotemill.operators.joins import lookup_join
+from quotemill.runtime import ship_with_tasks, spread, staged
 from quotemill.schemas import LONG, STRING, schema_of
+from quotemill.sources.csv_ranges import self_contained_parts
 from quotemill.storage.csv_folder import CsvFolder
+from quotemill.storage.files import Files
 
 ship_with_tasks(__name__)
 
 # Tried in this order. The last one accepts any bytes.
 ENCODINGS = ("utf-8", "gbk", "gb18030", "latin1")
 
+# A larger file is read by many tasks, in ranges of an eighth of this.
+WHOLE_FILE_BYTES = 128 << 20
+
 _CHARACTERS_PER_READ = 1 << 20
 _RECORDS_PER_PIECE = 2_000
 _RECORDS_PER_BATCH = 50_000
@@ -44,33 +51,62 @@ _PIECE_TYPES = (pa.string(), pa.list_(pa.string()), pa.int64(), pa.list_(pa.list
 _LONE_CR, _CR_STAND_IN = re.compile("\r(?!\n)"), "\ud800"
 
 # <folder>/<name>.csv, or a part file in a folder of that name.
-_CSV_PATH = r"([^/]*)/([^/]+\.csv)(/[^/]+\.csv)?$"
+_CSV_PATH = r"^/?(.*?)/?([^/]+\.csv)(/[^/]+\.csv)?$"
+
 
+def read_csv_folder(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The CSV files below a folder as ``bundle_id, folder, file_name, path, encoding, content``.
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files below a folder as ``bundle_id, file_name, path, content``.
+    Each subfolder, by its whole relative path, is a bundle. They are ordered by the numbers in that
+    path, so that ``2025-01-10/a`` is newer than ``2025-01-09/b``, and then by name. If the digits
+    of the paths tell all bundles apart and in that order, they are the ids; else these count from
+    1.
 
-    ``bundle_id`` is the number in the name of the folder that holds the file, so that
-    ``2025-01-10`` is newer than ``2025-01-09``, or 0. A folder named ``<name>.csv``, as Spark
-    writes them, counts as one file in several parts. One task reads one part, of up to 2 GB.
-    Where the folder or a subfolder is a ``CsvFolder``, only its current set is read.
+    A folder named ``<name>.csv``, as Spark writes them, is one file in several parts, in the order
+    of their ``path``. So is a large file, whose ``encoding`` is then already known. Where the
+    folder or a subfolder is a ``CsvFolder``, only its current set is read.
     """
+    root = Files(spark, folder).absolute(folder)
     superseded = [
-        location.rpartition("/")[2]
+        location.removeprefix(f"{root}/")
         for published in CsvFolder.found_in(spark, folder)
         for location in published.superseded_folders()
     ]
-    path = F.col("_metadata.file_path")
-    bundle = F.regexp_extract(path, _CSV_PATH, 1)
-    number = F.regexp_replace(bundle, r"\D", "").try_cast("bigint")
+    relative = F.substr("path", F.lit(len(root) + 1))
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.option("pathGlobFilter", "*.csv").load(folder)
-    return files.where(~bundle.isin(superseded)).select(
-        F.coalesce(number, F.lit(0)).alias("bundle_id"),
-        F.regexp_extract("path", _CSV_PATH, 2).alias("file_name"),
-        "path",
-        "content",
+    files = reader.option("pathGlobFilter", "*.csv").load(folder).select(
+        F.regexp_extract(relative, _CSV_PATH, 1).alias("folder"),
+        F.regexp_extract(relative, _CSV_PATH, 2).alias("file_name"),
+        F.col("_metadata.file_path").alias("file"),
+        F.lit(None).cast("string").alias("encoding"),
+        *("path", "length", "content"),
     )
+    files = files.where(~F.col("folder").isin(superseded))
+
+    columns = ["folder", "file_name", "path", "encoding", "content"]
+    parts = files.where(F.col("length") <= whole_file_bytes).select(columns)
+    large = files.where(F.col("length") > whole_file_bytes).drop("encoding", "content")
+    if paths := [unquote(file) for (file,) in large.select("file").collect()]:
+        ranges = self_contained_parts(spark, paths, ENCODINGS, whole_file_bytes // 8)
+        named = lookup_join(ranges, staged(large), ["file"], spread_by="part")
+        ordered = named.withColumn("path", F.format_string("%s#%019d", "path", "part"))
+        parts = parts.unionByName(ordered.select(columns))
+    bundles = staged(_bundle_ids(files.select("folder").distinct()))
+    return lookup_join(parts, bundles, ["folder"], spread_by="path").select("bundle_id", *columns)
+
+
+def _bundle_ids(folders: DataFrame) -> DataFrame:
+    """Number the folders. Only their names meet in one task."""
+    digits = F.regexp_extract_all("folder", F.lit(r"(\d+)"))
+    in_order = Window.orderBy(F.transform(digits, lambda run: F.lpad(run, 40, "0")), "folder")
+    number = F.array_join(digits, "").try_cast("bigint")
+    rises = (number > F.lag(number, default=-1).over(in_order)).eqNullSafe(True)
+    ranked = folders.withColumns({"rises": rises, "rank": F.row_number().over(in_order)})
+    are_telling = F.bool_and("rises").over(Window.partitionBy())
+    bundle_id = F.when(are_telling, number).otherwise(F.col("rank"))
+    return ranked.select("folder", bundle_id.alias("bundle_id"))
 
 
 def csv_pieces(files: DataFrame) -> DataFrame:
@@ -80,18 +116,24 @@ def csv_pieces(files: DataFrame) -> DataFrame:
     number of ``records_before`` it. Empty cells are null, and records are padded or cut to the
     header's length. Every file gives at least one piece; that of an empty file has no header.
     """
-    schema = T.StructType(files.drop("content").schema.fields + _PIECE.fields)
+    schema = T.StructType(files.drop("content", "encoding").schema.fields + _PIECE.fields)
     return spread(files).mapInArrow(_piece_batches, schema)
 
 
 def csv_records(pieces: DataFrame) -> DataFrame:
-    """One row of ``cells`` per record, with ``record_no`` 0 for the header."""
-    file_columns = [c for c in pieces.columns if c not in _PIECE.names]
+    """One row of ``cells`` per record, with ``record_no`` 0 for the header.
+
+    The records of a file in several parts are numbered through, under the first part's header.
+    """
+    is_first_piece = F.col("records_before") == 0
+    if "path" in pieces.columns:
+        pieces, is_first_piece = _joined_parts(staged(pieces)), is_first_piece & F.col("leads")
+    file_columns = [c for c in pieces.columns if c not in (*_PIECE.names, "leads")]
     lines = pieces.select(
         "*", F.posexplode(F.concat(F.array("field_names"), "records")).alias("place", "cells")
     )
     is_record = F.col("place") > 0
-    is_header = (F.col("records_before") == 0) & F.col("cells").isNotNull()
+    is_header = is_first_piece & F.col("cells").isNotNull()
     return lines.where(is_record | is_header).select(
         *file_columns,
         (F.col("records_before") + F.col("place")).alias("record_no"),
@@ -100,6 +142,20 @@ def csv_records(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _joined_parts(pieces: DataFrame) -> DataFrame:
+    """Count ``records_before`` across parts, and mark the part that ``leads`` its file."""
+    in_file = Window.partitionBy("bundle_id", "file_name").orderBy("path")
+    filled = pieces.where(F.col("field_names").isNotNull())
+    by_part = filled.groupBy("bundle_id", "file_name", "path")
+    parts = by_part.agg(F.sum(F.array_size("records")).alias("size")).select(
+        "path",
+        (F.sum("size").over(in_file) - F.col("size")).alias("earlier"),
+        (F.row_number().over(in_file) == 1).alias("leads"),
+    )
+    placed = lookup_join(pieces, staged(parts), ["path"], spread_by="records_before")
+    return placed.withColumn("records_before", F.expr("earlier + records_before")).drop("earlier")
+
+
 def _open_text(content: bytes, encoding: str) -> TextIO:
     return io.TextIOWrapper(io.BytesIO(content), encoding, newline="\n")
 
@@ -122,8 +178,8 @@ def _cells(content: bytes, encoding: str) -> Iterator[list[str]]:
     return ([cell.replace(_CR_STAND_IN, "\r") for cell in cells] for cells in guarded)
 
 
-def _pieces(content: bytes) -> Iterator[tuple]:
-    encoding = _encoding_of(content)
+def _pieces(content: bytes, encoding: str | None) -> Iterator[tuple]:
+    encoding = encoding or _encoding_of(content)
     non_empty = filter(None, _cells(content, encoding))
     lines = ([cell or None for cell in cells] if "" in cells else cells for cells in non_empty)
     header = next(lines, None)
@@ -140,9 +196,11 @@ def _pieces(content: bytes) -> Iterator[tuple]:
 def _piece_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
     for batch in batches:
-        files, pending, size = batch.drop_columns(["content"]), [], 0
+        files = batch.select([c for c in batch.column_names if c not in ("content", "encoding")])
+        known = batch["encoding"] if "encoding" in batch.column_names else pa.nulls(len(batch))
+        pending, size = [], 0
         for index, content in enumerate(batch["content"]):
-            for piece in _pieces(content.as_py()):
+            for piece in _pieces(content.as_py(), known[index].as_py()):
                 pending.append((index, *piece))
                 size += len(piece[-1])
                 if size >= _RECORDS_PER_BATCH:

@@ -6,6 +6,7 @@ be trusted; a bad value is only a missing observation.
 
 import logging
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ OK, EMPTY = "ok", "empty"
 MALFORMED, NO_OBSERVATIONS, BAD_DATE = "malformed", "no_observations", "bad_date"
 REJECTED = (MALFORMED, NO_OBSERVATIONS, BAD_DATE)
 
+# A field name that no body can contain.
+_SEAL = f"seal_{uuid4().hex}"
+
 PAYLOAD_QUARANTINE = TableSpec(
     "payload_quarantine",
     schema_of(
@@ -39,7 +43,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     what is wrong with the others.
     """
     body = F.col("payload")
-    entries = _json_value(body, "struct<observations: array<struct<date: string, value: string>>>")
+    entries = _observations_as(body, "array<struct<date: string, value: string>>")
     typed = F.transform(
         entries["observations"],
         lambda entry: F.struct(
@@ -48,9 +52,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     )
     parsed = payloads.withColumn("observations", evaluated_once(typed))
 
-    any_array = _json_value(body, "struct<observations: array<string>>")["observations"]
+    any_array = _observations_as(body, "array<string>")["observations"]
     fault = (
-        F.when(_json_value(body, "map<string, string>").isNull(), MALFORMED)
+        F.when(_observations_as(body, "string").isNull(), MALFORMED)
         .when(any_array.isNull(), NO_OBSERVATIONS)
         .otherwise(BAD_DATE)
     )
@@ -130,20 +134,21 @@ def _is_rejected() -> Column:
     return F.col("status").isin(*REJECTED)
 
 
-def _json_value(text: Column, kind: str) -> Column:
-    """``text`` read as the type ``kind``; null unless it is exactly one JSON value of that type.
+def _observations_as(text: Column, kind: str) -> Column:
+    """A struct with ``observations`` of type ``kind``; null unless ``text`` is one such object.
 
-    ``from_json`` ignores whatever follows the first value. Inside an envelope, such a tail breaks
-    the parse or hides the closing ``end`` field.
+    ``from_json`` ignores whatever follows the first value. So the text is put in a list, in which
+    the seal must be the second and last element; a tail either breaks the parse or displaces it.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"end":true}')),
-        f"body array<{kind}>, end boolean, fault string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<observations: {kind}, {_SEAL}: boolean>>, fault string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
     )
 
     def unwrap(found: Column) -> Column:
-        whole = found["end"] & found["fault"].isNull() & (F.array_size(found["body"]) == 1)
-        return F.when(whole, F.get(found["body"], 0))
+        listed = found[_SEAL]
+        whole = found["fault"].isNull() & (F.array_size(listed) == 2) & F.get(listed, 1)[_SEAL]
+        return F.when(whole, F.get(listed, 0))
 
     return F.transform(F.array(envelope), unwrap)[0]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quotemill.defaults import BARS_START, BENCHMARK, MAX_ATTEMPTS
 from quotemill.errors import InputError
 from quotemill.operators.dedupe import keep_first
-from quotemill.operators.joins import lookup_join
+from quotemill.operators.increments import high_water_marks, new_bars, past_marks
+from quotemill.operators.joins import fits_broadcast, lookup_join, measured
 from quotemill.operators.normalize import as_bars, keyed_records, latest_records, typed_quotes
 from quotemill.schemas import BAR_FIELDS
 from quotemill.sources.inputs import Inputs
@@ -70,16 +71,25 @@ class ProviderFeed:
         successes = self._attempts("bars").where(succeeded())
         # Only the keys go through the lookups, so that the records are shuffled just once.
         wanted = self._counted(successes.select(_REQUEST).distinct(), with_benchmark=True)
-        answers = (
-            keep_first(successes, _REQUEST, "attempt")
-            .join(wanted, _REQUEST)
-            .select("run_id", F.col("code").alias("request_code"), "field_names", "records")
-        )
-        return (
-            keyed_records(bind_records(answers, BAR_FIELDS))
-            .where(F.col("date").between(start, end))
-            .withColumn("seq", F.struct("run_id", "request_code", "record_no"))
-        )
+        answers = keep_first(successes, _REQUEST, "attempt").join(wanted, _REQUEST)
+        return _records_of(answers, start, end).drop("attempt")
+
+    def new_bars(self, stored: DataFrame, end: date, start: date = BARS_START) -> DataFrame:
+        """Those of the ``bars`` that are later than every ``stored`` date of their code.
+
+        Each download repeats the whole history. If the marks fit a broadcast, that history is
+        dropped as it is read, and only the new records are checked against their requests.
+        """
+        marks = measured(high_water_marks(stored, "code"))
+        if not fits_broadcast(marks):
+            return new_bars(self.keyed_records(end, start), stored)
+        successes = self._attempts("bars").where(succeeded())
+        firsts = successes.groupBy(_REQUEST).agg(F.min("attempt").alias("attempt"))
+        answers = self._counted(firsts, with_benchmark=True)
+        answers = answers.withColumnRenamed("code", "request_code")
+        recent = past_marks(_records_of(successes, start, end), F.broadcast(marks))
+        # Rows delivered twice collapse here, which leaves no hot request for the join.
+        return as_bars(latest_records(recent.distinct().join(answers, answers.columns)))
 
     def download_log(self) -> DataFrame:
         """Outcome, attempts used and record count of each stock's bar request."""
@@ -102,20 +112,24 @@ class ProviderFeed:
             success.otherwise(F.col("last_error")).alias("message"),
         )
 
-    def profiles(self) -> DataFrame:
-        """A raw profile per watchlist code, from the first record of its latest two lookups."""
+    def lookups(self) -> DataFrame:
+        """The answers to 'basic' and 'industry' requests, with the cells of their first record."""
         fields = ("code_name", "ipoDate", "industry")
-        lookups = (
+        successes = (
             self._attempts("basic", "industry")
             .where(succeeded())
             .withColumns({field: cell(F.get("records", 0), field) for field in fields})
+            .select(*_REQUEST, "kind", "attempt", record_count().alias("n_records"), *fields)
         )
-        answers = keep_first(lookups, [*_REQUEST, "kind"], "attempt")
+        return self._in_usable_runs(keep_first(successes, [*_REQUEST, "kind"], "attempt"))
+
+    def profiles(self) -> DataFrame:
+        """A raw profile per watchlist code, from the first record of its latest two lookups."""
 
         def latest(kind: str, field: str) -> Column:
             return F.max_by(field, F.when(F.col("kind") == kind, F.col("run_id")))
 
-        by_code = self._in_usable_runs(answers).groupBy("code")
+        by_code = self.lookups().groupBy("code")
         found = by_code.agg(
             latest("basic", "code_name").alias("code_name"),
             latest("basic", "ipoDate").alias("ipo_date"),
@@ -133,7 +147,7 @@ class ProviderFeed:
         return self._attempts("bars").where(succeeded() & (F.col("code") == self.benchmark))
 
     def _in_usable_runs(self, requests: DataFrame) -> DataFrame:
-        usable_runs = self._benchmark_answers().select("run_id").distinct()
+        usable_runs = measured(self._benchmark_answers().select("run_id").distinct())
         return lookup_join(requests, usable_runs, ["run_id"], spread_by="code")
 
     def _counted(self, requests: DataFrame, with_benchmark: bool = False) -> DataFrame:
@@ -142,4 +156,14 @@ class ProviderFeed:
         if with_benchmark:
             codes = codes.union(self._benchmark_answers().select("code"))
         usable = self._in_usable_runs(requests)
-        return lookup_join(usable, codes.distinct(), ["code"], spread_by="run_id")
+        return lookup_join(usable, measured(codes.distinct()), ["code"], spread_by="run_id")
+
+
+def _records_of(attempts: DataFrame, start: date, end: date) -> DataFrame:
+    request = F.col("code").alias("request_code")
+    record_sets = attempts.select("run_id", request, "attempt", "field_names", "records")
+    return (
+        keyed_records(bind_records(record_sets, BAR_FIELDS))
+        .where(F.col("date").between(start, end))
+        .withColumn("seq", F.struct("run_id", "request_code", "record_no"))
+    )

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import random
 import re
 from contextlib import suppress
 from datetime import date
@@ -15,7 +16,7 @@ from quotemill.schemas import BAR_FIELDS, QUOTES
 from quotemill.sources import cache_bundles as bundles
 from quotemill.sources.csv_files import csv_pieces, csv_records, read_csv_folder
 from quotemill.storage.csv_folder import CsvFolder
-from tests.helpers import Stopped, assert_rows, day, frame, stop_before_writing
+from tests.helpers import Stopped, assert_rows, day, frame, session_settings, stop_before_writing
 
 MARKET_FILES = (bundles.INDEX_FILE, bundles.STOCK_FILE, bundles.PROFILE_FILE, bundles.LOG_FILE)
 CELL = re.compile(r'(?:"((?:[^"]|"")*)"|([^,\n]*?))(,|\r?\n|\Z)')
@@ -159,6 +160,60 @@ def test_files_and_spark_style_folders_are_read_from_disk(spark, tmp_path):
     assert_rows(records.select("bundle_id", "file_name", "cells"), expected)
 
 
+def write_files(folder, contents: dict[str, bytes]) -> str:
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [
+        {"2025-01-09/a_share": 20250109, "2025-01-10/a_share": 20250110},
+        {"east": 1, "west": 2, "run 9/a": 3, "run 9/b": 4, "run 10": 5},
+    ],
+)
+def test_each_folder_is_a_bundle_of_its_own(spark, tmp_path, ids):
+    folder = write_files(tmp_path, {f"{name}/a.csv": b"x\n1\n" for name in ids})
+    assert_rows(read_csv_folder(spark, folder).select("folder", "bundle_id"), ids.items())
+
+
+def test_records_are_numbered_across_the_parts_of_a_file(spark, tmp_path):
+    parts = [b"\n", b"x\n", b"x\n1\n2\n", b"x\n3\n"]
+    folder = write_files(tmp_path, {f"a.csv/part-{n}.csv": part for n, part in enumerate(parts)})
+    records = csv_records(csv_pieces(read_csv_folder(spark, folder)))
+    assert_rows(records.select("record_no", "cells"), enumerate([["x"], ["1"], ["2"], ["3"]]))
+
+
+def test_two_incomplete_folders_do_not_complete_each_other(spark, tmp_path, warehouse):
+    header, sides = ",".join(BAR_FIELDS).encode(), ["east", "east", "west", "west"]
+    contents = {f"{side}/{name}": header for side, name in zip(sides, MARKET_FILES)}
+    pieces = csv_pieces(read_csv_folder(spark, write_files(tmp_path / "caches", contents)))
+    quarantine = warehouse.table(bundles.BUNDLE_QUARANTINE)
+    with pytest.raises(InputError):
+        bundles.read_market_records(pieces, quarantine)
+    assert_rows(quarantine.read().drop("reason"), [(1, "east"), (2, "west")])
+
+
+def test_files_read_in_ranges_give_the_same_records(spark, tmp_path):
+    rng = random.Random(1)
+    cells = ["", "plain", '5" disk', '"a,b"', '"""\n"""', '"' + "line\r\n" * 60 + '"', '"\n,"", "']
+    lines = (",".join(rng.choices(cells, k=rng.randint(1, 3))) for _ in range(400))
+    text = '\n"first\nname",other\r\n' + "\n".join(lines) + "\n银行"
+    contents = {f"{name} file.csv": text.encode(name) for name in ("gbk", "utf-8-sig")}
+    expected = [
+        (name, number, encoding, cells)
+        for name, (encoding, records) in zip(contents, map(read_plainly, contents.values()))
+        for number, cells in enumerate(records)
+    ]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        parts = read_csv_folder(spark, write_files(tmp_path, contents), whole_file_bytes=800)
+        assert parts.count() > 100
+        records = csv_records(csv_pieces(parts))
+    assert_rows(records.select("file_name", "record_no", "encoding", "cells"), expected)
+
+
 def test_superseded_and_unfinished_caches_are_not_read(spark, tmp_path):
     cache = CsvFolder(spark, str(tmp_path / "market"))
     for name in ("superseded", "current"):
@@ -171,15 +226,19 @@ def test_superseded_and_unfinished_caches_are_not_read(spark, tmp_path):
         assert_rows(records.where("record_no > 0").select("cells"), [(["current"],)])
 
 
-def test_undated_macro_caches_are_reported(spark, caplog):
-    contents = [b"date,X\n2024-01-31,1\n", b"Date,X\n2024-01-31,2\n", b""]
+def test_every_undated_macro_cache_is_recorded(spark, caplog, warehouse):
+    contents = [b"date,X\n2024-01-31,1\n", b"", *[b"Date,X\n2024-01-31,2\n"] * 59]
+    pieces = pieces_of(spark, contents, bundles.MACRO_FILE)
+    quarantine = warehouse.table(bundles.BUNDLE_QUARANTINE)
     with caplog.at_level(logging.WARNING, "quotemill"):
-        values = bundles.read_macro_caches(pieces_of(spark, contents, bundles.MACRO_FILE))
+        values = bundles.read_macro_caches(pieces, quarantine)
     assert_rows(values, [(day("2024-01-31"), "X", 1.0)])
-    assert "[1, 2]" in caplog.text
+    assert_rows(quarantine.read(), [(n, "", bundles.UNDATED) for n in range(1, 61)])
+    assert "In 60 bundles" in caplog.text and "[1, 2, " in caplog.text
 
 
-def test_no_complete_bundle_is_an_error(spark, caplog):
+def test_no_complete_bundle_is_an_error(spark, caplog, warehouse):
+    pieces = pieces_of(spark, [b"code\n"], bundles.PROFILE_FILE)
     with pytest.raises(InputError):
-        bundles.read_market_records(pieces_of(spark, [b"code\n"], bundles.PROFILE_FILE))
+        bundles.read_market_records(pieces, warehouse.table(bundles.BUNDLE_QUARANTINE))
     assert "bundles [0]" in caplog.text

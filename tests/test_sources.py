@@ -137,3 +137,12 @@ def test_the_first_profile_wins_whole_and_the_watchlist_decides(spark):
     watchlist = frame(spark, "watchlist", [("A",), ("B",), ("B",)])
     profiles = normalize_instruments(frame(spark, "raw_profiles", raw), watchlist)
     assert_rows(profiles, [("A", "first", None, day("2000-01-01"), None), ("B", *[None] * 4)])
+
+
+def test_a_body_cannot_close_the_envelope_that_it_is_parsed_in(spark):
+    sound = '{"observations":[{"date":"2024-01-02","value":"1"}]}'
+    # Tails made up to look like the end of an enclosing document.
+    tails = ['],"x":[1', '],"x":[{}', "]}", ",{}]}", ',{}],"x":[{}', ",{}"]
+    rows = [(n, "S", None, sound + tail) for n, tail in enumerate(tails)]
+    statuses = payloads.parse_payloads(frame(spark, "macro_payloads", rows)).select("status")
+    assert_rows(statuses, [("malformed",)] * len(tails))
