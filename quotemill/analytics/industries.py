@@ -16,6 +16,7 @@ from quotemill.functions.changes import rate_direction
 from quotemill.operators.median import exact_median
 from quotemill.operators.returns import is_ordinary_return, stock_returns, with_industry
 from quotemill.operators.windows import by_date, so_far
+from quotemill.runtime import staged
 
 
 def seasoned_in_industry(
@@ -39,7 +40,9 @@ def annual_performance(
 ) -> DataFrame:
     """Per industry and year: mean and median excess return, and the stocks that beat the market."""
     keys, excess = ["industry", "year"], F.col("excess_return")
-    stocks = with_industry(excess_returns(bars, benchmark).where(excess.isNotNull()), profiles)
+    returns = with_industry(excess_returns(bars, benchmark).where(excess.isNotNull()), profiles)
+    # Used three times, and a few hundred times smaller than the bars behind it.
+    stocks = staged(returns.select("code", *keys, excess))
     totals = stocks.groupBy(keys).agg(
         F.count("*").alias("n_stocks"),
         F.avg(excess).alias("avg_excess"),

@@ -22,6 +22,9 @@ FILL_LIMIT = 2
 # A daily return beyond this size is a jump: a split, a bad tick or a rare real move.
 JUMP_THRESHOLD = 0.2
 
+# The smallest step in which prices are quoted.
+PRICE_TICK = 0.01
+
 # How often the downloader tries a request.
 MAX_ATTEMPTS = 3
 

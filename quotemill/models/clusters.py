@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.defaults import BENCHMARK
+from quotemill.errors import ConvergenceError
 from quotemill.functions.aggregates import varies
 from quotemill.operators.returns import is_ordinary_return, stocks_only, with_daily_return
 from quotemill.runtime import staged
@@ -118,6 +119,6 @@ def _settle(
         if len(means) == len(centers):
             would_move = (_nearest(means)["cluster"] != own["cluster"]).cast("int")
             if points.agg(F.avg(would_move)).first()[0] <= _UNSETTLED:
-                break
+                return centers
         centers = list(means)
-    return centers
+    raise ConvergenceError(f"The clusters did not settle in {_MAX_PASSES} passes.")

@@ -2,9 +2,9 @@
 
 Each pair is correlated over the dates that just these two share, so no sketch or index can rule a
 pair out exactly. All pairs are therefore computed, but never as rows. An industry is dealt into
-blocks, every two blocks make a tile, and a task correlates a tile by matrix products. It passes on
-only what can still matter: a few best peers per stock, or one link per stock. A large industry
-simply makes more tiles of the same size.
+blocks by trading span, every two blocks that overlap in time make a tile, and a task correlates a
+tile by matrix products. It passes on only what can still matter: a few best peers per stock, or one
+link per stock. A large industry simply makes more tiles of the same size.
 """
 
 from collections.abc import Callable
@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.defaults import BENCHMARK
-from quotemill.models.vectors import return_vectors, to_matrix, with_blocks
+from quotemill.models.vectors import return_vectors, to_matrix
 from quotemill.operators.components import connected_components
-from quotemill.operators.joins import lookup_join
+from quotemill.operators.joins import lookup_join, measured
 from quotemill.operators.returns import known_industries, stocks_only
-from quotemill.runtime import ship_with_tasks
+from quotemill.runtime import ship_with_tasks, staged
 
 ship_with_tasks(__name__)
 
@@ -28,6 +28,8 @@ MIN_COMMON_DAYS = 60
 BLOCK_SIZE = 2_000
 
 _STRIP_ROWS = 128
+_PAIRS_AT_ONCE = 2_048
+_COHORT_DAYS = 30
 # A variance this small beside the sum of squares has lost too many digits to cancellation.
 _CANCELLED = 1e-4
 
@@ -100,18 +102,41 @@ def comovement_groups(
 def _tiles(
     bars: DataFrame, profiles: DataFrame, benchmark: str, min_days: int, block_size: int
 ) -> DataFrame:
-    """A copy of each stock's vector for every tile ``(low, high)`` that its block is part of."""
+    """A copy of each stock's vector for every tile ``(low, high)`` in which it may have a peer."""
     moves = F.array_min("returns") < F.array_max("returns")
-    return (
+    vectors = staged(
         return_vectors(bars, benchmark)
         .where(moves & (F.array_size("days") >= min_days))
-        .join(with_blocks(known_industries(profiles), block_size), "code")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("n_blocks", "other")
+        .join(known_industries(profiles), "code")
+        .withColumns({"first": F.array_min("days"), "last": F.array_max("days")})
+    )
+    stocks = _in_blocks_by_span(vectors, block_size)
+    spans = stocks.groupBy("industry", "block").agg(
+        F.struct("block", F.min("first").alias("first"), F.max("last").alias("last")).alias("span")
+    )
+    industries = measured(spans.groupBy("industry").agg(F.collect_list("span").alias("spans")))
+    overlap = F.least("last", "other.last") - F.greatest("first", "other.first") + 1
+    tile = {"low": F.least("block", "other.block"), "high": F.greatest("block", "other.block")}
+    return (
+        lookup_join(stocks, industries, ["industry"], spread_by="code")
+        .withColumn("other", F.explode("spans"))
+        .where(overlap >= min_days)
+        .withColumns(tile)
+        .select("industry", *tile, "block", "code", "days", "returns")
     )
 
 
+def _in_blocks_by_span(stocks: DataFrame, block_size: int) -> DataFrame:
+    """Line up each industry's stocks by their first and last month, and cut that into blocks."""
+    cohort = {f"{end}_month": F.floor(F.col(end) / _COHORT_DAYS) for end in ("first", "last")}
+    stocks, keys = stocks.withColumns(cohort), ["industry", *cohort]
+    so_far = F.sum("count").over(Window.partitionBy("industry").orderBy(*cohort))
+    cohorts = measured(stocks.groupBy(keys).count().withColumn("ahead", so_far - F.col("count")))
+    place = F.col("ahead") + F.pmod(F.xxhash64("code"), "count")
+    placed = lookup_join(stocks, cohorts, keys, spread_by="code")
+    return placed.withColumn("block", F.floor(place / block_size))
+
+
 def _scan_tiles(
     tiles: DataFrame, min_days: int, summarise: Callable[[_Tile], pd.DataFrame], schema: str
 ) -> DataFrame:
@@ -123,6 +148,7 @@ def _scan_tiles(
         if not (left.any() and right.any()):
             return pd.DataFrame()
         _, returns = to_matrix(stocks, np.nan)
+        returns -= np.array([np.median(vector) for vector in stocks["returns"]])[:, None]
         correlation, n_days = _correlate(returns[left], returns[right], min_days)
         if (left & right).any():
             # A block against itself: both directions get one value, and no stock is its own peer.
@@ -155,7 +181,7 @@ def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.n
 def _pearson(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Correlations and common days of all pairs, from sums that 0/1 masks limit to those days.
 
-    The rare pair that is nearly constant on its common days is computed again from centred values.
+    The rare pair that is nearly constant on its common days, but far from zero, is computed again.
     """
     has_x, has_y = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float).T
     x, y = np.where(has_x, left, 0), np.where(has_y, right.T, 0)
@@ -168,13 +194,22 @@ def _pearson(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.nda
     correlation = np.where(comparable, correlation.clip(-1, 1), -np.inf)
 
     cancelled = (spread_x < _CANCELLED * squares_x) | (spread_y < _CANCELLED * squares_y)
-    for i, j in np.argwhere(comparable & cancelled):
-        pair = np.stack([left[i], right[j]])
-        pair = pair[:, ~np.isnan(pair).any(axis=0)]
-        correlation[i, j] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else -np.inf
+    doubtful = np.argwhere(comparable & cancelled)
+    for start in range(0, len(doubtful), _PAIRS_AT_ONCE):
+        i, j = doubtful[start : start + _PAIRS_AT_ONCE].T
+        correlation[i, j] = _centred_pearson(np.stack([left[i], right[j]]))
     return correlation, n
 
 
+def _centred_pearson(pairs: np.ndarray) -> np.ndarray:
+    """The correlation of ``pairs[0]`` and ``pairs[1]`` row by row; -inf if either is constant."""
+    pairs = np.where(np.isnan(pairs).any(axis=0), np.nan, pairs)
+    varies = (np.nanmin(pairs, axis=2) < np.nanmax(pairs, axis=2)).all(axis=0)
+    x, y = np.nan_to_num(pairs - np.nanmean(pairs, axis=2, keepdims=True))
+    scale = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return np.where(varies, ((x * y).sum(axis=1) / np.where(varies, scale, 1)).clip(-1, 1), -np.inf)
+
+
 def _best_peers(tile: _Tile, places: int) -> pd.DataFrame:
     remaining, rows, found = tile.correlation.copy(), np.arange(len(tile.left)), []
     for _ in range(places):

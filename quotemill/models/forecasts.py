@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.defaults import BENCHMARK
+from quotemill.errors import ConvergenceError
 from quotemill.functions.aggregates import NOISE
 from quotemill.functions.dates import month_label, shift_month_end
 from quotemill.operators.returns import is_ordinary_return, stock_returns
@@ -134,13 +135,13 @@ def fit_logistic(cases: DataFrame, x: Column, outcome: Column) -> np.ndarray | N
     score, step = assess(weights)
     for _ in range(_MAX_NEWTON_STEPS):
         if np.abs(step).max() < 1e-7:
-            break
+            return weights + step
         next_score, next_step = assess(weights + step)
         if next_score >= score or np.isclose(next_score, score, rtol=1e-12):
             weights, score, step = weights + step, next_score, next_step
         else:
             step = step / 2
-    return weights + step
+    raise ConvergenceError(f"The logistic fit did not settle in {_MAX_NEWTON_STEPS} steps.")
 
 
 def _volatility_cases(bars: DataFrame, benchmark: str, min_returns: int) -> DataFrame:

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.defaults import BENCHMARK
+from quotemill.defaults import BENCHMARK, PRICE_TICK
 from quotemill.operators.quality import is_one_price_bar, is_price_anomaly, is_zero_volume
 from quotemill.operators.returns import stock_returns, stocks_only, with_daily_return
 from quotemill.operators.windows import by_date
@@ -53,15 +53,18 @@ def _clip(returns: np.ndarray, deviations: float) -> tuple[int, int, float, floa
         kept, passes = kept[inside], passes + 1
 
 
-def bar_anomalies(bars: DataFrame, benchmark: str = BENCHMARK, threshold: float = 8.0) -> DataFrame:
+def bar_anomalies(
+    bars: DataFrame, benchmark: str = BENCHMARK, threshold: float = 8.0, tick: float = PRICE_TICK
+) -> DataFrame:
     """Score every stock bar that passes the fixed checks by how unlike its stock's others it is.
 
     Four traits are measured against the stock's own median and quartiles. ``score`` is their
     Mahalanobis distance under the correlations of the whole market, so a large move is less odd on
     a day of wide range than on a narrow one. ``reason`` names the trait furthest out. Null, zero
-    or inconsistent prices are an anomaly whatever the score.
+    or inconsistent prices are an anomaly whatever the score. No price trait is measured more finely
+    than one ``tick``, which for a cheap stock is a large share of its price.
     """
-    scores = _standard_scores(staged(_with_habits(_traits(bars, benchmark))))
+    scores = _standard_scores(staged(_with_habits(_traits(bars, benchmark, tick))))
     capped = [F.greatest(F.least(t, F.lit(_TRAINING_CAP)), F.lit(-_TRAINING_CAP)) for t in TRAITS]
     products = scores.agg(*(F.avg(a * b) for a, b in product(capped, repeat=2))).first()
     covariance = np.array([value or 0.0 for value in products]).reshape(len(TRAITS), -1)
@@ -80,7 +83,7 @@ def bar_anomalies(bars: DataFrame, benchmark: str = BENCHMARK, threshold: float
     )
 
 
-def _traits(bars: DataFrame, benchmark: str) -> DataFrame:
+def _traits(bars: DataFrame, benchmark: str, tick: float) -> DataFrame:
     """The four traits, on a log scale, of the stock bars that the fixed checks let pass."""
     in_order = by_date("code")
     first, high, low, last = (F.log(name) for name in ("open", "high", "low", "close"))
@@ -90,6 +93,7 @@ def _traits(bars: DataFrame, benchmark: str) -> DataFrame:
         "opening_gap": first - before,
         "day_range": F.sqrt(F.abs(high - low)),
         "volume_surge": volume - F.avg(volume).over(in_order.rowsBetween(-_VOLUME_MEMORY, -1)),
+        "tick": F.log1p(tick / F.exp(F.coalesce(before, last))),
         "is_sound": (first.between(low, high) & last.between(low, high)).eqNullSafe(True),
     }
     return (
@@ -129,8 +133,16 @@ def _standard_scores(traits: DataFrame) -> DataFrame:
         name, n = f"usual_{trait}.{figure}", F.col(f"usual_{trait}.n")
         return (n * F.col(name) + _MARKET_WEIGHT * (market[name] or 0.0)) / (n + _MARKET_WEIGHT)
 
+    tick, usual_range = F.col("tick"), blended("day_range", "mid")
+    one_tick = {
+        "price_move": tick,
+        "opening_gap": tick,
+        "day_range": F.sqrt(usual_range**2 + tick) - usual_range,
+        "volume_surge": F.lit(0.0),
+    }
+
     def z_score(trait: str) -> Column:
-        scale = F.greatest(blended(trait, "scale"), F.lit(_SMALLEST_SCALE))
+        scale = F.greatest(blended(trait, "scale"), one_tick[trait], F.lit(_SMALLEST_SCALE))
         return F.coalesce((F.col(trait) - blended(trait, "mid")) / scale, F.lit(0.0))
 
     return traits.withColumns({trait: z_score(trait) for trait in TRAITS})

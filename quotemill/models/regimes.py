@@ -9,12 +9,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.errors import ConvergenceError
 from quotemill.models.histories import map_histories
 from quotemill.operators.pairs import CYCLE, pairs_of_kind
 from quotemill.operators.windows import by_date, number_runs
 from quotemill.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
+ship_with_tasks(ConvergenceError.__module__)
 
 REGIMES = ("easing", "holding", "tightening")
 
@@ -26,7 +28,11 @@ _FIRST_REGIME = np.array([0.25, 0.5, 0.25])
 
 # A change below this share of a rate's typical step is no move.
 _DEAD_BAND = 0.25
-_EM_STEPS = 12
+# So many of a rate's largest changes may be bad values, and count as the next largest.
+_DISTRUSTED = 2
+# A fit has settled when no expected count changes by more than this many months.
+_TOLERANCE = 1e-4
+_MAX_EM_STEPS = 5_000
 
 
 def policy_rates(macro: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -53,9 +59,21 @@ def hidden_regimes(rates: DataFrame) -> DataFrame:
     return number_runs(named, ["series_id"], "regime", "spell")
 
 
+def _without_spikes(changes: np.ndarray) -> np.ndarray:
+    """Where the next month takes a change mostly back, give each month half of what remains."""
+    changes = changes.copy()
+    for out, back in zip(changes, changes[1:]):
+        net = out + back
+        is_spike = 2 * np.abs(net) < np.minimum(np.abs(out), np.abs(back))
+        out[is_spike] = back[is_spike] = net[is_spike] / 2
+    return changes
+
+
 def _moves(changes: np.ndarray) -> np.ndarray:
     """One-hot moves by month, series and kind. A month without a change has none set."""
+    changes = _without_spikes(changes)
     sizes = np.sort(np.nan_to_num(np.abs(changes)), axis=0)
+    sizes = np.minimum(sizes, sizes[max(len(sizes) - 1 - _DISTRUSTED, 0)])
     # The typical step is the size at which half of all distance is covered, however many wobbles.
     travelled = sizes.cumsum(axis=0)
     typical = sizes[(travelled >= travelled[-1] / 2).argmax(axis=0), np.arange(sizes.shape[1])]
@@ -64,21 +82,37 @@ def _moves(changes: np.ndarray) -> np.ndarray:
 
 
 def _decode(changes: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """Fit by Baum-Welch, then give each month's likeliest regime and its probability."""
+    """Fit by Baum-Welch, then give each month's likeliest regime and its probability.
+
+    Each series stops when it has settled, so its result does not depend on the others.
+    """
     moves = _moves(changes)
-    unobserved = 1 - moves.sum(axis=2, keepdims=True)
     is_real = (np.arange(len(changes))[:, None] < lengths)[..., None]
-    switches = sightings = np.zeros((len(lengths), 3, 3))
-    for _ in range(_EM_STEPS):
-        transition = _shares(switches + _TRANSITION_PRIOR)
-        likelihood = np.einsum("tsm,srm->tsr", moves, _shares(sightings + _MOVE_PRIOR)) + unobserved
-        past, future = _forward_backward(transition, likelihood)
-        belief = _shares(past * future)
-        ahead = (likelihood * future)[1:]
-        scale = np.einsum("tsr,srq,tsq->ts", past[:-1], transition, ahead)[..., None]
-        switches = np.einsum("tsr,tsq->srq", past[:-1], ahead * is_real[1:] / scale) * transition
-        sightings = np.einsum("tsr,tsm->srm", belief, moves)
-    return [belief.argmax(axis=2).astype(float), belief.max(axis=2)]
+    belief, counts = np.empty_like(moves), np.zeros((2, len(lengths), 3, 3))
+    active = np.arange(len(lengths))
+    for _ in range(_MAX_EM_STEPS):
+        earlier = counts[:, active]
+        outcome = _em_step(moves[:, active], is_real[:, active], *earlier)
+        belief[:, active], counts[:, active] = outcome
+        active = active[np.abs(counts[:, active] - earlier).max(axis=(0, 2, 3)) > _TOLERANCE]
+        if not len(active):
+            return [belief.argmax(axis=2).astype(float), belief.max(axis=2)]
+    raise ConvergenceError(f"{len(active)} regime models did not settle in {_MAX_EM_STEPS} steps.")
+
+
+def _em_step(
+    moves: np.ndarray, is_real: np.ndarray, switches: np.ndarray, sightings: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The belief in each regime by month, and the new expected switches and sightings."""
+    transition = _shares(switches + _TRANSITION_PRIOR)
+    unobserved = 1 - moves.sum(axis=2, keepdims=True)
+    likelihood = np.einsum("tsm,srm->tsr", moves, _shares(sightings + _MOVE_PRIOR)) + unobserved
+    past, future = _forward_backward(transition, likelihood)
+    belief = _shares(past * future)
+    ahead = (likelihood * future)[1:]
+    scale = np.einsum("tsr,srq,tsq->ts", past[:-1], transition, ahead)[..., None]
+    switches = np.einsum("tsr,tsq->srq", past[:-1], ahead * is_real[1:] / scale) * transition
+    return belief, np.stack([switches, np.einsum("tsr,tsm->srm", belief, moves)])
 
 
 def _forward_backward(

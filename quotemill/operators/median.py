@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import lookup_join
+from quotemill.operators.joins import lookup_join, measured
 
 
 def exact_median(
@@ -30,7 +30,7 @@ def exact_median(
         .when(value > F.col("high"), float("inf"))
         .otherwise(value)
     )
-    bracketed = lookup_join(rows, brackets, keys, spread_by)
+    bracketed = lookup_join(rows, measured(brackets), keys, spread_by)
     counts = bracketed.groupBy(*keys, lumped.alias("level")).count()
     group = Window.partitionBy(keys)
     ranked = counts.withColumns(

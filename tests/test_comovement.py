@@ -1,11 +1,12 @@
 """Correlation peers, groups and factors, with blocks so small that every industry needs many."""
 
 import random
+from datetime import date
 
 import numpy as np
 import pytest
 
-from quotemill.models.correlation import comovement_groups, correlation_peers
+from quotemill.models.correlation import _tiles, comovement_groups, correlation_peers
 from quotemill.models.factors import principal_factor
 from quotemill.operators.components import connected_components
 from quotemill.queries import models, models_sql
@@ -53,6 +54,17 @@ def test_peers_and_groups_do_not_depend_on_the_blocks(spark, chained_dir, block_
     assert not groups.where("group_size > 10").isEmpty()
 
 
+def test_blocks_hold_only_eligible_stocks_and_meet_only_if_they_overlap(spark):
+    rng = np.random.default_rng(2)
+    lives = {"early": (2020, 80), "late": (2023, 80), "brief": (2020, 10)}
+    codes = {f"{name}{n}": life for name, life in lives.items() for n in range(4)}
+    paths = (price_path(c, rng.normal(0, 0.02, n), date(y, 1, 1)) for c, (y, n) in codes.items())
+    bars = frame(spark, "stock_price", [row for path in paths for row in path])
+    profiles = frame(spark, "stock_info", [profile(code, "Steel") for code in codes])
+    copies = _tiles(bars, profiles, "index", min_days=60, block_size=4)
+    assert_rows(copies.groupBy("low", "high").count(), [(0, 0, 4), (1, 1, 4)])
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(0).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 999)), (7_000, 7_000)]

@@ -6,9 +6,12 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quotemill.errors import ConvergenceError
 from quotemill.models import clusters, forecasts, outliers, regimes, trend
+from quotemill.operators.windows import by_date
 from quotemill.queries import models
 from quotemill.queries.macro_sql import PAIRED_VALUES
 from quotemill.queries.market_sql import STOCK_RETURNS
@@ -148,6 +151,35 @@ def test_a_pause_or_a_wobble_does_not_end_a_regime(spark):
     assert_rows(result.groupBy("series_id", "spell", "regime").count(), expected)
 
 
+@pytest.mark.parametrize("spoiled", [[5], [18], [30], [30, 31], [56]])
+def test_a_stored_zero_leaves_the_regimes_of_other_months_alone(spark, spoiled):
+    steps = [0.0] * 12 + [0.25] * 12 + [0.0] * 12 + [-0.25] * 8 + [0.0] * 12
+    sound = np.cumsum([5.0, *steps]).tolist()
+    rates = [0.0 if month in spoiled else rate for month, rate in enumerate(sound)]
+    result = regimes.hidden_regimes(frame(spark, "macro_data", monthly("R", rates))).orderBy("date")
+    found = [regimes.REGIMES.index(row.regime) - 1 for row in result.collect()]
+    assert np.delete(found, spoiled).tolist() == np.delete(np.sign([0, *steps]), spoiled).tolist()
+
+
+def test_no_sample_rate_has_its_clear_moves_taken_for_holding(spark, large_sample_dir):
+    moves = models.hidden_rate_regimes(spark, large_sample_dir).where("abs(rate_diff) >= 0.2")
+    held = F.avg((F.col("regime") == "holding").cast("int")).alias("held")
+    rates = moves.groupBy("series_id").agg(held, F.count("*").alias("n"))
+    assert rates.where("n >= 20 AND held > 0.5").collect() == []
+
+
+def test_a_fit_that_runs_out_of_passes_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 0)
+    monkeypatch.setattr(forecasts, "_MAX_NEWTON_STEPS", 1)
+    monkeypatch.setattr(regimes, "_MAX_EM_STEPS", 1)
+    with pytest.raises(ConvergenceError):
+        models.stock_risk_clusters(spark, sample_dir)
+    with pytest.raises(ConvergenceError):
+        forecasts.fit_logistic(spark.range(20), F.col("id").cast("double"), F.col("id") > 12)
+    with pytest.raises(PySparkException, match="did not settle"):
+        models.hidden_rate_regimes(spark, sample_dir).collect()
+
+
 def test_regimes_are_recovered_better_than_by_the_sign_of_each_change(spark):
     rng = np.random.default_rng(0)
     truth = np.repeat(rng.choice([-1, 0, 1], size=(20, 15)), 14, axis=1)
@@ -188,3 +220,14 @@ def test_planted_faults_are_found_and_named_with_few_false_alarms(spark, sample_
         planted = scored[scored["date"] == on]
         assert (planted["is_anomaly"] & (planted["reason"] == reason)).mean() > 0.9
     assert scored[scored["date"] < date(2024, 9, 1)]["is_anomaly"].mean() < 0.01
+
+
+def test_a_gap_of_one_tick_is_no_alarm_even_for_a_cheap_stock(spark, large_sample_dir):
+    bars = read_table(spark, large_sample_dir, "stock_price")
+    gaps = bars.withColumn("gap", F.abs(bars.open - F.lag("close").over(by_date("code"))))
+    scored = outliers.bar_anomalies(bars).where(F.col("reason") != outliers.UNSOUND_PRICES)
+    scored = scored.join(gaps, ["code", "date"]).toArrow().to_pandas()
+    alarms = scored[scored["is_anomaly"]]
+    assert not ((alarms["reason"] == "opening_gap") & (alarms["gap"] < 0.0101)).any()
+    stocks = scored.groupby("code")["is_anomaly"].agg(["mean", "size"])
+    assert stocks[stocks["size"] >= 100]["mean"].max() < 0.05

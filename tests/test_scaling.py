@@ -10,10 +10,11 @@ from quotemill.cli import QUERIES
 from quotemill.operators.increments import bars_for_days
 from quotemill.operators.joins import fits_broadcast, lookup_join
 from quotemill.queries import ingest, loads, macro, market, models, quality
-from quotemill.queries.workspace import cached_records, read_table
+from quotemill.queries.loads_sql import NEW_PROVIDER_BARS
+from quotemill.queries.workspace import SNAPSHOT_DAY, cached_records, provider_feed, read_table
 from quotemill.runtime import scratch_folder, staged, staging_scope
 from quotemill.storage.files import Files
-from tests.helpers import NO_AUTOMATIC_BROADCAST, session_settings
+from tests.helpers import NO_AUTOMATIC_BROADCAST, assert_matches_sql, session_settings
 
 ANALYSES = [n for n, q in QUERIES.items() if q.__module__ in (market.__name__, macro.__name__)]
 
@@ -69,6 +70,24 @@ def test_old_records_are_dropped_before_the_shuffle_if_the_marks_are_few(spark,
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
+def test_the_history_in_a_download_crosses_no_shuffle(spark, sample_dir, capsys):
+    feed, stored = provider_feed(spark, sample_dir), read_table(spark, sample_dir, "stock_price")
+    feed.new_bars(stored, SNAPSHOT_DAY).explain()
+    plan = capsys.readouterr().out
+    to_the_scan = re.search(r"Filter \(isnull\(latest_date(?s:.*?)FileScan.*", plan)
+    assert "records" in to_the_scan[0] and "Exchange" not in to_the_scan[0]
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        assert_matches_sql(feed.new_bars(stored, SNAPSHOT_DAY), sample_dir, NEW_PROVIDER_BARS)
+
+
+@pytest.mark.parametrize("query", [ingest.bars_from_resultsets, market.industry_annual_performance])
+def test_a_small_aggregate_of_a_large_table_is_broadcast(spark, large_sample_dir, capsys, query):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        query(spark, large_sample_dir).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "salt" not in plan
+
+
 def test_repeats_are_dropped_before_the_join_if_the_marks_are_many(plan_of):
     plan = plan_of(loads.rows_after_high_water)
     assert "Broadcast" not in plan and plan.index("SortMergeJoin") < plan.index("WindowGroupLimit")
