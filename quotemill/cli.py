@@ -5,24 +5,32 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.defaults import BENCHMARK, HOME_SERIES
+from quotemill.operators.increments import latest_date
 from quotemill.plans import bootstrap, caches, export, loads, maintenance, refresh, report
+from quotemill.plans.downloads import Period, first_run, reload_period
+from quotemill.plans.profiles import PROFILE_HISTORY, extend_profile_history
+from quotemill.plans.rechecks import update_quality
 from quotemill.queries import deliveries, ingest, macro, market, models, quality
 from quotemill.queries import loads as dry_runs
 from quotemill.runtime import session_builder
+from quotemill.sources.cache_bundles import BUNDLE_QUARANTINE
 from quotemill.sources.csv_files import read_csv_folder
 from quotemill.sources.inputs import Inputs, landed_files
 from quotemill.sources.payloads import PAYLOAD_QUARANTINE
 from quotemill.sources.provider import ProviderFeed
-from quotemill.storage.csv_folder import CsvFolder
-from quotemill.storage.marks import BAR_MARKS
-from quotemill.storage.warehouse import Warehouse
-from quotemill.streaming import bars, monitors, volatility
-from quotemill.streaming.macro import apply_revisions, load_new_months
+from quotemill.storage.csv_folder import CsvFolder, CsvTarget, FixedCsvFolder
+from quotemill.storage.marks import CHECK_MARKS, LOAD_MARKS, marks_of
+from quotemill.storage.table import BUCKETS
+from quotemill.storage.warehouse import SPECS, Warehouse
+from quotemill.streaming import bars, gaps, monitors, volatility
+from quotemill.streaming.macro import OPEN_MACRO_LOAD, apply_revisions, load_new_months
 
 # Each stream, with the table whose rows land in its folder.
 STREAMS = {
@@ -31,13 +39,20 @@ STREAMS = {
     "new-months": ("macro_payloads", load_new_months),
     "macro-revisions": ("macro_payloads", apply_revisions),
     "bar-quality": ("stock_price", monitors.watch_bar_quality),
+    "missing-days": ("stock_price", gaps.watch_missing_days),
     "monthly-volatility": ("stock_price", volatility.track_monthly_volatility),
     "provider-health": ("provider_responses", monitors.watch_provider_health),
 }
 
 # Tables that a warehouse has only once a job or a stream has needed them.
 SIDE_TABLES = (
-    BAR_MARKS,
+    BUNDLE_QUARANTINE,
+    PROFILE_HISTORY,
+    OPEN_MACRO_LOAD,
+    bars.OPEN_BAR_LOAD,
+    gaps.LIVE_MISSING_DAYS,
+    gaps.OPEN_GAPS,
+    gaps.SEEN_CALENDAR,
     PAYLOAD_QUARANTINE,
     maintenance.BAR_QUARANTINE,
     monitors.LIVE_FINDINGS,
@@ -67,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Load everything into a new or an existing warehouse."""
-    inputs, warehouse = _inputs(args), Warehouse(spark, args.warehouse)
+    inputs, warehouse = _inputs(args), _new_warehouse(spark, args)
     options = {"check_quality": not args.no_checks, "benchmark": args.benchmark}
     if inputs.cache_folder and args.no_macro_source:
         files = read_csv_folder(spark, inputs.cache_folder)
@@ -76,24 +91,50 @@ def _bootstrap(spark: SparkSession, args: argparse.Namespace) -> dict:
     return bootstrap.bootstrap(inputs, warehouse, **options)
 
 
+def _first_run(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Cache the downloads as CSV, build the warehouse from the caches, and write the report."""
+    inputs, warehouse = Inputs.in_folder(args.inputs), _new_warehouse(spark, args)
+    cached, reports = FixedCsvFolder(spark, args.caches), FixedCsvFolder(spark, args.out)
+    return first_run(inputs, cached, warehouse, reports, args.today, _period(args), args.benchmark)
+
+
+def _reload(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Load a period again from the downloads, correcting what is stored for it."""
+    inputs, warehouse = Inputs.in_folder(args.inputs), _existing_warehouse(spark, args)
+    return reload_period(inputs, warehouse, args.today, _period(args), args.benchmark)
+
+
+def _profile_history(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Record how the download runs changed each stock's profile."""
+    feed = ProviderFeed.from_inputs(spark, Inputs.in_folder(args.inputs), args.benchmark)
+    return {"versions_written": extend_profile_history(feed, _existing_warehouse(spark, args))}
+
+
+def _latest_date(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Show the latest date among the rows of a table that meet a condition."""
+    rows = _existing_warehouse(spark, args).table(SPECS[args.table]).read()
+    return latest_date(rows, F.expr(args.where), args.column).first().asDict()
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run the daily update."""
     warehouse = Warehouse(spark, args.warehouse)
     result = refresh.daily_refresh(
-        _inputs(args), warehouse, args.today, args.lookback_months, args.benchmark
+        _inputs(args), warehouse, args.today, args.lookback_months, args.benchmark, args.bars_start
     )
     return result._asdict()
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Run the quality checks and replace the findings."""
-    return maintenance.refresh_quality(_existing_warehouse(spark, args), args.benchmark)
+    """Bring the quality findings up to date with the bars written since the last check."""
+    check = maintenance.refresh_quality if args.full else update_quality
+    return check(_existing_warehouse(spark, args), args.benchmark)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Fill missing trading days from the cached bars."""
-    records, _ = loads.read_market_cache(spark, _inputs(args))
     warehouse = _existing_warehouse(spark, args)
+    records, _ = loads.read_market_cache(_inputs(args), warehouse)
     stocks = maintenance.backfill_missing_days(records, warehouse, args.benchmark)
     return dict(zip(stocks.columns[1:], stocks.groupBy().sum().fillna(0).first()))
 
@@ -106,16 +147,17 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> list:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Merge the tables' small files, and list the folders that are no longer in use."""
     warehouse = _existing_warehouse(spark, args)
-    known = (*warehouse.tables, *map(warehouse.table, SIDE_TABLES))
+    marks = (marks_of(t, name) for t in warehouse.tables for name in (LOAD_MARKS, CHECK_MARKS))
+    known = (*warehouse.tables, *map(warehouse.table, SIDE_TABLES), *marks)
     tables = [table for table in known if table.exists()]
     for table in tables:
-        table.compact()
+        table.compact(args.buckets)
     return {table.spec.name: table.superseded_folders() for table in tables}
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Write the standard analyses and the rate-cycle study as CSV."""
-    warehouse, folder = _existing_warehouse(spark, args), CsvFolder(spark, args.out)
+    warehouse, folder = _existing_warehouse(spark, args), _csv_target(spark, args)
     tables = (t.read() for t in (warehouse.stock_price, warehouse.stock_info, warehouse.macro_data))
     figures = report.analysis_report(*tables, folder, args.today, args.benchmark)
     return {"folder": folder.location(), **figures}
@@ -123,7 +165,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Write all bars as CSV in code and date order."""
-    folder = CsvFolder(spark, args.out)
+    folder = _csv_target(spark, args)
     count = export.export_bars(_existing_warehouse(spark, args).stock_price.read(), folder)
     return {"folder": folder.location(), "rows": count}
 
@@ -131,24 +173,24 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _cache_macro(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Write the raw and the filled wide CSV cache of some macro series."""
     payloads = Inputs.in_folder(args.inputs).read(spark, "macro_payloads")
-    folder = CsvFolder(spark, args.out)
-    caches.build_macro_caches(payloads, folder, args.series)
+    folder = _csv_target(spark, args)
+    caches.build_macro_caches(payloads, folder, args.series, args.macro_start, args.macro_end)
     return {"folder": folder.location()}
 
 
 def _cache_market(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Write the four market CSV caches from the provider's responses."""
     feed = ProviderFeed.from_inputs(spark, Inputs.in_folder(args.inputs), args.benchmark)
-    folder = CsvFolder(spark, args.out)
-    replaced = caches.build_market_caches(feed, folder, args.today)
+    folder = _csv_target(spark, args)
+    replaced = caches.build_market_caches(feed, folder, args.today, args.bars_start)
     return {"folder": folder.location(), "replaced": replaced}
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the files that have landed in a folder since the last time."""
     table, start = STREAMS[args.name]
-    landed = landed_files(spark, args.landing, table)
-    start(landed, Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    landed = landed_files(spark, args.landing, table, args.files_per_batch)
+    start(landed, _new_warehouse(spark, args), args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,6 +218,18 @@ def _inputs(args: argparse.Namespace) -> Inputs:
     return Inputs.in_folder(args.inputs, cache_folder=args.cache_folder, **without_macro)
 
 
+def _period(args: argparse.Namespace) -> Period:
+    return Period(**{bound.name: getattr(args, bound.name) for bound in fields(Period)})
+
+
+def _csv_target(spark: SparkSession, args: argparse.Namespace) -> CsvTarget:
+    return (FixedCsvFolder if args.fixed_paths else CsvFolder)(spark, args.out)
+
+
+def _new_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.buckets or BUCKETS)
+
+
 def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(spark, args.warehouse)
     if not warehouse.stock_price.exists():
@@ -196,12 +250,27 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder in which Parquet files land"},
     "--every": {"help": "keep running, with a batch at an interval such as '10 minutes'"},
     "--data": {"required": True, "help": "folder with the tables"},
+    "--caches": {"required": True, "help": "folder to keep the CSV caches in"},
+    "--fixed-paths": {"action": "store_true", "help": "write to <out>/<name>, not a new subfolder"},
+    "--buckets": {"type": int, "help": "hash buckets per year, for tables made or compacted now"},
+    "--files-per-batch": {"type": int, "help": "most landed files to take at a time"},
+    "--full": {"action": "store_true", "help": "check the whole history again"},
+    "--where": {"default": "true", "help": "a Spark SQL condition"},
+    "--column": {"default": "date", "help": "the column with the dates"},
+}
+_PERIOD_OPTIONS = {
+    f"--{bound.name.replace('_', '-')}": {
+        "type": date.fromisoformat,
+        "default": bound.default,
+        "help": "yyyy-MM-dd, inclusive",
+    }
+    for bound in fields(Period)
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     today = {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "yyyy-MM-dd"}
-    known_options = _OPTIONS | {"--today": today}
+    known_options = _OPTIONS | _PERIOD_OPTIONS | {"--today": today}
     parser = argparse.ArgumentParser("quotemill", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
@@ -213,17 +282,26 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     loading = ("--inputs", "--warehouse", "--cache-folder", "--no-macro-source", "--benchmark")
-    command("bootstrap", _bootstrap, *loading, "--no-checks")
-    command("refresh", _refresh, *loading, "--today", "--lookback-months")
+    downloads = ("--inputs", "--warehouse", "--benchmark")
+    ranged, as_csv = (*downloads, "--today", *_PERIOD_OPTIONS), ("--out", "--fixed-paths")
+    command("bootstrap", _bootstrap, *loading, "--no-checks", "--buckets")
+    command("first-run", _first_run, *ranged, "--caches", "--out", "--buckets")
+    command("refresh", _refresh, *loading, "--today", "--lookback-months", "--bars-start")
+    command("reload", _reload, *ranged)
     command("backfill", _backfill, *loading)
-    command("check", _check, "--warehouse", "--benchmark")
+    command("profile-history", _profile_history, *downloads)
+    command("check", _check, "--warehouse", "--benchmark", "--full")
     command("status", _status, "--warehouse")
-    command("compact", _compact, "--warehouse")
-    command("report", _report, "--warehouse", "--out", "--today", "--benchmark")
-    command("export", _export, "--warehouse", "--out")
-    command("cache-macro", _cache_macro, "--inputs", "--out", "--series")
-    command("cache-market", _cache_market, "--inputs", "--out", "--today", "--benchmark")
-    stream = command("stream", _stream, "--landing", "--warehouse", "--every")
+    latest = command("latest-date", _latest_date, "--warehouse", "--where", "--column")
+    latest.add_argument("table", choices=SPECS)
+    command("compact", _compact, "--warehouse", "--buckets")
+    command("report", _report, "--warehouse", *as_csv, "--today", "--benchmark")
+    command("export", _export, "--warehouse", *as_csv)
+    caching = ("--inputs", *as_csv)
+    command("cache-macro", _cache_macro, *caching, "--series", "--macro-start", "--macro-end")
+    command("cache-market", _cache_market, *caching, "--today", "--benchmark", "--bars-start")
+    pacing = ("--every", "--files-per-batch")
+    stream = command("stream", _stream, "--landing", "--warehouse", "--buckets", *pacing)
     stream.add_argument("name", choices=STREAMS)
     query = command("query", _query, "--data", "--today")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")

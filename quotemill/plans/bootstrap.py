@@ -17,7 +17,12 @@ from quotemill.operators.normalize import (
 from quotemill.plans.loads import load_macro, read_market_cache, screened_payloads
 from quotemill.plans.maintenance import refresh_quality
 from quotemill.runtime import run_together, staged, staging_scope
-from quotemill.sources.cache_bundles import decode_once, read_macro_caches, read_market_records
+from quotemill.sources.cache_bundles import (
+    BUNDLE_QUARANTINE,
+    decode_once,
+    read_macro_caches,
+    read_market_records,
+)
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.payloads import required_observations
 from quotemill.storage.csv_folder import CsvFolder
@@ -47,7 +52,7 @@ def bootstrap(
     configured, they come from that cache, and if there is none either, they are left out. Every
     input is opened and checked before anything is written.
     """
-    records, profiles = read_market_cache(warehouse.spark, inputs)
+    records, profiles = read_market_cache(inputs, warehouse)
     if inputs.macro_payloads is None:
         macro_step = _macro_from_cache(warehouse)
     else:
@@ -62,15 +67,20 @@ def bootstrap_from_files(
     warehouse: Warehouse,
     check_quality: bool = True,
     benchmark: str = BENCHMARK,
+    macro: DataFrame | None = None,
 ) -> dict[str, int]:
-    """Like ``bootstrap``, but offline: everything comes from bundles of CSV cache files."""
-    pieces = decode_once(files)
-    market = read_market_records(pieces)
+    """Like ``bootstrap``, but offline: everything comes from bundles of CSV cache files.
+
+    Rows given as ``macro`` take the place of the bundles' wide macro caches.
+    """
+    pieces, quarantine = decode_once(files), warehouse.table(BUNDLE_QUARANTINE)
+    market = read_market_records(pieces, quarantine)
     records = keyed_records(market.raw_bars())
     profiles = normalize_instruments(market.raw_profiles(), watchlist)
 
     def macro_step() -> int:
-        return warehouse.macro_data.upsert(read_macro_caches(pieces))
+        values = read_macro_caches(pieces, quarantine) if macro is None else macro
+        return warehouse.macro_data.upsert(values)
 
     return _full_load(warehouse, macro_step, records, profiles, check_quality, benchmark)
 
@@ -82,7 +92,7 @@ def reload(inputs: Inputs, warehouse: Warehouse, benchmark: str = BENCHMARK) ->
     If the refresh fails, that is logged and the load stands.
     """
     before = warehouse.sizes().select("table_name", F.col("n_rows").alias("rows_before"))
-    records, profiles = read_market_cache(warehouse.spark, inputs)
+    records, profiles = read_market_cache(inputs, warehouse)
     parsed = screened_payloads(inputs, warehouse)
     macro_step = _macro_from_payloads(parsed, warehouse)
     _full_load(warehouse, macro_step, records, profiles, check_quality=True, benchmark=benchmark)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.defaults import HOME_SERIES, MACRO_START
+from quotemill.defaults import BARS_START, HOME_SERIES, MACRO_START
 from quotemill.errors import InputError
 from quotemill.operators.monthly import fill_wide, resample_month_end, to_wide
 from quotemill.runtime import staged, staging_scope
@@ -16,7 +16,7 @@ from quotemill.schemas import BAR_FIELDS
 from quotemill.sources import cache_bundles as bundles
 from quotemill.sources.payloads import required_observations, screen_payloads
 from quotemill.sources.provider import ProviderFeed
-from quotemill.storage.csv_folder import CsvFolder
+from quotemill.storage.csv_folder import CsvTarget
 
 logger = logging.getLogger(__name__)
 
@@ -28,13 +28,11 @@ MARKET_CACHES = {
 }
 MACRO_CACHES = {"raw": bundles.RAW_MACRO_FILE, "clean": bundles.MACRO_FILE}
 
-_SHAPE = "cache_name string, n_rows bigint, n_columns int, n_codes bigint"
-
 
 @staging_scope()
 def build_macro_caches(
     payloads: DataFrame,
-    folder: CsvFolder,
+    folder: CsvTarget,
     series_ids: Sequence[str] = HOME_SERIES,
     start: date = MACRO_START,
     end: date | None = None,
@@ -47,8 +45,11 @@ def build_macro_caches(
     folder.publish({MACRO_CACHES[name]: rows.orderBy("date") for name, rows in panels.items()})
 
 
-def build_market_caches(feed: ProviderFeed, folder: CsvFolder, today: date) -> bool:
-    """Replace the four market caches and return true.
+@staging_scope()
+def build_market_caches(
+    feed: ProviderFeed, folder: CsvTarget, end: date, start: date = BARS_START
+) -> bool:
+    """Replace the four market caches and return true. Later downloads of a bar come later.
 
     If no run has the benchmark, the earlier caches stay, and false is returned.
     """
@@ -57,7 +58,7 @@ def build_market_caches(feed: ProviderFeed, folder: CsvFolder, today: date) -> b
     except InputError as error:
         logger.warning("The market caches are left as they are. %s", error)
         return False
-    records = feed.bar_records(end=today)
+    records = staged(feed.bar_records(end, start)).orderBy("run_id", "request_code", "record_no")
     is_index = F.col("request_code") == feed.benchmark
     folder.publish(
         {
@@ -70,15 +71,11 @@ def build_market_caches(feed: ProviderFeed, folder: CsvFolder, today: date) -> b
     return True
 
 
-def market_cache_shapes(folder: CsvFolder) -> DataFrame:
+def market_cache_shapes(folder: CsvTarget) -> DataFrame:
     """Records, columns and distinct codes of each market cache, measured on its files.
 
-    Caches that have never been written count as empty.
+    A cache that has never been written is an error.
     """
-    if not folder.exists():
-        headers = bundles.MARKET_HEADERS
-        empty = [(name, 0, len(headers[file]), 0) for name, file in MARKET_CACHES.items()]
-        return folder.spark.createDataFrame(empty, _SHAPE)
 
     def shape(name: str, rows: DataFrame) -> DataFrame:
         return rows.agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.runtime import run_together
 from quotemill.schemas import BAR_KEY
-from quotemill.storage.csv_folder import CsvFolder
+from quotemill.storage.csv_folder import CsvTarget
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def preview(rows: DataFrame, order: Sequence[str], size: int = 5) -> DataFrame:
     return head.unionByName(tail).orderBy("part", *order).limit(2 * size)
 
 
-def export_bars(bars: DataFrame, folder: CsvFolder) -> int:
+def export_bars(bars: DataFrame, folder: CsvTarget) -> int:
     """Replace the export, log a preview of it, and return its row count.
 
     Each file holds a range of codes and dates, and the files' names sort like their ranges.
@@ -44,7 +44,7 @@ def export_bars(bars: DataFrame, folder: CsvFolder) -> int:
     return count
 
 
-def numbered_export(folder: CsvFolder) -> DataFrame:
+def numbered_export(folder: CsvTarget) -> DataFrame:
     """The export read back, with ``row_no``: each record's place across the files, from 1.
 
     Records are numbered within their file. Only the list of files is summed up in one place.

@@ -1,19 +1,21 @@
 """Incremental loads. They append only what is past the high-water marks, so reruns add nothing."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from quotemill.defaults import BENCHMARK
+from quotemill.defaults import BARS_START, BENCHMARK
 from quotemill.operators.increments import new_bars, new_months
 from quotemill.operators.normalize import keyed_records, normalize_instruments, typed_profiles
 from quotemill.runtime import run_together
-from quotemill.sources.cache_bundles import decode_once, read_market_records
+from quotemill.sources.cache_bundles import BUNDLE_QUARANTINE, decode_once, read_market_records
 from quotemill.sources.csv_files import read_csv_folder
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.payloads import PAYLOAD_QUARANTINE, observations, screen_payloads
 from quotemill.sources.provider import ProviderFeed
-from quotemill.storage.marks import latest_bar_dates
+from quotemill.storage.marks import latest_dates
 from quotemill.storage.warehouse import LogEntry, Warehouse
 
 # Notes in the update log.
@@ -37,7 +39,7 @@ def load_macro(parsed: DataFrame, warehouse: Warehouse, lookback_months: int = 0
     """
     table = warehouse.macro_data
     load = warehouse.begin_load(table)
-    months = new_months(observations(parsed, start=None), table.read(), lookback_months)
+    months = new_months(observations(parsed, start=None), latest_dates(table), lookback_months)
     write = table.upsert if lookback_months else table.append
     submitted = write(months, batch=load)
     warehouse.log([LogEntry("macro_data", submitted, MACRO_NOTE)], load)
@@ -45,25 +47,32 @@ def load_macro(parsed: DataFrame, warehouse: Warehouse, lookback_months: int = 0
 
 
 def load_from_provider(
-    inputs: Inputs, warehouse: Warehouse, today: date, benchmark: str = BENCHMARK
+    inputs: Inputs,
+    warehouse: Warehouse,
+    today: date,
+    benchmark: str = BENCHMARK,
+    start: date = BARS_START,
 ) -> int:
     """Add the provider's new bars, refresh all profiles, and return the number of bars added."""
     feed = ProviderFeed.from_inputs(warehouse.spark, inputs, benchmark)
     feed.require_usable_run()
-    records, profiles = feed.keyed_records(end=today), typed_profiles(feed.profiles())
-    return _load_market(warehouse, records, profiles, PROVIDER_BARS_NOTE, PROVIDER_PROFILES_NOTE)
+    bars, profiles = partial(feed.new_bars, end=today, start=start), typed_profiles(feed.profiles())
+    return _load_market(warehouse, bars, profiles, PROVIDER_BARS_NOTE, PROVIDER_PROFILES_NOTE)
 
 
 def load_from_cache(inputs: Inputs, warehouse: Warehouse) -> int:
     """Add the cache's new bars, refresh all profiles, and return the number of bars added."""
-    records, profiles = read_market_cache(warehouse.spark, inputs)
-    return _load_market(warehouse, records, profiles, CACHED_BARS_NOTE, CACHED_PROFILES_NOTE)
+    records, profiles = read_market_cache(inputs, warehouse)
+    bars = partial(new_bars, records)
+    return _load_market(warehouse, bars, profiles, CACHED_BARS_NOTE, CACHED_PROFILES_NOTE)
 
 
-def read_market_cache(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+def read_market_cache(inputs: Inputs, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Keyed bar records and clean profiles: from the CSV folder if there is one, else Parquet."""
+    spark = warehouse.spark
     if inputs.cache_folder:
-        records = read_market_records(decode_once(read_csv_folder(spark, inputs.cache_folder)))
+        pieces = decode_once(read_csv_folder(spark, inputs.cache_folder))
+        records = read_market_records(pieces, warehouse.table(BUNDLE_QUARANTINE))
         bars, profiles = records.raw_bars(), records.raw_profiles()
     else:
         bars, profiles = inputs.read(spark, "raw_bars"), inputs.read(spark, "raw_profiles")
@@ -72,7 +81,7 @@ def read_market_cache(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, D
 
 def _load_market(
     warehouse: Warehouse,
-    records: DataFrame,
+    bars_past: Callable[[DataFrame], DataFrame],
     profiles: DataFrame,
     bars_note: str,
     profiles_note: str,
@@ -81,7 +90,7 @@ def _load_market(
     load = warehouse.begin_load(table)
     added, refreshed = run_together(
         warehouse.spark,
-        lambda: table.append(new_bars(records, latest_bar_dates(table)), load),
+        lambda: table.append(bars_past(latest_dates(table)), load),
         lambda: warehouse.stock_info.upsert(profiles),
     )
     bars_entry = LogEntry("stock_price", added, bars_note)

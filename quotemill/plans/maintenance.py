@@ -14,7 +14,7 @@ from quotemill.operators.increments import bars_for_days
 from quotemill.operators.quality import findings, findings_per_check
 from quotemill.runtime import staged
 from quotemill.schemas import LONG, RAW_BARS, STRING, schema_of
-from quotemill.storage.table import TableSpec
+from quotemill.storage.table import BatchId, TableSpec
 from quotemill.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,9 +33,19 @@ def refresh_quality(
 
     Findings never fail the job. Their ids are unique but not dense, which would cost a sort.
     """
-    found = findings(warehouse.stock_price.read(), benchmark, threshold)
+    check = BatchId(check_source(benchmark, threshold), warehouse.stock_price.version())
+    found = findings(warehouse.stock_price.read_version(check.number), benchmark, threshold)
     stamps = {"id": F.monotonically_increasing_id() + 1, "created_at": F.current_timestamp()}
-    warehouse.data_quality.replace(found.withColumns(stamps))
+    warehouse.data_quality.replace(found.withColumns(stamps), check)
+    return count_findings(warehouse)
+
+
+def check_source(benchmark: str, threshold: float) -> str:
+    """The name under which ``data_quality`` records the version of the bars that it covers."""
+    return f"checks against {benchmark} with jumps over {threshold}"
+
+
+def count_findings(warehouse: Warehouse) -> dict[str, int]:
     counts = dict(sorted(findings_per_check(warehouse.data_quality.read()).collect()))
     logger.info("Quality findings: %s.", counts)
     return counts

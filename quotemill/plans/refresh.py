@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.defaults import BENCHMARK
+from quotemill.defaults import BARS_START, BENCHMARK
 from quotemill.operators.audits import FALLBACK_PREFIX, SKIP_PREFIX
 from quotemill.plans.loads import load_from_cache, load_from_provider, load_macro, screened_payloads
 from quotemill.runtime import staging_scope
@@ -30,6 +30,7 @@ def daily_refresh(
     today: date,
     lookback_months: int = 0,
     benchmark: str = BENCHMARK,
+    bars_start: date = BARS_START,
 ) -> RefreshResult:
     """Add new macro months and new bars, refresh the profiles, and log each load.
 
@@ -49,7 +50,8 @@ def daily_refresh(
         macro_rows = load_macro(screened_payloads(inputs, warehouse), warehouse, lookback_months)
 
     try:
-        bar_rows, used_cache = load_from_provider(inputs, warehouse, today, benchmark), False
+        bar_rows = load_from_provider(inputs, warehouse, today, benchmark, bars_start)
+        used_cache = False
     except Exception as error:
         logger.warning("The provider source failed, so the cache is used: %s", error)
         bar_rows, used_cache = load_from_cache(inputs, warehouse), True

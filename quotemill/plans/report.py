@@ -14,7 +14,7 @@ from quotemill.analytics.risk import monthly_return_volatility
 from quotemill.defaults import BENCHMARK, EXCHANGE_RATE, POLICY_RATE
 from quotemill.functions.changes import CUT, HIKE
 from quotemill.operators.pairs import align_two
-from quotemill.storage.csv_folder import CsvFolder
+from quotemill.storage.csv_folder import CsvTarget
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def analysis_report(
     bars: DataFrame,
     profiles: DataFrame,
     macro: DataFrame,
-    folder: CsvFolder,
+    folder: CsvTarget,
     as_of: date,
     benchmark: str = BENCHMARK,
 ) -> dict[str, float | None]:

@@ -35,7 +35,8 @@ def macro_cache_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide macro caches of all bundles as one long table."""
     files = read_table(spark, data_dir, "cache_files")
     macro_files = files.where(files.file_name == cache_bundles.MACRO_FILE)
-    return cache_bundles.read_macro_caches(cache_bundles.decode_once(macro_files))
+    quarantine = empty_warehouse(spark).table(cache_bundles.BUNDLE_QUARANTINE)
+    return cache_bundles.read_macro_caches(cache_bundles.decode_once(macro_files), quarantine)
 
 
 def observations_from_json(

@@ -107,19 +107,24 @@ LEFT JOIN (SELECT payload_id, count(*) AS n, count(date) AS dated, count(value)
 
 RESAMPLE_MONTH_END = f"WITH observed AS ({OBSERVATIONS_FROM_JSON}) {month_values('observed')}"
 
-MACRO_PANEL = f"""
-WITH months AS ({RESAMPLE_MONTH_END}),
-panel AS (
-    SELECT date, series_id, m.value IS NULL AS filled,
-           coalesce(m.value, lag(m.value) OVER w, lag(m.value, 2) OVER w) AS value
-    FROM (SELECT series_id, unnest((SELECT list(DISTINCT date) FROM months)) AS date
-          FROM (SELECT DISTINCT series_id FROM months))
-    LEFT JOIN months m USING (series_id, date)
-    WINDOW w AS (PARTITION BY series_id ORDER BY date))
-SELECT date, series_id, value, filled FROM panel WHERE value IS NOT NULL
-"""
 
-_ANSWERS = """
+def panel(observations: str) -> str:
+    """The filled monthly panel of the rows of the query ``observations``."""
+    return f"""
+        WITH months AS (WITH observed AS ({observations}) {month_values("observed")}),
+        panel AS (
+            SELECT date, series_id, m.value IS NULL AS filled,
+                   coalesce(m.value, lag(m.value) OVER w, lag(m.value, 2) OVER w) AS value
+            FROM (SELECT series_id, unnest((SELECT list(DISTINCT date) FROM months)) AS date
+                  FROM (SELECT DISTINCT series_id FROM months))
+            LEFT JOIN months m USING (series_id, date)
+            WINDOW w AS (PARTITION BY series_id ORDER BY date))
+        SELECT date, series_id, value, filled FROM panel WHERE value IS NOT NULL"""
+
+
+MACRO_PANEL = panel(OBSERVATIONS_FROM_JSON)
+
+ANSWERS = """
 WITH attempts AS (
     SELECT DISTINCT * FROM provider_responses
     WHERE attempt <= 3 AND run_id IN (
@@ -133,7 +138,7 @@ answers AS (
 _BAR_CELLS = ", ".join(f"cells[list_position(field_names, '{f}')] AS {f}" for f in BAR_FIELDS)
 
 BARS_FROM_RESULTSETS = f"""
-{_ANSWERS},
+{ANSWERS},
 listed AS (
     SELECT run_id, code AS request_code, field_names, unnest(records) AS cells,
            CAST(generate_subscripts(records, 1) AS INTEGER) AS record_no
@@ -152,7 +157,7 @@ QUALIFY row_number() OVER (
 """
 
 INGEST_LOG = f"""
-{_ANSWERS},
+{ANSWERS},
 outcomes AS (
     SELECT run_id, code, kind, 'success' AS status, attempt AS attempts,
            coalesce(len(records), 0) AS n_rows, 'success' AS message
@@ -167,7 +172,7 @@ WHERE kind = 'bars' AND code <> 'sh.000300' AND code IN (SELECT code FROM watchl
 """
 
 INSTRUMENT_PROFILE = f"""
-{_ANSWERS},
+{ANSWERS},
 latest AS (
     SELECT code, kind, field_names, records[1] AS cells FROM answers
     QUALIFY row_number() OVER (PARTITION BY code, kind ORDER BY run_id DESC) = 1)

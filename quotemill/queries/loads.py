@@ -2,11 +2,14 @@
 
 import logging
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotemill.defaults import BANKING_INDUSTRY, BENCHMARK, POLICY_RATE
 from quotemill.operators import increments
-from quotemill.plans import bootstrap, refresh
+from quotemill.plans import bootstrap, downloads, profiles, refresh
 from quotemill.plans.loads import load_from_cache, load_macro, screened_payloads
 from quotemill.queries import ingest
 from quotemill.queries.workspace import (
@@ -14,15 +17,26 @@ from quotemill.queries.workspace import (
     cached_records,
     empty_warehouse,
     figures_frame,
+    provider_feed,
     read_table,
     read_tables,
     warehouse_copy,
 )
+from quotemill.runtime import scratch_folder
 from quotemill.sources.inputs import Inputs
+from quotemill.storage.csv_folder import FixedCsvFolder
 from quotemill.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
+# The period that the dry run of a reload repairs unless it is given another.
+REPAIR_PERIOD = downloads.Period(
+    bars_start=date(2024, 12, 2),
+    bars_end=date(2024, 12, 31),
+    macro_start=date(2020, 1, 1),
+    macro_end=date(2024, 10, 31),
+)
+
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new warehouse from the raw records and payloads; return row and finding counts."""
@@ -44,6 +58,58 @@ def reload_existing_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.reload(Inputs.in_folder(data_dir), warehouse_copy(spark, data_dir))
 
 
+def download_load_analyze(
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """From downloads over CSV caches and a new warehouse to the report; return their figures."""
+    caches, reports = (FixedCsvFolder(spark, scratch_folder(spark, n)) for n in ("csv", "report"))
+    inputs, warehouse = Inputs.in_folder(data_dir), empty_warehouse(spark)
+    figures = downloads.first_run(inputs, caches, warehouse, reports, today)
+    return figures_frame(spark, figures, "value", "double")
+
+
+def reload_date_range(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = SNAPSHOT_DAY,
+    period: downloads.Period = REPAIR_PERIOD,
+) -> DataFrame:
+    """All closes and macro values after loading one period again from the downloads."""
+    warehouse = warehouse_copy(spark, data_dir)
+    downloads.reload_period(Inputs.in_folder(data_dir), warehouse, today, period)
+    closes, values = (
+        table.read().select(F.lit(table.spec.name), *table.spec.key, column)
+        for table, column in ((warehouse.stock_price, "adj_close"), (warehouse.macro_data, "value"))
+    )
+    return closes.union(values).toDF("table_name", "item", "date", "value")
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each stock's name, industry and listing date, with the runs it held for."""
+    warehouse = warehouse_copy(spark, data_dir)
+    profiles.extend_profile_history(provider_feed(spark, data_dir), warehouse)
+    return warehouse.table(profiles.PROFILE_HISTORY).read()
+
+
+def latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fresh six parts of the warehouse are. ``increments.latest_date`` probes any other."""
+    bars, macro, stocks = read_tables(spark, data_dir, "stock_price", "macro_data", "stock_info")
+    early_benchmark = (F.col("code") == BENCHMARK) & (F.col("date") < date(2024, 1, 1))
+    probes = {
+        "all_bars": (bars,),
+        "benchmark_before_2024": (bars, early_benchmark),
+        "zero_close": (bars, F.col("close") == 0),
+        "policy_rate": (macro, F.col("series_id") == POLICY_RATE),
+        "unknown_series": (macro, F.col("series_id") == "NO_SUCH_SERIES"),
+        "newest_bank": (stocks, F.col("industry").contains(BANKING_INDUSTRY), "list_date"),
+    }
+    answers = (
+        increments.latest_date(*probe).select(F.lit(name).alias("probe"), "latest_date")
+        for name, probe in probes.items()
+    )
+    return reduce(DataFrame.unionByName, answers)
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the tables that are missing; return the size and latest date of all five."""
     return warehouse_copy(spark, data_dir).create_tables().sizes()

@@ -1,13 +1,19 @@
 """The results of ``loads`` in DuckDB SQL."""
 
+from quotemill.queries.deliveries_sql import ANALYSIS_REPORT
 from quotemill.queries.ingest_sql import (
+    ANSWERS,
+    INSTRUMENT_PROFILE,
     MACRO_PANEL,
     NORMALIZE_BARS,
     NORMALIZE_INSTRUMENTS,
+    OBSERVATIONS_FROM_JSON,
     PROVIDER_BARS,
     RESAMPLE_MONTH_END,
     USABLE_OBSERVATIONS,
+    day,
     month_values,
+    panel,
 )
 from quotemill.queries.quality_sql import findings
 
@@ -128,3 +134,66 @@ SELECT 3, 'stock_info', count(DISTINCT code), (SELECT count(*) FROM ({UPSERT_INS
        'refresh stock_info via provider API'
 FROM watchlist
 """
+
+DOWNLOAD_LOAD_ANALYZE = f"""
+WITH stock_price AS ({PROVIDER_BARS}),
+macro_data AS (SELECT date, series_id, value FROM ({MACRO_PANEL})),
+stock_info AS (
+    SELECT code, nullif(code_name, '') AS name, nullif(industry, '') AS industry,
+           {day("ipo_date")} AS list_date
+    FROM ({INSTRUMENT_PROFILE}))
+SELECT * FROM ({ANALYSIS_REPORT})
+UNION ALL SELECT 'macro_rows', count(*) FROM macro_data
+UNION ALL SELECT 'stock_price_rows', count(*) FROM stock_price
+UNION ALL SELECT 'stock_info_rows', count(*) FROM stock_info
+UNION ALL SELECT 'dq_' || check_name, count(*) FROM ({findings("stock_price")}) GROUP BY check_name
+"""
+
+_REPAIRED_BARS = f"FROM ({PROVIDER_BARS}) WHERE date BETWEEN '2024-12-02' AND '2024-12-31'"
+_REPAIRED_MONTHS = panel(
+    f"FROM ({OBSERVATIONS_FROM_JSON}) WHERE date BETWEEN '2020-01-01' AND '2024-10-31'"
+)
+
+RELOAD_DATE_RANGE = f"""
+SELECT 'stock_price' AS table_name, code AS item, date, adj_close AS value
+FROM ({merged("stock_price", _REPAIRED_BARS, "code, date")})
+UNION ALL
+SELECT 'macro_data', series_id, date, value
+FROM ({merged("macro_data", _REPAIRED_MONTHS, "series_id, date")})
+"""
+
+LATEST_DATE = """
+SELECT 'all_bars' AS probe, max(date) AS latest_date FROM stock_price
+UNION ALL SELECT 'benchmark_before_2024', max(date) FROM stock_price
+          WHERE code = 'sh.000300' AND year(date) < 2024
+UNION ALL SELECT 'zero_close', max(date) FROM stock_price WHERE close = 0
+UNION ALL SELECT 'policy_rate', max(date) FROM macro_data WHERE series_id = 'FEDFUNDS'
+UNION ALL SELECT 'unknown_series', max(date) FROM macro_data WHERE series_id = 'NO_SUCH_SERIES'
+UNION ALL SELECT 'newest_bank', max(list_date) FROM stock_info WHERE industry LIKE '%货币金融服务%'
+"""
+
+PROFILE_HISTORY = f"""
+{ANSWERS},
+lookups AS (
+    SELECT code, run_id, kind, records[1][list_position(field_names, 'code_name')] AS name,
+           records[1][list_position(field_names, 'industry')] AS industry,
+           {day("records[1][list_position(field_names, 'ipoDate')]")} AS list_date
+    FROM answers SEMI JOIN watchlist USING (code)
+    WHERE kind IN ('basic', 'industry') AND len(records) > 0),
+states AS (
+    SELECT code, name, industry, list_date, NULL AS from_run FROM stock_info
+    UNION
+    SELECT r.code, if(b.code IS NULL, s.name, b.name), if(i.code IS NULL, s.industry, i.industry),
+           if(b.code IS NULL, s.list_date, b.list_date), r.run_id
+    FROM lookups r
+    LEFT JOIN stock_info s ON s.code = r.code
+    ASOF LEFT JOIN (FROM lookups WHERE kind = 'basic') b ON b.code = r.code AND b.run_id <= r.run_id
+    ASOF LEFT JOIN (FROM lookups WHERE kind = 'industry') i
+    ON i.code = r.code AND i.run_id <= r.run_id),
+changes AS (
+    FROM states WINDOW w AS (PARTITION BY code ORDER BY from_run NULLS FIRST)
+    QUALIFY lag((name, industry, list_date)) OVER w IS DISTINCT FROM (name, industry, list_date))
+SELECT code, CAST(row_number() OVER w AS INTEGER) AS version, name, industry, list_date, from_run,
+       lead(from_run) OVER w AS to_run
+FROM changes WINDOW w AS (PARTITION BY code ORDER BY from_run NULLS FIRST)
+"""

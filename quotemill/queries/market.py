@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.analytics import industries, performance, prices, risk, sketches, splits
+from quotemill.analytics import industries, momentum, performance, prices, risk, sketches, splits
 from quotemill.operators import calendar, returns
 from quotemill.queries.workspace import SNAPSHOT_DAY, read_table, read_tables
 
@@ -77,6 +77,11 @@ def top_excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.top_excess_returns(bars, profiles)
 
 
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five monthly portfolios from past losers to past winners, against the benchmark."""
+    return momentum.momentum_backtest(read_table(spark, data_dir, "stock_price"))
+
+
 def market_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's alpha and beta against the benchmark in each year."""
     return performance.market_model(read_table(spark, data_dir, "stock_price"))

@@ -163,3 +163,30 @@ SELECT industry, coalesce(direction, 'unknown') AS cycle_type, count(*) AS n_ret
        avg(ret) AS avg_return, stddev_pop(ret) AS volatility
 FROM ({STOCK_RETURNS}) LEFT JOIN months ON ym = strftime(date, '%Y-%m') GROUP BY ALL
 """
+
+MOMENTUM_BACKTEST = """
+WITH prices AS (
+    SELECT code, date_trunc('month', date) AS m, arg_max(adj_close, date) AS p
+    FROM stock_price WHERE adj_close > 0 GROUP BY ALL),
+market AS (
+    SELECT a.m, a.p / b.p - 1 AS market_return
+    FROM prices a JOIN prices b ON a.code = b.code AND a.m = b.m + INTERVAL 1 MONTH
+    WHERE a.code = 'sh.000300'),
+members AS (
+    SELECT market.*, a.code, coalesce(c.p / a.p - 1, 0) AS ret,
+           CAST(ceil(5 * row_number() OVER (PARTITION BY market.m ORDER BY a.p / b.p, a.code)
+                     / count(*) OVER (PARTITION BY market.m)) AS INTEGER) AS portfolio
+    FROM market
+    JOIN prices a ON a.m = market.m - INTERVAL 1 MONTH AND a.code <> 'sh.000300'
+    JOIN prices b ON b.m = market.m - INTERVAL 7 MONTH AND b.code = a.code
+    LEFT JOIN prices c ON c.m = market.m AND c.code = a.code)
+SELECT strftime(now.m, '%Y-%m') AS ym, now.portfolio, count(*) AS n_stocks,
+       count(*) - count(earlier.code) AS n_entered, avg(now.ret) AS portfolio_return,
+       avg(now.ret) - max(now.market_return) AS excess_return,
+       product(1 + avg(now.ret)) OVER (PARTITION BY now.portfolio ORDER BY now.m) AS wealth
+FROM members now
+LEFT JOIN members earlier
+ON earlier.code = now.code AND earlier.portfolio = now.portfolio
+   AND earlier.m = now.m - INTERVAL 1 MONTH
+GROUP BY now.m, now.portfolio
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.analytics.sketches import feed_distincts
 from quotemill.operators import audits, calendar, quality
-from quotemill.plans import maintenance
+from quotemill.plans import maintenance, rechecks
 from quotemill.queries.ingest import normalize_bars
 from quotemill.queries.workspace import (
     SNAPSHOT_DAY,
@@ -28,6 +28,15 @@ def quality_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.data_quality.read().drop("id", "created_at")
 
 
+def incremental_quality_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``data_quality`` after a full check, a merge of the cached bars, and a check of those."""
+    warehouse = warehouse_copy(spark, data_dir)
+    maintenance.refresh_quality(warehouse)
+    warehouse.stock_price.upsert(normalize_bars(spark, data_dir))
+    rechecks.update_quality(warehouse)
+    return warehouse.data_quality.read().drop("id", "created_at")
+
+
 def findings_per_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many findings each check has, without storing them."""
     return quality.findings_per_check(quality.findings(read_table(spark, data_dir, "stock_price")))

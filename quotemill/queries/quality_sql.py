@@ -32,6 +32,12 @@ def findings(bars: str) -> str:
 
 QUALITY_TABLE_REFRESH = findings("stock_price")
 
+INCREMENTAL_QUALITY_REFRESH = f"""
+WITH cached AS ({NORMALIZE_BARS}),
+merged AS (FROM cached UNION ALL FROM stock_price ANTI JOIN cached USING (code, date))
+{findings("merged")}
+"""
+
 FINDINGS_PER_CHECK = f"""
 SELECT check_name, count(*) AS cnt FROM ({QUALITY_TABLE_REFRESH}) GROUP BY check_name
 """

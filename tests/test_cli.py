@@ -1,7 +1,6 @@
 """A warehouse's life through the command line."""
 
 import json
-import os
 import re
 from pathlib import Path
 
@@ -9,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotemill.cli import QUERIES, main
-from tests.helpers import raw_bar, write_table
+from tests.helpers import raw_bar, samples, write_table
 
 
 @pytest.fixture
@@ -23,7 +22,7 @@ def run(spark, capsys):
 
 @pytest.fixture
 def inputs() -> tuple:
-    return "--inputs", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return "--inputs", samples("sf0.001")
 
 
 def test_build_update_check_and_deliver(run, inputs, tmp_path):
@@ -56,6 +55,19 @@ def test_cache_the_downloads_and_build_offline(run, inputs, tmp_path):
     assert all(run("bootstrap", *inputs, "--warehouse", tmp_path / "w", *offline).values())
 
 
+def test_start_with_a_period_and_load_the_rest_later(run, inputs, tmp_path):
+    warehouse, today = ("--warehouse", tmp_path / "warehouse"), ("--today", "2025-01-10")
+    folders = ("--caches", tmp_path / "caches", "--out", tmp_path / "report")
+    run("first-run", *inputs, *warehouse, *today, *folders, "--bars-end", "2024-12-20")
+    assert run("latest-date", "stock_price", *warehouse) == {"latest_date": "2024-12-20"}
+    assert (tmp_path / "report" / "yield_spread" / "part-00000.csv").exists()
+
+    run("reload", *inputs, *warehouse, *today, "--bars-start", "2024-12-21")
+    of_2024 = run("latest-date", "stock_price", *warehouse, "--where", "year(date) = 2024")
+    assert of_2024 == {"latest_date": "2024-12-31"}
+    assert run("profile-history", *inputs, *warehouse)["versions_written"]
+
+
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         run("check", "--warehouse", tmp_path / "absent")

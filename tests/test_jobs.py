@@ -12,12 +12,13 @@ from quotemill import runtime
 from quotemill.defaults import BENCHMARK
 from quotemill.errors import InputError
 from quotemill.operators.normalize import keyed_records
-from quotemill.plans import bootstrap, caches, export, maintenance, report
+from quotemill.plans import bootstrap, caches, downloads, export, maintenance, profiles, report
+from quotemill.plans.loads import load_from_provider
 from quotemill.plans.refresh import daily_refresh
 from quotemill.sources.csv_files import read_csv_folder
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.provider import ProviderFeed
-from quotemill.storage.csv_folder import CsvFolder
+from quotemill.storage.csv_folder import CsvFolder, FixedCsvFolder
 from quotemill.storage.warehouse import LATE_NOTE
 from tests.helpers import (
     Stopped,
@@ -28,6 +29,7 @@ from tests.helpers import (
     log_of,
     monthly,
     payload,
+    profile,
     raw_bar,
     response,
     rows_of,
@@ -166,6 +168,26 @@ def test_a_provider_without_the_benchmark_means_the_cache(inputs, warehouse):
     ]
 
 
+@pytest.mark.parametrize(
+    ("broken", "closes"), [("stock_price", [10.0, 15.0]), ("stock_info", [99.0, 16.0])]
+)
+def test_a_provider_that_fails_in_mid_write_is_followed_by_the_cache(
+    inputs, warehouse, monkeypatch, broken, closes
+):
+    def fail_while_writing(*args):
+        with stop_before_writing(broken, OSError):
+            return load_from_provider(*args)
+
+    monkeypatch.setattr("quotemill.plans.refresh.load_from_provider", fail_while_writing)
+    assert daily_refresh(inputs, warehouse, TODAY).used_cache
+    bars = warehouse.stock_price.read()
+    assert_rows(bars.where("code = 'A'").select("close"), zip(closes))
+    assert_rows(warehouse.stock_info.read().select("name"), [("cached name",), (None,)])
+    *loads, fallback = (entry for entry in log_of(warehouse) if entry[0] == "stock_price")
+    assert sum(count for _, count, _ in loads) == bars.count()
+    assert fallback[2] == "fallback: local cache (OSError)"
+
+
 def test_a_refresh_fails_with_its_macro_step_or_with_both_market_sources(inputs, warehouse):
     nowhere = f"{inputs.raw_bars}.gone"
     for broken in (
@@ -204,9 +226,70 @@ def test_a_warehouse_can_be_rebuilt_from_the_caches_written(spark, inputs, wareh
     assert_refreshed_from_provider(warehouse)
 
 
-def test_caches_that_were_never_written_count_as_empty(spark, tmp_path):
-    shapes = caches.market_cache_shapes(CsvFolder(spark, str(tmp_path)))
-    assert_rows(shapes, [(name, 0, n, 0) for name, n in zip(caches.MARKET_CACHES, (7, 7, 5, 5))])
+def test_caches_that_were_never_written_cannot_be_measured(spark, tmp_path):
+    with pytest.raises(InputError):
+        caches.market_cache_shapes(CsvFolder(spark, str(tmp_path)))
+
+
+def test_a_first_run_can_be_repeated_even_without_the_provider(spark, inputs, warehouse, tmp_path):
+    def run(cache_folder: str) -> dict:
+        cached, reports = (FixedCsvFolder(spark, str(tmp_path / n)) for n in (cache_folder, "out"))
+        return downloads.first_run(inputs, cached, warehouse, reports, TODAY)
+
+    figures = run("caches")
+    assert run("caches") == figures
+    parts = (tmp_path / "caches" / caches.MARKET_CACHES["stock_bars"]).glob("*.csv")
+    assert "".join(part.read_text() for part in parts).count("2024-01-05,A") == 1
+    assert len(list((tmp_path / "caches").iterdir())) == 5
+
+    write_table(Path(inputs.raw_bars).parent, "provider_responses", [response("A", [])])
+    assert run("caches") == figures
+    assert_refreshed_from_provider(warehouse)
+    with pytest.raises(InputError):
+        run("no earlier caches")
+
+
+def test_reloading_a_period_leaves_the_rest_alone(inputs, warehouse):
+    bootstrap.bootstrap(replace(inputs, macro_payloads=None), warehouse, check_quality=False)
+    fourth = day("2024-01-04")
+    period = downloads.Period(day("2024-01-02"), fourth, macro_start=day("2024-02-01"))
+    with pytest.raises(InputError):
+        downloads.reload_period(inputs, warehouse, TODAY, replace(period, macro_end=fourth))
+    for _ in range(2):
+        downloads.reload_period(inputs, warehouse, TODAY, period)
+    closes = warehouse.stock_price.read().where("code = 'A'").select("close")
+    assert_rows(closes, [(10.0,), (99.0,)])
+    assert_rows(warehouse.macro_data.read(), [(day("2024-03-31"), "DGS10", 3.0)])
+    assert [count for _, count, _ in log_of(warehouse)[2:]] == [1, 1, 1, 1]
+
+
+def test_later_runs_extend_the_profile_history(spark, warehouse):
+    warehouse.stock_info.append(frame(spark, "stock_info", [profile("A", "Steel"), profile("Z")]))
+    answers = [
+        *(response(BENCHMARK, [], run) for run in (1, 2, 3, 5)),
+        response("A", [["A Ltd"]], 1, kind="basic"),
+        response("A", [["Coal"]], 2, kind="industry"),
+        response("A", [], 3, kind="industry"),
+        response("B", [None], 3, kind="basic"),
+        response("A", [["from a run without the benchmark"]], 4, kind="basic"),
+        response("A", [["New"]], 5, kind="basic"),
+    ]
+    written = []
+    for last_run in (2, 5, 5):
+        landed = frame(spark, "provider_responses", [a for a in answers if a[0] <= last_run])
+        feed = ProviderFeed(landed, frame(spark, "watchlist", ["A", "B"]))
+        written.append(profiles.extend_profile_history(feed, warehouse))
+    assert written == [3, 3, 0]
+    assert_rows(
+        warehouse.table(profiles.PROFILE_HISTORY).read().drop("list_date"),
+        [
+            ("A", 1, "A Ltd", "Steel", None, 2),
+            ("A", 2, "A Ltd", "Coal", 2, 5),
+            ("A", 3, "New", "Coal", 5, None),
+            ("B", 1, None, None, 3, None),
+            ("Z", 1, "Z Ltd", None, None, None),
+        ],
+    )
 
 
 def test_macro_caches_need_at_least_one_series(spark, inputs, tmp_path):
