@@ -70,7 +70,8 @@ def near_duplicate_groups(
     firsts = stage(rooted.groupBy("root").agg(F.min("first")["key"].alias("first")))
     followers = lookup_join(roots, firsts, ["root"], spread_by="fingerprint").drop("root")
     groups = stage(followers.unionByName(firsts.withColumnRenamed("root", "fingerprint")))
-    return prints.join(groups, "fingerprint").select("key", "fingerprint", "first")
+    grouped = lookup_join(prints, groups, ["fingerprint"], spread_by="key")
+    return grouped.select("key", "fingerprint", "first")
 
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:

@@ -29,13 +29,17 @@ def is_valid(kind, found):
     return kind == "email" or 10 <= len(digits) <= 15
 
 
+def basic_spans(text):
+    matches = ((kind, match) for kind in KINDS for match in re.finditer(PATTERNS[kind], text))
+    valid = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
+    return sorted(valid, key=lambda span: span[1])
+
+
 @settings(max_examples=1500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS.split("|")), min_size=8, max_size=40).map("".join))
 def test_plain_spans_are_those_of_the_basic_patterns(text):
-    matches = ((kind, match) for kind in KINDS for match in re.finditer(PATTERNS[kind], text))
-    expected = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
     spans = find_spans(text)
-    assert [span[:3] for span in spans if span.plain] == sorted(expected, key=lambda span: span[1])
+    assert [span[:3] for span in spans if span.plain] == basic_spans(text)
     assert all(0 <= span.start < span.end <= len(text) for span in spans)
 
 
