@@ -12,16 +12,12 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from quotemill.errors import ConvergenceError
 from quotemill.llm.arrays import owners_of, runs, window_fits, window_hashes
 from quotemill.llm.corpus import document_id, document_text, stage, with_all_cores
+from quotemill.llm.logistic import fit_logistic
 from quotemill.llm.texts import Folded, fold, sliced, text_slices
 from quotemill.runtime import staging_scope
 
@@ -29,7 +25,8 @@ THRESHOLD = 0.7
 
 _HASH_BITS = 22
 _SATURATION = 3
-_MAX_PASSES = 500
+# Brings the naive Bayes score to the size of single features, which speeds up the fit.
+_SUM_SCALE = 0.1
 
 
 @dataclass(frozen=True)
@@ -84,14 +81,9 @@ def train_model(docs: DataFrame, labels: DataFrame, how: Training = Training())
         return ToxicityModel(how.ngram_lengths, features, ratios, prior)
 
     vectors = stage(_scaled_vectors(examples, features, ratios, how.ngram_lengths))
-    regression = LogisticRegression(
-        regParam=how.penalty / total, standardization=False, maxIter=_MAX_PASSES, tol=1e-4
-    )
-    fitted = regression.fit(vectors.coalesce(docs.sparkSession.sparkContext.defaultParallelism))
-    if fitted.summary.totalIterations >= _MAX_PASSES:
-        raise ConvergenceError(f"The toxicity model did not settle in {_MAX_PASSES} passes.")
-    *own, common = fitted.coefficients.toArray()
-    return ToxicityModel(how.ngram_lengths, features, (own + common) * ratios, fitted.intercept)
+    *own, common, intercept = fit_logistic(vectors, len(features) + 1, how.penalty)
+    weights = (own + common * _SUM_SCALE) * ratios
+    return ToxicityModel(how.ngram_lengths, features, weights, intercept)
 
 
 def toxicity(model: ToxicityModel) -> Column:
@@ -161,12 +153,11 @@ def _log_likelihood(toxic: Column, clean: Column) -> Column:
 def _scaled_vectors(
     examples: DataFrame, features: np.ndarray, ratios: np.ndarray, lengths: tuple[int, ...]
 ) -> DataFrame:
-    """``label`` and sparse ``features``: each n-gram's count times its ratio, and last their sum.
+    """The examples as sparse rows: each n-gram's count times its ratio, and last their sum.
 
     The sum is the naive Bayes score. With it, the penalty draws the weights towards a common value
     instead of zero, so that a rare insult is trusted before many examples have shown it.
     """
-    vector_type = to_arrow_type(VectorUDT.sqlType())
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _column_table(features)
@@ -176,18 +167,15 @@ def _scaled_vectors(
             ends = np.searchsorted(row, np.arange(len(batch)), "right")
             offsets = np.append(0, ends + np.arange(1, len(batch) + 1))
             indices = np.insert(column, ends, len(features)).astype(np.int32)
-            values = np.insert(scaled, ends, np.bincount(row, scaled, len(batch)))
-            parts = [
-                np.zeros(len(batch), np.int8),
-                np.full(len(batch), len(features) + 1, np.int32),
-                pa.ListArray.from_arrays(offsets, indices, vector_type["indices"].type),
-                pa.ListArray.from_arrays(offsets, values, vector_type["values"].type),
-            ]
-            vectors = pa.StructArray.from_arrays(parts, fields=list(vector_type))
-            yield pa.record_batch({"label": batch["label"], "features": vectors})
-
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
-    return examples.mapInArrow(vectorize, schema)
+            values = np.insert(scaled, ends, np.bincount(row, scaled, len(batch)) * _SUM_SCALE)
+            yield (
+                batch.select(["label", "draw"])
+                .append_column("columns", pa.ListArray.from_arrays(offsets, indices))
+                .append_column("values", pa.ListArray.from_arrays(offsets, values))
+            )
+
+    schema = "label int, draw long, columns array<int>, values array<double>"
+    return examples.withColumn("draw", F.xxhash64("text")).mapInArrow(vectorize, schema)
 
 
 def _column_table(features: np.ndarray) -> np.ndarray:

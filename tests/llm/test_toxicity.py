@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.llm import queries
+from quotemill.llm.logistic import fit_logistic
 from quotemill.llm.toxicity import Training, drop_toxic, score_documents, train_model
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import assert_same_rows, documents, odd_corpus, prose
@@ -51,6 +53,17 @@ def test_without_evidence_every_text_gets_the_share_of_toxic_examples(spark, lab
     assert_rows(score_documents(docs, model), [(1, share), (2, share), (3, share)])
 
 
+@pytest.mark.parametrize("entries_per_part", [15_000, 100_000])
+def test_the_regression_recovers_its_weights_whole_or_in_parts(spark, entries_per_part):
+    rng = np.random.default_rng(0)
+    values = rng.normal(size=(20_000, 2))
+    labels = rng.logistic(size=len(values)) < values @ [2.0, -1.0] + 0.5
+    rows = [(int(labels[n]), n, [0, 2], own) for n, own in enumerate(values.tolist())]
+    examples = frame(spark, "label int, draw long, columns array<int>, values array<double>", rows)
+    weights = fit_logistic(examples, 3, 0.1, entries_per_part)
+    assert weights == pytest.approx([2.0, 0.0, -1.0, 0.5], abs=0.08)
+
+
 def test_held_out_labels_are_predicted(spark, large_sample_dir):
     labels = queries.read_table(spark, large_sample_dir, "labels")
     scores = queries.toxicity_scores(spark, large_sample_dir)
