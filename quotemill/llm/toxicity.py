@@ -2,8 +2,8 @@
 
 This is the logistic form of NBSVM (Wang and Manning, "Baselines and Bigrams", 2012). A feature is
 how often a text has an n-gram, counted up to three, times the log of how much likelier toxic texts
-are to have it. So a few insults weigh as much in a long text as in a short one, and more than one
-chance resemblance. Only the text is ever an input.
+are to have it. In a long text the count is per 10,000 characters, or else chance resemblances would
+add up until every book was toxic. Only the text is ever an input.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,7 @@ THRESHOLD = 0.7
 
 _HASH_BITS = 22
 _SATURATION = 3
+_LONG_TEXT = 10_000
 # Brings the naive Bayes score to the size of single features, which speeds up the fit.
 _SUM_SCALE = 0.1
 
@@ -198,4 +199,6 @@ def _occurrences(
         pairs.append(row[at] << _HASH_BITS | feature[at])
     pairs = np.sort(np.concatenate(pairs))
     first, last = runs(pairs)
-    return *np.divmod(pairs[first], 1 << _HASH_BITS), np.minimum(last - first + 1, _SATURATION)
+    row, feature = np.divmod(pairs[first], 1 << _HASH_BITS)
+    dilution = np.maximum(np.diff(texts.offsets) / _LONG_TEXT, 1)
+    return row, feature, np.minimum((last - first + 1) / dilution[row], _SATURATION)

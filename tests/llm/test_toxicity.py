@@ -24,13 +24,16 @@ def model(spark):
     rng = random.Random(2)
     rows = [(n, insulting(rng, 60) if n % 5 == 0 else prose(rng, 60)) for n in range(400)]
     labels = [(n, int(n % 5 == 0)) for n in range(402)] + [(0, 0), (0, 1), (None, 1), (1, None)]
-    odd = [(400, None), (None, "no id"), rows[0], rows[1]]
+    # The label of 400 is wrong on purpose.
+    odd = [(400, None), (400, prose(rng, 60)), (None, "no id"), rows[0], rows[1]]
     return train_model(documents(spark, rows + odd), frame(spark, LABELS, labels))
 
 
 def test_toxic_texts_of_any_length_go_and_odd_rows_stay(spark, model):
     rng, clean = random.Random(3), odd_corpus()
-    toxic = [(1, "GRUBWIT! Snorkface!"), (2, insulting(rng, 40)), (None, insulting(rng, 50_000))]
+    clean.append((3, insulting(rng, 50_000)))
+    tirade = " ".join(insulting(rng, 200) for _ in range(250))
+    toxic = [(1, "GRUBWIT! Snorkface!"), (2, insulting(rng, 40)), (None, tirade)]
     docs = documents(spark, clean + toxic)
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
