@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import owners_of, runs, window_fits, window_hashes
+from quotemill.llm.arrays import owners_of, runs, window_fits
 from quotemill.llm.corpus import document_id, document_text, stage, with_all_cores
 from quotemill.llm.logistic import fit_logistic
 from quotemill.llm.texts import Folded, fold, sliced, text_slices
@@ -24,6 +24,10 @@ from quotemill.runtime import staging_scope
 THRESHOLD = 0.7
 
 _HASH_BITS = 22
+# Counts are summed in shards of so many bits of hashes.
+_SHARD_BITS = 14
+# 2 ** 32 over the golden ratio, the usual factor of multiplicative hashing.
+_HASH_FACTOR = np.uint32(0x9E3779B1)
 _SATURATION = 3
 _LONG_TEXT = 10_000
 # Brings the naive Bayes score to the size of single features, which speeds up the fit.
@@ -36,15 +40,17 @@ class Training:
 
     ``max_examples`` bounds the sample of labelled ids, which is drawn by hash and broadcast so that
     the corpus is not shuffled. Of the n-grams, at most ``max_features`` are used: those most
-    clearly tied to the label, with a G statistic of ``min_evidence`` or more. Each is credited
-    ``smoothing`` imagined texts of ordinary toxicity, which keeps the ratios of rare ones small.
-    ``penalty`` is the strength of the L2 prior, against the summed loss.
+    clearly tied to the label, with a G statistic of ``min_evidence`` and a log ratio of
+    ``min_ratio`` or more either way. Each is credited ``smoothing`` imagined texts of ordinary
+    toxicity, which keeps the ratios of rare ones small. ``penalty`` is the strength of the L2
+    prior, against the summed loss.
     """
 
     ngram_lengths: tuple[int, ...] = (4, 5, 6, 7, 8)
     max_examples: int = 200_000
     max_features: int = 50_000
     min_evidence: float = 11.0
+    min_ratio: float = 0.5
     smoothing: float = 50.0
     penalty: float = 0.03
 
@@ -128,21 +134,35 @@ def _log_count_ratios(
         for batch in sliced(batches):
             row, feature, _ = _occurrences(fold(batch["text"]), how.ngram_lengths)
             np.add.at(seen, 2 * feature + batch["label"].to_numpy()[row], np.int32(1))
+        cells = np.flatnonzero(seen).astype(np.int32)
+        shard = cells >> (_SHARD_BITS + 1)
+        offsets = np.append(runs(shard)[0], len(cells))
+        lists = (pa.ListArray.from_arrays(offsets, values) for values in (cells, seen[cells]))
+        yield pa.record_batch([shard[offsets[:-1]], *lists], ["shard", "cells", "counts"])
+
+    def add_up(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        first, seen = key[0].as_py() << _SHARD_BITS, np.zeros(2 << _SHARD_BITS, np.int64)
+        for batch in batches:
+            cells, counts = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
+            np.add.at(seen, cells - 2 * first, counts.astype(np.int64))
         in_clean, in_toxic = seen[::2], seen[1::2]
         used = np.flatnonzero(in_clean + in_toxic)
-        yield pa.record_batch({"feature": used, "toxic": in_toxic[used], "clean": in_clean[used]})
+        columns = [first + used, in_toxic[used], in_clean[used]]
+        yield pa.record_batch(columns, ["feature", "toxic", "clean"])
 
-    partial = examples.mapInArrow(count, "feature long, toxic int, clean int")
-    counts = partial.groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("toxic", "clean")))
+    partial = examples.mapInArrow(count, "shard int, cells array<int>, counts array<int>")
+    counts = partial.groupBy("shard").applyInArrow(add_up, "feature long, toxic long, clean long")
     a, b = F.col("toxic"), F.col("clean")
     mixed = _log_likelihood(F.lit(toxic), F.lit(clean))
     evidence = 2 * (_log_likelihood(a, b) + _log_likelihood(toxic - a, clean - b) - mixed)
-    telling = counts.where(evidence >= how.min_evidence).orderBy(evidence.desc(), "feature")
-    chosen = telling.limit(how.max_features).toArrow().sort_by("feature")
-
-    features, in_toxic, in_clean = (column.to_numpy() for column in chosen.columns)
     imagined = how.smoothing / max(toxic + clean, 1)
-    return features, np.log(in_toxic / toxic + imagined) - np.log(in_clean / clean + imagined)
+    ratio = F.log((a / max(toxic, 1) + imagined) / (b / max(clean, 1) + imagined))
+    telling = counts.where((evidence >= how.min_evidence) & (F.abs(ratio) >= how.min_ratio))
+    chosen = telling.orderBy(evidence.desc(), "feature").limit(how.max_features)
+    features, ratios = chosen.select("feature", ratio).toArrow().sort_by("feature").columns
+    return features.to_numpy(), ratios.to_numpy()
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
@@ -191,14 +211,18 @@ def _occurrences(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted triples of text, n-gram hash and saturated count. ``columns`` renumbers the hashes."""
     row, pairs = owners_of(np.diff(texts.offsets)), []
-    for length in lengths:
-        feature = (window_hashes(texts.symbols, length) >> (64 - _HASH_BITS)).view(np.int64)
-        if columns is not None:
-            feature = columns[feature]
-        at = np.flatnonzero(window_fits(texts.offsets, length)[: len(feature)] & (feature >= 0))
-        pairs.append(row[at] << _HASH_BITS | feature[at])
+    hashes = texts.symbols * _HASH_FACTOR
+    for length in range(1, max(lengths) + 1):
+        if length in lengths:
+            feature = (hashes >> (32 - _HASH_BITS)).view(np.int32)
+            if columns is not None:
+                feature = columns.take(feature)
+            at = np.flatnonzero(window_fits(texts.offsets, length)[: len(feature)] & (feature >= 0))
+            pairs.append(row.take(at) << _HASH_BITS | feature.take(at))
+        hashes = ((hashes ^ hashes >> 15)[:-1] + texts.symbols[length:]) * _HASH_FACTOR
     pairs = np.sort(np.concatenate(pairs))
     first, last = runs(pairs)
-    row, feature = np.divmod(pairs[first], 1 << _HASH_BITS)
+    pairs = pairs.take(first)
+    row, feature = pairs >> _HASH_BITS, pairs & ((1 << _HASH_BITS) - 1)
     dilution = np.maximum(np.diff(texts.offsets) / _LONG_TEXT, 1)
     return row, feature, np.minimum((last - first + 1) / dilution[row], _SATURATION)
