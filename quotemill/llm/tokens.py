@@ -96,14 +96,22 @@ def _encode_whole(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[pa.Li
 
 
 def _encode_by_word(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[pa.ListArray]:
-    units, offsets = zip(*map(_units, parts))
-    encoded = pa.concat_arrays(units).dictionary_encode()
-    vocabulary = _unit_ids(tokenizer, encoded.dictionary.cast(pa.string()))
-    for first, own in zip(offsets_of([len(part) for part in units]), offsets):
-        ids = vocabulary.take(encoded.indices[first : first + own[-1]])
+    numbers, distinct, offsets = _numbered_units(parts)
+    vocabulary = _unit_ids(tokenizer, distinct)
+    for first, own in zip(offsets_of([own[-1] for own in offsets]), offsets):
+        ids = vocabulary.take(numbers[first : first + own[-1]].combine_chunks())
         yield pa.ListArray.from_arrays(ids.offsets.take(own), ids.values)
 
 
+def _numbered_units(parts: list[pa.Array]) -> tuple[pa.ChunkedArray, pa.Array, list[np.ndarray]]:
+    """Each unit's place among the distinct units, those, and each part's offsets between texts."""
+    units, offsets = zip(*map(_units, parts))
+    encoded = pa.chunked_array(units).dictionary_encode().chunks
+    distinct = encoded[0].dictionary if encoded else pa.array([])
+    numbers = pa.chunked_array([chunk.indices for chunk in encoded], pa.int32())
+    return numbers, distinct.cast(pa.string()), list(offsets)
+
+
 def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words, cut again where punctuation follows a letter, and the offsets between texts."""
     data, starts, ends, _, text_starts = split_words(texts)
