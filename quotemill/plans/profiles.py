@@ -67,14 +67,16 @@ def _versions(events: DataFrame) -> DataFrame:
     def carried(column: str) -> Column:
         return F.last(column, ignorenulls=True).over(in_order)
 
-    state = F.struct(*(carried(kind).alias(kind) for kind in _SET_BY))
+    state = F.struct(*(carried(kind)[n].alias(n) for kind in _SET_BY for n in _SET_BY[kind]))
+    applied = F.max(F.when(F.col("is_stored"), F.col("from_run"))).over(Window.partitionBy("code"))
     number = F.coalesce(carried("version"), F.lit(1)) + F.row_number().over(in_order) - 1
     return (
-        events.withColumn("state", state)
+        events.withColumn("applied", applied)
+        .where("is_stored OR applied IS NULL OR from_run > applied")
+        .withColumn("state", state)
         .withColumn("opens", ~F.col("state").eqNullSafe(F.lag("state").over(in_order)))
         .where("opens")
         .withColumns({"number": number, "to_run": F.lead("from_run").over(in_order)})
         .where("is_stored IS NULL OR to_run IS NOT NULL")
-        .select("code", "from_run", "to_run", "number", *(f"state.{kind}.*" for kind in _SET_BY))
-        .withColumnRenamed("number", "version")
+        .select("code", "from_run", "to_run", F.col("number").alias("version"), "state.*")
     )
