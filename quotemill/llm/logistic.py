@@ -20,7 +20,7 @@ from quotemill.runtime import ship_with_tasks
 
 ship_with_tasks(ConvergenceError.__module__)
 
-ENTRIES_PER_PART = 3_000_000
+ENTRIES_PER_PART = 1_000_000
 
 _MEMORY = 10
 # A fit has settled when the remembered steps have lowered the loss by less than this share.
