@@ -140,6 +140,21 @@ def test_the_sources_are_compared_only_where_both_have_a_bar(run):
     assert_rows(result, [("A", day("2024-01-04"), "close", 5.0, 6.0)])
 
 
+def test_an_impossible_bar_lists_every_rule_that_it_breaks(run):
+    quotes = {
+        "sound": (2.0, 2.0, 1.0, 1.0, 0.0),
+        "unknown": (None, None, 1.0, 5.0, None),
+        "upside down": (1.5, 1.0, 2.0, None, 1.0),
+        "negative": (1.0, 2.0, 1.0, 0.0, -1.0),
+    }
+    bars = [(code, day("2024-01-02"), *values, None) for code, values in quotes.items()]
+    expected = [
+        ("upside down", "high_below_low,open_outside_range"),
+        ("negative", "price_not_positive,close_outside_range,negative_volume"),
+    ]
+    assert_rows(run("bar_consistency_findings", stock_price=bars).drop("date"), expected)
+
+
 def test_a_fallback_row_does_not_count_its_load_twice(run):
     notes = [None, "fallback: local cache", " fallback:", "skipped", "Skip"]
     log = [(n, moment("2025-01-06 23:59"), "t", 10**n, note) for n, note in enumerate(notes)]
