@@ -11,9 +11,10 @@ routed by their anchor, in one of three ways:
 - A hot anchor is split further by the hash of each window.
 
 Equal passages within a block are settled there, so no shard gets a window more than once per block.
+The shard settles equal passages again before it searches the others.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
@@ -80,7 +81,7 @@ class Layout:
 
     block_bytes: int = BLOCK_BYTES
     shard_bytes: int = 2 << 20
-    common: int = 256
+    common: int = 1024
     hot: int = 1 << 15
 
 
@@ -89,7 +90,9 @@ def repeated_spans(docs: DataFrame, windowing: Windowing, layout: Layout) -> Dat
     """``key`` and ``spans`` of the documents that lose something. Spans may overlap."""
 
     def search(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return windowing.search(shard)
+        settled = []
+        yield from windowing.search(_undecided(windowing, shard, settled))
+        yield from settled
 
     passages = _candidates(docs, windowing, layout)
     sent = passages.where(F.col("text").isNotNull())
@@ -100,7 +103,8 @@ def repeated_spans(docs: DataFrame, windowing: Windowing, layout: Layout) -> Dat
 
     shards = shard_count(routed, F.col("end") - F.col("start"), layout.shard_bytes)
     sharded = routed.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
-    found = sharded.repartition(shards, "shard").groupBy("shard").applyInArrow(search, _SPAN)
+    copies_together = sharded.repartition(shards, "shard").sortWithinPartitions("shard", "text")
+    found = copies_together.groupBy("shard").applyInArrow(search, _SPAN)
     spans = found.unionByName(passages.where("removed").select(found.columns))
     return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
@@ -184,9 +188,8 @@ def _passages(windowing: Windowing, layout: Layout, block: Block, totals: list[T
     first, last = first[count[first] > 1], last[count[first] > 1]
     row, start, end = segments.row[first], segments.start[first], segments.end[last]
 
-    keys, earliest = block.rows["key"], {}
-    texts = enumerate(_excerpts(block.rows["text"], row, start, end))
-    copy_of = np.fromiter((earliest.setdefault(text, n) for n, text in texts), np.int64, len(row))
+    keys = block.rows["key"]
+    copy_of = _first_equals(_excerpts(block.rows["text"], row, start, end))
     removed, sent = windowing.settle(copy_of, keys.take(row))
 
     gone_row, gone_start, gone_end = merge_spans(row[removed], start[removed], end[removed])
@@ -205,6 +208,22 @@ def _passages(windowing: Windowing, layout: Layout, block: Block, totals: list[T
     return pa.concat_tables([pa.table(undecided), settled], promote_options="default")
 
 
+def _undecided(
+    windowing: Windowing, shard: Iterator[pa.RecordBatch], settled: list[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The passages that must be searched. Those removed as copies are added to ``settled``."""
+    for batch in shard:
+        copy_of = _first_equals(batch["text"].to_numpy(zero_copy_only=False))
+        removed, sent = windowing.settle(copy_of, batch["key"])
+        settled.append(batch.select(["key", "start", "end"]).filter(removed))
+        yield batch.filter(sent)
+
+
+def _first_equals(texts: Iterable[bytes]) -> np.ndarray:
+    earliest = {}
+    return np.fromiter((earliest.setdefault(text, n) for n, text in enumerate(texts)), np.int64)
+
+
 def _split_hot(windowing: Windowing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         row, start, end, window = windowing.windows(batch["text"])
