@@ -16,13 +16,12 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from quotemill.llm.arrays import changes
 from quotemill.llm.scratch import BandQueue, Scratch, Tape
 
 _UNKNOWN = -1
-_COMPARED_AT_ONCE = 16
+_WORD = np.dtype("<u8")
 
 
 class Suffixes(NamedTuple):
@@ -33,7 +32,7 @@ class Suffixes(NamedTuple):
     common: np.ndarray
 
     def take(self, index: np.ndarray) -> Self:
-        return Suffixes(*(column[index] for column in self))
+        return Suffixes(*(column.take(index) for column in self))
 
 
 def sort_suffixes(
@@ -55,9 +54,10 @@ class _Level:
         self.size, self.alphabet, self.scratch = len(text), alphabet, scratch
         self.index_type = np.int32 if self.size < 1 << 31 else np.int64
         self.tuple_types = (text.dtype, self.index_type, np.int32)
-        self.text = scratch.zeros(self.size + _COMPARED_AT_ONCE, text.dtype)
+        self.text = scratch.zeros(self.size + _WORD.itemsize, text.dtype)
         self.text[: self.size] = text
-        self._stretches = sliding_window_view(self.text, _COMPARED_AT_ONCE)
+        # The machine word that starts at each symbol, to compare several at once.
+        self._words = np.ndarray(self.size, _WORD, self.text, strides=text.itemsize)
         self.bounds, self.starts = self._bands()
 
     def induce(self, valleys: Iterable[Suffixes], limit: int) -> Iterator[Suffixes]:
@@ -92,19 +92,18 @@ class _Level:
             yield self.tuples(position[part][::-1], common[1:][part][::-1])
 
     def tuples(self, position: np.ndarray, common: np.ndarray) -> Suffixes:
-        return Suffixes(self.text[position].astype(np.int64), position, common)
+        return Suffixes(self.text.take(position), position, common)
 
     def matching(self, a: np.ndarray, b: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
         """How many symbols agree from positions ``a`` and ``b`` on, up to ``limit``."""
         limit = np.minimum(limit, self.size - np.maximum(a, b))
         length, open_, done = np.zeros(len(a), np.int64), np.flatnonzero(limit > 0), 0
         while len(open_):
-            differs = self._stretches[a[open_] + done] != self._stretches[b[open_] + done]
-            first = differs.argmax(axis=1)
-            agrees = (first == 0) & ~differs[:, 0]
-            length[open_] = done + np.where(agrees, _COMPARED_AT_ONCE, first)
-            done += _COMPARED_AT_ONCE
-            open_ = open_[agrees & (limit[open_] > done)]
+            differing = self._words[a.take(open_) + done] ^ self._words[b.take(open_) + done]
+            agreeing_bits = np.bitwise_count(~differing & (differing - 1))
+            length[open_] += agreeing_bits // (8 * self.text.itemsize)
+            done += _WORD.itemsize // self.text.itemsize
+            open_ = open_.take(np.flatnonzero((differing == 0) & (limit.take(open_) > done)))
         return np.minimum(length, limit)
 
     def _bands(self) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +141,7 @@ class _Level:
         last = previous = len(valleys) - 1
         count = 0
         for page in self.induce((s.take(_stable_order(s.key)) for s in unsorted), limit=0):
-            found = ordinal[page.position]
+            found = ordinal.take(page.position)
             if found.any():
                 piece = np.append(previous, found[found > 0] - 1)
                 start = valleys[piece].astype(np.int64)
@@ -186,17 +185,21 @@ class _Sweep:
                         popped = Suffixes(*queue.pop(band, page))
                         yield self._emit(popped, np.full(len(popped.key), queue is self.given), 0)
             elif self.induced.waiting(band) or self.given.waiting(band):
-                top = self.bounds[band + 1]
+                top = int(self.bounds[band + 1])
                 popped = (Suffixes(*queue.pop(band, page)) for queue in (self.induced, self.given))
                 yield self._emit(*self._whole_band(*popped, top), top)
 
     def _mirrored(self, symbols: np.ndarray) -> np.ndarray:
         return self.level.alphabet - 1 - symbols if self.downward else symbols
 
-    def _predecessors(self, page: Suffixes, given: np.ndarray | bool) -> np.ndarray:
-        """The key of each suffix's predecessor if this sweep places that one, and else -1."""
-        key = self._mirrored(self.level.text[page.position - 1].astype(np.int64))
-        return (key + 1) * ((key >= page.key + given) & (page.position > 0)) - 1
+    def _predecessors(
+        self, page: Suffixes, given: np.ndarray, floor: int, top: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes whose predecessor this sweep places in a range of keys, and those keys."""
+        key = self._mirrored(self.level.text.take(page.position - 1))
+        is_placed = ((key > page.key) | ((key == page.key) & ~given)) & (page.position > 0)
+        source = np.flatnonzero(is_placed & (key >= floor) & (key < top))
+        return source, key.take(source)
 
     def _whole_band(
         self, queued: Suffixes, given: Suffixes, top: int
@@ -206,33 +209,32 @@ class _Sweep:
         count = len(known.key)
         is_given = np.arange(count) >= len(queued.key)
         waves, parents, first = [known], [np.zeros(0, np.int64)], 0
-        key = self._predecessors(known, is_given)
-        while len(parent := np.flatnonzero((key >= 0) & (key < top))):
+        parent, key = self._predecessors(known, is_given, 0, top)
+        while len(parent):
             parents.append(first + parent)
-            first += len(key)
-            position = waves[-1].position[parent] - 1
-            waves.append(Suffixes(key[parent], position, np.full(len(parent), _UNKNOWN)))
-            key = self._predecessors(waves[-1], False)
+            first += len(waves[-1].key)
+            waves.append(Suffixes(key, waves[-1].position[parent] - 1, _unknown(len(key))))
+            parent, key = self._predecessors(waves[-1], np.False_, 0, top)
 
         every, parent = Suffixes(*map(np.concatenate, zip(*waves))), np.concatenate(parents)
         # Within a key come the queued suffixes, then those induced here, then the given ones.
-        section = (every.key - every.key.min()) * 3 + np.append(2 * is_given, np.ones_like(parent))
+        section = (every.key - every.key.min()).astype(np.int64) * 3
+        section += np.append(2 * is_given, np.ones_like(parent))
         order = np.append(np.arange(count), count + _chain_order(section, parent))
         order = order[_stable_order(section[order])]
         return every.take(order), (order >= len(queued.key)) & (order < count)
 
     def _emit(self, page: Suffixes, given: np.ndarray, floor: int) -> tuple[Suffixes, np.ndarray]:
         """Complete a page's common prefixes, and queue its predecessors from key ``floor``."""
-        key = self._predecessors(page, given)
-        source = np.flatnonzero(key >= floor)
-        source = source[_stable_order(key[source])]
-        key, common = key[source], np.full(len(source), _UNKNOWN)
+        source, key = self._predecessors(page, given, floor, self.level.alphabet)
+        order = _stable_order(key)
+        source, key, common = source.take(order), key.take(order), _unknown(len(key))
         if self.limit:
             self._fill_in_common(page, given)
             after = np.flatnonzero(~changes(key))
             between = _range_minima(page.common, source[after - 1] + 1, source[after] + 1)
             common[after] = np.minimum(between + 1, self.limit)
-        self.induced.push(Suffixes(key, page.position[source] - 1, common))
+        self.induced.push(Suffixes(key, page.position.take(source) - 1, common))
         self.previous = page.position[-1]
         return page, given
 
@@ -247,6 +249,10 @@ class _Sweep:
         page.common[at] = self.level.matching(before, page.position[at], self.limit)
 
 
+def _unknown(count: int) -> np.ndarray:
+    return np.full(count, _UNKNOWN, np.int32)
+
+
 def _chain_order(section: np.ndarray, parent: np.ndarray) -> np.ndarray:
     """The order of the last ``len(parent)`` suffixes: by section, then by their parents' order.
 
@@ -272,7 +278,7 @@ def _stable_order(keys: np.ndarray) -> np.ndarray:
     if greatest < 1 << 16:
         return np.argsort(keys.astype(np.min_scalar_type(greatest)), kind="stable")
     bits = len(keys).bit_length()
-    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
 
 
 def _range_minima(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:

@@ -85,4 +85,4 @@ class BandQueue:
     def pop(self, band: int, limit: int) -> Columns:
         head = self._heads[band]
         self._heads[band] = min(head + limit, self._tails[band])
-        return [column[head : self._heads[band]].astype(np.int64) for column in self._columns]
+        return [column[head : self._heads[band]].copy() for column in self._columns]
