@@ -59,14 +59,19 @@ class Segments(NamedTuple):
 
 
 class Windowing(Protocol):
+    repeats_within_text: bool
+
     def segments(self, texts: pa.Array) -> Segments:
         """Every window in exactly one segment, in order."""
 
     def windows(self, texts: pa.Array) -> Segments:
         """Every window by itself, with its hash for an anchor."""
 
-    def settle(self, copy_of: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Given each passage's first equal: which are removed whole, and which a shard must see."""
+    def settle(self, copy_of: np.ndarray, places: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Which passages are removed whole, and which must be searched.
+
+        ``copy_of`` has each one's first equal, and ``places`` its ``key`` and ``start``.
+        """
 
     def search(self, passages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From one shard's ``key, start, text``, the ``key, start, end`` of the bytes to remove."""
@@ -182,15 +187,20 @@ def _count_and_least_home(numbers: np.ndarray, values: np.ndarray) -> np.ndarray
 def _passages(windowing: Windowing, layout: Layout, block: Block, totals: list[Totals]) -> pa.Table:
     segments = _segments(windowing, block.rows["text"])
     count, home = totals[0].of(segments.anchor, columns=2).T
-    is_common = count > layout.common
+    is_shared, is_common = count > 1, count > layout.common
+    if not windowing.repeats_within_text:
+        order = np.flatnonzero(is_shared)[np.argsort(segments.anchor[is_shared])]
+        first, last = runs(segments.anchor[order], segments.row[order])
+        is_shared[order] = count[order] > np.repeat(last - first + 1, last - first + 1)
     route = np.where(is_common, segments.anchor.view(np.int64), home)
-    first, last = runs(np.cumsum(changes(segments.row, route, count > 1) | is_common))
-    first, last = first[count[first] > 1], last[count[first] > 1]
+    first, last = runs(np.cumsum(changes(segments.row, route, is_shared) | is_common))
+    first, last = first[is_shared[first]], last[is_shared[first]]
     row, start, end = segments.row[first], segments.start[first], segments.end[last]
 
     keys = block.rows["key"]
     copy_of = _first_equals(_excerpts(block.rows["text"], row, start, end))
-    removed, sent = windowing.settle(copy_of, keys.take(row))
+    places = pa.record_batch({"key": keys.take(row), "start": start})
+    removed, sent = windowing.settle(copy_of, places)
 
     gone_row, gone_start, gone_end = merge_spans(row[removed], start[removed], end[removed])
     gone = {"key": keys.take(gone_row), "start": gone_start, "end": gone_end}
@@ -214,7 +224,7 @@ def _undecided(
     """The passages that must be searched. Those removed as copies are added to ``settled``."""
     for batch in shard:
         copy_of = _first_equals(batch["text"].to_numpy(zero_copy_only=False))
-        removed, sent = windowing.settle(copy_of, batch["key"])
+        removed, sent = windowing.settle(copy_of, batch)
         settled.append(batch.select(["key", "start", "end"]).filter(removed))
         yield batch.filter(sent)
 

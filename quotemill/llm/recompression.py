@@ -75,6 +75,7 @@ class WordWindows:
     """The ``Windowing`` of ``width`` words, anchored by recompression."""
 
     width: int
+    repeats_within_text = True
 
     def segments(self, texts: pa.Array) -> Segments:
         words = split_words(texts)
@@ -99,9 +100,9 @@ class WordWindows:
         start = np.flatnonzero(window_fits(words.offsets, self.width))
         return self._in_bytes(words, start, start, window_hashes(words.hashes(), self.width)[start])
 
-    def settle(self, copy_of: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def settle(self, copy_of: np.ndarray, places: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Equal passages remove each other, and one of them goes on as a witness."""
-        return np.bincount(copy_of)[copy_of] > 1, copy_of == np.arange(len(keys))
+        return np.bincount(copy_of)[copy_of] > 1, copy_of == np.arange(len(places))
 
     def search(self, passages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = pa.concat_batches(list(passages))

@@ -81,6 +81,7 @@ class ByteWindows:
 
     width: int
     scratch: Scratch
+    repeats_within_text = False
 
     def segments(self, texts: pa.Array) -> Segments:
         data, offsets = utf8_bytes(texts)
@@ -107,12 +108,16 @@ class ByteWindows:
         start = at - offsets[row]
         return Segments(row, start, start + self.width, window_hashes(data, self.width)[at])
 
-    def settle(self, copy_of: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def settle(self, copy_of: np.ndarray, places: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Of equal passages, those with the smallest id go on and the others are removed."""
-        doc_id = keys.field("doc_id").to_numpy()
+        doc_id, text_hash = (part.to_numpy() for part in places["key"].flatten())
         smallest = np.full(len(doc_id), _NO_ID)
         np.minimum.at(smallest, copy_of, doc_id)
-        return doc_id > smallest[copy_of], doc_id == smallest[copy_of]
+        # Repeated rows share their result, so one of them is enough.
+        place = (places["start"].to_numpy(), text_hash, doc_id)
+        order, is_first = np.lexsort(place), np.empty(len(places), bool)
+        is_first[order] = changes(*(column[order] for column in place))
+        return doc_id > smallest[copy_of], is_first & (doc_id == smallest[copy_of])
 
     def search(self, passages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Beside each byte goes the number of its passage, or -1 if its window runs out of that.
