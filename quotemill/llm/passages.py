@@ -46,6 +46,7 @@ from quotemill.llm.texts import binary_array, sliced, text_slices, utf8_bytes
 # So much text shares a home. A windowing must not make its segments much longer.
 STRETCH_BYTES = 2048
 
+_SETTLED_AT_ONCE = 1 << 20
 _SPAN = f"key {KEY_TYPE}, start long, end long"
 
 
@@ -60,6 +61,8 @@ class Segments(NamedTuple):
 
 class Windowing(Protocol):
     repeats_within_text: bool
+    # Whether a search costs so much that trimming its passages first pays.
+    wants_trimming: bool
 
     def segments(self, texts: pa.Array) -> Segments:
         """Every window in exactly one segment, in order."""
@@ -108,7 +111,7 @@ def repeated_spans(docs: DataFrame, windowing: Windowing, layout: Layout) -> Dat
 
     shards = shard_count(routed, F.col("end") - F.col("start"), layout.shard_bytes)
     sharded = routed.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
-    copies_together = sharded.repartition(shards, "shard").sortWithinPartitions("shard", "text")
+    copies_together = sharded.repartition(shards, "shard").sortWithinPartitions("shard", "route")
     found = copies_together.groupBy("shard").applyInArrow(search, _SPAN)
     spans = found.unionByName(passages.where("removed").select(found.columns))
     return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
@@ -222,13 +225,28 @@ def _undecided(
     windowing: Windowing, shard: Iterator[pa.RecordBatch], settled: list[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The passages that must be searched. Those removed as copies are added to ``settled``."""
-    for batch in shard:
+    for batch in sliced(shard, _SETTLED_AT_ONCE):
+        if windowing.wants_trimming:
+            batch = _trimmed(windowing, batch)
         copy_of = _first_equals(batch["text"].to_numpy(zero_copy_only=False))
         removed, sent = windowing.settle(copy_of, batch)
         settled.append(batch.select(["key", "start", "end"]).filter(removed))
         yield batch.filter(sent)
 
 
+def _trimmed(windowing: Windowing, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The passages without the windows that are unique, which makes many more of them equal.
+
+    Passages come sorted by route, so only the first and the last route can have windows elsewhere.
+    """
+    row, start, end, window = windowing.windows(batch["text"])
+    route = batch["route"].to_numpy()
+    _, number, copies = np.unique(window, return_inverse=True, return_counts=True)
+    kept = np.flatnonzero((copies[number] > 1) | np.isin(route, route[[0, -1]])[row])
+    first, last = (kept[edge] for edge in runs(row[kept], kept - np.arange(len(kept))))
+    return _parts_of(batch, row[first], start[first], end[last])
+
+
 def _first_equals(texts: Iterable[bytes]) -> np.ndarray:
     earliest = {}
     return np.fromiter((earliest.setdefault(text, n) for n, text in enumerate(texts)), np.int64)
@@ -237,16 +255,23 @@ def _first_equals(texts: Iterable[bytes]) -> np.ndarray:
 def _split_hot(windowing: Windowing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         row, start, end, window = windowing.windows(batch["text"])
-        origin, route, parts = (batch[name].to_numpy()[row] for name in ("start", "route", "parts"))
-        yield pa.record_batch(
-            {
-                "key": batch["key"].take(row),
-                "start": origin + start,
-                "end": origin + end,
-                "text": pa.array(_excerpts(batch["text"], row, start, end), pa.binary()),
-                "route": route ^ ((window >> 16).astype(np.int64) % parts),
-            }
-        )
+        route, parts = (batch[name].to_numpy()[row] for name in ("route", "parts"))
+        salt = (window >> 16).astype(np.int64) % parts
+        yield _parts_of(batch, row, start, end).append_column("route", pa.array(route ^ salt))
+
+
+def _parts_of(
+    passages: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> pa.RecordBatch:
+    origin = passages["start"].to_numpy()[row]
+    return pa.record_batch(
+        {
+            "key": passages["key"].take(row),
+            "start": origin + start,
+            "end": origin + end,
+            "text": pa.array(_excerpts(passages["text"], row, start, end), pa.binary()),
+        }
+    )
 
 
 def _excerpts(

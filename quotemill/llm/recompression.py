@@ -76,6 +76,7 @@ class WordWindows:
 
     width: int
     repeats_within_text = True
+    wants_trimming = False
 
     def segments(self, texts: pa.Array) -> Segments:
         words = split_words(texts)

@@ -82,6 +82,7 @@ class ByteWindows:
     width: int
     scratch: Scratch
     repeats_within_text = False
+    wants_trimming = True
 
     def segments(self, texts: pa.Array) -> Segments:
         data, offsets = utf8_bytes(texts)
