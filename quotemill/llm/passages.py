@@ -110,9 +110,9 @@ def repeated_spans(docs: DataFrame, windowing: Windowing, layout: Layout) -> Dat
     routed = sent.where("parts = 1").select(split.columns).unionByName(split)
 
     shards = shard_count(routed, F.col("end") - F.col("start"), layout.shard_bytes)
-    sharded = routed.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
-    copies_together = sharded.repartition(shards, "shard").sortWithinPartitions("shard", "route")
-    found = copies_together.groupBy("shard").applyInArrow(search, _SPAN)
+    sharded = routed.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)).cast("int"))
+    by_route = sharded.repartitionById(shards, "shard").sortWithinPartitions("shard", "route")
+    found = by_route.groupBy("shard").applyInArrow(search, _SPAN)
     spans = found.unionByName(passages.where("removed").select(found.columns))
     return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
