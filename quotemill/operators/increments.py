@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import BARS_START, FILL_LIMIT, MACRO_START
 from quotemill.functions.dates import shift_month_end
-from quotemill.operators.joins import fits_broadcast, measured
+from quotemill.operators.joins import fits_broadcast, lookup_join, measured
 from quotemill.operators.monthly import fill_within_span, month_values
 from quotemill.operators.normalize import as_bars, latest_records
+from quotemill.runtime import staged
 from quotemill.schemas import BAR_KEY
 
 
@@ -99,6 +100,36 @@ def _picked(
     return pick(latest_records(records, per), guide)
 
 
+def open_payloads(
+    payloads: DataFrame,
+    index: DataFrame,
+    stored: DataFrame,
+    lookback_months: int = 0,
+    start: date = MACRO_START,
+) -> DataFrame:
+    """The ``payloads`` that may add to ``new_months``, found without parsing any.
+
+    ``index`` has ``last_seen``, the latest observation date, of the payloads parsed before. Those
+    that end within their series' closed months are left out. Ids rise with time, so the scan can
+    skip the files that hold only older ones than are wanted.
+    """
+    marks = measured(high_water_marks(stored, "series_id"))
+    known = lookup_join(index, marks, ["series_id"], spread_by="payload_id", how="left")
+    still_open = known.where(F.col("last_seen") > _closed_through(lookback_months, start))
+    unseen = payloads.select("payload_id").distinct().join(index, "payload_id", "left_anti")
+    wanted = staged(unseen.union(still_open.select("payload_id")))
+    (oldest,) = wanted.agg(F.min("payload_id")).first()
+    return payloads.where(F.col("payload_id") >= oldest).join(wanted, "payload_id", "left_semi")
+
+
+def _closed_through(lookback_months: int, start: date) -> Column:
+    """The last date that a load may not touch, given a series' ``latest_date``."""
+    mark = F.col("latest_date")
+    if lookback_months:
+        mark = shift_month_end(mark, -lookback_months)
+    return F.coalesce(mark, F.lit(start - timedelta(days=1)))
+
+
 def open_months(
     months: DataFrame, stored: DataFrame, lookback_months: int = 0, start: date = MACRO_START
 ) -> DataFrame:
@@ -107,10 +138,7 @@ def open_months(
     ``lookback_months`` moves the mark back so that the last stored months are open again. A series
     that is not stored is open from ``start``. The stored mark is added as ``latest_date``.
     """
-    mark = F.col("latest_date")
-    if lookback_months:
-        mark = shift_month_end(mark, -lookback_months)
-    closed_through = F.coalesce(mark, F.lit(start - timedelta(days=1)))
+    closed_through = _closed_through(lookback_months, start)
     return (
         months.join(high_water_marks(stored, "series_id"), "series_id", "left")
         .where(F.col("last_seen") > closed_through)

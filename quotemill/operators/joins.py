@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.windows import by_date
-from quotemill.runtime import staged
+from quotemill.runtime import estimated_bytes, staged
 
 SALTS = 1024
 
@@ -17,7 +17,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Nothing is computed, so a small aggregate of a large table counts as large until it is staged.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -7,13 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from quotemill.defaults import BARS_START, BENCHMARK
-from quotemill.operators.increments import new_bars, new_months
+from quotemill.operators.increments import new_bars, new_months, open_payloads
 from quotemill.operators.normalize import keyed_records, normalize_instruments, typed_profiles
 from quotemill.runtime import run_together
 from quotemill.sources.cache_bundles import BUNDLE_QUARANTINE, decode_once, read_market_records
 from quotemill.sources.csv_files import read_csv_folder
 from quotemill.sources.inputs import Inputs
-from quotemill.sources.payloads import PAYLOAD_QUARANTINE, observations, screen_payloads
+from quotemill.sources.payloads import (
+    PAYLOAD_INDEX,
+    PAYLOAD_QUARANTINE,
+    index_entries,
+    observations,
+    screen_payloads,
+)
 from quotemill.sources.provider import ProviderFeed
 from quotemill.storage.marks import latest_dates
 from quotemill.storage.warehouse import LogEntry, Warehouse
@@ -46,6 +52,25 @@ def load_macro(parsed: DataFrame, warehouse: Warehouse, lookback_months: int = 0
     return submitted
 
 
+def load_from_payloads(inputs: Inputs, warehouse: Warehouse, lookback_months: int = 0) -> int:
+    """``load_macro`` on the landed payloads, parsing only those that are new or still open.
+
+    The warehouse's payload index says how far each payload reaches, not whether it was loaded. So
+    it stays true after any stop, and whatever else writes to ``macro_data``.
+    """
+    payloads, index = inputs.read(warehouse.spark, "macro_payloads"), warehouse.table(PAYLOAD_INDEX)
+    if index.exists():
+        marks = latest_dates(warehouse.macro_data)
+        payloads = open_payloads(payloads, index.read(), marks, lookback_months)
+    parsed = screen_payloads(payloads, warehouse.table(PAYLOAD_QUARANTINE))
+    submitted, _ = run_together(
+        warehouse.spark,
+        lambda: load_macro(parsed, warehouse, lookback_months),
+        lambda: index.append(index_entries(parsed).join(index.read(), "payload_id", "left_anti")),
+    )
+    return submitted
+
+
 def load_from_provider(
     inputs: Inputs,
     warehouse: Warehouse,

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from quotemill.defaults import BARS_START, BENCHMARK
 from quotemill.operators.audits import FALLBACK_PREFIX, SKIP_PREFIX
-from quotemill.plans.loads import load_from_cache, load_from_provider, load_macro, screened_payloads
-from quotemill.runtime import staging_scope
+from quotemill.plans.loads import load_from_cache, load_from_payloads, load_from_provider
+from quotemill.runtime import run_together, staging_scope
 from quotemill.sources.inputs import Inputs
+from quotemill.storage.marks import latest_dates
 from quotemill.storage.warehouse import LogEntry, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -42,12 +43,12 @@ def daily_refresh(
     stored is not added twice.
     """
     warehouse.create_tables()
-    if inputs.macro_payloads is None:
-        macro_rows = 0
-        note = f"{SKIP_PREFIX} macro update: no source configured"
-        warehouse.log([LogEntry("macro_data", macro_rows, note)])
-    else:
-        macro_rows = load_macro(screened_payloads(inputs, warehouse), warehouse, lookback_months)
+    # Either source of bars needs their marks, which can catch up during the macro step.
+    macro_rows, _ = run_together(
+        warehouse.spark,
+        lambda: _macro_step(inputs, warehouse, lookback_months),
+        lambda: latest_dates(warehouse.stock_price),
+    )
 
     try:
         bar_rows = load_from_provider(inputs, warehouse, today, benchmark, bars_start)
@@ -62,6 +63,13 @@ def daily_refresh(
     return RefreshResult(macro_rows, bar_rows, used_cache)
 
 
+def _macro_step(inputs: Inputs, warehouse: Warehouse, lookback_months: int) -> int:
+    if inputs.macro_payloads is not None:
+        return load_from_payloads(inputs, warehouse, lookback_months)
+    warehouse.log([LogEntry("macro_data", 0, f"{SKIP_PREFIX} macro update: no source configured")])
+    return 0
+
+
 def logged_refresh(inputs: Inputs, warehouse: Warehouse, today: date) -> DataFrame:
     """Run the daily update; return the log rows that it appended, numbered by ``step``."""
     last_id = warehouse.update_log.read().agg(F.coalesce(F.max("id"), F.lit(0))).scalar()

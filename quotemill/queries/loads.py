@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.defaults import BANKING_INDUSTRY, BENCHMARK, POLICY_RATE
 from quotemill.operators import increments
 from quotemill.plans import bootstrap, downloads, profiles, refresh
-from quotemill.plans.loads import load_from_cache, load_macro, screened_payloads
+from quotemill.plans.loads import load_from_cache, load_from_payloads
 from quotemill.queries import ingest
 from quotemill.queries.workspace import (
     SNAPSHOT_DAY,
@@ -130,7 +130,7 @@ def rows_after_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_macro(spark: SparkSession, data_dir: str, lookback_months: int = 0) -> DataFrame:
     """``macro_data`` after adding each series' new months."""
     warehouse = warehouse_copy(spark, data_dir)
-    load_macro(screened_payloads(Inputs.in_folder(data_dir), warehouse), warehouse, lookback_months)
+    load_from_payloads(Inputs.in_folder(data_dir), warehouse, lookback_months)
     return warehouse.macro_data.read()
 
 

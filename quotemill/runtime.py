@@ -92,13 +92,19 @@ def staging_scope() -> Iterator[None]:
         yield
 
 
-def spread(scanned: DataFrame) -> DataFrame:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, from the files behind them. Nothing is computed."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread(scanned: DataFrame, bytes_per_core: int = 256 << 20) -> DataFrame:
     """Deal costly rows out to all cores if their scan is small. A large scan is left as it is.
 
     Bodies and files compress so well that minutes of parsing can sit in one Parquet row group.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() <= 2 * cores else scanned
+    is_small = estimated_bytes(scanned) <= cores * bytes_per_core
+    return scanned.repartition(cores) if is_small else scanned
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

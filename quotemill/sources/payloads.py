@@ -15,7 +15,7 @@ from quotemill.defaults import MACRO_START
 from quotemill.errors import InputError
 from quotemill.functions.parsing import evaluated_once, parse_iso_date, parse_number
 from quotemill.runtime import spread, staged
-from quotemill.schemas import LONG, STRING, TIMESTAMP, schema_of
+from quotemill.schemas import DATE, LONG, STRING, TIMESTAMP, schema_of
 from quotemill.storage.table import Table, TableSpec
 
 logger = logging.getLogger(__name__)
@@ -34,6 +34,11 @@ PAYLOAD_QUARANTINE = TableSpec(
     ),
     key=("payload_id",),
 )
+PAYLOAD_INDEX = TableSpec(
+    "payload_index",
+    schema_of(payload_id=LONG, series_id=STRING, last_seen=DATE),
+    key=("payload_id",),
+)
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -103,6 +108,12 @@ def payload_verdicts(parsed: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def index_entries(parsed: DataFrame) -> DataFrame:
+    """One row per payload with its latest observation date, null if it is empty or rejected."""
+    last_seen = F.array_max("observations.date").alias("last_seen")
+    return parsed.select("payload_id", "series_id", last_seen).distinct()
+
+
 def observations(
     parsed: DataFrame, start: date | None = MACRO_START, end: date | None = None
 ) -> DataFrame:

@@ -13,14 +13,16 @@ from quotemill.defaults import BENCHMARK
 from quotemill.errors import InputError
 from quotemill.operators.normalize import keyed_records
 from quotemill.plans import bootstrap, caches, downloads, export, maintenance, profiles, report
-from quotemill.plans.loads import load_from_provider
+from quotemill.plans.loads import load_from_payloads, load_from_provider
 from quotemill.plans.refresh import daily_refresh
 from quotemill.sources.csv_files import read_csv_folder
 from quotemill.sources.inputs import Inputs
+from quotemill.sources.payloads import PAYLOAD_INDEX, PAYLOAD_QUARANTINE, parse_payloads
 from quotemill.sources.provider import ProviderFeed
 from quotemill.storage.csv_folder import CsvFolder, FixedCsvFolder
 from quotemill.storage.warehouse import LATE_NOTE
 from tests.helpers import (
+    NO_AUTOMATIC_BROADCAST,
     Stopped,
     assert_rows,
     bar,
@@ -122,6 +124,7 @@ def test_a_second_refresh_adds_nothing_but_is_logged(inputs, warehouse):
     ("table", "unlogged"),
     [
         ("macro_data", []),
+        ("payload_index", []),
         ("update_log", [("macro_data", 3, LATE_NOTE)]),
         ("stock_price", []),
         ("stock_info", [("stock_price", 2, LATE_NOTE)]),
@@ -146,6 +149,36 @@ def test_a_refresh_that_stopped_anywhere_can_simply_be_run_again(
     assert totals == {"macro_data": 3, "stock_price": 2, "stock_info": 2}
 
 
+@pytest.mark.parametrize("settings", [{}, NO_AUTOMATIC_BROADCAST])
+def test_a_macro_load_parses_only_the_payloads_that_are_new_or_still_open(
+    spark, inputs, warehouse, monkeypatch, settings
+):
+    landed, parsed_ids = [], []
+
+    def parse_and_note(payloads):
+        parsed_ids[:] = sorted({row.payload_id for row in payloads.collect()})
+        return parse_payloads(payloads)
+
+    def load(*arrived, lookback_months=0):
+        landed.extend(arrived)
+        write_table(Path(inputs.macro_payloads).parent, "macro_payloads", landed)
+        with session_settings(spark, settings):
+            return load_from_payloads(inputs, warehouse, lookback_months), parsed_ids
+
+    monkeypatch.setattr("quotemill.sources.payloads.parse_payloads", parse_and_note)
+    january, february = payload(5, "S", {"2024-01-15": "1"}), payload(6, "S", {"2024-02-15": "2"})
+    rejected, valueless = payload(7, "S", {"2024-02-30": "9"}), payload(8, "T", {"2024-02-15": "."})
+    assert load(january, february, february, rejected, valueless) == (2, [5, 6, 7, 8])
+    # A straggler with an old id gives T a January, which is carried into the month left open.
+    assert load(payload(1, "T", {"2024-01-15": "7"})) == (2, [1, 8])
+    assert load(payload(9, "S", {"2024-02-20": "3"})) == (0, [9])
+    assert load() == (0, [])
+    assert load(lookback_months=1) == (1, [6, 8, 9])
+    assert_rows(warehouse.macro_data.read(), monthly("S", [1.0, 3.0]) + monthly("T", [7.0, 7.0]))
+    assert warehouse.table(PAYLOAD_INDEX).read().count() == 6
+    assert_rows(warehouse.table(PAYLOAD_QUARANTINE).read().select("payload_id"), [(7,)])
+
+
 def test_a_refresh_removes_its_own_intermediate_files_and_no_others(
     inputs, warehouse, tmp_path, monkeypatch
 ):
