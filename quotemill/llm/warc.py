@@ -7,6 +7,8 @@ is salted. So one payload behind a third of all pages costs no more than any oth
 import gzip
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from string import punctuation
 from urllib.parse import quote
 from uuid import UUID, uuid4, uuid5
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotemill.llm.arrays import runs
 from quotemill.llm.corpus import stage
+from quotemill.llm.texts import utf8_bytes
 from quotemill.llm.warc_records import Record, digest, gzip_record, parse_archive
 from quotemill.operators.joins import lookup_join
 from quotemill.runtime import staging_scope
@@ -30,6 +34,7 @@ _RECORD_COLUMNS = (
     "payload_digest string, payload_bytes long"
 )
 _RECORDS_AT_ONCE = 256
+_BYTES_AT_ONCE = 16 << 20
 
 
 @staging_scope()
@@ -65,8 +70,9 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
-    """The responses and revisits in a folder's ``.warc`` and ``.warc.gz`` files of up to 2 GB.
+    """The responses and revisits in a folder's ``.warc.gz`` and ``.warc`` files.
 
+    A gzipped file may have any size, as it is streamed. A plain one is read whole, up to 2 GB.
     A response's ``payload_digest`` and ``payload_bytes`` are computed from what is stored. A
     revisit has the digest that it declares and neither size nor ``payload``. A damaged file is an
     error.
@@ -75,18 +81,18 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for content in (content for batch in batches for content in batch["content"]):
-            for record in parse_archive(content.as_py()):
+        rows, size = [], 0
+        for _, parts in groupby(_parts_by_file(batches), itemgetter(0)):
+            for record in parse_archive(content for _, content in parts):
                 if record.headers.get("warc-type") in ("response", "revisit"):
                     rows.append(_row(record))
-                if len(rows) == _RECORDS_AT_ONCE:
+                    size += len(record.block)
+                if len(rows) == _RECORDS_AT_ONCE or size > _BYTES_AT_ONCE:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                    rows = []
+                    rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
-    return files.select("content").mapInArrow(parse, schema)
+    return _contents(spark, folder).mapInArrow(parse, schema)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -118,6 +124,26 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
+def _contents(spark: SparkSession, folder: str) -> DataFrame:
+    """The uncompressed ``content`` of each archive ``file``, in consecutive rows of one partition.
+
+    Spark's text source inflates a gzipped file as it reads, and never splits it. The separator
+    that it takes out is put back in front of each part; before the first, it is just white space.
+    """
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    parts = spark.read.text(folder, lineSep="\r", pathGlobFilter="*.warc.gz")
+    restored = F.concat(F.lit(b"\r"), F.col("value").cast("binary")).alias("content")
+    plain = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc")
+    return parts.select(file, restored).unionByName(plain.select(file, "content"))
+
+
+def _parts_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, memoryview]]:
+    for batch in batches:
+        file, (data, offsets) = batch["file"].to_numpy(), utf8_bytes(batch["content"])
+        for first, last in zip(*runs(file)):
+            yield file[first], data[offsets[first] : offsets[last + 1]].data
+
+
 def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     """The ``serial`` of each capture that becomes a revisit, and its ``original``."""
     headers = captures.where(F.col("size") >= min_bytes)

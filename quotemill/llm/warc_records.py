@@ -3,12 +3,11 @@
 import gzip
 import io
 from base64 import b32encode
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from hashlib import sha1
 from typing import BinaryIO, NamedTuple
 
 _END = b"\r\n\r\n"
-_GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_LEVEL = 4
 
 
@@ -38,13 +37,11 @@ def gzip_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return gzip.compress(b"".join([head, _END, block, _END]), _GZIP_LEVEL, mtime=0)
 
 
-def parse_archive(content: bytes) -> Iterator[Record]:
-    """The records of a plain or gzipped archive. A damaged one raises an error."""
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
-    while line := stream.readline():
-        if line.strip():
+def parse_archive(parts: Iterable[bytes | memoryview]) -> Iterator[Record]:
+    """The records of an uncompressed archive, cut anywhere. A damaged one raises an error."""
+    stream = io.BufferedReader(_Joined(parts))
+    for line in map(bytes.strip, stream):
+        if line:
             if not line.startswith(b"WARC/"):
                 raise ValueError(f"Expected a WARC record, found {line[:40]!r}.")
             headers = _read_headers(stream)
@@ -55,6 +52,23 @@ def parse_archive(content: bytes) -> Iterator[Record]:
             yield Record(headers, block)
 
 
+class _Joined(io.RawIOBase):
+    """Parts read as one stream, with only one of them held at a time."""
+
+    def __init__(self, parts: Iterable[bytes | memoryview]):
+        self._parts = map(memoryview, filter(len, parts))
+        self._rest = b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        part = self._rest or next(self._parts, b"")
+        size = min(len(target), len(part))
+        target[:size], self._rest = part[:size], part[size:]
+        return size
+
+
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
     headers, name = {}, ""
     while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):

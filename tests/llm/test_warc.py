@@ -1,4 +1,5 @@
 import gzip
+import random
 import zlib
 from base64 import b32encode
 from hashlib import sha1
@@ -54,7 +55,7 @@ def test_files_have_a_gzip_member_and_fresh_headers_for_each_record(spark, tmp_p
     for rest in (path.read_bytes() for path in (tmp_path / "out").glob("*.warc.gz")):
         while rest:
             member = zlib.decompressobj(wbits=31)
-            own = list(parse_archive(member.decompress(rest)))
+            own = list(parse_archive([member.decompress(rest)]))
             assert member.eof and len(own) <= 1
             records, rest = records + own, member.unused_data
 
@@ -81,11 +82,37 @@ def test_a_revisit_without_its_original_stays_unresolved(spark, tmp_path):
     assert_same_rows(resolution, [("revisit", None, None)])
 
 
+def test_archives_are_streamed_byte_for_byte_across_batches(spark, tmp_path):
+    # Payloads made up for the test: noise that is not UTF-8, and line breaks of every kind.
+    rng = random.Random(3)
+    payloads = [b"", b"\r", b"\r\r\n\n\r", b"\xef\xbb\xbf\r", b"x" * (17 << 20)]
+    payloads += [rng.randbytes(rng.randrange(20_000)) for _ in range(30)]
+    members = [gzip_record({"WARC-Type": "response"}, payload) for payload in payloads]
+    for n in range(12):
+        (tmp_path / f"{n}.warc.gz").write_bytes(gzip.compress(b"").join(members[n::12]))
+    (tmp_path / "plain.warc").write_bytes(gzip.decompress(members[-1]))
+    small_batches = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    with session_settings(spark, small_batches):
+        read = read_archives(spark, str(tmp_path)).select(F.sha1("payload"))
+        assert_same_rows(read, [[sha1(own).hexdigest()] for own in [*payloads, payloads[-1]]])
+
+
+def test_a_gzipped_file_that_is_cut_short_is_an_error(spark, tmp_path):
+    # Cut on purpose, within the compressed bytes.
+    member = gzip_record({"WARC-Type": "response"}, random.Random(3).randbytes(5000))
+    (tmp_path / "cut.warc.gz").write_bytes(member + member[:2000])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_archives(spark, str(tmp_path)).collect()
+
+
 def test_a_record_that_is_cut_short_is_an_error():
     # Cut on purpose, within its content.
     damaged = gzip.decompress(gzip_record({"WARC-Type": "response"}, b"0123456789"))[:-8]
     with pytest.raises(ValueError, match="cut short"):
-        list(parse_archive(damaged))
+        list(parse_archive([damaged]))
 
 
 def test_an_empty_table_gives_no_records(spark, tmp_path):
