@@ -111,7 +111,7 @@ def _macro_from_payloads(parsed: DataFrame, warehouse: Warehouse) -> Callable[[]
     def step() -> int:
         values = staged(panel)
         macro_cache(warehouse).publish({MACRO_CACHE_FILE: values})
-        return warehouse.macro_data.upsert(values)
+        return warehouse.macro_data.upsert(values, unique=True)
 
     return step
 
@@ -138,8 +138,8 @@ def _full_load(
     macro_rows, bar_rows, profile_rows = run_together(
         warehouse.spark,
         macro_step,
-        lambda: warehouse.stock_price.upsert(as_bars(latest_records(records))),
-        lambda: warehouse.stock_info.upsert(profiles),
+        lambda: warehouse.stock_price.upsert(as_bars(latest_records(records)), unique=True),
+        lambda: warehouse.stock_info.upsert(profiles, unique=True),
     )
     entries = [LogEntry("macro_data", macro_rows, MACRO_NOTE)] if macro_rows else []
     entries.append(LogEntry("stock_price", bar_rows, MARKET_NOTE))

@@ -84,8 +84,8 @@ def reload_period(
     warehouse.create_tables()
     macro_rows, bar_rows = run_together(
         warehouse.spark,
-        lambda: warehouse.macro_data.upsert(months),
-        lambda: warehouse.stock_price.upsert(bars),
+        lambda: warehouse.macro_data.upsert(months, unique=True),
+        lambda: warehouse.stock_price.upsert(bars, unique=True),
     )
     macro_note = f"reload from {period.macro_start} to {period.macro_end or 'the end'}"
     bars_note = f"reload from {period.bars_start} to {bars_end}"

@@ -171,6 +171,6 @@ def upsert_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged(table: Table, batch: DataFrame) -> DataFrame:
-    submitted = table.upsert(batch)
+    submitted = table.upsert(batch, unique=True)
     logger.info("Submitted %d rows to %s.", submitted, table.spec.name)
     return table.read()

@@ -173,23 +173,28 @@ class Table:
         return count
 
     def upsert(
-        self, rows: DataFrame, order: str | None = None, batch: BatchId | None = None
+        self,
+        rows: DataFrame,
+        order: str | None = None,
+        batch: BatchId | None = None,
+        *,
+        unique: bool = False,
     ) -> int:
         """Insert new keys and replace stored ones whole, nulls included.
 
         A key may recur in ``rows`` only if the column ``order`` says which row is the last; that
-        one wins. Returns the number of rows submitted. The stored rows are not shuffled as long as
-        the batch's keys are small enough for Spark to broadcast.
+        one wins. ``unique`` is the caller's word that none recurs, which saves an aggregate.
+        Returns the number of rows submitted. The stored rows are not shuffled as long as the
+        batch's keys are small enough for Spark to broadcast.
         """
         state, key = self._state(), list(self.spec.key)
         if state.has(batch):
             return 0
-        values = [c for c in self._stored_schema.names if c in rows.columns and c not in key]
-        unique = rows.groupBy(key).agg(
-            F.count("*").alias("copies"),
-            *((F.max_by(c, order) if order else F.first(c)).alias(c) for c in values),
-        )
-        incoming, submitted = self._write(unique, state, "copies", may_repeat=order is not None)
+        if unique:
+            incoming, submitted = self._write(rows, state)
+        else:
+            last = self._last_per_key(rows, order)
+            incoming, submitted = self._write(last, state, "copies", may_repeat=order is not None)
         new_keys = self._scan(_paths(incoming)).select(key)
         at_risk = [path for part in {_ANY, *incoming} for path in state.folders.get(part, [])]
         touched = self._folders_holding(new_keys, at_risk) if incoming and at_risk else set()
@@ -273,6 +278,15 @@ class Table:
         """The name of a row's partition: its period, and its bucket unless that is 0."""
         return F.concat_ws("_", F.expr(self.spec.period), F.nullifzero(self._bucket(state)))
 
+    def _last_per_key(self, rows: DataFrame, order: str | None) -> DataFrame:
+        """One row per key, with the number of ``copies`` that it stands for."""
+        key = self.spec.key
+        values = [c for c in self._stored_schema.names if c in rows.columns and c not in key]
+        return rows.groupBy(*key).agg(
+            F.count("*").alias("copies"),
+            *((F.max_by(c, order) if order else F.first(c)).alias(c) for c in values),
+        )
+
     def _folders_holding(self, keys: DataFrame, folders: list[str]) -> set[str]:
         """Those of the ``folders`` that have any of the ``keys``. Only key columns are read."""
         directory = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("directory")
