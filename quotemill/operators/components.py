@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import lookup_join
-from quotemill.runtime import staged
+from quotemill.runtime import iterated
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,10 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns, the ends of each edge in either order.
     """
-    links = staged(_downward(edges))
-    while not _are_stars(links):
-        links = staged(_small_star(_large_star(links)))
-    return links.toDF("node", "root")
+    stars = iterated(_downward(edges), lambda links: _small_star(_large_star(links)), _are_stars)
+    return stars.toDF("node", "root")
 
 
 def _downward(edges: DataFrame) -> DataFrame:

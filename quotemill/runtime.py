@@ -64,12 +64,7 @@ def temporary_location(spark: SparkSession) -> str:
 
     It is removed when the enclosing ``staging_scope`` ends, or else when the application does.
     """
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    else:
-        folder.remove_at_exit()
-    return f"{folder.location}/data"
+    return f"{_temporary_folder(spark).location}/data"
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -78,10 +73,20 @@ def staged(rows: DataFrame) -> DataFrame:
     They are computed once however often they are used, their lineage is cut, and they outlive
     any executor. They last as long as a ``temporary_location`` does.
     """
-    spark = rows.sparkSession
-    location = temporary_location(spark)
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _staged_in(_temporary_folder(rows.sparkSession), rows)
+
+
+def iterated(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Repeat a ``step``. Each pass is staged, and released as soon as the next one is written."""
+    folder = _temporary_folder(rows.sparkSession)
+    rows = _staged_in(folder, rows)
+    while not until(rows):
+        earlier, folder = folder, _temporary_folder(rows.sparkSession)
+        rows = _staged_in(folder, step(rows))
+        earlier.remove()
+    return rows
 
 
 @contextmanager
@@ -121,3 +126,18 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so that executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
+    return folder
+
+
+def _staged_in(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    location = f"{folder.location}/data"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -190,6 +190,22 @@ def test_a_refresh_removes_its_own_intermediate_files_and_no_others(
     assert_refreshed_from_provider(warehouse)
 
 
+def test_an_iteration_keeps_only_its_latest_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
+    stored_passes = []
+
+    def is_single(rows) -> bool:
+        stored_passes.append(len(list(tmp_path.iterdir())))
+        return rows.count() == 1
+
+    with runtime.staging_scope():
+        halved = runtime.iterated(
+            spark.range(4), lambda rows: rows.selectExpr("id div 2 AS id").distinct(), is_single
+        )
+        assert rows_of(halved) == [(0,)]
+    assert stored_passes == [1, 1, 1] and not list(tmp_path.iterdir())
+
+
 def test_a_provider_without_the_benchmark_means_the_cache(inputs, warehouse):
     write_table(Path(inputs.raw_bars).parent, "provider_responses", [response("A", [])])
     assert daily_refresh(replace(inputs, macro_payloads=None), warehouse, TODAY) == (0, 5, True)
@@ -337,6 +353,15 @@ def records_in(folder: CsvFolder, name: str) -> list[list[list[str]]]:
     return [list(csv.reader(part.read_text("utf-8").splitlines()))[1:] for part in parts]
 
 
+def test_an_export_has_no_more_parts_than_their_names_can_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "_MAX_PARTS", 3)
+    rows = [bar(code, f"2024-01-{n:02d}", 1.0) for code in "ABC" for n in range(1, 11)]
+    folder = CsvFolder(spark, str(tmp_path))
+    export.export_bars(frame(spark, "stock_price", rows[::-1]), folder)
+    assert len(records_in(folder, export.EXPORT_NAME)) == 3
+    assert_rows(export.numbered_export(folder), [(n, *row) for n, row in enumerate(rows, 1)])
+
+
 def test_an_export_is_sorted_across_its_files(spark, tmp_path, caplog):
     codes = [" z", "A", "a", "～", "\U0001f600"]
     rows = [bar(code, f"2024-01-{n}", 1.0) for code in codes for n in range(10, 30)]
