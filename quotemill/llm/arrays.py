@@ -77,15 +77,45 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in stable order, and where each came from.
+
+    NumPy sorts values several times faster than it ranks them. So each index rides in its hash's
+    last bits, and the few hashes that differ only there are put right afterwards.
+    """
+    index_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~index_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= index_bits
+    order = packed.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        correction = np.argsort(ordered, kind="stable")
+        return ordered.take(correction), order.take(correction)
+    return ordered, order
+
+
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and each hash's place among them."""
+    ordered, order = sort_hashes(hashes)
+    is_new, numbers = changes(ordered), np.empty_like(order)
+    numbers[order] = np.cumsum(is_new)
+    numbers -= 1
+    return ordered[is_new], numbers
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive values, in about log2(width) passes."""
-    hashes, covered, factor = values.astype(np.uint64, copy=False), 1, _SCRAMBLE
-    while covered < width:
-        step = min(covered, width - covered)
-        longer = hashes[:-step] * np.uint64(factor)
-        longer += hashes[step:]
-        hashes, covered, factor = longer, covered + step, factor * factor % 2**64
-    return mix(hashes)
+    return mix(_widened(values.astype(np.uint64, copy=False), 1, width))
+
+
+def byte_window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every ``width`` consecutive bytes, which are read eight at a time."""
+    if width < 8 or len(data) < width:
+        return window_hashes(data, width)
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    return _widened(mix(words), 8, width)
 
 
 def sliding_maxima(values: np.ndarray, width: int) -> np.ndarray:
@@ -122,6 +152,17 @@ def repeated_windows(symbols: np.ndarray, offsets: np.ndarray, width: int) -> np
     return np.flatnonzero(numbers >= 0)
 
 
+def _widened(hashes: np.ndarray, covered: int, width: int) -> np.ndarray:
+    """The hashes of windows of ``width``, from those of windows of ``covered``."""
+    factor = _SCRAMBLE
+    while covered < width:
+        step = min(covered, width - covered)
+        longer = hashes[:-step] * np.uint64(factor)
+        longer += hashes[step:]
+        hashes, covered, factor = longer, covered + step, factor * factor % 2**64
+    return hashes
+
+
 def _number_repeats(keys: np.ndarray) -> np.ndarray:
     """Equal numbers for equal keys, but -1 for a key that occurs once."""
     _, numbers, counts = np.unique(keys, return_inverse=True, return_counts=True)

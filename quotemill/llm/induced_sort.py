@@ -70,7 +70,8 @@ class _Level:
     def sorted_valleys(self, limit: int) -> Iterator[Suffixes]:
         """The valleys in descending order, by recursion on the names of their pieces."""
         valleys = self._valleys()
-        names, count = self._name_pieces(valleys)
+        fits = len(valleys) * _WORD.itemsize <= self.scratch.resident_bytes
+        names, count = self._name_by_sorting(valleys) if fits else self._name_by_induction(valleys)
         previous = self.size
         # Valleys are at least two symbols apart, so half as many names reach the limit.
         for page in sort_suffixes(names, count, (limit + 1) // 2, self.scratch):
@@ -126,9 +127,34 @@ class _Level:
             found.append(run_start[:-1][~rose[:-1] & rose[1:]])
         return found.columns()[0]
 
-    def _name_pieces(self, valleys: np.ndarray) -> tuple[np.ndarray, int]:
+    def _name_by_sorting(self, valleys: np.ndarray) -> tuple[np.ndarray, int]:
         """The rank of each piece from one valley to the next, and the number of ranks.
 
+        Pieces that are still tied are sorted by as many further symbols as a machine word holds. A
+        piece rises after its end, so it follows those that go on; only the last comes before them.
+        """
+        start, tied = valleys.astype(np.int64), np.arange(len(valleys))
+        stop, rank = np.append(start[1:] + 1, self.size), np.zeros_like(start)
+        bits, done = (self.alphabet + 1).bit_length(), 0
+        while len(tied):
+            key, at, end = rank.take(tied), start.take(tied) + done, stop.take(tied)
+            beyond = np.where(tied == len(valleys) - 1, -1, self.alphabet)
+            for _ in range((63 - int(key.max()).bit_length()) // bits):
+                key <<= bits
+                key += np.where(at < end, self.text.take(at, mode="clip"), beyond)
+                at, done = at + 1, done + 1
+            order, place = np.argsort(key), np.arange(len(key))
+            tied, is_new = tied.take(order), changes(key.take(order))
+            former = np.maximum.accumulate(place * changes(rank.take(tied)))
+            rank[tied] += np.maximum.accumulate(place * is_new) - former
+            is_alone = is_new & np.append(is_new[1:], True)
+            tied = tied[~is_alone & (at <= end).take(order)]
+        used = np.cumsum(np.bincount(rank) > 0, dtype=self.index_type)
+        return used.take(rank) - 1, int(used.max(initial=0))
+
+    def _name_by_induction(self, valleys: np.ndarray) -> tuple[np.ndarray, int]:
+        """The same for more pieces than fit in memory.
+
         Inducing from valleys in any order is enough to sort the pieces.
         """
         ordinal = self.scratch.zeros(self.size, self.index_type)

@@ -24,7 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import changes, merge_spans, mix, offsets_of, owners_of, ranges, runs
+from quotemill.llm.arrays import (
+    changes,
+    merge_spans,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    runs,
+    sort_hashes,
+)
 from quotemill.llm.corpus import (
     KEY_TYPE,
     document_key,
@@ -192,8 +201,9 @@ def _passages(windowing: Windowing, layout: Layout, block: Block, totals: list[T
     count, home = totals[0].of(segments.anchor, columns=2).T
     is_shared, is_common = count > 1, count > layout.common
     if not windowing.repeats_within_text:
-        order = np.flatnonzero(is_shared)[np.argsort(segments.anchor[is_shared])]
-        first, last = runs(segments.anchor[order], segments.row[order])
+        anchors, order = sort_hashes(segments.anchor[is_shared])
+        order = np.flatnonzero(is_shared)[order]
+        first, last = runs(anchors, segments.row[order])
         is_shared[order] = count[order] > np.repeat(last - first + 1, last - first + 1)
     route = np.where(is_common, segments.anchor.view(np.int64), home)
     first, last = runs(np.cumsum(changes(segments.row, route, is_shared) | is_common))
@@ -241,8 +251,11 @@ def _trimmed(windowing: Windowing, batch: pa.RecordBatch) -> pa.RecordBatch:
     """
     row, start, end, window = windowing.windows(batch["text"])
     route = batch["route"].to_numpy()
-    _, number, copies = np.unique(window, return_inverse=True, return_counts=True)
-    kept = np.flatnonzero((copies[number] > 1) | np.isin(route, route[[0, -1]])[row])
+    may_repeat = np.isin(route, route[[0, -1]])[row]
+    ordered, order = sort_hashes(window)
+    twins = np.flatnonzero(ordered[1:] == ordered[:-1])
+    may_repeat[order[twins]] = may_repeat[order[twins + 1]] = True
+    kept = np.flatnonzero(may_repeat)
     first, last = (kept[edge] for edge in runs(row[kept], kept - np.arange(len(kept))))
     return _parts_of(batch, row[first], start[first], end[last])
 

@@ -20,7 +20,7 @@ class Scratch:
 
     folder: str
     resident_bytes: int = 16 << 20
-    page: int = 1 << 15
+    page: int = 1 << 16
 
     def zeros(self, length: int, dtype: DTypeLike) -> np.ndarray:
         if length * np.dtype(dtype).itemsize <= self.resident_bytes:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import (
+    byte_window_hashes,
     changes,
     merge_spans,
     mix,
@@ -25,7 +26,6 @@ from quotemill.llm.arrays import (
     runs,
     sliding_maxima,
     window_fits,
-    window_hashes,
 )
 from quotemill.llm.induced_sort import sort_suffixes
 from quotemill.llm.passages import STRETCH_BYTES, Layout, Segments, cut_spans, repeated_spans
@@ -87,7 +87,7 @@ class ByteWindows:
     def segments(self, texts: pa.Array) -> Segments:
         data, offsets = utf8_bytes(texts)
         gram = max(2 * self.width // 3, 1)
-        best = sliding_maxima(window_hashes(data, gram), self.width - gram + 1)
+        best = sliding_maxima(byte_window_hashes(data, gram), self.width - gram + 1)
         fits = window_fits(offsets, self.width)[: len(best)]
 
         windows = np.maximum(np.diff(offsets) - self.width + 1, 0)
@@ -107,7 +107,7 @@ class ByteWindows:
         at = np.flatnonzero(window_fits(offsets, self.width))
         row = owners_of(np.diff(offsets))[at]
         start = at - offsets[row]
-        return Segments(row, start, start + self.width, window_hashes(data, self.width)[at])
+        return Segments(row, start, start + self.width, byte_window_hashes(data, self.width)[at])
 
     def settle(self, copy_of: np.ndarray, places: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Of equal passages, those with the smallest id go on and the others are removed."""

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import offsets_of, runs
+from quotemill.llm.arrays import number_hashes, offsets_of, runs
 from quotemill.llm.corpus import shard_count, stage, with_all_cores
 from quotemill.llm.texts import binary_array, sliced, utf8_bytes
 
@@ -40,7 +40,7 @@ class Totals(NamedTuple):
 
     def of(self, keys: np.ndarray, columns: int) -> np.ndarray:
         """A row of totals for each of ``keys``, which must be those that the block entered."""
-        return self.values.reshape(-1, columns)[np.unique(keys, return_inverse=True)[1]]
+        return self.values.reshape(-1, columns).take(number_hashes(keys)[1], axis=0)
 
 
 def stage_blocks(
@@ -92,7 +92,7 @@ def tally(
         for block in _blocks_in(batches):
             keys, values = entries(block)
             if len(keys):
-                keys, numbers = np.unique(keys, return_inverse=True)
+                keys, numbers = number_hashes(keys)
                 owner = ((keys >> 32) * shards >> 32).astype(np.int64)
                 first, _ = runs(owner)
                 offsets = np.append(first, len(keys))
@@ -108,9 +108,9 @@ def tally(
 
     def answer(asked: pa.Table) -> pa.Table:
         key_bytes, offsets = utf8_bytes(asked["keys"].combine_chunks())
-        _, numbers = np.unique(key_bytes.view(np.uint64), return_inverse=True)
+        _, numbers = number_hashes(key_bytes.view(np.uint64))
         totals = combine(numbers, _decode(asked["values"]).reshape(len(numbers), -1))
-        answers = _encode_rows(totals[numbers], offsets // 8)
+        answers = _encode_rows(totals.take(numbers, axis=0), offsets // 8)
         counted = np.zeros(len(asked), np.int64)
         counted[0] = np.count_nonzero(totals.any(axis=1))
         returned = asked.drop_columns(["keys", "values"])

@@ -17,14 +17,15 @@ def common_prefix(a, b):
     return next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=300, deadline=None)
 @given(
     text=repetitive_texts | st.lists(st.integers(0, 255), max_size=200),
     limit=st.sampled_from([1, 5, 50, 1000]),
     page=st.sampled_from([2, 7, 40, 1000]),
+    memory=st.sampled_from([0, 256, 1 << 20]),
 )
-def test_order_and_common_prefixes_equal_a_plain_sort(tmp_path_factory, text, limit, page):
-    scratch = Scratch(str(tmp_path_factory.getbasetemp()), resident_bytes=256, page=page)
+def test_order_and_common_prefixes_equal_a_plain_sort(tmp_path_factory, text, limit, page, memory):
+    scratch = Scratch(str(tmp_path_factory.getbasetemp()), resident_bytes=memory, page=page)
     pages = list(sort_suffixes(np.array(text, np.uint8), 256, limit, scratch))
 
     order = sorted(range(len(text)), key=lambda at: text[at:], reverse=True)
