@@ -94,12 +94,14 @@ class Layout:
     """How the work is divided. None of this changes a result.
 
     An anchor is common with more than ``common`` segments, and is split into parts of ``hot``.
+    Each shard is a task. Beyond ``max_tasks``, a task takes several, one after the other.
     """
 
     block_bytes: int = BLOCK_BYTES
     shard_bytes: int = 2 << 20
     common: int = 1024
     hot: int = 1 << 15
+    max_tasks: int = 1 << 17
 
 
 @keeps_only_result
@@ -120,7 +122,8 @@ def repeated_spans(docs: DataFrame, windowing: Windowing, layout: Layout) -> Dat
 
     shards = shard_count(routed, F.col("end") - F.col("start"), layout.shard_bytes)
     sharded = routed.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)).cast("int"))
-    by_route = sharded.repartitionById(shards, "shard").sortWithinPartitions("shard", "route")
+    dealt = sharded.repartitionById(min(shards, layout.max_tasks), "shard")
+    by_route = dealt.sortWithinPartitions("shard", "route")
     found = by_route.groupBy("shard").applyInArrow(search, _SPAN)
     spans = found.unionByName(passages.where("removed").select(found.columns))
     return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
