@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.runtime import staged, staging_scope
+from quotemill.runtime import spread, staged, staging_scope
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
@@ -41,16 +41,17 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def with_all_cores(docs: DataFrame) -> DataFrame:
     """Deal a table out to all cores if its files are too small to be split that far."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    size = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return docs.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else docs
+    return spread(docs, _SMALL_BYTES_PER_CORE)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shard_count(rows: DataFrame, weight: Column, per_shard: int) -> int:
     """Enough shards for each to get ``per_shard`` of the total weight, and one per partition."""
     total = rows.agg(F.sum(weight)).first()[0] or 0
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, ceil(total / per_shard))
+    return max(shuffle_partitions(rows), ceil(total / per_shard))
 
 
 def stage(rows: DataFrame) -> DataFrame:

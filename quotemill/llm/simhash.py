@@ -24,6 +24,7 @@ from quotemill.llm.corpus import (
     document_text,
     keeps_only_result,
     keyed_rows,
+    shuffle_partitions,
     stage,
     with_all_cores,
 )
@@ -125,9 +126,8 @@ def spanning_links(prints: DataFrame, max_distance: int, cell_size: int = CELL_S
         return pa.table({"fingerprint": nodes[linked], "other": nodes[root[linked]]})
 
     routed = cells.mapInArrow(route, "cell long, visiting boolean, members array<long>")
-    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Cells are small but slow to search, so their partitions must not be merged by size.
-    spread = routed.repartition(partitions, "cell")
+    spread = routed.repartition(shuffle_partitions(prints), "cell")
     return spread.groupBy("cell").applyInArrow(link, "fingerprint long, other long")
 
 
