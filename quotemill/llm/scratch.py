@@ -3,6 +3,8 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from tempfile import TemporaryFile
+from typing import Self
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 from numpy.typing import DTypeLike
@@ -15,15 +17,21 @@ class Scratch:
     """Space for one task: arrays over ``resident_bytes`` are mapped from files in ``folder``.
 
     The files have no names, so they vanish with their arrays or with the process. Work on such
-    arrays is done ``page`` elements at a time.
+    arrays is done ``page`` elements at a time. Without a folder, all arrays stay in memory.
     """
 
-    folder: str
+    folder: str | None
     resident_bytes: int = 16 << 20
     page: int = 1 << 16
 
+    @classmethod
+    def at(cls, location: str) -> Self:
+        """Space at a path or URI, or without a folder if only Spark's file systems can open it."""
+        scheme, _, path, *_ = urlsplit(location)
+        return cls(unquote(path) if scheme in ("", "file") else None)
+
     def zeros(self, length: int, dtype: DTypeLike) -> np.ndarray:
-        if length * np.dtype(dtype).itemsize <= self.resident_bytes:
+        if self.folder is None or length * np.dtype(dtype).itemsize <= self.resident_bytes:
             return np.zeros(length, dtype)
         with TemporaryFile(dir=self.folder) as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=length))

@@ -8,12 +8,11 @@ common prefix, and every copy but those of the smallest id is marked.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import (
@@ -49,13 +48,14 @@ def remove_seen_strings(
     Strings are judged on the input and never cross documents. Rows with equal ids take nothing from
     each other, and a row with a null id neither loses nor takes anything.
 
-    Large shards are sorted in files under ``scratch``. By default that is the shared folder, which
-    must then be mounted on the executors.
+    Large shards are sorted in files under ``scratch``. By default that is the shared folder. If
+    that is no mounted path, as on an object store, shards are sorted in memory, for which the
+    default ``layout`` keeps them small enough.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans``, ``kept_bytes``,
     and ``kept_text``, which has a replacement character where a span cuts through a character.
     """
-    windowing = ByteWindows(min_bytes, scratch or Scratch(_mounted_folder(docs.sparkSession)))
+    windowing = ByteWindows(min_bytes, scratch or Scratch.at(shared_folder(docs.sparkSession)))
     spans = repeated_spans(docs.where(F.col("doc_id").isNotNull()), windowing, layout)
     cut = cut_spans(docs, spans, measure=lambda texts: pc.binary_length(texts).to_numpy())
     return cut.select(
@@ -68,13 +68,6 @@ def remove_seen_strings(
     )
 
 
-def _mounted_folder(spark: SparkSession) -> str:
-    location = urlsplit(shared_folder(spark))
-    if location.scheme not in ("", "file"):
-        raise ValueError("spark.checkpoint.dir is not mounted; pass a Scratch folder that is.")
-    return unquote(location.path)
-
-
 @dataclass(frozen=True)
 class ByteWindows:
     """The ``Windowing`` of ``width`` bytes, anchored by minimizers of two thirds as many."""

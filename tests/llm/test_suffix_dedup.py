@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -25,8 +27,13 @@ def expected_rows(rows, width):
 
 @pytest.mark.parametrize(
     ("width", "layout"),
-    [(50, Layout()), (50, Layout(4000, 20_000, common=3, hot=8)), (13, Layout(common=20))],
-    ids=["usual", "hot anchors", "short strings"],
+    [
+        (50, Layout()),
+        (50, Layout(4000, 20_000, common=3, hot=8)),
+        (13, Layout(common=20)),
+        (50, Layout(max_tasks=2)),
+    ],
+    ids=["usual", "hot anchors", "short strings", "several shards in a task"],
 )
 def test_removal_equals_brute_force(spark, tmp_path, width, layout):
     rows, on_disk = odd_corpus(), Scratch(str(tmp_path), resident_bytes=4096, page=2048)
@@ -42,5 +49,14 @@ def test_the_first_copy_stays_and_matches_do_not_cross_documents(spark):
     assert_same_rows(result.select("doc_id", "kept_text"), kept)
 
 
+def test_a_shared_folder_that_is_not_mounted_means_sorting_in_memory(spark):
+    assert Scratch.at("file:/shared/my%20job").folder == "/shared/my job"
+    unmounted = replace(Scratch.at("hdfs://cluster/shared"), resident_bytes=0)
+    assert unmounted.folder is None
+    docs = documents(spark, [(1, "abcde"), (2, "-abcd-")])
+    result = remove_seen_strings(docs, min_bytes=4, scratch=unmounted)
+    assert_same_rows(result.select("doc_id", "kept_text"), [(1, "abcde"), (2, "--")])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_seen_strings(documents(spark, [])).isEmpty()
