@@ -1,10 +1,14 @@
 """Correlation peers, groups and factors, with blocks so small that every industry needs many."""
 
 import random
+import tracemalloc
 from datetime import date
+from unittest.mock import patch
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 
 from quotemill.models.correlation import _tiles, comovement_groups, correlation_peers
 from quotemill.models.factors import principal_factor
@@ -65,6 +69,65 @@ def test_blocks_hold_only_eligible_stocks_and_meet_only_if_they_overlap(spark):
     assert_rows(copies.groupBy("low", "high").count(), [(0, 0, 4), (1, 1, 4)])
 
 
+def tile_task(operator, spark, data_dir: str):
+    """The function that an operator has Spark call for each tile."""
+    apply = GroupedData.applyInPandas
+    with patch.object(GroupedData, "applyInPandas", autospec=True, side_effect=apply) as applied:
+        operator(*read_tables(spark, data_dir, "stock_price", "stock_info"))
+    return applied.call_args.args[1]
+
+
+def tile_of(returns: np.ndarray, blocks: int) -> pd.DataFrame:
+    """A tile of one or two blocks, from a row of returns per stock with NaN for missing days."""
+    days = [np.flatnonzero(~np.isnan(row)) for row in returns]
+    stocks = [(f"S{n:04}", n % blocks, on, returns[n, on]) for n, on in enumerate(days)]
+    tile = pd.DataFrame(stocks[::-1], columns=["code", "block", "days", "returns"])
+    return tile.assign(low=0, high=blocks - 1)
+
+
+@pytest.mark.parametrize(
+    "operator, rows", [(comovement_groups, 3_999), (correlation_peers, 20_000)]
+)
+def test_a_full_tile_takes_less_memory_than_a_value_per_pair(spark, chained_dir, operator, rows):
+    rng, task = np.random.default_rng(3), tile_task(operator, spark, chained_dir)
+    tile = tile_of(rng.normal(0, 0.02, 500) + rng.normal(0, 0.002, (4_000, 500)), blocks=2)
+    tracemalloc.start()
+    try:
+        found = task(tile)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(found) == rows
+    assert peak < 2_000 * 2_000 * 8
+
+
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_peers_and_chains_are_found_all_across_a_large_tile(spark, chained_dir, blocks):
+    rng, day, stock = np.random.default_rng(4), np.arange(240), np.arange(700)
+    returns = rng.normal(0, 0.02, (700, 16)) @ rng.normal(0, 0.25, (16, 240))
+    first = rng.integers(0, 120, (700, 1))
+    returns[(day < first) | (day > first + 120) | (rng.random(returns.shape) < 0.05)] = np.nan
+    exact = pd.DataFrame(returns.T).corr(min_periods=60).fillna(-np.inf).to_numpy(copy=True)
+    side = stock % 2 if blocks == 2 else stock
+    exact[side[:, None] == side] = -np.inf
+    tile = tile_of(returns, blocks)
+
+    peers = tile_task(correlation_peers, spark, chained_dir)(tile).sort_values(["code", "peer"])
+    best = np.sort(np.argsort(-exact)[:, :5])
+    assert list(peers["peer"]) == [f"S{n:04}" for n in best.ravel()]
+    assert np.allclose(peers["correlation"], exact[stock[:, None], best].ravel(), 0, 1e-12)
+    traded = ~np.isnan(returns)
+    assert list(peers["n_days"]) == list((traded[:, None] & traded[best]).sum(axis=2).ravel())
+
+    reaches = (exact >= 0.7) | np.eye(700, dtype=bool)
+    for _ in range(10):
+        reaches = reaches.astype(float) @ reaches > 0
+    expected = {f"S{n:04}": f"S{root:04}" for n, root in enumerate(reaches.argmax(1)) if root != n}
+    links = tile_task(comovement_groups, spark, chained_dir)(tile)
+    assert dict(zip(links["code"], links["peer"])) == expected
+    assert links["peer"].nunique() > 10 and links["peer"].value_counts().max() > 10
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(0).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 999)), (7_000, 7_000)]
