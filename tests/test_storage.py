@@ -1,5 +1,6 @@
 """Keyed tables, the log and CSV folders."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quotemill.errors import ConcurrentWriteError, InputError, KeyViolationError
@@ -16,7 +18,16 @@ from quotemill.storage.marks import latest_dates
 from quotemill.storage.table import BatchId
 from quotemill.storage.versions import Versions
 from quotemill.storage.warehouse import LogEntry, Warehouse
-from tests.helpers import assert_rows, bar, day, frame, rows_of, write_table
+from tests.helpers import (
+    NO_AUTOMATIC_BROADCAST,
+    assert_rows,
+    bar,
+    day,
+    frame,
+    rows_of,
+    session_settings,
+    write_table,
+)
 
 OLD = [bar("A", "2023-05-02", 1.0), bar("A", "2024-05-02", 2.0), bar("B", "2024-05-02", 3.0)]
 
@@ -77,6 +88,51 @@ def test_new_keys_rewrite_no_stored_file(spark, warehouse, tmp_path, adopted):
     assert_rows(table.read(), MARKET + added)
 
 
+def corrections(spark, rows: list[tuple]):
+    """Bars from code, date, close and ``source_seq``, which is their volume too."""
+    bars = frame(spark, "stock_price", [bar(*row) for row in rows])
+    return bars.withColumn("source_seq", F.col("volume").cast("long"))
+
+
+def test_a_bulk_of_corrections_needs_one_shuffle(spark, warehouse, tmp_path, monkeypatch, capsys):
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    table, write = warehouse.stock_price, DataFrameWriter.parquet
+    table.create(start_from=write_table(tmp_path / "plain", "stock_price", MARKET + MARKET[:1]))
+    batch = [(code, on, 2.0, 7) for code, on, *_ in MARKET[1::2]]
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        table.upsert_newest(corrections(spark, batch))
+    assert re.findall(r"\bExchange (\w+)", capsys.readouterr().out) == ["rangepartitioning"]
+    assert_rows(table.read(), [MARKET[0], *MARKET[::2], *(bar(*row) for row in batch)])
+
+
+@pytest.mark.parametrize("settings", [{}, NO_AUTOMATIC_BROADCAST])
+def test_the_newest_row_wins_in_a_batch_of_any_size(spark, table, settings):
+    first = [("A", "2024-05-02", None, -9), *((code, "2024-05-02", 4.0, 5) for code in "BCD")]
+    second = [(code, "2024-05-02", 6.0, seq) for code, seq in zip("BCDE", (4, 5, 6, 1))]
+    untouched = {file for file in table.read().inputFiles() if "part=2023" in file}
+    with session_settings(spark, settings):
+        for batch in (first, second):
+            table.upsert_newest(corrections(spark, batch))
+        files = set(table.read().inputFiles())
+        table.upsert_newest(corrections(spark, first))
+        with pytest.raises(KeyViolationError):
+            table.upsert_newest(corrections(spark, [("F", "2025-01-02", 1.0, 1)] * 2))
+        with pytest.raises(ValueError, match="open"):
+            table.upsert_newest(corrections(spark, first).drop("open"))
+    assert untouched < files == set(table.read().inputFiles())
+    assert_rows(table.keys_written(2, table.version()).select("code"), [("D",), ("E",)])
+    assert not any(old.split("/")[-1] in f for old in table.superseded_folders() for f in files)
+
+    table.upsert(frame(spark, "stock_price", [bar("E", "2024-05-02", 8.0)]))
+    kept = [("A", 1.0, None), ("A", None, -9), ("B", 4.0, 5), ("C", 4.0, 5)]
+    result = table.read(provenance=True).select("code", "close", "source_seq")
+    assert_rows(result, [*kept, ("D", 6.0, 6), ("E", 8.0, None)])
+
+
 def test_compacting_can_change_the_number_of_buckets(spark, warehouse):
     table, correction = warehouse.stock_price, bar("S99", "2024-05-02", 9.0)
     table.append(frame(spark, "stock_price", MARKET))
